@@ -61,6 +61,12 @@ SCHEMAS = {
 _JSON_TABLES = {"raw_logs": "request_id", "topic_messages": "message_id"}
 
 
+def file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that arrive at a path, as a stream."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+
+
 @dataclass(frozen=True)
 class Datasets:
     """The raw tables in one folder."""
@@ -78,11 +84,9 @@ class Datasets:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a pattern, the path may name a single file as well as a folder.
-        return self._spread(name, reader.parquet(f"{self.folder}/{{{name}.parquet}}"))
+        pattern = f"{self.folder}/{{{name}.parquet}}"
+        return self._spread(name, file_stream(self.spark, pattern, SCHEMAS[name], files_per_batch))
 
     def _scan(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from storepulse.functions.payloads import last_wins_map
 from storepulse.sources import files
-from storepulse.sources.datasets import SCHEMAS
+from storepulse.sources.datasets import SCHEMAS, file_stream
 
 STARTUP = "topic_startup"
 EVENT = "topic_event"
@@ -43,6 +43,7 @@ class FolderTopics:
 
     spark: SparkSession
     folder: str
+    files_per_batch: int | None = None
 
     def read(self, *names: str) -> DataFrame:
         """The messages published to the named topics so far."""
@@ -52,7 +53,7 @@ class FolderTopics:
     def stream(self, *names: str) -> DataFrame:
         """The messages of the named topics, as a stream."""
         files.make_folder(self.spark, self.folder)
-        messages = self.spark.readStream.schema(SCHEMAS["topic_messages"]).parquet(self.folder)
+        messages = file_stream(self.spark, self.folder, SCHEMAS["topic_messages"], self.files_per_batch)
         return messages.where(F.col("topic").isin(*names))
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:

@@ -8,7 +8,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.session import scratch_folder
-from storepulse.sources import files
 from storepulse.sources.datasets import ORDER_FIELDS, text_columns
 from storepulse.sources.tables import Journal, KeyedTable
 
@@ -48,6 +47,22 @@ PROVINCE_REVENUE = (
 )
 QUARANTINED = "arrival_date STRING, topic STRING, message_id BIGINT, row_no INT, reason STRING, payload STRING"
 
+# The tables that streaming jobs add small files to.
+STREAMED_TABLES = (
+    "daily_actives",
+    "devices",
+    "events",
+    "coupon_alerts",
+    "instant_alerts",
+    "sessions",
+    "trending_items",
+    "sales",
+    "order_states",
+    "unmatched",
+    "overdue_orders",
+    "province_revenue",
+)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -143,15 +158,10 @@ class Warehouse:
         table.sync(rows)
         return table.read()
 
-    def new_model_path(self, name: str) -> str:
-        """Where to save the next version of a model. Earlier versions stay."""
+    def new_model_folder(self, name: str) -> str:
+        """Where to save the next version of a model and its reports. Earlier versions stay."""
         return self.path(f"models/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
 
-    def model_paths(self, name: str) -> list[str]:
-        """The saved versions of a model, oldest first."""
-        folder = self.path(f"models/{name}")
-        return [f"{folder}/{version}" for version in sorted(files.list_names(self.spark, folder))]
-
     def path(self, name: str) -> str:
         """Where a table or folder lies."""
         return f"{self.root}/{name}"
