@@ -18,22 +18,19 @@ from storepulse.plans.coupons import STANDARD_RULE, CouponRule
 from storepulse.plans.messages import accepted, decode_launches
 from storepulse.plans.orders import masked_orders, without_copies
 from storepulse.session import materialize
-from storepulse.sources.tables import KeyedTable
+from storepulse.sources.tables import KeyedTable, Scope
 from storepulse.sources.warehouse import Warehouse
 
 
 def _replace_dates(table: KeyedTable, rows: DataFrame, period: Period, source: DataFrame, *times: Column) -> None:
     """Replace the period's dates; ``times`` are the instants in ``source`` that an open end stops at."""
-
-    def scope(stored: DataFrame) -> DataFrame:
-        start, end = period.start, period.end
-        if start == ALL_TIME.start or end == ALL_TIME.end:
-            covered = Period.spanning(source, *times) or Period(ALL_TIME.end, ALL_TIME.start)
-            start = covered.start if start == ALL_TIME.start else start
-            end = covered.end if end == ALL_TIME.end else end
-        return table.on_dates(Period(start, end))(stored)
-
-    table.sync(rows, scope)
+    open_start, open_end = period.start == ALL_TIME.start, period.end == ALL_TIME.end
+    if table.exists() and (open_start or open_end):
+        covered = Period.spanning(source, *times)
+        if not covered:
+            return
+        period = Period(covered.start if open_start else period.start, covered.end if open_end else period.end)
+    table.sync(rows, Scope(period))
 
 
 def rebuild_daily_actives(launches: DataFrame, warehouse: Warehouse, period: Period = ALL_TIME) -> None:
@@ -107,7 +104,7 @@ def repair_sales(
     Returns, per date, the rows before and after, and the number and amount of those added.
     """
     table = warehouse.sales
-    in_period = table.on_dates(period)
+    in_period = Scope(period)
     pairs = sales.with_buyers(sales.order_lines(_created_in(orders, period), lines), users, as_of)
     missing = materialize(pairs.join(table.read(in_period), list(table.key), "left_anti").select(table.columns))
     table.insert(missing)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.times import DAY
-from storepulse.operators.calendar import Period, today
+from storepulse.operators.calendar import Period, dates_in, today
 from storepulse.plans import dashboard, messages, search
 from storepulse.session import materialize
-from storepulse.sources.tables import dates_in
+from storepulse.sources.tables import Scope
 from storepulse.sources.warehouse import Warehouse
 
 
@@ -30,8 +30,8 @@ def _publish_headlines(warehouse: Warehouse, daily_actives: DataFrame, dates: Da
 
 def publish_headlines(warehouse: Warehouse, day: date | None = None) -> DataFrame:
     """Store and return the headline response of one date, today by default."""
-    day, table = day or today(), warehouse.daily_actives
-    history = table.read(table.on_dates(Period.of_dates(last=day)))
+    day = day or today()
+    history = warehouse.daily_actives.read(Scope(Period.of_dates(last=day)))
     return _publish_headlines(warehouse, history, _one_date(warehouse, day))
 
 
@@ -45,8 +45,8 @@ def publish_hourly(warehouse: Warehouse, metric: str, day: date | None = None) -
     """Store and return one date's hourly response, reading only two dates. Other metrics than ``dau`` have none."""
     if metric != dashboard.ACTIVE_METRIC:
         return None
-    day, table = day or today(), warehouse.daily_actives
-    two_days = table.read(table.on_dates(Period.of_dates(day, day).widen(before=DAY)))
+    day = day or today()
+    two_days = warehouse.daily_actives.read(Scope(Period.of_dates(day, day).widen(before=DAY)))
     return _publish(warehouse, "hourly", dashboard.hourly_responses(two_days, _one_date(warehouse, day)), "report_date")
 
 
@@ -59,7 +59,7 @@ def publish_all_hourly(warehouse: Warehouse) -> DataFrame:
 
 def answer_searches(warehouse: Warehouse, searches: DataFrame) -> DataFrame:
     """Store and return one response per search, reading only the dates that are asked for."""
-    sales = warehouse.sales.read(warehouse.sales.on_dates(dates_in(searches, "search_date")))
+    sales = warehouse.sales.read(Scope(dates_in(searches, "search_date")))
     return _publish(warehouse, "searches", search.responses(sales, searches), "search_id")
 
 

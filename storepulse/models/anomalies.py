@@ -5,6 +5,9 @@ value. A day's score adds up how surprising its values are (after Li et al., ECO
 assumes no distribution, needs only aggregations, and says which measure stood out.
 """
 
+import json
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,13 +63,14 @@ def daily_behaviour(launches: DataFrame, events: DataFrame) -> DataFrame:
     return days.withColumns(excesses).select(format_day("day").alias("log_date"), "mid", *MEASURES)
 
 
-def _levels() -> Column:
-    return F.array(*(F.floor(F.log2(F.col(name) + 1) * LEVELS_PER_DOUBLING) for name in MEASURES))
+def _level(measure: str) -> Column:
+    return (F.log2(F.col(measure) + 1) * LEVELS_PER_DOUBLING).cast("int")
 
 
 def train(behaviour: DataFrame, path: str) -> None:
     """Save the ``surprise`` of reaching each level of each measure: minus the logarithm of its share."""
-    histogram = behaviour.select(F.posexplode(_levels()).alias("measure", "level")).groupBy("measure", "level").count()
+    levels = behaviour.select(F.posexplode(F.array(*map(_level, MEASURES))).alias("measure", "level"))
+    histogram = levels.groupBy("measure", "level").count()
     per_measure = Window.partitionBy("measure")
     reaching = F.sum("count").over(per_measure.orderBy(F.desc("level")))
     histogram.withColumn("surprise", F.log(F.sum("count").over(per_measure) / reaching)).write.parquet(path)
@@ -74,18 +78,20 @@ def train(behaviour: DataFrame, path: str) -> None:
 
 def score(behaviour: DataFrame, path: str) -> DataFrame:
     """Add each day's ``anomaly_score`` by the saved model, and the measure that is its ``main_reason``."""
-    model = behaviour.sparkSession.read.parquet(path)
-    curves = model.groupBy("measure").agg(F.collect_list(F.struct("level", "surprise")).alias("curve"))
-    # The levels of a 64-bit count are a few hundred, so the whole model fits in one value.
-    lookup = curves.agg(F.map_from_entries(F.collect_list(F.struct("measure", "curve")))).scalar()
-    surprise = "coalesce(array_max(filter(model[measure], point -> point.level <= level).surprise), 0)"
-    days = behaviour.withColumns({"model": lookup, "levels": _levels()}).selectExpr(
-        *behaviour.columns, f"transform(levels, (level, measure) -> {surprise}) AS surprises"
+    # The levels of a 64-bit count are a few hundred, so the whole model fits in an expression.
+    curves = np.zeros((len(MEASURES), 64 * LEVELS_PER_DOUBLING))
+    for point in behaviour.sparkSession.read.parquet(path).collect():
+        curves[point.measure, point.level] = point.surprise
+    filled = np.maximum.accumulate(curves, axis=1)
+    surprises = [
+        F.get(F.from_json(F.lit(json.dumps(curve)), "ARRAY<DOUBLE>"), _level(name))
+        for name, curve in zip(MEASURES, filled.tolist())
+    ]
+    greatest = F.greatest(*surprises)
+    reason = F.coalesce(*(F.when(surprise == greatest, name) for name, surprise in zip(MEASURES, surprises)))
+    return behaviour.withColumns(
+        {"anomaly_score": F.round(sum(surprises), SCORE_DECIMALS), "main_reason": F.when(greatest > 0, reason)}
     )
-    greatest = F.array_max("surprises")
-    reason = F.when(greatest > 0, F.get(F.lit(list(MEASURES)), F.array_position("surprises", greatest) - 1))
-    summed = F.round(F.aggregate("surprises", F.lit(0.0), lambda so_far, more: so_far + more), SCORE_DECIMALS)
-    return days.select(*behaviour.columns, summed.alias("anomaly_score"), reason.alias("main_reason"))
 
 
 def rank_device_days(launches: DataFrame, events: DataFrame, folder: str) -> DataFrame:

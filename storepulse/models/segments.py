@@ -1,10 +1,14 @@
 """Cluster buyers by recency, frequency and spend."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.session import side_by_side
+
 MEASURES = ("recency_days", "order_count", "amount")
 
 # K-means can settle in a poor local optimum, so the best of several starts is kept.
@@ -25,9 +29,9 @@ def segment_buyers(profiles: DataFrame, folder: str, segments: int = 5) -> DataF
     points = profiles.withColumn("point", F.array(*scaled)).withColumn("features", array_to_vector(F.col("point")))
 
     if buyers:
-        fits = (KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=50, tol=0.01) for seed in range(STARTS))
-        best = min((fit.fit(points) for fit in fits), key=lambda model: model.summary.trainingCost)
-        assigned = best.transform(points)
+        starts = [KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=50, tol=0.01) for seed in range(STARTS)]
+        models = side_by_side(profiles.sparkSession, *(partial(start.fit, points) for start in starts))
+        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     else:
         assigned = points.withColumn("segment", F.lit(0))
 

@@ -1,13 +1,14 @@
 """Stretches of time, and the unbroken axes of days and hours that charts need."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.numbers import ColumnOrName, as_column
-from storepulse.functions.times import DAY, EARLIEST, EPOCH, LATEST, day_number
+from storepulse.functions.numbers import ColumnOrName, as_column, floor_div
+from storepulse.functions.times import DAY, EARLIEST, EPOCH, HOUR, LATEST, day_number
 
 
 def today() -> date:
@@ -42,21 +43,49 @@ class Period:
         return as_column(ms).between(self.start, self.end)
 
     def touches(self, date_text: ColumnOrName) -> Column:
-        """Whether a ``yyyy-MM-dd`` date has an instant in the period. This prunes tables stored by date."""
+        """Whether a ``yyyy-MM-dd`` date has an instant in the period."""
         return as_column(date_text).between(_date_text(self.start), _date_text(self.end))
 
-    def select(self, rows: DataFrame, ms: ColumnOrName = "ts", date_text: ColumnOrName = "log_date") -> DataFrame:
-        """The rows of a table stored by date whose instant lies in the period."""
-        return rows.where(self.touches(date_text) & self.holds(ms))
+    def __contains__(self, date_text: str) -> bool:
+        return _date_text(self.start) <= date_text <= _date_text(self.end)
 
 
 ALL_TIME = Period()
 
 
+@dataclass(frozen=True)
+class Periods:
+    """Several separate periods."""
+
+    parts: Sequence[Period]
+
+    @classmethod
+    def around(cls, rows: DataFrame, ms: str, reach: int) -> "Periods":
+        """The times within ``reach`` of an instant in ``rows``. A stray old row adds only its own surroundings."""
+        hours = rows.groupBy(floor_div(ms, HOUR)).agg(F.min(ms), F.max(ms)).collect()
+        parts: list[Period] = []
+        for _, first, last in sorted(hours):
+            joins_previous = parts and first - reach <= parts[-1].end
+            parts.append(Period(parts.pop().start if joins_previous else first - reach, last + reach))
+        return cls(parts)
+
+    def holds(self, ms: str) -> Column:
+        """Whether an instant lies in one of the periods."""
+        return F.expr(" OR ".join(["false", *(f"{ms} BETWEEN {part.start} AND {part.end}" for part in self.parts)]))
+
+    def __contains__(self, date_text: str) -> bool:
+        return any(date_text in part for part in self.parts)
+
+
 def _date_text(ms: int) -> str:
     return (EPOCH + timedelta(days=min(max(ms, EARLIEST), LATEST) // DAY)).isoformat()
 
 
+def dates_in(rows: DataFrame, date_column: str) -> set[str]:
+    """The dates that occur in ``rows``, to prune a table by. The calendar bounds their number."""
+    return set(rows.agg(F.collect_set(date_column)).first()[0])
+
+
 def day_axis(rows: DataFrame, day: ColumnOrName = "day", days_after: int = 0) -> DataFrame:
     """One row per ``day`` from the first day number in ``rows`` to ``days_after`` the last."""
     bounds = rows.agg(F.min(day).alias("first"), (F.max(day) + days_after).alias("last"))

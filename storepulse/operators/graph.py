@@ -103,7 +103,7 @@ def tree_roots(nodes: DataFrame) -> DataFrame:
         state = jumped.selectExpr("node", "next_root AS root", "depth + next_depth AS depth", "next_done AS done")
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Weighted PageRank of ``(source, target, weight)`` edges, as ``(node, rank)``.
 
     Every rank lies within the relative ``tolerance`` of the exact solution. Nodes without
@@ -113,24 +113,45 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     constant ``base``. It is chosen anew after every few steps so that the total stays level, and
     if no node then misses that equation by more than ``e * base``, no rank is off by more than ``e``.
     """
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    links = edges.join(outgoing, "source").select(F.col("source").alias("node"), "target", share)
-    # An empty link from each node to itself keeps nodes that nothing points to in every step.
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    links = materialize(links.union(nodes.select("node", "node", F.lit(0.0))))
-
+    links, size = _rank_links(edges, damping)
+    nodes = links.where("node = target")
     # Enough steps between two choices of the base for the error to shrink whatever the graph is.
-    steps = next(n for n in count(2) if damping**n < 1 / 3)
-    ranks, base = links.where("share = 0").select("node").distinct().withColumn("rank", F.lit(1.0)), 1 - damping
-    while True:
-        for _ in range(steps):
+    steps = next(n for n in count(2) if damping**n < 0.4)
+    # A node's share of the incoming weight is a far better first guess than equal ranks.
+    ranks = nodes.select("node", (1 - damping + damping * F.col("guess") * size).alias("rank"))
+    base = 1 - damping
+    for iteration in count():
+        for _ in range(steps if iteration else 1):
             ranks = _hand_out(ranks, links, base)
         change = F.col("rank") - F.col("before")
-        ranks, seen = materialize_measured(ranks, worst=F.max(F.abs(change)), drift=F.avg(change), total=F.sum("rank"))
-        if seen["total"] is None or seen["worst"] <= base * tolerance / (2 + tolerance):
-            return ranks.select("node", (F.col("rank") / F.lit(seen["total"])).alias("rank"))
+        ranks, seen = materialize_measured(ranks, worst=F.max(F.abs(change)), drift=F.avg(change))
+        if not size or seen["worst"] <= base * tolerance / (2 + tolerance):
+            break
         base -= seen["drift"]
+    whole = materialize(ranks.join(nodes, "node").selectExpr("node", "rank * stay AS rank"))
+    return whole.select("node", (F.col("rank") / whole.agg(F.sum("rank")).scalar()).alias("rank"))
+
+
+def _rank_links(edges: DataFrame, damping: float) -> tuple[DataFrame, int]:
+    """The ``share`` of its rank that each ``node`` hands to each ``target``, and the number of nodes.
+
+    Rank that circles in a node's own loop would converge slowest of all, so its effect, the factor
+    ``stay``, is worked out directly. In the loop's place every node gets an empty link to itself,
+    which also keeps nodes that nothing points to in every step.
+    """
+    ends = edges.selectExpr(
+        "stack(2, source, weight, 0L, target, 0L, weight) AS (node, sent, received)", "source = target AS loop"
+    )
+    nodes = ends.groupBy("node").agg(
+        F.sum("sent").alias("sent"),
+        (F.sum("received") / edges.agg(F.sum("weight")).scalar()).alias("guess"),
+        F.expr(f"1 / (1 - {damping}D * coalesce(try_divide(sum(IF(loop, sent, 0)), sum(sent)), 0)) AS stay"),
+    )
+    onward = edges.where("source <> target").join(nodes, F.expr("source = node"))
+    links = onward.selectExpr("node", "target", f"{damping}D * stay * weight / sent AS share")
+    own = nodes.selectExpr("node", "node AS target", "0D AS share", "stay", "guess")
+    links, seen = materialize_measured(links.unionByName(own, allowMissingColumns=True), size=F.count("stay"))
+    return links, seen["size"]
 
 
 def _hand_out(ranks: DataFrame, links: DataFrame, base: float) -> DataFrame:

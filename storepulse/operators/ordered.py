@@ -17,55 +17,41 @@ from storepulse.session import materialize
 Aggregate = tuple[Callable[[str], Column], Column]
 
 
-def time_slices(ms: ColumnOrName) -> list[Column]:
-    """Slices of about four minutes, for an order by milliseconds."""
-    return [F.shiftright(ms, 18)]
+def time_slice(ms: ColumnOrName) -> Column:
+    """Slices of about nine minutes, for an order by milliseconds."""
+    return F.shiftright(ms, 19)
 
 
-def id_slices(number: ColumnOrName) -> list[Column]:
-    """Nested slices for an order by any 64-bit number. No window spans over 2**22 values."""
-    return [F.shiftright(number, 22), F.shiftright(number, 43)]
+def id_slice(number: ColumnOrName) -> Column:
+    """Slices of about eight million values, for an order by a sequence number."""
+    return F.shiftright(number, 23)
 
 
 def over_preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    slices: Sequence[Column],
-    **aggregates: Aggregate,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slice_by: Column, **aggregates: Aggregate
 ) -> DataFrame:
     """Add a column per aggregate, computed over all earlier rows of the key; null if there are none.
 
-    ``slices`` go from fine to coarse, and none may ever fall along ``order``.
+    ``slice_by`` numbers the slices, and must never fall along ``order``.
     """
-    levels = {f"_slice{level}": column for level, column in enumerate(slices)}
-    inputs = {name: value for name, (_, value) in aggregates.items()}
-    functions = {name: function for name, (function, _) in aggregates.items()}
-    return _accumulate(rows.withColumns(levels | inputs), keys, order, list(levels), functions).drop(*levels)
 
+    def before(partition: Sequence[str], *ordering: ColumnOrName) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
+        return {name: merge(name).over(window) for name, (merge, _) in aggregates.items()}
 
-def _accumulate(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    levels: list[str],
-    functions: dict[str, Callable[[str], Column]],
-) -> DataFrame:
-    rows = rows.withColumn("_own", F.lit(True))
-    if levels:
-        summaries = rows.groupBy(*keys, *levels).agg(*(merge(name).alias(name) for name, merge in functions.items()))
-        carried = _accumulate(summaries, keys, levels[:1], levels[1:], functions)
-        rows = rows.unionByName(carried.withColumn("_own", F.lit(False)), allowMissingColumns=True)
-    window = Window.partitionBy(*keys, *levels[:1]).orderBy("_own", *order).rowsBetween(Window.unboundedPreceding, -1)
-    results = {name: merge(name).over(window) for name, merge in functions.items()}
-    return rows.withColumns(results).where("_own").drop("_own")
+    inputs = {name: value for name, (_, value) in aggregates.items()}
+    sliced = rows.withColumns({**inputs, "_slice": slice_by, "_own": F.lit(True)})
+    summaries = sliced.groupBy(*keys, "_slice").agg(*(merge(name).alias(name) for name, (merge, _) in aggregates.items()))
+    carried = summaries.withColumns({**before(keys, "_slice"), "_own": F.lit(False)})
+    together = sliced.unionByName(carried, allowMissingColumns=True)
+    return together.withColumns(before([*keys, "_slice"], "_own", *order)).where("_own").drop("_slice", "_own")
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Sequence[Column], columns: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, columns: Sequence[str]
 ) -> DataFrame:
     """Add ``previous``, a struct of the ``order`` and ``columns`` of the key's row before, like ``lag``."""
-    return over_preceding(rows, keys, order, slices, previous=(F.max, F.struct(*order, *columns)))
+    return over_preceding(rows, keys, order, slice_by, previous=(F.max, F.struct(*order, *columns)))
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], rank: str) -> DataFrame:
@@ -74,5 +60,5 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
     The slices are Spark's own sampled ranges, written down so that a retry cannot move them.
     """
     ranges = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    counted = over_preceding(ranges, keys, order, [F.col("_range")], **{rank: (F.sum, F.lit(1))})
+    counted = over_preceding(ranges, keys, order, F.col("_range"), **{rank: (F.sum, F.lit(1))})
     return counted.withColumn(rank, F.coalesce(rank, F.lit(0)) + 1).drop("_range")

@@ -1,4 +1,4 @@
-"""Exact distinct counts over sliding windows, without copying each row into all of its windows.
+"""Exact counts over sliding windows, without copying each row into all of its windows.
 
 Time is cut into blocks as long as a window. A window that ends in one block starts in the block
 before, so a value is in it unless its last occurrence in the earlier block has left and its first
@@ -7,7 +7,7 @@ describe all of the block's windows, and they aggregate before the shuffle. No s
 more rows of one key than a block has windows, however hot the key is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,30 +31,38 @@ class SlidingWindows:
         """The block of an instant. A window belongs to the block of its last instant."""
         return floor_div(ms, self.length)
 
-    def blocks_reached(self, ms: ColumnOrName) -> Column:
-        """Generator: the two blocks with windows that can hold an instant."""
-        block = self.block(ms)
-        return F.explode(F.array(block, block + 1))
-
     def holds(self, end: ColumnOrName, ms: ColumnOrName) -> Column:
         """Whether the window with that end holds an instant."""
         end = as_column(end)
         return as_column(ms).between(end - self.length, end - 1)
 
-    def feeding(self, rows: DataFrame, blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows needed for the windows of ``blocks``, a table of ``keys`` and ``block``."""
-        needed = blocks.select(*keys, F.explode(F.array(F.col("block") - 1, "block")).alias("block"))
-        return rows.withColumn("block", self.block("ts")).join(needed, [*keys, "block"], "left_semi").drop("block")
-
-    def distinct_counts(self, rows: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
-        """Count the distinct non-null results of each of ``values`` per key and window over ``ts``.
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for the two values of ``block`` whose windows can hold its ``ts``."""
+        home = self.block("ts")
+        return rows.withColumn("block", F.explode(F.array(home, home + 1)))
+
+    def place_in(self, blocks: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Like ``place``, but only in ``blocks``: distinct rows of ``keys`` and ``block``."""
+        homes = blocks.select(*keys, "block", F.expr("explode(array(block - 1, block)) AS home"))
+        return rows.withColumn("home", self.block("ts")).join(homes, [*keys, "home"]).drop("home")
+
+    def counts(
+        self,
+        placed: DataFrame,
+        keys: Sequence[str],
+        distinct: Mapping[str, Column],
+        matching: Mapping[str, Column] | None = None,
+    ) -> DataFrame:
+        """Per key and window, count the ``placed`` rows' ``distinct`` non-null values and ``matching`` rows.
 
         The result has one row per stretch of windows with equal counts: ``keys``, ``block``,
-        ``first_end``, ``last_end`` and a column per value. Windows with nothing to count are left out.
+        ``first_end``, ``last_end`` and the named counts. Windows with nothing to count are left out.
         """
-        steps = self._steps(rows, keys, list(values.values()))
+        matching = matching or {}
+        names = [*distinct, *matching]
+        steps = self._steps(placed, keys, list(distinct.values()), list(matching.values()))
         net = steps.groupBy(*keys, "block", "offset").agg(
-            *(F.sum(F.when(F.col("measure") == i, F.col("step")).otherwise(0)).alias(n) for i, n in enumerate(values))
+            *(F.expr(f"sum(IF(measure = {measure}, step, 0)) AS {name}") for measure, name in enumerate(names))
         )
         in_block = Window.partitionBy(*keys, "block").orderBy("offset")
         start = F.col("block") * self.length
@@ -63,31 +71,37 @@ class SlidingWindows:
             "block",
             (start + F.col("offset") + self.slide).alias("first_end"),
             (start + F.lead("offset", 1, self.length).over(in_block)).alias("last_end"),
-            *(F.sum(name).over(in_block).alias(name) for name in values),
+            *(F.sum(name).over(in_block).alias(name) for name in names),
         )
-        return stretches.where(F.greatest(F.lit(0), *values) > 0)
+        return stretches.where(F.greatest(F.lit(0), *names) > 0)
 
     def each_end(self) -> Column:
         """Generator: the end of every window in a stretch."""
         return F.explode(F.sequence("first_end", "last_end", F.lit(self.slide)))
 
-    def _steps(self, rows: DataFrame, keys: Sequence[str], values: list[Column]) -> DataFrame:
-        """Where in each block a value enters the windows (step 1) and leaves them (step -1)."""
-        occurrences = rows.select(
+    def _steps(
+        self, placed: DataFrame, keys: Sequence[str], values: list[Column], conditions: list[Column]
+    ) -> DataFrame:
+        """By how much each count rises or falls at each ``offset`` in a block."""
+        offset = F.pmod("ts", F.lit(self.length)) - F.pmod("ts", F.lit(self.slide))
+        # The matching rows of one slide enter and leave together, like one value with a weight.
+        slides = [F.when(condition, floor_div("ts", self.slide)) for condition in conditions]
+        texts = F.array(*(value.cast("string") for value in (*values, *slides)))
+        occurrences = placed.select(
             *keys,
+            "block",
             self.block("ts").alias("home"),
-            (F.pmod("ts", F.lit(self.length)) - F.pmod("ts", F.lit(self.slide))).alias("offset"),
-            F.posexplode(F.array(*(value.cast("string") for value in values))).alias("measure", "value"),
-        ).where(F.isnotnull("value"))
-        at_home = F.col("block") == F.col("home")
+            offset.alias("offset"),
+            F.posexplode(texts).alias("measure", "value"),
+        )
         absences = (
-            occurrences.withColumn("block", F.explode(F.array("home", F.col("home") + 1)))
+            occurrences.where("value IS NOT NULL")
             .groupBy(*keys, "block", "measure", "value")
             .agg(
-                F.max(F.when(at_home, 0).otherwise(F.col("offset"))).alias("leaves"),
-                F.min(F.when(at_home, F.col("offset")).otherwise(self.length)).alias("enters"),
+                F.expr("max(IF(block = home, 0, offset)) AS leaves"),
+                F.expr(f"min(IF(block = home, offset, {self.length})) AS enters"),
+                F.expr(f"IF(measure < {len(values)}, 1, count(*)) AS weight"),
             )
         )
-        turns = F.array(F.lit(0), F.least("leaves", "enters"), "enters")
-        steps = absences.select(*keys, "block", "measure", F.posexplode(turns).alias("turn", "offset"))
-        return steps.where(F.col("offset") < self.length).withColumn("step", F.expr("IF(turn = 1, -1, 1)"))
+        turns = "stack(3, 0L, weight, least(leaves, enters), -weight, enters, weight) AS (offset, step)"
+        return absences.selectExpr(*keys, "block", "measure", turns).where(F.col("offset") < self.length)

@@ -7,7 +7,7 @@ from storepulse.functions.numbers import amount, floor_div, money_total, total
 from storepulse.functions.times import DAY, HOUR, MINUTE, date_text, day_of, format_day, parse_time
 from storepulse.operators.graph import page_rank
 from storepulse.operators.keyed import first_by, top_by
-from storepulse.operators.ordered import over_preceding, time_slices, with_rank
+from storepulse.operators.ordered import over_preceding, time_slice, with_rank
 from storepulse.operators.sliding import SlidingWindows
 from storepulse.plans.activity import LOG_ORDER
 from storepulse.plans.coupons import CART, CLICK, COUPON
@@ -25,7 +25,7 @@ def with_launch_context(events: DataFrame, launches: DataFrame) -> DataFrame:
     launch_rows = launches.where("mid IS NOT NULL").select("mid", "ts", launch.alias("launch")).distinct()
     timeline = events.select("log_id", "mid", "ts").distinct().unionByName(launch_rows, allowMissingColumns=True)
     # Launches have no log_id here, so they sort before the events of the same millisecond.
-    filled = over_preceding(timeline, ["mid"], LOG_ORDER, time_slices("ts"), launch=(F.max, F.col("launch")))
+    filled = over_preceding(timeline, ["mid"], LOG_ORDER, time_slice("ts"), launch=(F.max, F.col("launch")))
     return filled.where("log_id IS NOT NULL").selectExpr(
         "log_id",
         "mid",
@@ -122,7 +122,7 @@ def coupon_attribution(events: DataFrame, orders: DataFrame, lines: DataFrame, h
         materialize(coupons.unionByName(readings, allowMissingColumns=True)),
         ["uid", "item_id"],
         ["ts", "sign"],
-        time_slices("ts"),
+        time_slice("ts"),
         latest=(F.max, F.col("coupon")),
         so_far=(F.sum, F.isnull("sign").cast("int")),
     )
@@ -180,8 +180,8 @@ def item_clicks(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_id") == CLICK).select("log_id", "mid", "item_id", "ts").dropna()
 
 
-def trending_items(clicks: DataFrame, windows: SlidingWindows = TRENDING_WINDOWS, limit: int = 10) -> DataFrame:
-    """For each window, the items that the most devices clicked."""
-    stretches = windows.distinct_counts(clicks, ["item_id"], devices=F.col("mid"), click_count=F.col("log_id"))
+def trending_items(placed: DataFrame, windows: SlidingWindows = TRENDING_WINDOWS, limit: int = 10) -> DataFrame:
+    """For each window, the items that the most devices clicked, from ``item_clicks`` placed in blocks."""
+    stretches = windows.counts(placed, ["item_id"], {"devices": F.col("mid"), "click_count": F.col("log_id")})
     counts = stretches.select(windows.each_end().alias("window_end"), "item_id", "devices", "click_count")
     return top_by(counts, ["window_end"], [F.desc("devices"), F.desc("click_count"), "item_id"], limit, "item_rank")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.payloads import last_wins_map
 from storepulse.functions.times import date_text, parse_time
 from storepulse.operators.keyed import first_by
-from storepulse.operators.ordered import id_slices, over_preceding, time_slices, with_previous
+from storepulse.operators.ordered import id_slice, over_preceding, time_slice, with_previous
 from storepulse.session import materialize
 from storepulse.sources.datasets import ORDER_FIELDS
 
@@ -23,9 +23,6 @@ WRITES_AND_DELETES = (*WRITES, "DELETE")
 # Changes take effect in commit order, whatever order they are delivered in.
 COMMIT_ORDER = ("entry_id", "row_no")
 
-_LAST_ENTRY_ID = 2**63 - 1
-_LAST_ROW_NO = 2**31 - 1
-
 
 def row_changes(entries: DataFrame, database: str, tables: Sequence[str], event_types: Sequence[str]) -> DataFrame:
     """The entries that change rows of these tables in one of these ways."""
@@ -78,32 +75,35 @@ def order_states(entries: DataFrame, database: str = DATABASE) -> DataFrame:
     return states.where("id IS NOT NULL")
 
 
+def _user_changes(entries: DataFrame, fields: Sequence[str], database: str) -> DataFrame:
+    """Each change of a user with the ``state`` that it leaves: a struct of ``fields``, or null after a delete."""
+    return table_changes(entries, USER_TABLE, WRITES_AND_DELETES, fields, database).selectExpr(
+        "id AS user_id",
+        *COMMIT_ORDER,
+        "change_ts",
+        f"IF(event_type = 'DELETE', NULL, struct({', '.join(fields)})) AS state",
+    )
+
+
 def level_history(users: DataFrame, entries: DataFrame, database: str = DATABASE) -> DataFrame:
     """Every unbroken stretch in which a user existed with one level, numbered and with its validity."""
-    changes = table_changes(entries, USER_TABLE, WRITES_AND_DELETES, ["user_level"], database)
-    states = changes.unionByName(users.select("id", "user_level"), allowMissingColumns=True).selectExpr(
-        "id", *COMMIT_ORDER, "change_ts", "IF(event_type = 'DELETE', NULL, struct(user_level)) AS state"
+    initial = users.selectExpr("id AS user_id", "struct(user_level) AS state")
+    changes = materialize(_user_changes(entries, ["user_level"], database))
+    compared = with_previous(changes, ["user_id"], COMMIT_ORDER, id_slice("entry_id"), ["state"])
+    turns = compared.join(initial.toDF("user_id", "initial"), "user_id", "left").where(
+        "state IS DISTINCT FROM IF(previous IS NULL, initial, previous.state)"
     )
-    slices = id_slices("entry_id")
-    compared = with_previous(materialize(states), ["id"], COMMIT_ORDER, slices, ["state"])
-    turns = compared.where("state IS DISTINCT FROM previous.state").drop("previous")
-
-    # Each turn closes the stretch that the one before opened; a last mark stands for "still open".
-    last_marks = states.select("id", F.lit(_LAST_ENTRY_ID).alias("entry_id"), F.lit(_LAST_ROW_NO).alias("row_no"))
-    closings = over_preceding(
-        materialize(turns.unionByName(last_marks.distinct(), allowMissingColumns=True)),
-        ["id"],
-        COMMIT_ORDER,
-        slices,
-        opening=(F.max, F.struct(*COMMIT_ORDER, "change_ts", "state")),
-        version_no=(F.sum, F.isnotnull("state").cast("int")),
-    )
-    return closings.where("opening.state IS NOT NULL").selectExpr(
-        "id AS user_id",
-        "CAST(version_no AS INT) AS version_no",
-        "opening.state.user_level",
-        "opening.change_ts AS valid_from",
-        "change_ts AS valid_to",
+
+    # A turn closes the stretch numbered by the openings before it, and may open the next.
+    timeline = materialize(turns.select(changes.columns).unionByName(initial, allowMissingColumns=True))
+    openings = (F.sum, F.isnotnull("state").cast("int"))
+    counted = over_preceding(timeline, ["user_id"], COMMIT_ORDER, id_slice("entry_id"), opened=openings)
+    ends = counted.fillna({"opened": 0}).selectExpr("*", "stack(2, opened, false, opened + 1, true) AS (number, opens)")
+    stretches = ends.where("IF(opens, state IS NOT NULL, number > 0)")
+    return stretches.groupBy("user_id", F.col("number").cast("int").alias("version_no")).agg(
+        F.expr("max(state.user_level) FILTER (WHERE opens) AS user_level"),
+        F.expr("max(change_ts) FILTER (WHERE opens) AS valid_from"),
+        F.expr("min_by(change_ts, struct(entry_id, row_no)) FILTER (WHERE NOT opens) AS valid_to"),
     )
 
 
@@ -111,23 +111,18 @@ def buyers_at_order_time(entries: DataFrame, users: DataFrame, database: str = D
     """Each order inserted in the feed, with its buyer's level and gender as they stood just before."""
     inserts = table_changes(entries, ORDER_TABLE, ["INSERT"], ["user_id"], database)
     orders = first_by(inserts, ["id"], COMMIT_ORDER).selectExpr("user_id", *COMMIT_ORDER, "id AS order_id")
-    changes = table_changes(entries, USER_TABLE, WRITES_AND_DELETES, ["user_level", "gender"], database)
-    states = changes.unionByName(users.select("id", "user_level", "gender"), allowMissingColumns=True).selectExpr(
-        "id AS user_id", *COMMIT_ORDER, "IF(event_type = 'DELETE', NULL, struct(user_level, gender)) AS buyer"
-    )
+    changes = _user_changes(entries, ["user_level", "gender"], database).drop("change_ts")
     timeline = over_preceding(
-        materialize(orders.unionByName(states, allowMissingColumns=True)),
+        materialize(orders.unionByName(changes, allowMissingColumns=True)),
         ["user_id"],
         COMMIT_ORDER,
-        id_slices("entry_id"),
-        latest=(F.max, F.when(F.isnull("order_id"), F.struct(*COMMIT_ORDER, "buyer"))),
+        id_slice("entry_id"),
+        latest=(F.max, F.when(F.isnull("order_id"), F.struct(*COMMIT_ORDER, "state"))),
     )
-    return timeline.where("order_id IS NOT NULL").selectExpr(
-        "order_id",
-        "user_id",
-        "latest.buyer IS NOT NULL AS user_known",
-        "latest.buyer.user_level",
-        "latest.buyer.gender AS user_gender",
+    initial = users.selectExpr("id AS user_id", "struct(user_level, gender) AS initial")
+    placed = timeline.where("order_id IS NOT NULL").join(initial, "user_id", "left")
+    return placed.withColumn("buyer", F.expr("IF(latest IS NULL, initial, latest.state)")).selectExpr(
+        "order_id", "user_id", "buyer IS NOT NULL AS user_known", "buyer.user_level", "buyer.gender AS user_gender"
     )
 
 
@@ -135,7 +130,7 @@ def status_transitions(entries: DataFrame, database: str = DATABASE) -> DataFram
     """How often orders go from one status to the next, with the exact median, 90th percentile and longest wait."""
     changes = table_changes(entries, ORDER_TABLE, WRITES, ["order_status"], database).where("order_status IS NOT NULL")
     statuses = materialize(changes.select("id", *COMMIT_ORDER, "order_status", F.unix_millis("change_ts").alias("ms")))
-    slices = id_slices("entry_id")
+    slices = id_slice("entry_id")
     compared = with_previous(statuses, ["id"], COMMIT_ORDER, slices, ["order_status"])
     entered = materialize(compared.where("order_status IS DISTINCT FROM previous.order_status").drop("previous"))
     moves = with_previous(entered, ["id"], COMMIT_ORDER, slices, ["order_status", "ms"]).selectExpr(
@@ -145,7 +140,7 @@ def status_transitions(entries: DataFrame, database: str = DATABASE) -> DataFram
     kind = ["from_status", "to_status"]
     histogram = materialize(moves.where("from_status IS NOT NULL").groupBy(*kind, "wait").count())
     sizes = histogram.groupBy(*kind).agg(F.sum("count").alias("transitions"))
-    ranked = over_preceding(histogram, kind, ["wait"], time_slices("wait"), faster=(F.sum, F.col("count")))
+    ranked = over_preceding(histogram, kind, ["wait"], time_slice("wait"), faster=(F.sum, F.col("count")))
     reached = ranked.join(sizes, kind).withColumn("reached", F.expr("coalesce(faster, 0) + count"))
     return reached.groupBy(*kind, "transitions").agg(
         F.expr("min(wait) FILTER (WHERE 2 * reached >= transitions) AS median_ms"),

@@ -1,12 +1,13 @@
 """The coupon-abuse rule: one device takes coupons under several accounts and looks at no item.
 
-The functions here take the events that ``suspect_events`` returns. Most of them read those
-twice, so callers cache or materialize them.
+All traffic is first screened for the few stretches of time in which a device can break the rule.
+Their events, the ``suspects``, are what the other functions work on. Most read them twice, so
+callers cache or materialize them.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.numbers import ColumnOrName, floor_div, total
 from storepulse.functions.times import MINUTE, SECOND, date_text
 from storepulse.operators.sliding import SlidingWindows
-from storepulse.session import materialize
+from storepulse.session import materialize, side_by_side
 
 # Kinds of events, as the app spells them.
 COUPON = "coupon"
@@ -55,32 +56,59 @@ def alert_id(ms: ColumnOrName) -> Column:
     return F.concat_ws(":", "mid", floor_div(ms, MINUTE))
 
 
-def suspect_events(events: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
-    """All events, each once, of the few stretches of time in which a device has enough coupon accounts.
+def suspect_blocks(placed: DataFrame, rule: CouponRule = STANDARD_RULE, despite_clicks: bool = False) -> DataFrame:
+    """The few ``(mid, block)`` in which a window can alert, or could if it were not for clicks.
 
-    Only coupons are aggregated to find those stretches, so ordinary traffic is set aside early.
+    A block needs enough coupons, not all from one account, and a window's length between two
+    clicks. That takes five numbers per block, so all traffic is screened in one combining pass.
     """
     windows = rule.windows
-    events = events.where("mid IS NOT NULL").select(*EVENT_COLUMNS)
-    coupons = events.where(F.col("event_id") == COUPON).withColumn("block", windows.blocks_reached("ts"))
-    blocks = coupons.groupBy("mid", "block").agg(F.count_distinct("uid").alias("accounts"))
-    return windows.feeding(events, blocks.where(F.col("accounts") >= rule.min_accounts), ["mid"]).distinct()
+    account = F.when(F.isnotnull(of_kind(COUPON, "uid")), F.xxhash64("uid"))
+    click, start = of_kind(CLICK, "ts"), F.col("block") * windows.length
+    kinds = [COUPON] if despite_clicks else [COUPON, CLICK]
+    relevant = placed.where(F.isnotnull("mid") & F.col("event_id").isin(kinds))
+    summaries = relevant.groupBy("mid", "block").agg(
+        F.count(account).alias("coupons"),
+        (F.min(account) != F.max(account)).alias("several_accounts"),
+        F.coalesce(F.max(F.when(click < start, click)), start - windows.length).alias("click_before"),
+        F.coalesce(F.min(F.when(click >= start, click)), start + windows.length).alias("click_after"),
+    )
+    return summaries.where(
+        (F.col("coupons") >= rule.min_accounts)
+        & (F.col("several_accounts") | F.lit(rule.min_accounts == 1))
+        & (F.col("click_after") - F.col("click_before") > windows.length)
+    ).select("mid", "block")
+
+
+def suspect_events(events: DataFrame, rule: CouponRule = STANDARD_RULE, despite_clicks: bool = False) -> DataFrame:
+    """The events of the ``suspect_blocks``, each once per block.
+
+    The blocks are written down first. Spark then knows their size, and while that is small it
+    picks out their events without shuffling the rest.
+    """
+    events = events.select(*EVENT_COLUMNS)
+    blocks = materialize(suspect_blocks(rule.windows.place(events), rule, despite_clicks))
+    return rule.windows.place_in(blocks, events, ["mid"]).distinct()
 
 
-def window_activity(events: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
-    """Coupon accounts, coupon items, events and clicks of each device, per stretch of equal windows."""
-    return rule.windows.distinct_counts(
-        events,
+def suspects_among(placed: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
+    """Like ``suspect_events``, for a micro-batch: it takes events already placed in blocks, and writes nothing."""
+    return placed.join(suspect_blocks(placed, rule), ["mid", "block"], "left_semi").distinct()
+
+
+def window_activity(placed: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
+    """Each device's coupon accounts, coupon items, events and clicks, per stretch of equal windows."""
+    return rule.windows.counts(
+        placed,
         ["mid"],
-        accounts=of_kind(COUPON, "uid"),
-        coupon_items=of_kind(COUPON, "item_id"),
-        event_count=F.col("log_id"),
-        click_count=of_kind(CLICK, "log_id"),
+        distinct={"accounts": of_kind(COUPON, "uid"), "coupon_items": of_kind(COUPON, "item_id")},
+        matching={"event_count": F.lit(True), "click_count": F.col("event_id") == CLICK},
     )
 
 
-def window_verdicts(suspects: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
+def window_verdicts(events: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
     """Every window with enough coupon accounts, and whether it alerts or a click cancelled it."""
+    suspects = suspect_events(events, rule, despite_clicks=True)
     crowded = window_activity(suspects, rule).where(F.col("accounts") >= rule.min_accounts)
     return crowded.select(
         "mid",
@@ -95,17 +123,15 @@ def window_verdicts(suspects: DataFrame, rule: CouponRule = STANDARD_RULE) -> Da
 
 def alerting_stretches(suspects: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
     """The alerting windows, as ``(mid, block, first_end, last_end, accounts)``."""
-    counts = rule.windows.distinct_counts(
-        suspects, ["mid"], accounts=of_kind(COUPON, "uid"), clicked=of_kind(CLICK, "event_id")
-    )
+    distinct = {"accounts": of_kind(COUPON, "uid"), "clicked": of_kind(CLICK, "event_id")}
+    counts = rule.windows.counts(suspects, ["mid"], distinct)
     return counts.where((F.col("accounts") >= rule.min_accounts) & (F.col("clicked") == 0)).drop("clicked")
 
 
 def with_evidence(chosen: DataFrame, suspects: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
     """For each chosen ``(mid, window_end)``, the window's coupon accounts, coupon items and events."""
     windows = rule.windows
-    events = suspects.withColumn("block", windows.blocks_reached("ts"))
-    nearby = events.join(chosen.withColumn("block", windows.block(F.col("window_end") - 1)), ["mid", "block"])
+    nearby = suspects.join(chosen.withColumn("block", windows.block(F.col("window_end") - 1)), ["mid", "block"])
     timed_kind = F.when(F.isnotnull("event_id"), F.struct("ts", "event_id"))
     return nearby.where(windows.holds("window_end", "ts")).groupBy("mid", "window_end").agg(
         F.sort_array(F.collect_set(of_kind(COUPON, "uid"))).alias("uids"),
@@ -144,12 +170,11 @@ def account_stretches(stretches: DataFrame, suspects: DataFrame, rule: CouponRul
     windows = rule.windows
     next_end = (floor_div("ts", windows.slide) + 1) * windows.slide
     coupons = suspects.where((F.col("event_id") == COUPON) & F.isnotnull("uid"))
-    presence = coupons.groupBy("mid", "uid", windows.block("ts").alias("home")).agg(
+    presence = coupons.groupBy("mid", "uid", "block", windows.block("ts").alias("home")).agg(
         F.min(next_end).alias("enters"), (F.max(next_end) + windows.length - windows.slide).alias("stays_until")
     )
-    nearby = presence.withColumn("block", F.explode(F.array("home", F.col("home") + 1)))
     cut = {"first_end": F.greatest("first_end", "enters"), "last_end": F.least("last_end", "stays_until")}
-    overlaps = nearby.join(stretches, ["mid", "block"]).withColumns(cut).where("first_end <= last_end")
+    overlaps = presence.join(stretches, ["mid", "block"]).withColumns(cut).where("first_end <= last_end")
     return overlaps.select("uid", *stretches.columns)
 
 
@@ -182,13 +207,12 @@ def backtest(
 
     A device's peak number of accounts in a window without clicks answers all thresholds at once.
     """
-    suspects = materialize(suspect_events(events, CouponRule(max(window_minutes), min_accounts=min(min_accounts))))
-    stretches = [
-        alerting_stretches(suspects, CouponRule(minutes, min_accounts=min(min_accounts))).select(
-            F.lit(minutes).alias("minutes"), "mid", "accounts"
-        )
-        for minutes in window_minutes
-    ]
+
+    def alerting(minutes: int) -> DataFrame:
+        rule = CouponRule(minutes, min_accounts=min(min_accounts))
+        return alerting_stretches(suspect_events(events, rule), rule).withColumn("minutes", F.lit(minutes))
+
+    stretches = side_by_side(events.sparkSession, *(partial(alerting, minutes) for minutes in window_minutes))
     peaks = reduce(DataFrame.union, stretches).groupBy("minutes", "mid").agg(F.max("accounts").alias("peak"))
     devices = peaks.join(verdicts, "mid", "left").groupBy("minutes", "peak", "is_abuse").count()
 

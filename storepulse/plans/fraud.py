@@ -7,7 +7,7 @@ from storepulse.functions.masking import mask_phones, phone_number
 from storepulse.functions.numbers import amount, floor_div
 from storepulse.functions.times import DAY
 from storepulse.operators.graph import component_labels, dense_core, nearest_sources
-from storepulse.operators.ordered import over_preceding, time_slices
+from storepulse.operators.ordered import over_preceding, time_slice
 from storepulse.operators.similarity import similar_sets
 from storepulse.plans.coupons import COUPON, STANDARD_RULE, CouponRule, account_stretches, alerting_stretches
 from storepulse.plans.orders import dated_orders
@@ -103,7 +103,7 @@ def orders_after_alerts(
         materialize(readings.unionByName(named, allowMissingColumns=True).unionByName(steps, allowMissingColumns=True)),
         ["uid"],
         ["at", "order_id"],
-        time_slices("at"),
+        time_slice("at"),
         latest=(F.max, F.col("window")),
         alert_devices=(F.sum, F.col("step")),
     )

@@ -171,8 +171,8 @@ def value_scores(profiles: DataFrame) -> DataFrame:
     }
     measured = profiles.select(F.posexplode(F.array(*merits.values())).alias("measure", "merit"))
     histogram = measured.groupBy("measure", "merit").count()
-    slices = [F.floor(F.col("merit") / width) for width in (10**3, 10**9)]
-    ranked = over_preceding(histogram, ["measure"], ["merit"], slices, worse=(F.sum, F.col("count")))
+    thousands = F.floor(F.col("merit") / 1000)
+    ranked = over_preceding(histogram, ["measure"], ["merit"], thousands, worse=(F.sum, F.col("count")))
     ranked = ranked.fillna({"worse": 0}).withColumn("buyers", profiles.agg(F.count("*")).scalar())
     scale = materialize(ranked.withColumn("score", floor_div(SCORE_LEVELS * F.col("worse"), F.col("buyers")) + 1))
 

@@ -15,7 +15,7 @@ _ALERT = ("doc_id", "mid", "uids", "item_ids", "events", "ts", "log_date")
 
 
 def _suspects(spark: SparkSession, folder: str) -> DataFrame:
-    return coupons.suspect_events(*read(spark, folder, "event_logs"))
+    return materialize(coupons.suspect_events(*read(spark, folder, "event_logs")))
 
 
 def _links(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,23 +52,23 @@ def coupon_alert_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sliding_event_window(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every device's activity in every five-minute window, with equal neighbouring windows in one row."""
-    events = Datasets(spark, sf_dir).read("event_logs")
-    return coupons.window_activity(events.where("mid IS NOT NULL")).drop("block")
+    events = Datasets(spark, sf_dir).read("event_logs").where("mid IS NOT NULL").select(*coupons.EVENT_COLUMNS)
+    return coupons.window_activity(coupons.STANDARD_RULE.windows.place(events.distinct())).drop("block")
 
 
 def coupon_alert_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every alerting window with its evidence, before alerts are thinned to one per minute."""
-    return coupons.alerting_windows(materialize(_suspects(spark, sf_dir)))
+    return coupons.alerting_windows(_suspects(spark, sf_dir))
 
 
 def coupon_window_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every window with three or more coupon accounts, also where a click cancelled the alert."""
-    return coupons.window_verdicts(_suspects(spark, sf_dir))
+    return coupons.window_verdicts(*read(spark, sf_dir, "event_logs"))
 
 
 def coupon_alert_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Consecutive alerting windows of a device, merged into incidents."""
-    return coupons.episodes(materialize(_suspects(spark, sf_dir)))
+    return coupons.episodes(_suspects(spark, sf_dir))
 
 
 def alert_rule_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def alert_rule_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def alerted_account_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders placed within a day after an alert named their buyer."""
-    return fraud.orders_after_alerts(materialize(_suspects(spark, sf_dir)), *read(spark, sf_dir, "order_info"))
+    return fraud.orders_after_alerts(_suspects(spark, sf_dir), *read(spark, sf_dir, "order_info"))
 
 
 def shared_phone_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.jobs import backfills, reports
+from storepulse.operators.calendar import dates_in
 from storepulse.plans import baskets, relevance, sales, search
 from storepulse.queries._setup import AGE_DATE, read, scratch_run, stored_sales, topics_in
 from storepulse.session import materialize
 from storepulse.sources.datasets import CATEGORY_IDS, CATEGORY_NAMES, Datasets
-from storepulse.sources.tables import dates_in
 from storepulse.sources.users import UserSource, user_source
 from storepulse.sources.warehouse import Warehouse
 from storepulse.streaming.chains import start_changes_to_sales

@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from storepulse.sources import files
 
+T = TypeVar("T")
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -65,12 +70,17 @@ def materialize_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFra
     return stored, observation.get
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions at once and return their results. All have ended before an error is raised."""
+    first, *others = actions
+    with ThreadPoolExecutor(len(actions)) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
+        return [first(), *(future.result() for future in pending)]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the length of a ``with`` block, unless a caller already does."""
-    if rows.is_cached:
-        yield rows
-        return
+    """Keep ``rows`` cached for the length of a ``with`` block."""
     try:
         yield rows.persist()
     finally:

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storepulse.sources import files
+
 # The columns of the shop database's order tables. All arrive as text.
 ORDER_FIELDS = (
     "id",
@@ -59,6 +61,7 @@ SCHEMAS = {
 # Tables of JSON text, with their unique ids. They compress so well, and cost so much to parse,
 # that their files can yield fewer tasks than there are cores.
 _JSON_TABLES = {"raw_logs": "request_id", "topic_messages": "message_id"}
+_TASK_BYTES = 128 << 20
 
 
 def file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -80,7 +83,7 @@ class Datasets:
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now."""
-        return self._spread(name, self._scan(name))
+        return self._spread(name, self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
@@ -88,11 +91,9 @@ class Datasets:
         pattern = f"{self.folder}/{{{name}.parquet}}"
         return self._spread(name, file_stream(self.spark, pattern, SCHEMAS[name], files_per_batch))
 
-    def _scan(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        if name not in _JSON_TABLES:
+            return rows
         cores = self.spark.sparkContext.defaultParallelism
-        if name in _JSON_TABLES and len(self._scan(name).inputFiles()) < cores:
-            return rows.repartition(cores, _JSON_TABLES[name])
-        return rows
+        file_count, size = files.extent(self.spark, self.path(name))
+        return rows.repartition(cores, _JSON_TABLES[name]) if file_count + size // _TASK_BYTES < cores else rows

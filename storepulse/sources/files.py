@@ -33,12 +33,24 @@ def list_names(spark: SparkSession, location: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def extent(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The number of files at a location, and their bytes."""
+    file_system, path = locate(spark, location)
+    summary = file_system.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
+
+
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a folder a name that is not taken."""
+    file_system, new_path = locate(spark, new_location)
+    if file_system.exists(new_path) or not file_system.rename(locate(spark, location)[1], new_path):
+        raise OSError(f"Could not rename {location} to {new_location}.")
+
+
 @contextmanager
 def draft_of(spark: SparkSession, location: str) -> Iterator[str]:
     """A hidden place to write a folder. It gets its name when the block ends, so no reader sees half of it."""
     parent, _, name = location.rpartition("/")
     draft = f"{parent}/_{name}-{uuid.uuid4().hex}"
     yield draft
-    file_system, path = locate(spark, location)
-    if file_system.exists(path) or not file_system.rename(locate(spark, draft)[1], path):
-        raise OSError(f"Could not publish {draft} as {location}.")
+    rename(spark, draft, location)

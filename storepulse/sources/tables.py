@@ -5,8 +5,8 @@ safe. So both kinds of table here only ever append, and settle repeated keys whe
 Each table has one writer at a time.
 """
 
-import random
-from collections.abc import Callable, Sequence
+import secrets
+from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -14,18 +14,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storepulse.operators.calendar import Period
+from storepulse.operators.calendar import Period, dates_in
 from storepulse.operators.keyed import first_by, same_key
 from storepulse.session import cached
 from storepulse.sources import files
 
-# Narrows a table down to some of its keys. It must keep or drop all rows of a key together.
-Scope = Callable[[DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class Scope:
+    """A part of a table.
+
+    Only the folders of ``dates`` are listed and read; None stands for all. ``narrow`` then selects
+    rows, and must keep or drop all rows of a key together.
+    """
+
+    dates: Container[str] | None = None
+    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    @classmethod
+    def during(cls, period: Period, ms: str) -> "Scope":
+        """The rows whose instant, which also gives them their date, lies in a period."""
+        return cls(period, lambda rows: rows.where(period.holds(ms)))
 
 
-def everything(rows: DataFrame) -> DataFrame:
-    """The scope of a whole table."""
-    return rows
+EVERYTHING = Scope()
 
 
 @dataclass(frozen=True)
@@ -45,16 +57,22 @@ class _Table:
         """Whether the table has ever been written to."""
         return files.exists(self.spark, self.path)
 
-    def _scan(self, schema: str) -> DataFrame:
+    def _folders(self, parent: str, scope: Scope) -> list[str]:
+        if scope.dates is None:
+            return [parent] if files.exists(self.spark, parent) else []
+        named = (name.partition("=") for name in files.list_names(self.spark, parent))
+        return [f"{parent}/{name}={day}" for name, _, day in named if name == self.date_column and day in scope.dates]
+
+    def _scan(self, schema: str, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(schema)
-        return reader.parquet(self.path) if self.exists() else reader.parquet().limit(0)
+        return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet().limit(0)
 
     def _append(self, rows: DataFrame, *folders: str) -> None:
         folders = (*folders, self.date_column) if self.date_column else folders
         # Rebalancing gives a quiet date one file and splits a busy date over many tasks. The
         # attempt id keeps Hadoop from committing what an interrupted write left behind.
         writer = rows.hint("rebalance", *folders).write.mode("append").partitionBy(*folders)
-        writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().getrandbits(31)).parquet(self.path)
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -72,9 +90,9 @@ class Journal(_Table):
         """Add rows."""
         self._append(rows.select(self.columns))
 
-    def scan(self) -> DataFrame:
-        """All rows as written, repeats included."""
-        return self._scan(self.schema).select(self.columns)
+    def scan(self, scope: Scope = EVERYTHING) -> DataFrame:
+        """The rows in the scope as they were written, repeats included."""
+        return scope.narrow(self._scan(self.schema, self._folders(self.path, scope))).select(self.columns)
 
     def settle(self, rows: DataFrame) -> DataFrame:
         """The one of ``rows`` that counts, for each key."""
@@ -82,9 +100,9 @@ class Journal(_Table):
             return rows.dropDuplicates(list(self.key))
         return first_by(rows, self.key, [F.desc(name) if self.descending else name for name in self.order])
 
-    def read(self, scope: Scope = everything) -> DataFrame:
+    def read(self, scope: Scope = EVERYTHING) -> DataFrame:
         """One row for each key in the scope."""
-        return self.settle(scope(self.scan())).select(self.columns)
+        return self.settle(self.scan(scope))
 
     def compact_into(self, path: str) -> None:
         """Write a copy in few files and without superseded rows."""
@@ -95,20 +113,21 @@ class Journal(_Table):
 class KeyedTable(_Table):
     """A table whose rows can be replaced and removed.
 
-    A write compares its rows with the stored ones and appends only the difference, so repeating
-    it adds nothing. The first row of a key goes to the ``base`` folder; corrections and removals
-    go to ``patch`` with a rising revision. Patches are few, so reading needs no shuffle of the base.
+    A write compares its rows, one per key, with the stored ones and appends only the difference,
+    so repeating it adds nothing. The first row of a key goes to the ``base`` folder; corrections and
+    removals go to ``patch`` with a rising revision. While patches are few, reading shuffles only them.
     """
 
-    def revisions(self) -> DataFrame:
-        """Every row that the table ever held."""
-        return self._scan(f"{self.schema}, _revision INT, _removed BOOLEAN, layer STRING")
-
-    def read(self, scope: Scope = everything) -> DataFrame:
+    def read(self, scope: Scope = EVERYTHING) -> DataFrame:
         """The current rows in the scope."""
-        return self._newest(scope).where(~F.col("_removed")).select(self.columns)
+        return self._newest(scope).where("NOT _removed").select(self.columns)
+
+    def revisions(self, scope: Scope = EVERYTHING) -> DataFrame:
+        """Every row that the scope ever held."""
+        base, patches = self._layers(scope)
+        return (base if patches is None else base.union(patches)).select(self.columns)
 
-    def sync(self, rows: DataFrame, scope: Scope = everything) -> None:
+    def sync(self, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
         """Make the scope hold exactly ``rows``, which must all lie in it. The rest is left alone."""
         if self.exists():
             self._revise(self._beside_stored(rows, scope, "full"))
@@ -132,40 +151,36 @@ class KeyedTable(_Table):
 
     def compact_into(self, path: str) -> None:
         """Write a copy in few files and without patches."""
-        replace(self, path=path).sync(self.read())
+        replace(self, path=path).insert(self.read())
 
     def keys_of(self, rows: DataFrame) -> Scope:
         """The scope of the keys in ``rows``. It reads only their dates."""
+        dates = dates_in(rows, self.date_column) if self.date_column and self.exists() else None
+        return Scope(dates, lambda stored: self._by_keys(stored, rows, "left_semi"))
 
-        def scope(stored: DataFrame) -> DataFrame:
-            if self.date_column:
-                stored = stored.where(F.col(self.date_column).isin(dates_in(rows, self.date_column)))
-            return stored.join(rows.select(F.struct(*self.key).alias("wanted")), self._has_key("wanted"), "left_semi")
+    def _by_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        key = F.struct(*self.key)
+        return rows.join(others.select(key.alias("other")), same_key(key, F.col("other"), self.key), how)
 
-        return scope
+    def _layers(self, scope: Scope) -> tuple[DataFrame, DataFrame | None]:
+        def scan(folders: list[str]) -> DataFrame:
+            rows = self._scan(f"{self.schema}, _revision INT, _removed BOOLEAN, layer STRING", folders)
+            return scope.narrow(rows).select(*self.columns, "_revision", "_removed")
 
-    def on_dates(self, dates: Period | list[str]) -> Scope:
-        """The scope of a period's dates, or of a list of them."""
-        column = F.col(self.date_column)
-        return lambda stored: stored.where(dates.touches(column) if isinstance(dates, Period) else column.isin(dates))
-
-    def _has_key(self, struct: str) -> Column:
-        return same_key(F.struct(*self.key), F.col(struct), self.key)
+        base, patches = (self._folders(f"{self.path}/layer={layer}", scope) for layer in ("base", "patch"))
+        return scan(base), scan(patches) if patches else None
 
     def _newest(self, scope: Scope) -> DataFrame:
-        rows = scope(self.revisions()).select(*self.columns, "_revision", "_removed", "layer")
-        if not files.exists(self.spark, f"{self.path}/layer=patch"):
-            return rows
-        base, patches = rows.where("layer = 'base'"), rows.where("layer = 'patch'")
-        patched = patches.select(F.struct(*self.key).alias("patched"))
-        unpatched = base.join(patched, self._has_key("patched"), "left_anti")
-        return unpatched.unionByName(first_by(patches, self.key, [F.desc("_revision")]))
+        base, patches = self._layers(scope)
+        if patches is None:
+            return base
+        return self._by_keys(base, patches, "left_anti").union(first_by(patches, self.key, [F.desc("_revision")]))
 
     def _beside_stored(self, rows: DataFrame, scope: Scope, how: str) -> DataFrame:
-        new = rows.select(F.struct(*self.columns).alias("new"))
-        stored = self._newest(scope).select(F.struct(*self.columns).alias("stored"), "_revision", "_removed")
-        pairs = new.join(stored, same_key(F.col("new"), F.col("stored"), self.key), how)
-        return pairs.withColumn("live", F.when(~F.col("_removed"), F.col("stored")))
+        row = f"struct({', '.join(self.columns)})"
+        stored = self._newest(scope).selectExpr(f"{row} AS stored", "_revision", "_removed")
+        pairs = rows.selectExpr(f"{row} AS new").join(stored, same_key(F.col("new"), F.col("stored"), self.key), how)
+        return pairs.withColumn("live", F.expr("IF(_removed, NULL, stored)"))
 
     def _revise(self, pairs: DataFrame) -> None:
         changes = pairs.where("new IS DISTINCT FROM live").withColumn("row", F.coalesce("new", "stored"))
@@ -179,8 +194,3 @@ class KeyedTable(_Table):
 
     def _create(self, rows: DataFrame) -> None:
         self._append(rows.selectExpr(*self.columns, "0 AS _revision", "false AS _removed", "'base' AS layer"), "layer")
-
-
-def dates_in(rows: DataFrame, date_column: str) -> list[str]:
-    """The dates that occur in ``rows``, to prune a table by. The calendar bounds their number."""
-    return rows.agg(F.collect_set(date_column)).first()[0]

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from storepulse.functions.times import date_text
 from storepulse.operators.keyed import first_by
 from storepulse.plans.activity import LOG_ORDER, first_launches
-from storepulse.plans.messages import accepted, decode_launches, rejected
+from storepulse.plans.messages import accepted, decode_launches
 from storepulse.sources.warehouse import Warehouse
 from storepulse.streaming.runner import RunOptions, Stage
 
@@ -27,15 +27,14 @@ def start_daily_actives(
     seen that day are dropped, unless the launch that arrives late was the earlier one.
     """
     stage = Stage(warehouse.spark, "daily_actives", options, INTERVAL)
-    table, quarantine = warehouse.daily_actives, warehouse.quarantine(stage.name)
+    table = warehouse.daily_actives
 
-    def process(batch: DataFrame, _: int) -> None:
-        quarantine.append(rejected(batch))
+    def store(batch: DataFrame, _: int) -> None:
         launches = first_launches(accepted(batch), time_zone).select(table.columns)
         stage.preview(launches)
         table.upsert(launches, replaces=lambda new, stored: _precedes(new, stored, "ts"))
 
-    return stage.for_each_batch(decode_launches(messages), process)
+    return stage.for_each_batch(decode_launches(messages), store, stage.quarantine(warehouse))
 
 
 def start_device_register(
@@ -43,12 +42,11 @@ def start_device_register(
 ) -> StreamingQuery:
     """Register each device that is not among the ``stored_launches``, with its earliest launch."""
     stage = Stage(warehouse.spark, "device_register", options, INTERVAL)
-    register, quarantine = warehouse.devices, warehouse.quarantine(stage.name)
+    register = warehouse.devices
     known = stored_launches.select("mid", F.lit(True).alias("known")).dropna().distinct()
     stage.once("seeded", lambda: register.insert(known.unionByName(register.read().limit(0), allowMissingColumns=True)))
 
-    def process(batch: DataFrame, _: int) -> None:
-        quarantine.append(rejected(batch))
+    def store(batch: DataFrame, _: int) -> None:
         firsts = first_by(accepted(batch), ["mid"], LOG_ORDER).withColumns(
             {"known": F.lit(False), "first_ts": F.col("ts"), "first_date": date_text("ts")}
         )
@@ -56,4 +54,4 @@ def start_device_register(
         stage.preview(devices)
         register.upsert(devices, replaces=lambda new, stored: ~stored["known"] & _precedes(new, stored, "first_ts"))
 
-    return stage.for_each_batch(decode_launches(messages), process)
+    return stage.for_each_batch(decode_launches(messages), store, stage.quarantine(warehouse))

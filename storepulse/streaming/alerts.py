@@ -8,9 +8,9 @@ from storepulse.functions.times import EARLIEST
 from storepulse.operators.calendar import Period
 from storepulse.plans import coupons
 from storepulse.plans.coupons import STANDARD_RULE, CouponRule
-from storepulse.plans.messages import accepted, decode_events, rejected, with_date_and_hour
+from storepulse.plans.messages import accepted, decode_events, with_date_and_hour
 from storepulse.session import cached
-from storepulse.sources.tables import Journal
+from storepulse.sources.tables import Journal, Scope
 from storepulse.sources.warehouse import Warehouse
 from storepulse.streaming.runner import EventClock, RunOptions, Stage
 from storepulse.streaming.windows import TouchedWindows
@@ -27,22 +27,21 @@ def start_coupon_alerts(
     click that arrives afterwards, however late, withdraws it; any other event updates its evidence.
     """
     stage = Stage(warehouse.spark, "coupon_alerts", options)
-    table, quarantine = warehouse.coupon_alerts, warehouse.quarantine(stage.name)
     history = Journal(stage.spark, stage.state("events"), _EVENT, ["log_id"], "log_date")
 
-    def process(batch: DataFrame, _: int) -> None:
-        quarantine.append(rejected(batch))
+    def raise_alerts(batch: DataFrame, _: int) -> None:
         events = with_date_and_hour(accepted(batch))
-        touched = TouchedWindows.by(events, rule.windows, ["mid"])
+        touched = TouchedWindows(events, rule.windows, ["mid"])
         if not touched:
             return
+        inputs = touched.inputs(history)
         history.append(events)
-        with cached(coupons.suspect_events(touched.inputs(history.scan()), rule)) as suspects:
-            alerts = touched.results(coupons.alerts(suspects, rule))
+        with cached(coupons.suspects_among(inputs, rule)) as suspects:
+            alerts = coupons.alerts(suspects, rule)
             stage.preview(alerts)
-            table.sync(alerts, touched.results)
+            warehouse.coupon_alerts.sync(alerts, touched.scope)
 
-    return stage.for_each_batch(decode_events(messages), process)
+    return stage.for_each_batch(decode_events(messages), raise_alerts, stage.quarantine(warehouse))
 
 
 def start_instant_alerts(
@@ -55,12 +54,10 @@ def start_instant_alerts(
     up misses no device, and reports each device's latest alerting window.
     """
     stage = Stage(warehouse.spark, "instant_alerts", options)
-    table, quarantine = warehouse.instant_alerts, warehouse.quarantine(stage.name)
     history = Journal(stage.spark, stage.state("events"), _EVENT, ["log_id"], "log_date")
     clock, windows = EventClock(stage), rule.windows
 
-    def process(batch: DataFrame, _: int) -> None:
-        quarantine.append(rejected(batch))
+    def raise_alerts(batch: DataFrame, _: int) -> None:
         events = with_date_and_hour(accepted(batch).withColumn("ts", F.unix_millis("broker_ts")))
         first, last, now = events.agg(F.min("ts"), F.max("ts"), F.max("now")).first()
         if now is None:
@@ -68,15 +65,16 @@ def start_instant_alerts(
         history.append(events)
         passed = Period(first if clock.now == EARLIEST else min(first, clock.now), max(last, clock.now))
         newest_end = (passed.end // windows.slide + 1) * windows.slide
-        recent = passed.widen(before=windows.length).select(history.scan())
-        with cached(coupons.suspect_events(recent, rule)) as suspects:
+        recent = history.scan(Scope.during(passed.widen(before=windows.length), "ts"))
+        with cached(coupons.suspects_among(windows.place(recent), rule)) as suspects:
             stretches = coupons.alerting_stretches(suspects, rule)
             due = stretches.where((F.col("last_end") > passed.start) & (F.col("first_end") <= newest_end))
             latest = due.groupBy("mid").agg(F.least(F.max("last_end"), F.lit(newest_end)).alias("window_end"))
             alerts = coupons.stamp_alerts(coupons.with_evidence(latest, suspects, rule), F.lit(now))
             stage.preview(alerts)
-            table.upsert(alerts)
+            warehouse.instant_alerts.upsert(alerts)
         clock.advance(passed.end)
 
     # Spark records a batch's time with its offsets, so a replay stamps its alerts the same.
-    return stage.for_each_batch(decode_events(messages).withColumn("now", F.unix_millis(F.now())), process)
+    timed = decode_events(messages).withColumn("now", F.unix_millis(F.now()))
+    return stage.for_each_batch(timed, raise_alerts, stage.quarantine(warehouse))

@@ -8,9 +8,9 @@ from storepulse.functions.times import date_text
 from storepulse.operators.calendar import Period
 from storepulse.plans import behaviour
 from storepulse.plans.behaviour import SESSION_GAP, TRENDING_WINDOWS
-from storepulse.plans.messages import accepted, decode_events, rejected, with_date_and_hour
-from storepulse.session import cached
-from storepulse.sources.tables import Journal
+from storepulse.plans.messages import accepted, decode_events, with_date_and_hour
+from storepulse.session import cached, side_by_side
+from storepulse.sources.tables import Journal, Scope
 from storepulse.sources.warehouse import Warehouse
 from storepulse.streaming.runner import RunOptions, Stage
 from storepulse.streaming.windows import TouchedWindows
@@ -22,15 +22,14 @@ _CLICK = "log_id BIGINT, mid STRING, item_id STRING, ts BIGINT, log_date STRING"
 def start_event_load(messages: DataFrame, warehouse: Warehouse, options: RunOptions) -> StreamingQuery:
     """Load the event topic into a typed table. A resend has the same payload, and so the same key."""
     stage = Stage(warehouse.spark, "event_load", options)
-    table, quarantine = warehouse.events, warehouse.quarantine(stage.name)
+    table = warehouse.events
 
-    def process(batch: DataFrame, _: int) -> None:
-        quarantine.append(rejected(batch))
+    def store(batch: DataFrame, _: int) -> None:
         events = with_date_and_hour(accepted(batch)).withColumn("payload_digest", F.unhex(F.sha2("payload", 256)))
         stage.preview(events.select(table.columns))
         table.append(events)
 
-    return stage.for_each_batch(decode_events(messages), process)
+    return stage.for_each_batch(decode_events(messages), store, stage.quarantine(warehouse))
 
 
 def start_sessions(events: DataFrame, warehouse: Warehouse, options: RunOptions, gap: int = SESSION_GAP) -> StreamingQuery:
@@ -46,45 +45,46 @@ def start_sessions(events: DataFrame, warehouse: Warehouse, options: RunOptions,
     def affected_stretches(batch: DataFrame, arrived: Period) -> DataFrame:
         own = batch.groupBy("mid").agg(F.min("ts").alias("opens"), F.max("ts").alias("closes"))
         # Visits only grow, so superseded ones do no harm, and a replay may need them.
-        stored = table.on_dates(Period(arrived.start - gap))(table.revisions())
+        stored = table.revisions(Scope(Period(arrived.start - gap)))
         near = stored.join(own, "mid").where(f"end_ts >= opens - {gap} AND start_ts <= closes + {gap}")
         both = own.union(near.select("mid", "start_ts", "end_ts"))
         return both.groupBy("mid").agg(F.min("opens").alias("opens"), F.max("closes").alias("closes"))
 
-    def process(batch: DataFrame, _: int) -> None:
+    def update(batch: DataFrame, _: int) -> None:
         arrived = Period.spanning(batch, "ts")
         if not arrived:
             return
-        history.append(batch)
         with cached(affected_stretches(batch, arrived)) as stretches:
             period = Period.spanning(stretches, "opens", "closes")
 
-            def affected(rows: DataFrame, time: str) -> DataFrame:
-                return rows.join(stretches, "mid").where(f"{time} BETWEEN opens AND closes")
+            def affected(time: str) -> Scope:
+                inside = period.holds(time) & F.expr(f"{time} BETWEEN opens AND closes")
+                return Scope(period, lambda rows: rows.join(stretches, "mid").where(inside))
 
-            visits = behaviour.sessions(affected(period.select(history.scan()), "ts"), gap)
+            visits = behaviour.sessions(batch.unionByName(history.scan(affected("ts"))), gap)
             stage.preview(visits)
-            table.sync(
-                visits.withColumn("end_date", date_text("end_ts")),
-                lambda stored: affected(table.on_dates(period)(stored), "start_ts"),
+            side_by_side(
+                stage.spark,
+                lambda: table.sync(visits.withColumn("end_date", date_text("end_ts")), affected("start_ts")),
+                lambda: history.append(batch),
             )
 
-    return stage.for_each_batch(with_date_and_hour(events.where("mid IS NOT NULL")).select(history.columns), process)
+    return stage.for_each_batch(with_date_and_hour(events.where("mid IS NOT NULL")).select(history.columns), update)
 
 
 def start_trending_items(events: DataFrame, warehouse: Warehouse, options: RunOptions) -> StreamingQuery:
     """Keep the ten items that most devices clicked in each hour-long window, open ones included."""
     stage = Stage(warehouse.spark, "trending_items", options)
+    table = warehouse.trending_items
     history = Journal(stage.spark, stage.state("clicks"), _CLICK, ["log_id"], "log_date")
 
-    def process(batch: DataFrame, _: int) -> None:
-        touched = TouchedWindows.by(batch, TRENDING_WINDOWS)
+    def update(batch: DataFrame, _: int) -> None:
+        touched = TouchedWindows(batch, TRENDING_WINDOWS)
         if not touched:
             return
-        history.append(batch)
-        ranked = behaviour.trending_items(touched.inputs(history.scan()))
-        ranking = touched.results(ranked.withColumn("log_date", date_text(F.col("window_end") - 1)))
+        ranked = behaviour.trending_items(touched.inputs(history))
+        ranking = ranked.withColumn("log_date", date_text(F.col("window_end") - 1))
         stage.preview(ranking)
-        warehouse.trending_items.sync(ranking, touched.results)
+        side_by_side(stage.spark, lambda: table.sync(ranking, touched.scope), lambda: history.append(batch))
 
-    return stage.for_each_batch(with_date_and_hour(behaviour.item_clicks(events)), process)
+    return stage.for_each_batch(with_date_and_hour(behaviour.item_clicks(events)), update)

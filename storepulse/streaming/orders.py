@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.functions.times import LATEST, date_part, date_text, parse_time
-from storepulse.operators.calendar import Period
+from storepulse.operators.calendar import Period, dates_in
 from storepulse.operators.keyed import first_by
 from storepulse.plans import changes
 from storepulse.plans.changes import DATABASE
-from storepulse.plans.messages import accepted, decode_orders, rejected
+from storepulse.plans.messages import accepted, decode_orders
 from storepulse.plans.orders import MATCH_WAIT, captures, province_revenue, unmatched
 from storepulse.session import cached
 from storepulse.sources.datasets import text_columns
-from storepulse.sources.tables import Journal, KeyedTable, dates_in
+from storepulse.sources.tables import Journal, KeyedTable, Scope
 from storepulse.sources.warehouse import Warehouse
 from storepulse.streaming.runner import EventClock, RunOptions, Stage
 
@@ -34,12 +34,12 @@ def start_order_states(
     table = warehouse.order_states
     stage.once("seeded", lambda: table.append(changes.initial_order_states(stored_orders)))
 
-    def process(batch: DataFrame, _: int) -> None:
+    def store(batch: DataFrame, _: int) -> None:
         states = table.settle(batch)
         stage.preview(states.select("id", "order_status", "deleted", "entry_id"))
         table.append(states)
 
-    return stage.for_each_batch(changes.order_states(entries, database), process)
+    return stage.for_each_batch(changes.order_states(entries, database), store)
 
 
 def start_unmatched(
@@ -55,35 +55,33 @@ def start_unmatched(
     # A line without an order id is a group of its own.
     group = F.coalesce("order_id", "row_id")
 
-    def during(period: Period, rows: DataFrame) -> DataFrame:
-        return period.select(rows, "change_ms", "change_date")
-
     def decide(arrived: DataFrame, now: int) -> None:
-        ran_out = during(Period(clock.now - wait, now - wait), history.scan())
+        ran_out = history.scan(Scope.during(Period(clock.now - wait, now - wait), "change_ms"))
         touched = arrived.unionByName(ran_out).select(group.alias("touched"), "change_ms")
         period = Period.spanning(touched, "change_ms")
         if not period:
             return
-        affected = period.widen(wait, wait)
 
-        def related(rows: DataFrame, reach: Period = affected) -> DataFrame:
-            return during(reach, rows).join(touched, group == F.col("touched"), "left_semi")
+        def related(within: Period) -> Scope:
+            in_group = group == F.col("touched")
+            return Scope(within, lambda rows: rows.where(within.holds("change_ms")).join(touched, in_group, "left_semi"))
 
-        with cached(related(history.scan(), affected.widen(wait, wait)).distinct()) as captured:
-            lone = during(affected, unmatched(captured, wait)).where(F.col("change_ms") < now - wait)
+        affected = period.widen(wait, wait)
+        with cached(arrived.unionByName(history.scan(related(affected.widen(wait, wait)))).distinct()) as captured:
+            lone = unmatched(captured, wait).where(affected.holds("change_ms") & (F.col("change_ms") < now - wait))
             stage.preview(lone)
-            warehouse.unmatched.sync(lone, related)
+            warehouse.unmatched.sync(lone, related(affected))
 
-    def process(batch: DataFrame, _: int) -> None:
+    def update(batch: DataFrame, _: int) -> None:
         arrived = Period.spanning(batch, "change_ms")
         if arrived:
-            history.append(batch)
             decide(batch, max(clock.now, arrived.end))
+            history.append(batch)
             clock.advance(arrived.end)
 
-    query = stage.for_each_batch(captures(orders, lines), process)
+    query = stage.for_each_batch(captures(orders, lines), update)
     if options.drain:
-        decide(history.scan().limit(0), LATEST + wait + 1)
+        decide(history.scan(Scope(dates=())), LATEST + wait + 1)
     return query
 
 
@@ -100,23 +98,25 @@ def start_overdue_orders(
     history = Journal(stage.spark, stage.state("changes"), _PAYMENT_CHANGE, changes.COMMIT_ORDER, "change_date")
     clock = EventClock(stage)
 
-    def process(batch: DataFrame, _: int) -> None:
+    def update(batch: DataFrame, _: int) -> None:
         newest_micros = batch.agg(F.max(F.unix_micros("change_ts"))).first()[0]
         if newest_micros is None:
             return
         last_deadline = max(clock.now, (newest_micros - 1) // 1000)
-        payments = changes.payment_changes(batch, database)
-        history.append(payments)
-        known = stage.remembered(batch, F.unix_millis("change_ts"), "change_date")(history.scan())
+        known = history.scan(Scope(stage.remembered(batch, F.unix_millis("change_ts"))))
         now_due = known.where(Period(clock.now + 1, last_deadline).holds("deadline"))
-        with cached(known.join(payments.select("id").union(now_due.select("id")), "id", "left_semi")) as related:
+        with (
+            cached(changes.payment_changes(batch, database)) as arrived,
+            cached(arrived.unionByName(known.join(arrived.unionByName(now_due), "id", "left_semi"))) as related,
+        ):
             overdue = changes.overdue_orders(related, last_deadline)
             stage.preview(overdue)
             keys = related.select(date_text("deadline").alias("expire_date"), F.col("id").alias("order_id"))
             table.sync(overdue, table.keys_of(keys))
+            history.append(arrived)
         clock.advance(last_deadline)
 
-    return stage.for_each_batch(entries, process)
+    return stage.for_each_batch(entries, update)
 
 
 def start_province_revenue(
@@ -128,21 +128,17 @@ def start_province_revenue(
     so neither a resend nor a replay can count an order twice.
     """
     stage = Stage(warehouse.spark, "province_revenue", options)
-    table, quarantine = warehouse.province_revenue, warehouse.quarantine(stage.name)
+    table = warehouse.province_revenue
     counted = KeyedTable(stage.spark, stage.state("orders"), _COUNTED_ORDER, ["create_date", "id"], "create_date")
 
-    def process(batch: DataFrame, _: int) -> None:
-        quarantine.append(rejected(batch, hide_recipient=True))
+    def update(batch: DataFrame, _: int) -> None:
         orders = accepted(batch).withColumn("create_date", date_part("create_time")).select(counted.columns)
-        remembered = stage.remembered(accepted(batch), parse_time("create_time"), "create_date")
-
-        def same_ids(stored: DataFrame) -> DataFrame:
-            return remembered(stored).join(orders, "id", "left_semi")
-
-        dates = dates_in(orders.union(same_ids(counted.revisions()).select(counted.columns)), "create_date")
+        remembered = stage.remembered(accepted(batch), parse_time("create_time"))
+        same_ids = Scope(remembered, lambda stored: stored.join(orders, "id", "left_semi"))
+        dates = Scope(dates_in(orders.union(counted.revisions(same_ids)), "create_date"))
         counted.sync(first_by(orders.union(counted.read(same_ids)), ["id"], ["message_id", "row_no"]), same_ids)
-        totals = province_revenue(counted.read(counted.on_dates(dates)), provinces)
+        totals = province_revenue(counted.read(dates), provinces)
         stage.preview(totals)
-        table.sync(totals, table.on_dates(dates))
+        table.sync(totals, dates)
 
-    return stage.for_each_batch(decode_orders(messages), process)
+    return stage.for_each_batch(decode_orders(messages), update, stage.quarantine(warehouse, hide_recipient=True))

@@ -1,26 +1,31 @@
 """How streaming jobs are started, and what they keep beside Spark's checkpoint.
 
-A watermark would drop logs that arrive hours late, so most jobs here keep their history in tables
-instead of the state store. A batch adds its rows to the history, recomputes only the results that
-those rows can affect, with the same plan as the backfill, and writes the difference. Every step
-can be repeated without harm, which is what makes a replayed batch safe.
+A watermark would drop logs that arrive hours late, and one state-store row cannot hold a hot
+device's events. So most jobs here keep their history in tables. A batch adds its rows to the
+history, recomputes only the results that those rows can affect, with the same plan as the
+backfill, and writes the difference. Every step can be repeated, which makes a replayed batch safe.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from storepulse.functions.times import DAY, EARLIEST
 from storepulse.operators.calendar import Period
-from storepulse.session import cached, setting
+from storepulse.plans.messages import rejected
+from storepulse.session import cached, setting, side_by_side
 from storepulse.sources import files
-from storepulse.sources.tables import Scope, everything
+from storepulse.sources.warehouse import Warehouse
 
 DEFAULT_INTERVAL = "3 seconds"
 PREVIEW_ROWS = 1000
 
+# What to do with a batch and its id.
+BatchStep = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -65,36 +70,41 @@ class Stage:
             query.awaitTermination()
         return query
 
-    def for_each_batch(self, rows: DataFrame, process: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Call ``process`` with each batch, which is computed only once, and its id."""
+    def for_each_batch(self, rows: DataFrame, *steps: BatchStep) -> StreamingQuery:
+        """Compute each batch once, and give it to independent ``steps`` that run side by side."""
 
-        def process_cached(batch: DataFrame, batch_id: int) -> None:
+        def process(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
-                process(batch, batch_id)
+                side_by_side(self.spark, *(partial(step, batch, batch_id) for step in steps))
+
+        return self.start(rows.writeStream.foreachBatch(process))
 
-        return self.start(rows.writeStream.foreachBatch(process_cached))
+    def quarantine(self, warehouse: Warehouse, hide_recipient: bool = False) -> BatchStep:
+        """The step that stores the unusable messages of a decoded batch under the stage's name."""
+        table = warehouse.quarantine(self.name)
+        return lambda batch, _: table.append(rejected(batch, hide_recipient))
 
-    def once(self, step: str, action: Callable[[], None]) -> None:
+    def once(self, name: str, action: Callable[[], None]) -> None:
         """Run a repeatable preparation, unless an earlier start has finished it."""
-        if not files.exists(self.spark, self.state(step)):
+        if not files.exists(self.spark, self.state(name)):
             action()
-            files.make_folder(self.spark, self.state(step))
+            files.make_folder(self.spark, self.state(name))
 
     def preview(self, rows: DataFrame) -> None:
         """Print a batch's results if that was asked for."""
         if self.options.preview:
             rows.show(PREVIEW_ROWS, truncate=False)
 
-    def remembered(self, batch: DataFrame, ms: Column, date_column: str) -> Scope:
-        """The dates of a history that a batch has to look at, counted back from its earliest instant."""
-        arrived = None if self.options.memory_days is None else Period.spanning(batch, ms)
-        if arrived is None:
-            return everything
-        return lambda rows: rows.where(Period(arrived.start - self.options.memory_days * DAY).touches(date_column))
+    def remembered(self, batch: DataFrame, ms: Column) -> Period | None:
+        """The part of a history that a batch has to look at, counted back from its earliest instant; None for all."""
+        if self.options.memory_days is None:
+            return None
+        arrived = Period.spanning(batch, ms)
+        return arrived and Period(arrived.start - self.options.memory_days * DAY)
 
 
 class EventClock:
-    """The instant up to which a stage has finished its work.
+    """The instant up to which a stage has finished its work, kept as the name of a folder.
 
     It is advanced as the last step of a batch, so a replay sees the same time pass again.
     """
@@ -102,9 +112,10 @@ class EventClock:
     def __init__(self, stage: Stage) -> None:
         self._spark, self._folder = stage.spark, stage.state("clock")
         self.now = max(map(int, files.list_names(self._spark, self._folder)), default=EARLIEST)
+        files.make_folder(self._spark, f"{self._folder}/{self.now}")
 
     def advance(self, now: int) -> None:
         """Record that everything up to ``now`` is done."""
         if now > self.now:
-            files.make_folder(self._spark, f"{self._folder}/{now}")
+            files.rename(self._spark, f"{self._folder}/{self.now}", f"{self._folder}/{now}")
             self.now = now

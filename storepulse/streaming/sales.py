@@ -14,7 +14,7 @@ from storepulse.plans.sales import line_side, order_side, with_buyers, within_wa
 from storepulse.session import cached, setting
 from storepulse.sources import files, topics
 from storepulse.sources.datasets import text_columns
-from storepulse.sources.tables import Journal
+from storepulse.sources.tables import Journal, Scope
 from storepulse.sources.users import UserSource
 from storepulse.sources.warehouse import Warehouse
 from storepulse.streaming.runner import RunOptions, Stage
@@ -72,7 +72,7 @@ def start_sales(
     those in Spark's state store, where they expire. Ages are as of ``as_of``, by default today.
     """
     intake, matching = Stage(warehouse.spark, "sale_intake", options), Stage(warehouse.spark, "sale_matching", options)
-    arrivals, quarantine = _arrivals(intake, "topic STRING, id STRING"), warehouse.quarantine("sales")
+    arrivals = _arrivals(intake, "topic STRING, id STRING")
     admitted = intake.state("admitted")
     files.make_folder(intake.spark, admitted)
 
@@ -80,8 +80,7 @@ def start_sales(
         handed_over = f"{admitted}/batch-{batch_id}"
         if files.exists(intake.spark, handed_over):
             return
-        quarantine.append(rejected(batch, hide_recipient=True))
-        known = intake.remembered(batch, F.unix_millis("broker_ts"), "arrival_date")(arrivals.scan())
+        known = arrivals.scan(Scope(intake.remembered(batch, F.unix_millis("broker_ts"))))
         with cached(_first_arrivals(arrivals, known, accepted(batch), batch_id)) as firsts:
             with files.draft_of(intake.spark, handed_over) as draft:
                 firsts.select("topic", *SALE_FIELDS, "change_ts").hint("rebalance").write.parquet(draft)
@@ -96,7 +95,8 @@ def start_sales(
             matching.preview(sales)
             warehouse.sales.insert(sales)
 
-    admission = intake.for_each_batch(decode_sale_parts(messages), admit)
+    set_aside = intake.quarantine(warehouse, hide_recipient=True)
+    admission = intake.for_each_batch(decode_sale_parts(messages), admit, set_aside)
     parts = intake.spark.readStream.schema(_PART).option("recursiveFileLookup", "true").parquet(admitted)
     return [admission, matching.for_each_batch(join_order_streams(_orders(parts), _lines(parts)), store)]
 
@@ -110,8 +110,7 @@ def start_sales_in_any_order(
     it brings and those of the orders that it brings; all other sales keep the buyer they were given.
     """
     stage = Stage(warehouse.spark, "sales_in_any_order", options)
-    arrivals, quarantine = _arrivals(stage, f"{_PART}, reason STRING"), warehouse.quarantine(stage.name)
-    table = warehouse.sales
+    table, arrivals = warehouse.sales, _arrivals(stage, f"{_PART}, reason STRING")
 
     def related_versions(known: DataFrame, firsts: DataFrame) -> DataFrame:
         """Every version of the lines to decide, and of each order that one of those names."""
@@ -121,9 +120,8 @@ def start_sales_in_any_order(
         orders = _orders(known).join(lines.selectExpr("order_id AS id"), "id", "left_semi")
         return lines.unionByName(orders).unionByName(_orders(firsts))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        quarantine.append(rejected(batch, hide_recipient=True))
-        known = stage.remembered(batch, F.unix_millis("broker_ts"), "arrival_date")(arrivals.scan())
+    def match(batch: DataFrame, batch_id: int) -> None:
+        known = arrivals.scan(Scope(stage.remembered(batch, F.unix_millis("broker_ts"))))
         new = _first_arrivals(arrivals, known, batch.where("id IS NOT NULL"), batch_id).select(arrivals.columns)
         with cached(new) as firsts, cached(related_versions(known, firsts)) as versions:
             same_order = F.expr("line_order_id = order_id")
@@ -136,4 +134,4 @@ def start_sales_in_any_order(
             table.sync(sales, table.keys_of(ever_paired))
             arrivals.append(firsts)
 
-    return stage.for_each_batch(decode_sale_parts(messages), process)
+    return stage.for_each_batch(decode_sale_parts(messages), match, stage.quarantine(warehouse, hide_recipient=True))

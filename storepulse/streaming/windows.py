@@ -1,39 +1,38 @@
 """Find the sliding windows that a batch changes, however late its rows are."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.operators.calendar import Period
+from storepulse.operators.calendar import Periods
 from storepulse.operators.sliding import SlidingWindows
+from storepulse.sources.tables import Journal, Scope
 
 
-@dataclass(frozen=True)
 class TouchedWindows:
-    """The blocks of windows, per key, that hold a newly arrived row."""
-
-    windows: SlidingWindows
-    keys: Sequence[str]
-    blocks: DataFrame
-    arrived: Period
-
-    @classmethod
-    def by(cls, rows: DataFrame, windows: SlidingWindows, keys: Sequence[str] = ()) -> "TouchedWindows | None":
-        """The windows touched by ``rows``; None if there are no rows."""
-        arrived = Period.spanning(rows, "ts")
-        blocks = rows.select(*keys, windows.blocks_reached("ts").alias("block")).distinct()
-        return cls(windows, keys, blocks, arrived) if arrived else None
-
-    def inputs(self, history: DataFrame) -> DataFrame:
-        """The rows of a history, stored by ``log_date``, from which these windows are computed."""
-        reach = 2 * self.windows.length
-        return self.windows.feeding(self.arrived.widen(reach, reach).select(history), self.blocks, self.keys)
-
-    def results(self, rows: DataFrame) -> DataFrame:
-        """The rows, stored by ``log_date``, whose ``window_end`` belongs to these windows."""
-        last_instant = F.col("window_end") - 1
-        nearby = self.arrived.widen(self.windows.length, 2 * self.windows.length).select(rows, last_instant)
-        in_blocks = nearby.withColumn("block", self.windows.block(last_instant))
-        return in_blocks.join(self.blocks, [*self.keys, "block"], "left_semi").drop("block")
+    """The blocks of windows, per key, that hold one of the ``arrived`` rows. False if there are none."""
+
+    def __init__(self, arrived: DataFrame, windows: SlidingWindows, keys: Sequence[str] = ()) -> None:
+        self._arrived, self._windows, self._keys = arrived, windows, keys
+        self._blocks = windows.place(arrived).select(*keys, "block").distinct()
+        self._times = Periods.around(arrived, "ts", reach=2 * windows.length)
+
+    def __bool__(self) -> bool:
+        return bool(self._times.parts)
+
+    def inputs(self, history: Journal) -> DataFrame:
+        """The arrived and earlier rows of these windows, placed in their blocks. After a replay, some come twice."""
+        earlier = history.scan(Scope(self._times)).where(self._times.holds("ts"))
+        arrived = self._windows.place(self._arrived.select(history.columns))
+        return arrived.unionByName(self._windows.place_in(self._blocks, earlier, self._keys))
+
+    @property
+    def scope(self) -> Scope:
+        """These windows' part of a table of results with a ``window_end``."""
+
+        def narrow(results: DataFrame) -> DataFrame:
+            in_blocks = results.withColumn("block", self._windows.block(F.col("window_end") - 1))
+            return in_blocks.join(self._blocks, [*self._keys, "block"], "left_semi")
+
+        return Scope(self._times, narrow)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from storepulse.operators import graph
 from storepulse.operators.frequent import frequent_values
 from storepulse.operators.itemsets import frequent_itemsets
-from storepulse.operators.ordered import id_slices, over_preceding, with_rank
+from storepulse.operators.ordered import id_slice, over_preceding, with_rank
 from storepulse.operators.similarity import similar_sets
 from storepulse.operators.sliding import SlidingWindows
 from storepulse.session import setting
@@ -29,7 +29,7 @@ def test_running_aggregates_carry_across_slices(spark, chance):
     rows = [(chance.choice(["hot", "hot", "cold", None]), at, chance.choice([None, 1, -2, 9])) for at in sorted(positions)]
     table = frame(spark, "key STRING, at BIGINT, value BIGINT", rows)
     result = over_preceding(
-        table, ["key"], ["at"], id_slices("at"), total=(F.sum, F.col("value")), most=(F.max, F.col("value"))
+        table, ["key"], ["at"], id_slice("at"), total=(F.sum, F.col("value")), most=(F.max, F.col("value"))
     )
     expected = []
     for key, at, value in rows:
@@ -52,18 +52,21 @@ def test_ranks_continue_across_ranges(spark, chance, keys):
 
 
 @pytest.mark.parametrize(("length", "slide"), [(50, 10), (10, 10), (60, 3)])
-def test_sliding_distinct_counts_equal_counting_every_window(spark, chance, length, slide):
+def test_sliding_counts_equal_counting_every_window(spark, chance, length, slide):
     rows = [(chance.choice("ab"), chance.randrange(-150, 400), chance.choice([*"uvw", None]), n) for n in range(80)]
+    rows += rows[:9]
     windows = SlidingWindows(length, slide)
-    table = frame(spark, "key STRING, ts BIGINT, value STRING, id INT", rows + rows[:9])
-    stretches = windows.distinct_counts(table, ["key"], kinds=F.col("value"), ids=F.col("id"))
+    table = frame(spark, "key STRING, ts BIGINT, value STRING, id INT", rows)
+    distinct = {"kinds": F.col("value"), "ids": F.col("id")}
+    stretches = windows.counts(windows.place(table), ["key"], distinct, {"blanks": F.isnull("value")})
     expected = []
     for key in "ab":
         for end in range(-300, 600, slide):
             inside = [row for row in rows if row[0] == key and end - length <= row[1] < end]
             if inside:
-                expected.append((key, end, len({row[2] for row in inside} - {None}), len(inside)))
-    assert bag(stretches.select("key", windows.each_end(), "kinds", "ids")) == bag(expected)
+                values = [row[2] for row in inside]
+                expected.append((key, end, len(set(values) - {None}), len(set(inside)), values.count(None)))
+    assert bag(stretches.select("key", windows.each_end(), "kinds", "ids", "blanks")) == bag(expected)
 
 
 def test_a_window_must_be_a_multiple_of_its_slide():
@@ -108,7 +111,7 @@ def test_roots_of_a_deep_tree_beside_cycles(spark):
     ids=["traps", "dead end"],
 )
 def test_page_rank_meets_its_tolerance(spark, edges):
-    ranks = dict(graph.page_rank(frame(spark, "source INT, target INT, weight BIGINT", edges)).collect())
+    ranks = dict(graph.page_rank(frame(spark, "source INT, target INT, weight BIGINT", edges), tolerance=5e-4).collect())
     assert ranks == pytest.approx(brute_force.page_rank(edges), rel=5e-4)
 
 

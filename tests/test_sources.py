@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from storepulse.session import materialize, shared_folder
-from storepulse.sources.tables import Journal
+from storepulse.sources.tables import Journal, Scope
 from storepulse.sources.users import user_source
 from tests.support import bag, data_files, frame
 
@@ -32,9 +32,9 @@ def test_a_table_is_empty_before_its_first_row(table, rows):
 
 def test_sync_replaces_removes_and_revives_only_within_its_scope(table, rows):
     table.sync(rows(("d1", "a", 1), ("d1", None, 2), ("d1", "c", 3), ("d2", "a", 4)))
-    table.sync(rows(("d1", None, 20), ("d1", "c", 3)), table.on_dates(["d1"]))
+    table.sync(rows(("d1", None, 20), ("d1", "c", 3)), Scope(["d1"]))
     assert bag(table.read()) == bag([("d1", None, 20), ("d1", "c", 3), ("d2", "a", 4)])
-    table.sync(rows(("d1", "a", None)), table.on_dates(["d1"]))
+    table.sync(rows(("d1", "a", None)), Scope(["d1"]))
     assert bag(table.read()) == bag([("d1", "a", None), ("d2", "a", 4)])
 
 
@@ -66,9 +66,9 @@ def test_what_a_killed_write_left_behind_is_never_committed(table, rows):
 
 def test_reading_prunes_dates_and_needs_no_shuffle_without_patches(table, rows):
     table.sync(rows(("d1", "a", 1), ("d2", "a", 1)))
-    plan = table.read(table.on_dates(["d1"]))._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
-    assert "= d1)" in plan.partition("PartitionFilters")[2].partition("]")[0]
+    first_date = table.read(Scope(["d1"]))
+    assert "Exchange" not in first_date._jdf.queryExecution().executedPlan().toString()
+    assert [Path(name).parent.name for name in first_date.inputFiles()] == ["day=d1"]
 
 
 def test_a_compacted_copy_is_plain_parquet(spark, table, rows, tmp_path):
