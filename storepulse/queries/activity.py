@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from storepulse.jobs import backfills, reports
 from storepulse.plans import activity, dashboard, estimates
+from storepulse.plans.messages import accepted, decode_launches
 from storepulse.queries._setup import read, scratch_run, topics_in
+from storepulse.session import materialize
 from storepulse.sources.datasets import Datasets
 from storepulse.sources.warehouse import Warehouse
 from storepulse.streaming.actives import start_daily_actives, start_device_register
@@ -77,6 +79,13 @@ def first_launch(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _daily_actives(spark, sf_dir).select(*_LAUNCH)
 
 
+def unseen_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The startup topic's first launches of devices that stored history does not have on that date."""
+    arrived = activity.first_launches(accepted(decode_launches(*read(spark, sf_dir, "topic_messages"))))
+    changes = activity.daily_active_changes(_daily_actives(spark, sf_dir), arrived)
+    return changes.where("action = 'inserted'").select(*_LAUNCH)
+
+
 def dau_total(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Active devices per date."""
     return dashboard.daily_totals(_daily_actives(spark, sf_dir))
@@ -92,6 +101,12 @@ def new_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dashboard.new_device_totals(_daily_actives(spark, sf_dir))
 
 
+def headline_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every date's headline response, without writing a table."""
+    daily_actives = materialize(_daily_actives(spark, sf_dir).select("log_date", "mid"))
+    return dashboard.headline_responses(dashboard.headline_totals(daily_actives, dashboard.report_dates(daily_actives)))
+
+
 def dau_today_vs_yesterday(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each date's active hours beside those of the day before."""
     return dashboard.today_against_yesterday(_daily_actives(spark, sf_dir))

@@ -61,6 +61,12 @@ def coupon_alert_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     return coupons.alerting_windows(_suspects(spark, sf_dir))
 
 
+def alert_per_minute(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which window stands for each minute in which a device alerts."""
+    suspects = coupons.suspect_events(*read(spark, sf_dir, "event_logs"))
+    return coupons.last_alert_per_minute(coupons.alerting_stretches(suspects))
+
+
 def coupon_window_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every window with three or more coupon accounts, also where a click cancelled the alert."""
     return coupons.window_verdicts(*read(spark, sf_dir, "event_logs"))

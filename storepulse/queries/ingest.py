@@ -50,6 +50,12 @@ def event_log_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.events.read().drop("payload_digest")
 
 
+def stamp_ingest_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The readable raw logs with their receipt time set, as they would be published."""
+    stamped = ingest.log_messages(*read(spark, sf_dir, "raw_logs")).where(F.col("topic").isin(*messages.LOG_TOPICS))
+    return stamped.selectExpr("message_id AS request_id", "payload AS message")
+
+
 def route_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The topic of every request when a known ``logType`` decides, with unreadable ones in quarantine."""
     routed = ingest.log_messages(*read(spark, sf_dir, "raw_logs"), route_by_type=True)
@@ -62,6 +68,12 @@ def cdc_route_inserts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inserts.select("entry_id", "topic", "change_ts", F.size("row_data").alias("row_count")).distinct()
 
 
+def cdc_flatten_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The inserted orders and lines as JSON, one per row, as they would be published."""
+    inserts = ingest.order_inserts(*read(spark, sf_dir, "change_feed"), DATABASE).dropDuplicates(["entry_id"])
+    return ingest.row_messages(inserts).selectExpr("message_id AS entry_id", "row_no", "topic", "payload AS message")
+
+
 def decode_startup_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The usable messages of the startup topic as typed launches."""
     launches = messages.accepted(messages.decode_launches(*read(spark, sf_dir, "topic_messages")))

@@ -85,6 +85,12 @@ def sale_search_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return answers.select("search_id", "total", "page_rows")
 
 
+def sale_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All sales that each saved search matches, without paging."""
+    found = search.matches(stored_sales(spark, sf_dir), *read(spark, sf_dir, "search_requests"))
+    return found.select("search_id", *_RESULT)
+
+
 def sale_match_total(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of sales that each saved search matches."""
     searches = Datasets(spark, sf_dir).read("search_requests")

@@ -72,6 +72,14 @@ def test_published_rows_are_the_inserted_images(spark, folder):
     assert found == expected
 
 
+def test_stored_landing_data_gives_the_same_messages_in_batch(spark, awkward_folder):
+    logs, rows = expected_logs(read_table(awkward_folder, "raw_logs")), expected_rows(read_table(awkward_folder, "change_feed"))
+    stamped = sorted(queries.stamp_ingest_time(spark, awkward_folder).collect())
+    assert [(row.request_id, json.loads(row.message)) for row in stamped] == [(key, logs[key][-1]) for key in sorted(logs)]
+    flattened = sorted(queries.cdc_flatten_rows(spark, awkward_folder).collect())
+    assert [(row[:2], json.loads(row.message)) for row in flattened] == [(key, rows[key][-1]) for key in sorted(rows)]
+
+
 def test_every_request_reaches_one_topic_and_the_archive_once_across_restarts(spark, landing, drain, tmp_path):
     requests = awkward_tables()["raw_logs"]
     broker, archive = FolderTopics(spark, str(tmp_path / "topics")), str(tmp_path / "archive")
