@@ -95,7 +95,9 @@ def validate_topics(job: Context) -> None:
     reports.validate_topics(*job.read("topic_messages"), job.warehouse).groupBy("reason").count().show()
 
 
-@MAINTAIN.command(Option("table", "the table to copy", choices=STREAMED_TABLES), Option("--into", "a new folder", required=True))
+@MAINTAIN.command(
+    Option("table", "the table to copy", choices=STREAMED_TABLES), Option("--into", "a new folder", required=True)
+)
 def compact(job: Context) -> None:
     """Write a copy of a streamed table in few files and without superseded rows."""
     getattr(job.warehouse, job.arguments.table).compact_into(job.arguments.into)

@@ -100,13 +100,17 @@ def province_revenue(job: Context) -> None:
 @STREAM.command(INPUT, *TOPICS, WAREHOUSE, ARCHIVE)
 def logs_to_daily_actives(job: Context) -> None:
     """Run log collection and daily actives together."""
-    chains.start_logs_to_daily_actives(job.stream("raw_logs"), job.topics, job.warehouse, job.run, job.arguments.archive)
+    chains.start_logs_to_daily_actives(
+        job.stream("raw_logs"), job.topics, job.warehouse, job.run, job.arguments.archive
+    )
 
 
 @STREAM.command(INPUT, *TOPICS, WAREHOUSE, ARCHIVE)
 def logs_to_coupon_alerts(job: Context) -> None:
     """Run log collection and coupon alerts together."""
-    chains.start_logs_to_coupon_alerts(job.stream("raw_logs"), job.topics, job.warehouse, job.run, job.arguments.archive)
+    chains.start_logs_to_coupon_alerts(
+        job.stream("raw_logs"), job.topics, job.warehouse, job.run, job.arguments.archive
+    )
 
 
 @STREAM.command(INPUT, *TOPICS, WAREHOUSE, *USERS, DATABASE)

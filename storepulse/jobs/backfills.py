@@ -6,23 +6,23 @@ first or last date of the source, so dates that only the streaming jobs know are
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.numbers import money_total
-from storepulse.functions.times import date_part, date_text, parse_time
+from storepulse.functions.numbers import ColumnOrName, money_total
+from storepulse.functions.times import parse_time
 from storepulse.operators.calendar import ALL_TIME, Period
 from storepulse.plans import activity, coupons, estimates, sales
 from storepulse.plans.changes import DATABASE, level_history
 from storepulse.plans.coupons import STANDARD_RULE, CouponRule
 from storepulse.plans.messages import accepted, decode_launches
-from storepulse.plans.orders import masked_orders, without_copies
-from storepulse.session import materialize
+from storepulse.plans.orders import MATCH_WAIT, dated_orders, masked_orders, without_copies
+from storepulse.session import materialize, side_by_side
 from storepulse.sources.tables import KeyedTable, Scope
 from storepulse.sources.warehouse import Warehouse
 
 
-def _replace_dates(table: KeyedTable, rows: DataFrame, period: Period, source: DataFrame, *times: Column) -> None:
+def _replace_dates(table: KeyedTable, rows: DataFrame, period: Period, source: DataFrame, *times: ColumnOrName) -> None:
     """Replace the period's dates; ``times`` are the instants in ``source`` that an open end stops at."""
     open_start, open_end = period.start == ALL_TIME.start, period.end == ALL_TIME.end
     if table.exists() and (open_start or open_end):
@@ -33,12 +33,18 @@ def _replace_dates(table: KeyedTable, rows: DataFrame, period: Period, source: D
     table.sync(rows, Scope(period))
 
 
+def _quarantine(rows: DataFrame, key: str, warehouse: Warehouse, name: str) -> None:
+    warehouse.table_for(f"quarantine/{name}", rows, [key]).insert(rows)
+
+
 def rebuild_daily_actives(launches: DataFrame, warehouse: Warehouse, period: Period = ALL_TIME) -> None:
     """Write each device's first launch of each date. Launches without a device are quarantined."""
     launches = launches.where(period.holds("ts"))
-    nameless = launches.where("mid IS NULL").distinct()
-    warehouse.table_for("quarantine/launches", nameless, ["log_id"]).insert(nameless)
-    _replace_dates(warehouse.daily_actives, activity.first_launches(launches), period, launches, F.col("ts"))
+    side_by_side(
+        warehouse.spark,
+        lambda: _replace_dates(warehouse.daily_actives, activity.first_launches(launches), period, launches, "ts"),
+        lambda: _quarantine(launches.where("mid IS NULL").distinct(), "log_id", warehouse, "launches"),
+    )
 
 
 def merge_launches(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -55,7 +61,7 @@ def rebuild_device_sketches(launches: DataFrame, warehouse: Warehouse, period: P
     launches = launches.where(period.holds("ts"))
     sketches = estimates.device_sketches(launches)
     table = warehouse.table_for("device_sketches", sketches, ["area"], "log_date")
-    _replace_dates(table, sketches, period, launches, F.col("ts"))
+    _replace_dates(table, sketches, period, launches, "ts")
     return table.read()
 
 
@@ -66,24 +72,22 @@ def rebuild_coupon_alerts(
     length = rule.windows.length
     events = events.where(period.widen(before=length).holds("ts"))
     alerts = coupons.alerts(materialize(coupons.suspect_events(events, rule)), rule).where(period.holds("ts"))
-    _replace_dates(warehouse.coupon_alerts, alerts, period, events, F.col("ts"), F.col("ts") + length)
-
-
-def _quarantine_undated_orders(orders: DataFrame, warehouse: Warehouse, job: str) -> None:
-    undated = masked_orders(without_copies(orders.where(parse_time("create_time").isNull())))
-    warehouse.table_for(f"quarantine/{job}", undated, ["id"]).insert(undated)
+    _replace_dates(warehouse.coupon_alerts, alerts, period, events, "ts", F.col("ts") + length)
 
 
-def _created_in(orders: DataFrame, period: Period) -> DataFrame:
-    return orders.where(period.touches(date_part("create_time")))
+def _undated(orders: DataFrame) -> DataFrame:
+    return masked_orders(without_copies(orders.where(parse_time("create_time").isNull())))
 
 
 def load_masked_orders(orders: DataFrame, warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
     """Write typed orders with the recipient masked, and return the table. Undated orders are quarantined."""
-    _quarantine_undated_orders(orders, warehouse, "masked_orders")
-    dated = masked_orders(without_copies(_created_in(orders, period))).where("create_date IS NOT NULL")
+    dated = masked_orders(dated_orders(orders.where(period.touches("create_time"))).drop("created"))
     table = warehouse.table_for("masked_orders", dated, ["id"], "create_date")
-    _replace_dates(table, dated, period, orders, parse_time("create_time"))
+    side_by_side(
+        warehouse.spark,
+        lambda: _replace_dates(table, dated, period, orders, parse_time("create_time")),
+        lambda: _quarantine(_undated(orders), "id", warehouse, "masked_orders"),
+    )
     return table.read()
 
 
@@ -91,9 +95,24 @@ def rebuild_sales(
     orders: DataFrame, lines: DataFrame, users: DataFrame, warehouse: Warehouse, as_of: date, period: Period = ALL_TIME
 ) -> None:
     """Write the period's sales, with buyers' ages on the date ``as_of``. Undated orders are quarantined."""
-    _quarantine_undated_orders(orders, warehouse, "sale_backfill")
-    rows = sales.sale_rows(_created_in(orders, period), lines, users, as_of)
-    _replace_dates(warehouse.sales, rows, period, orders, parse_time("create_time"))
+    in_period = orders.where(period.touches("create_time"))
+    if period != ALL_TIME:
+        lines = _captured_near(lines, in_period)
+    rows = sales.sale_rows(in_period, lines, users, as_of)
+    side_by_side(
+        warehouse.spark,
+        lambda: _replace_dates(warehouse.sales, rows, period, orders, parse_time("create_time")),
+        lambda: _quarantine(_undated(orders), "id", warehouse, "sale_backfill"),
+    )
+
+
+def _captured_near(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines have no date of their own, so their scan is narrowed by when these orders were captured."""
+    captured = Period.spanning(orders, F.unix_millis("change_ts"))
+    if not captured:
+        return lines.limit(0)
+    near = captured.widen(MATCH_WAIT, MATCH_WAIT + 1)
+    return lines.where(f"change_ts BETWEEN timestamp_millis({near.start}) AND timestamp_millis({near.end})")
 
 
 def repair_sales(
@@ -105,7 +124,7 @@ def repair_sales(
     """
     table = warehouse.sales
     in_period = Scope(period)
-    pairs = sales.with_buyers(sales.order_lines(_created_in(orders, period), lines), users, as_of)
+    pairs = sales.with_buyers(sales.order_lines(orders.where(period.touches("create_time")), lines), users, as_of)
     missing = materialize(pairs.join(table.read(in_period), list(table.key), "left_anti").select(table.columns))
     table.insert(missing)
 
@@ -116,7 +135,9 @@ def repair_sales(
     )
 
 
-def rebuild_sales_grid(sale_rows: DataFrame, products: DataFrame, warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
+def rebuild_sales_grid(
+    sale_rows: DataFrame, products: DataFrame, warehouse: Warehouse, period: Period = ALL_TIME
+) -> DataFrame:
     """Write the period's rows of the dashboard's sales grid, and return the table."""
     sale_rows = sale_rows.where(period.touches("dt"))
     grid = sales.daily_grid(sale_rows, products)

@@ -75,7 +75,9 @@ def validate_topics(topic_messages: DataFrame, warehouse: Warehouse) -> DataFram
     checked = messages.validate(topic_messages)
     # Only failing payloads are kept, so one parse serves both outputs at little cost.
     verdicts = materialize(checked.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload"))))
-    counts = verdicts.groupBy("topic").agg(F.count_if(F.isnull("reason")).alias("passed"), F.count("reason").alias("failed"))
+    counts = verdicts.groupBy("topic").agg(
+        F.count_if(F.isnull("reason")).alias("passed"), F.count("reason").alias("failed")
+    )
     warehouse.store("topic_validation", counts, ["topic"])
     quarantine = warehouse.quarantine("topic_validation")
     quarantine.append(messages.rejected(verdicts))

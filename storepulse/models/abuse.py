@@ -54,7 +54,9 @@ def device_features(launches: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def score_devices(launches: DataFrame, events: DataFrame, verdicts: DataFrame, test_from: date, folder: str) -> DataFrame:
+def score_devices(
+    launches: DataFrame, events: DataFrame, verdicts: DataFrame, test_from: date, folder: str
+) -> DataFrame:
     """Learn from the verdicts given before ``test_from``, and score every device.
 
     ``folder`` receives the ``model``, and its ``quality`` on the later verdicts, which it never saw.

@@ -51,4 +51,6 @@ def forecast_week(launches: DataFrame, week_start: date, folder: str) -> DataFra
         "sum(abs(forecast - actual)) AS absolute_error",
         "sum(abs(repeated - actual)) AS absolute_error_of_repeating",
     ).write.json(f"{folder}/quality")
-    return chart.select(format_day("day").alias("log_date"), format_hour("hour").alias("log_hour"), "actual", "forecast")
+    return chart.select(
+        format_day("day").alias("log_date"), format_hour("hour").alias("log_hour"), "actual", "forecast"
+    )

@@ -29,7 +29,9 @@ def segment_buyers(profiles: DataFrame, folder: str, segments: int = 5) -> DataF
     points = profiles.withColumn("point", F.array(*scaled)).withColumn("features", array_to_vector(F.col("point")))
 
     if buyers:
-        starts = [KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=50, tol=0.01) for seed in range(STARTS)]
+        starts = [
+            KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=50, tol=0.01) for seed in range(STARTS)
+        ]
         models = side_by_side(profiles.sparkSession, *(partial(start.fit, points) for start in starts))
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     else:

@@ -42,9 +42,9 @@ class Period:
         """Whether an instant lies in the period."""
         return as_column(ms).between(self.start, self.end)
 
-    def touches(self, date_text: ColumnOrName) -> Column:
-        """Whether a ``yyyy-MM-dd`` date has an instant in the period."""
-        return as_column(date_text).between(_date_text(self.start), _date_text(self.end))
+    def touches(self, text: ColumnOrName) -> Column:
+        """Whether a date, or a time given as text, is on one of the period's dates."""
+        return as_column(text).between(_date_text(self.start), f"{_date_text(self.end)} 23:59:59")
 
     def __contains__(self, date_text: str) -> bool:
         return _date_text(self.start) <= date_text <= _date_text(self.end)

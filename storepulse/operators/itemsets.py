@@ -1,7 +1,8 @@
-"""Exact frequent itemsets of bounded size.
+"""Exact counts of items that share baskets. The input, ``holdings``, is distinct ``(basket, item)`` rows.
 
 MLlib's FP-growth cannot stop at a size, so a few equal wholesale orders would make it list every
-subset of them. Here sets grow one item at a time, from frequent sets only.
+subset of them. Here sets grow one item at a time, from frequent sets only. Small baskets propose
+the next sets, which bounds their fan-out; large ones are looked up instead wherever that is exact.
 """
 
 from functools import reduce
@@ -12,33 +13,59 @@ from pyspark.sql import functions as F
 from storepulse.operators.keyed import top_by
 from storepulse.session import materialize, materialize_measured
 
-# Up to this many items, a basket proposes its own pairs.
+# Up to this many items, a basket is small.
 SMALL_BASKET = 100
 
 
 def frequent_itemsets(
     holdings: DataFrame, min_baskets: int, max_size: int, small_basket: int = SMALL_BASKET
 ) -> DataFrame:
-    """The sets of 2 to ``max_size`` items that at least ``min_baskets`` baskets hold.
-
-    ``holdings`` are distinct ``(basket, item)`` rows. Returns the sorted ``items`` and their ``baskets``.
-    """
+    """The sets of 2 to ``max_size`` items in at least ``min_baskets`` baskets: sorted ``items`` and ``baskets``."""
     # A row says that a basket holds the set made of ``prefix`` and the greater ``item``.
-    sets = holdings.select("basket", F.slice(F.array("item"), 1, 0).alias("prefix"), "item")
-    found, may_be_large = [], True
+    sets = holdings.selectExpr("basket", "slice(array(item), 1, 0) AS prefix", "item")
+    found, any_large = [], True
     for size in range(1, max_size):
-        sets, seen = materialize_measured(sets.join(_frequent(sets, min_baskets), ["prefix", "item"]), rows=F.count("*"))
+        kept = sets.join(_frequent(sets, min_baskets), ["prefix", "item"])
+        kept, seen = materialize_measured(kept, rows=F.count("*"))
         if size > 1:
-            found.append(sets.select("prefix", "item", "baskets").distinct())
-        sets = sets.select("basket", "prefix", "item")
-        large = sets.groupBy("basket", "prefix").agg(F.count("*").alias("size")).where(F.col("size") > small_basket)
-        may_be_large = may_be_large and not large.isEmpty()
-        pairs = _pairs_with_large(sets, large, min_baskets, small_basket) if may_be_large else _pairs(sets, sets)
-        sets = pairs.select("basket", F.array_append("prefix", F.col("item")).alias("prefix"), F.col("other").alias("item"))
+            found.append(kept.select("prefix", "item", "baskets").distinct())
+        kept = kept.drop("baskets")
+        large = _large(kept, ["basket", "prefix"], small_basket)
+        any_large = any_large and not large.isEmpty()
+        pairs = _pairs_with_large(kept, large, min_baskets, small_basket) if any_large else _pairs(kept, kept)
+        sets = pairs.selectExpr("basket", "array_append(prefix, item) AS prefix", "other AS item")
         if not seen["rows"]:
             break
     every_size = reduce(DataFrame.union, found, _frequent(sets, min_baskets))
-    return every_size.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
+    return every_size.selectExpr("array_append(prefix, item) AS items", "baskets")
+
+
+def top_partners(holdings: DataFrame, min_baskets: int, limit: int, small_basket: int = SMALL_BASKET) -> DataFrame:
+    """For each ``item``, the ``limit`` others that share the most ``baskets`` with it, as ``partner`` and ``rank``.
+
+    Ties go to the smaller partner, and a partner needs at least ``min_baskets``.
+    """
+    large = _large(holdings, ["basket"], small_basket)
+    any_large = not large.isEmpty()
+    in_small = holdings.join(large, "basket", "left_anti") if any_large else holdings
+    met = in_small.join(in_small.withColumnRenamed("item", "partner"), "basket").where("item < partner")
+    counts = met.groupBy("item", "partner").agg(F.count("*").alias("baskets"))
+    if any_large:
+        in_large = materialize(holdings.join(large, "basket", "left_semi"))
+        groups = _groups_of_equals(in_large)
+        candidates = _both_ways(_add_large(counts, in_large, groups)).union(
+            _leading_partners(in_large, groups, min_baskets, limit, small_basket)
+        )
+        counts = candidates.groupBy("item", "partner").agg(F.max("baskets").alias("baskets"))
+    else:
+        counts = _both_ways(counts)
+    return top_by(
+        counts.where(F.col("baskets") >= min_baskets), ["item"], [F.desc("baskets"), "partner"], limit, "rank"
+    )
+
+
+def _large(rows: DataFrame, keys: list[str], small_basket: int) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("size")).where(F.col("size") > small_basket)
 
 
 def _frequent(sets: DataFrame, min_baskets: int) -> DataFrame:
@@ -55,14 +82,14 @@ def _pairs_with_large(sets: DataFrame, large: DataFrame, min_baskets: int, tile_
 
     A pair in ``min_baskets`` baskets still shares one after each item has set aside its
     ``min_baskets - 1`` largest. Those therefore propose nothing; they are only looked up for the
-    pairs that other baskets propose.
+    pairs that other baskets propose. What is left of a large basket is spread over tasks in tiles.
     """
     in_small = sets.join(large, ["basket", "prefix"], "left_anti")
     in_large = materialize(sets.join(large, ["basket", "prefix"]))
     set_aside = top_by(in_large, ["prefix", "item"], [F.desc("size"), "basket"], min_baskets - 1, "place")
     proposing = in_large.join(set_aside, ["basket", "prefix", "item"], "left_anti")
 
-    tiles = F.ceil(F.col("size") / tile_size)
+    tiles = F.ceil(F.col("size") / max(tile_size, 1))
     tiled_pairs = _pairs(
         proposing.withColumn("tile", F.pmod(F.xxhash64("item"), tiles) + 1),
         proposing.withColumn("tile", F.explode(F.sequence(F.lit(1), tiles))),
@@ -78,3 +105,50 @@ def _pairs_with_large(sets: DataFrame, large: DataFrame, min_baskets: int, tile_
         proposing, ["basket", "prefix", "item"], "left_semi"
     )
     return proposed.union(item_aside.select(proposed.columns)).union(only_other_aside.select(proposed.columns))
+
+
+def _both_ways(counts: DataFrame) -> DataFrame:
+    return counts.selectExpr("stack(2, item, partner, partner, item) AS (item, partner)", "baskets")
+
+
+def _groups_of_equals(in_large: DataFrame) -> DataFrame:
+    """Each item's number of large baskets, ``held``, and a 128-bit fingerprint of them, ``group``."""
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2)))
+    return materialize(in_large.groupBy("item").agg(F.count("*").alias("held"), fingerprint.alias("group")))
+
+
+def _add_large(counts: DataFrame, in_large: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add the large baskets that each counted pair shares, by looking up those of its rarer item."""
+    held = groups.selectExpr("item AS partner", "held AS partner_held")
+    lookups = counts.join(groups, "item").join(held, "partner").selectExpr(
+        "IF(held <= partner_held, item, partner) AS item", "IF(held <= partner_held, partner, item) AS partner"
+    )
+    shared = lookups.join(in_large, "item").join(
+        in_large.withColumnRenamed("item", "partner"), ["basket", "partner"], "left_semi"
+    )
+    together = counts.union(shared.selectExpr("least(item, partner)", "greatest(item, partner)", "1L"))
+    return together.groupBy("item", "partner").agg(F.sum("baskets").alias("baskets"))
+
+
+def _leading_partners(
+    in_large: DataFrame, groups: DataFrame, min_baskets: int, limit: int, small_basket: int
+) -> DataFrame:
+    """The partners that can rank through large baskets alone.
+
+    Items in the same large baskets tie with each other. So one of them is counted for its whole
+    group, and only a group's first few can be among anyone's best: a repeated wholesale order
+    yields a few rows per item and not all of its pairs.
+    """
+    members = groups.where(F.col("held") >= min_baskets)
+    leaders = materialize(top_by(members, ["group"], ["item"], limit + 1, "place"))
+    heads = leaders.where("place = 1").selectExpr("item AS head", "group", "held")
+    of_heads = in_large.join(heads.selectExpr("head AS item"), "item", "left_semi")
+    between_groups = frequent_itemsets(of_heads, min_baskets, 2, small_basket).selectExpr(
+        "stack(2, items[0], items[1], items[1], items[0]) AS (head, partner_head)", "baskets"
+    )
+    offers = between_groups.union(heads.select("head", "head", "held")).join(
+        leaders.join(heads, "group").selectExpr("head AS partner_head", "item AS partner"), "partner_head"
+    )
+    best = top_by(offers, ["head"], [F.desc("baskets"), "partner"], limit + 1, "place")
+    offered = members.join(heads, "group").join(best, "head").where("item <> partner")
+    return offered.select("item", "partner", "baskets")

@@ -41,7 +41,8 @@ def over_preceding(
 
     inputs = {name: value for name, (_, value) in aggregates.items()}
     sliced = rows.withColumns({**inputs, "_slice": slice_by, "_own": F.lit(True)})
-    summaries = sliced.groupBy(*keys, "_slice").agg(*(merge(name).alias(name) for name, (merge, _) in aggregates.items()))
+    merged = [merge(name).alias(name) for name, (merge, _) in aggregates.items()]
+    summaries = sliced.groupBy(*keys, "_slice").agg(*merged)
     carried = summaries.withColumns({**before(keys, "_slice"), "_own": F.lit(False)})
     together = sliced.unionByName(carried, allowMissingColumns=True)
     return together.withColumns(before([*keys, "_slice"], "_own", *order)).where("_own").drop("_slice", "_own")

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.operators.itemsets import frequent_itemsets
-from storepulse.operators.keyed import top_by
+from storepulse.operators.itemsets import frequent_itemsets, top_partners
 from storepulse.session import materialize
 
 
@@ -30,10 +29,7 @@ def bundles(lines: DataFrame, min_baskets: int = 3, max_size: int = 5) -> DataFr
 def partners(lines: DataFrame, min_baskets: int = 2, limit: int = 10) -> DataFrame:
     """For each product, those most often in the same order, with confidence and lift."""
     holdings = _holdings(lines)
-    pairs = frequent_itemsets(holdings, min_baskets, max_size=2).selectExpr(
-        "stack(2, items[0], items[1], items[1], items[0]) AS (sku_id, partner_sku_id)", "baskets"
-    )
-    best = top_by(pairs, ["sku_id"], [F.desc("baskets"), "partner_sku_id"], limit, "partner_rank")
+    best = top_partners(holdings, min_baskets, limit).toDF("sku_id", "partner_sku_id", "baskets", "partner_rank")
     popularity = holdings.groupBy("item").count()
     counted = best.join(popularity.toDF("sku_id", "own"), "sku_id").join(
         popularity.toDF("partner_sku_id", "theirs"), "partner_sku_id"

@@ -193,7 +193,12 @@ def episodes(suspects: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame
     )
     window_count = floor_div(F.col("last_end") - F.col("episode"), slide) + 1
     return incidents.select(
-        "mid", F.col("episode").alias("first_end"), "last_end", window_count.alias("window_count"), "uids", "peak_accounts"
+        "mid",
+        F.col("episode").alias("first_end"),
+        "last_end",
+        window_count.alias("window_count"),
+        "uids",
+        "peak_accounts",
     )
 
 

@@ -58,7 +58,9 @@ def audience_overlap(launches: DataFrame) -> DataFrame:
     )
 
 
-def order_gap_quantiles(orders: DataFrame, lines: DataFrame, percentiles: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
+def order_gap_quantiles(
+    orders: DataFrame, lines: DataFrame, percentiles: Sequence[int] = (50, 90, 95, 99)
+) -> DataFrame:
     """Per date, percentiles of the time between the capture of an order and of its lines."""
     order_times = orders.selectExpr("id AS order_id", "unix_millis(change_ts) AS order_ms").distinct()
     line_times = lines.selectExpr("id", "order_id", "unix_millis(change_ts) AS line_ms").distinct()

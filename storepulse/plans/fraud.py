@@ -40,7 +40,8 @@ def risk_spread(links: DataFrame, verdicts: DataFrame) -> DataFrame:
     device = "named_struct('node_kind', 'device', 'node_id', mid)"
     account = "named_struct('node_kind', 'account', 'node_id', uid)"
     reached = nearest_sources(
-        links.selectExpr(f"{device} AS a", f"{account} AS b"), verdicts.where("is_abuse").selectExpr(f"{device} AS node")
+        links.selectExpr(f"{device} AS a", f"{account} AS b"),
+        verdicts.where("is_abuse").selectExpr(f"{device} AS node"),
     )
     return reached.selectExpr("node.*", "hops", "source.node_id AS source_mid")
 

@@ -113,7 +113,12 @@ def reconcile_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
     compared = totals.join(sums, "order_id", "left").fillna({"line_count": 0})
     return compared.select(
-        "order_id", "line_count", "total_amount", "lines_amount", difference.alias("difference"), verdict.alias("verdict")
+        "order_id",
+        "line_count",
+        "total_amount",
+        "lines_amount",
+        difference.alias("difference"),
+        verdict.alias("verdict"),
     )
 
 

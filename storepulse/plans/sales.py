@@ -72,7 +72,9 @@ def sale_rows(orders: DataFrame, lines: DataFrame, users: DataFrame, as_of: date
 
 def daily_grid(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each buyer's daily quantity, orders and amount per product, with the product's catalogue entry."""
-    cells = sales.where("sku_id IS NOT NULL").groupBy("dt", "user_id", "sku_id", "user_gender", "user_age", "user_level")
+    cells = sales.where("sku_id IS NOT NULL").groupBy(
+        "dt", "user_id", "sku_id", "user_gender", "user_age", "user_level"
+    )
     return cells.agg(
         F.max("order_price").alias("order_price"),
         total("sku_num").alias("sku_num"),

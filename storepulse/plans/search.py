@@ -1,13 +1,16 @@
 """The dashboard's search of sales by date and product keyword, for any number of searches at once."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.numbers import percent
 from storepulse.operators.ordered import with_rank
-from storepulse.session import materialize
+from storepulse.session import materialize, side_by_side
 
 PAGE_ORDER = ("create_time", "order_detail_id")
+CHART_GROUPS = ("gender", "age_band")
 
 
 def with_buyer_groups(sales: DataFrame) -> DataFrame:
@@ -73,20 +76,23 @@ def pages(sales: DataFrame, searches: DataFrame) -> DataFrame:
 
 def responses(sales: DataFrame, searches: DataFrame) -> DataFrame:
     """One JSON ``response`` per search: its ``total``, the shares by gender and age, and the page."""
-    counts = materialize(match_counts(with_buyer_groups(sales), searches, "gender", "age_band"))
-    answers = totals(counts, searches)
-    for group in ("gender", "age_band"):
+    counts, page_rows = side_by_side(
+        sales.sparkSession,
+        lambda: materialize(match_counts(with_buyer_groups(sales), searches, *CHART_GROUPS)),
+        lambda: pages(sales, searches),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("row_no", *sales.columns)))
+    parts = [page_rows.groupBy("search_id").agg(in_order.alias("detail"))]
+    for group in CHART_GROUPS:
         option = F.struct(F.col(group).alias("name"), F.col("share_percent").alias("value"), "sale_count")
-        options = shares(counts, group).groupBy("search_id").agg(F.sort_array(F.collect_list(option)).alias(group))
-        answers = answers.join(options, "search_id", "left")
-    rows = F.sort_array(F.collect_list(F.struct("row_no", *sales.columns)))
-    answers = answers.join(pages(sales, searches).groupBy("search_id").agg(rows.alias("detail")), "search_id", "left")
+        parts.append(shares(counts, group).groupBy("search_id").agg(F.sort_array(F.collect_list(option)).alias(group)))
+    answers = reduce(lambda whole, part: whole.join(part, "search_id", "left"), parts, totals(counts, searches))
 
     def chart(group: str) -> Column:
         return F.struct(F.lit(group).alias("title"), F.coalesce(group, F.array()).alias("options"))
 
     detail = F.coalesce("detail", F.array())
-    response = F.struct("total", F.array(chart("gender"), chart("age_band")).alias("stats"), detail.alias("detail"))
+    response = F.struct("total", F.array(*map(chart, CHART_GROUPS)).alias("stats"), detail.alias("detail"))
     return answers.select(
         "search_id", "total", F.size(detail).cast("bigint").alias("page_rows"), F.to_json(response).alias("response")
     )

@@ -32,7 +32,9 @@ def start_event_load(messages: DataFrame, warehouse: Warehouse, options: RunOpti
     return stage.for_each_batch(decode_events(messages), store, stage.quarantine(warehouse))
 
 
-def start_sessions(events: DataFrame, warehouse: Warehouse, options: RunOptions, gap: int = SESSION_GAP) -> StreamingQuery:
+def start_sessions(
+    events: DataFrame, warehouse: Warehouse, options: RunOptions, gap: int = SESSION_GAP
+) -> StreamingQuery:
     """Keep a table of device visits, open ones included.
 
     A batch recomputes, per device, the stretch of time covered by its events and by the stored

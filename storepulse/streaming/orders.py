@@ -63,8 +63,8 @@ def start_unmatched(
             return
 
         def related(within: Period) -> Scope:
-            in_group = group == F.col("touched")
-            return Scope(within, lambda rows: rows.where(within.holds("change_ms")).join(touched, in_group, "left_semi"))
+            in_time, in_group = within.holds("change_ms"), group == F.col("touched")
+            return Scope(within, lambda rows: rows.where(in_time).join(touched, in_group, "left_semi"))
 
         affected = period.widen(wait, wait)
         with cached(arrived.unionByName(history.scan(related(affected.widen(wait, wait)))).distinct()) as captured:

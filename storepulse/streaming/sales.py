@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.operators.calendar import today
 from storepulse.operators.keyed import same_key
-from storepulse.plans.messages import SALE_FIELDS, accepted, arrival_date, decode_sale_parts, rejected
+from storepulse.plans.messages import SALE_FIELDS, accepted, arrival_date, decode_sale_parts
 from storepulse.plans.orders import MATCH_WAIT
 from storepulse.plans.sales import line_side, order_side, with_buyers, within_wait
 from storepulse.session import cached, setting
@@ -38,8 +38,8 @@ def _lines(parts: DataFrame) -> DataFrame:
 
 def _arrivals(stage: Stage, columns: str) -> Journal:
     """The first message of every order and line. Of two copies, that of the earlier batch counts."""
-    order = ["message_id", "row_no", "batch_id"]
-    return Journal(stage.spark, stage.state("arrivals"), f"{columns}, {_ARRIVAL}", ["topic", "id"], "arrival_date", order)
+    key, order = ["topic", "id"], ["message_id", "row_no", "batch_id"]
+    return Journal(stage.spark, stage.state("arrivals"), f"{columns}, {_ARRIVAL}", key, "arrival_date", order)
 
 
 def _first_arrivals(arrivals: Journal, known: DataFrame, parts: DataFrame, batch_id: int) -> DataFrame:
@@ -52,7 +52,11 @@ def _first_arrivals(arrivals: Journal, known: DataFrame, parts: DataFrame, batch
 
 
 def join_order_streams(
-    orders: DataFrame, lines: DataFrame, wait: int = MATCH_WAIT, disorder: str = ALLOWED_DISORDER, salts: int = JOIN_SALTS
+    orders: DataFrame,
+    lines: DataFrame,
+    wait: int = MATCH_WAIT,
+    disorder: str = ALLOWED_DISORDER,
+    salts: int = JOIN_SALTS,
 ) -> DataFrame:
     """Pair streams of orders and lines, whichever comes first. Spark drops a row once it can no longer match."""
     waiting_orders = order_side(orders).withColumn("order_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

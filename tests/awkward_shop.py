@@ -21,7 +21,14 @@ AMOUNTS = ["1", "2.5", "0.10", "-3.07", "0", "999999999999.99", "1.234", " 5", "
 QUANTITIES = ["1", "1", "2", "03", "0", "999999999", "1000000000", "-1", "2.0", "two", "", None]
 NAMES = ["Red Phone", "red  PHONE case", "Crème 100%", "CRÈME_tea", "红色新款手机", "红色 壶", "a.*b", "", None]
 PHONES = ["10012345678", "+86 100-1234-5678", "10099995678", "0010012345678", "12345", "１００１２３４５６７８", "", None]
-BAD_TIMES = ["2024-02-30 10:00:00", "2024-03-10 24:00:00", "2024-3-10 01:00:00", "2024-03-10T01:00:00", "2024-03-", None]
+BAD_TIMES = [
+    "2024-02-30 10:00:00",
+    "2024-03-10 24:00:00",
+    "2024-3-10 01:00:00",
+    "2024-03-10T01:00:00",
+    "2024-03-",
+    None,
+]
 BIRTHDAYS = ["2004-04-06", "2004-04-07", "1993-04-09", "1993-04-10", "2031-06-01", "2001-02-30", "1990-1-1", None]
 STATUSES = ["unpaid"] * 5 + ["paid", "paid", "shipped", "cancelled", "Paid", None]
 VERSIONS = ["4.9.1", "4.10.0", "4.09.1", "4.10.0-beta", "4.9", "", None]
@@ -73,18 +80,31 @@ class _Shop(random.Random):
 
     def launch(self, log_id: int, far: bool = False) -> dict:
         channel = self.choice(["store", "spring_event", "", None])
-        return {**self.log(log_id, far), "log_type": "startup", "channel": channel, "app_version": self.choice(VERSIONS)}
+        return {
+            **self.log(log_id, far),
+            "log_type": "startup",
+            "channel": channel,
+            "app_version": self.choice(VERSIONS),
+        }
 
     def event(self, log_id: int) -> dict:
         pages = {"page_id": self.choice(["1", "2", "10", "", None]), "next_page_id": self.choice(["1", "2", "9", None])}
         action = {"event_id": self.choice(KINDS), "item_id": self.choice(PRODUCTS)}
-        return {**self.log(log_id, False), "log_type": self.choice(["event", "event", "Event", None]), **action, **pages}
+        return {
+            **self.log(log_id, False),
+            "log_type": self.choice(["event", "event", "Event", None]),
+            **action,
+            **pages,
+        }
 
     def log_payload(self, log: dict, ts: object) -> str | None:
         if self.random() < 0.06:
             return self.choice(NOT_OBJECTS)
         fields = [(name, log[column]) for name, column in (LAUNCH_FIELDS | EVENT_FIELDS).items() if column in log]
-        fields += [("ts", ts), self.choice([("net", {"ts": 1, "bars": [1.5]}), ("debug", True), ("tags", []), ("MID", 1)])]
+        fields += [
+            ("ts", ts),
+            self.choice([("net", {"ts": 1, "bars": [1.5]}), ("debug", True), ("tags", []), ("MID", 1)]),
+        ]
         sent = {
             name: int(value) if str(value).isdecimal() and name != "ts" and self.random() < 0.4 else value
             for name, value in self.sample(fields, len(fields))
@@ -108,7 +128,9 @@ class _Shop(random.Random):
             "order_status": self.choice(STATUSES),
             "total_amount": self.choice(AMOUNTS),
             "create_time": time_text(created) if self.random() < 0.85 else self.choice(BAD_TIMES),
-            "expire_time": self.choice([time_text(created + 30 * MINUTE)] * 4 + [time_text(created + 9 * DAY), "later"]),
+            "expire_time": self.choice(
+                [time_text(created + 30 * MINUTE)] * 4 + [time_text(created + 9 * DAY), "later"]
+            ),
             "parent_order_id": self.choice([None, "", "lost", order_id] + [str(self.randrange(90))] * 8),
             "change_ts": instant(created, self.choice([0, 0, 500])),
         }
@@ -131,7 +153,9 @@ class _Shop(random.Random):
     def messages(self) -> list[dict]:
         sent = [("elsewhere", instant(MIDNIGHT), "{}")]
         for number in range(600):
-            topic, log = ("topic_startup", self.launch(number)) if number % 4 == 0 else ("topic_event", self.event(number))
+            topic, log = (
+                "topic_startup", self.launch(number)
+            ) if number % 4 == 0 else ("topic_event", self.event(number))
             if topic == "topic_startup" and self.random() < 0.3:
                 log["mid"] = f"new{self.randrange(6)}"
             ts = log["ts"] if self.random() < 0.93 else self.choice([None, str(log["ts"]), 1.5, 2**63])
@@ -158,7 +182,9 @@ class _Shop(random.Random):
 
     def entry(self, entry_id: int, table: str, event_type: str | None, row: dict) -> dict:
         captured = row.pop("change_ts")
-        image = self.choice([[], [], cells(id="overridden"), [None, {"col_name": None, "col_value": "x"}], cells(gift="")])
+        image = self.choice(
+            [[], [], cells(id="overridden"), [None, {"col_name": None, "col_value": "x"}], cells(gift="")]
+        )
         image = image + cells(**{name: value for name, value in row.items() if self.random() < 0.98})
         other = cells(**{**row, "order_status": "shipped", "user_level": "9"})
         images = self.choice([[image]] * 9 + [[None, image], [image, other], [[]], [], None])
@@ -171,13 +197,21 @@ class _Shop(random.Random):
 
     def product(self, sku_id: str) -> dict:
         categories = {f"sku_category{level}_id": self.choice(["a", "a", "b", None]) for level in (1, 2, 3)}
-        return {"sku_id": sku_id, "sku_name": self.choice(NAMES), "sku_tm_id": self.choice(["x", "y", None]), **categories}
+        return {
+            "sku_id": sku_id,
+            "sku_name": self.choice(NAMES),
+            "sku_tm_id": self.choice(["x", "y", None]),
+            **categories,
+        }
 
     def verdict(self, mid: str) -> dict:
         when = instant(MIDNIGHT + self.choice([5, 12]) * DAY)
         return {"mid": mid, "reviewed_at": when, "is_abuse": self.choice([True, True, False, None])}
 
     def search(self, search_id: int) -> dict:
-        paging = {"start_page": self.choice([1, 1, 2, 3, 0, 2**31 - 1, None]), "page_size": self.choice([2, 5, 100, 0, None])}
+        paging = {
+            "start_page": self.choice([1, 1, 2, 3, 0, 2**31 - 1, None]),
+            "page_size": self.choice([2, 5, 100, 0, None]),
+        }
         day = self.choice(["2024-03-10"] * 5 + ["2024-03-09", "2023-01-01", "2024-3-10", "", None])
         return {"search_id": search_id, "search_date": day, "keyword": self.choice(KEYWORDS), **paging}

@@ -17,7 +17,9 @@ DAY_ONE, DAY_TWO = date(2024, 3, 10), date(2024, 3, 11)
 
 
 def launches(spark, *rows):
-    return frame(spark, "startup_logs", [{"log_id": n, "mid": mid, "ts": MIDNIGHT + at} for n, (mid, at) in enumerate(rows)])
+    return frame(
+        spark, "startup_logs", [{"log_id": n, "mid": mid, "ts": MIDNIGHT + at} for n, (mid, at) in enumerate(rows)]
+    )
 
 
 def actives(warehouse):
@@ -37,7 +39,9 @@ def test_a_backfill_replaces_only_its_dates(spark, warehouse):
 
 
 def test_an_alert_backfill_looks_across_midnight_and_can_empty_a_date(spark, warehouse):
-    taken = [{"log_id": n, "mid": "m", "uid": str(n), "event_id": "coupon", "ts": MIDNIGHT - 10 * SECOND} for n in range(3)]
+    taken = [
+        {"log_id": n, "mid": "m", "uid": str(n), "event_id": "coupon", "ts": MIDNIGHT - 10 * SECOND} for n in range(3)
+    ]
     click = {"log_id": 9, "mid": "m", "event_id": "clickItem", "ts": MIDNIGHT - 9 * SECOND}
 
     def dates_after(events, period):
@@ -109,10 +113,14 @@ def test_validation_counts_every_message_once(spark, awkward_folder, warehouse):
 
 
 def test_activity_responses_of_one_date(spark, warehouse):
-    backfills.rebuild_daily_actives(launches(spark, ("a", 9 * HOUR), ("a", DAY), ("a", DAY + HOUR), ("b", DAY)), warehouse)
+    backfills.rebuild_daily_actives(
+        launches(spark, ("a", 9 * HOUR), ("a", DAY), ("a", DAY + HOUR), ("b", DAY)), warehouse
+    )
     headlines = json.loads(reports.publish_headlines(warehouse, DAY_TWO).first().response)
     assert headlines == [{"id": "dau", "name": "新增日活", "value": "2"}, {"id": "new_mid", "name": "新增设备", "value": "1"}]
-    assert reports.publish_hourly(warehouse, "dau", DAY_TWO).first().response == '{"today":{"00":2},"yesterday":{"09":1}}'
+    assert reports.publish_hourly(
+        warehouse, "dau", DAY_TWO
+    ).first().response == '{"today":{"00":2},"yesterday":{"09":1}}'
     assert reports.publish_hourly(warehouse, "order_amount", DAY_TWO) is None
 
     current = reports.publish_headlines(warehouse).first()

@@ -14,7 +14,13 @@ COMMANDS = {f"{group.name} {name}": options for group in GROUPS for name, (_, op
 # What has to run first, for commands that consume another one's output.
 PRODUCERS = {
     **dict.fromkeys(
-        ["stream daily-actives", "stream new-devices", "stream coupon-alerts", "stream instant-alerts", "stream event-load"],
+        [
+            "stream daily-actives",
+            "stream new-devices",
+            "stream coupon-alerts",
+            "stream instant-alerts",
+            "stream event-load",
+        ],
         "stream ingest-logs",
     ),
     **dict.fromkeys(["stream sales", "stream province-revenue"], "stream ingest-changes"),
@@ -30,7 +36,12 @@ def run(spark, command, data, scratch, *more):
         **{f"--{name}": str(scratch / name) for name in ("warehouse", "topics", "checkpoint", "into")},
         **dict.fromkeys(["--date", "--week", "--test-from", "--before"], "2024-03-10"),
     }
-    required = [part for option in COMMANDS[command] if option.settings.get("required") for part in (option.flag, values[option.flag])]
+    required = [
+        part
+        for option in COMMANDS[command]
+        if option.settings.get("required")
+        for part in (option.flag, values[option.flag])
+    ]
     positional = {"maintain compact": ["sales"], "report query": ["dau_total", "--output", str(scratch / "result")]}
     before = data_files(scratch)
     main([*command.split(), *positional.get(command, []), *required, *more], spark)
@@ -51,7 +62,9 @@ def test_from_raw_logs_to_the_hourly_response(spark, awkward_folder, tmp_path, c
 
 def test_a_backfill_takes_a_date_range(spark, awkward_folder, tmp_path):
     written = run(spark, "backfill sales", awkward_folder, tmp_path, "--from", "2024-03-09", "--to", "2024-03-10")
-    assert {path.parent.name for path in written if "quarantine" not in path.parts} == {"dt=2024-03-09", "dt=2024-03-10"}
+    assert {
+        path.parent.name for path in written if "quarantine" not in path.parts
+    } == {"dt=2024-03-09", "dt=2024-03-10"}
 
 
 @pytest.fixture(scope="module")

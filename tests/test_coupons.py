@@ -30,7 +30,16 @@ CASES = {
 
 def event_messages(events, first_id=0, mid="m", delay=0):
     return [
-        message(n, EVENT, START + second * SECOND + delay, mid=mid, uid=uid, eventId=kind, itemId=7, ts=START + second * SECOND)
+        message(
+            n,
+            EVENT,
+            START + second * SECOND + delay,
+            mid=mid,
+            uid=uid,
+            eventId=kind,
+            itemId=7,
+            ts=START + second * SECOND,
+        )
         for n, (second, kind, uid) in enumerate(events, first_id)
     ]
 
@@ -43,7 +52,9 @@ def test_the_rule_on_hand_made_cases(spark):
     ]
     suspects = coupons.suspect_events(frame(spark, "event_logs", rows))
     windows, alerts = bag(coupons.alerting_windows(suspects).select("mid")), bag(coupons.alerts(suspects).select("mid"))
-    assert {name: (windows[(name,)], alerts[(name,)]) for name in CASES} == {name: case[1:] for name, case in CASES.items()}
+    assert {
+        name: (windows[(name,)], alerts[(name,)]) for name in CASES
+    } == {name: case[1:] for name, case in CASES.items()}
 
 
 def test_a_slide_must_divide_a_minute():
@@ -70,7 +81,9 @@ def test_an_alert_spans_restarts_and_a_late_click_withdraws_it(landing, warehous
 
     assert not alerts_after([*event_messages(THREE_ACCOUNTS[:2]), message(9, EVENT, START, ts=START)])
     alerts = alerts_after(event_messages(THREE_ACCOUNTS[2:], first_id=10))
-    assert [(alert.uids, alert.item_ids, alert.events) for alert in alerts] == [(["1", "2", "3"], ["7"], ["coupon"] * 3)] * 6
+    assert [
+        (alert.uids, alert.item_ids, alert.events) for alert in alerts
+    ] == [(["1", "2", "3"], ["7"], ["coupon"] * 3)] * 6
     assert alerts[0].doc_id in capsys.readouterr().out
     assert not alerts_after(event_messages([(15, "clickItem", "1")], first_id=20, delay=2 * DAY))
     assert bag(warehouse.quarantine("coupon_alerts").read().select("message_id", "reason")) == bag([(9, "missing_key")])
@@ -83,12 +96,16 @@ def test_instant_alerts_go_by_arrival_and_are_never_withdrawn(landing, warehouse
         return warehouse.instant_alerts.read().collect()
 
     hours_apart = [message(n, EVENT, START + n, mid="m", uid=n, eventId="coupon", ts=n * DAY) for n in range(3)]
-    trickling = [message(10 + n, EVENT, START - n * 4 * MINUTE, mid="slow", uid=n, eventId="coupon", ts=0) for n in range(3)]
+    trickling = [
+        message(10 + n, EVENT, START - n * 4 * MINUTE, mid="slow", uid=n, eventId="coupon", ts=0) for n in range(3)
+    ]
     assert not alerts_after(trickling + hours_apart[:2])
 
     began = time.time() * SECOND
     (alert,) = alerts_after(hours_apart[2:])
-    assert (alert.doc_id, alert.uids, alert.window_end) == (f"m:{alert.ts // MINUTE}", ["0", "1", "2"], START + 6 * SECOND)
+    assert (alert.doc_id, alert.uids, alert.window_end) == (
+        f"m:{alert.ts // MINUTE}", ["0", "1", "2"], START + 6 * SECOND
+    )
     assert began <= alert.ts <= time.time() * SECOND
     assert alerts_after(event_messages([(1, "clickItem", "1")], first_id=20)) == [alert]
 

@@ -32,7 +32,9 @@ def test_audience_overlap(spark, folder):
     devices = defaultdict(set)
     for day, _, mid in sql(folder, LAUNCHES).fetchall():
         devices[str(day)].add(mid)
-    exact = [(a, b, len(devices[a] | devices[b]), len(devices[a] & devices[b])) for a, b in combinations(sorted(devices), 2)]
+    exact = [
+        (a, b, len(devices[a] | devices[b]), len(devices[a] & devices[b])) for a, b in combinations(sorted(devices), 2)
+    ]
     assert sorted(map(tuple, activity.approx_audience_overlap(spark, folder).collect())) == exact
 
 
@@ -49,7 +51,8 @@ def test_sketches_stay_accurate_far_beyond_their_size(spark):
 
 def test_gap_percentiles_are_within_their_rank_error(spark, folder):
     pairs = """
-        SELECT DISTINCT l.id, epoch_us(o.change_ts) // 1000 AS ms, epoch_ms(ms)::DATE, abs(epoch_us(l.change_ts) // 1000 - ms)
+        SELECT DISTINCT l.id, epoch_us(o.change_ts) // 1000 AS ms, epoch_ms(ms)::DATE,
+            abs(epoch_us(l.change_ts) // 1000 - ms)
         FROM order_detail l JOIN order_info o ON l.order_id = o.id ORDER BY 4
     """
     gaps = defaultdict(list)

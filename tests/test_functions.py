@@ -55,7 +55,9 @@ def test_times_must_be_exact_and_in_the_calendar(check):
 @pytest.mark.parametrize(("zone", "expected"), [("UTC", "2020-11-15 03"), ("Asia/Shanghai", "2020-11-15 11")])
 def test_date_and_hour_follow_the_given_zone(check, zone, expected):
     def local(ms):
-        return F.concat_ws(" ", times.date_text(times.wall_clock(ms, zone)), times.hour_text(times.wall_clock(ms, zone)))
+        return F.concat_ws(
+            " ", times.date_text(times.wall_clock(ms, zone)), times.hour_text(times.wall_clock(ms, zone))
+        )
 
     check(local, {millis("2020-11-15 03:05:15"): expected}, "BIGINT")
 
@@ -122,7 +124,13 @@ def stamp(spark, texts):
 
 def test_stamping_sets_only_the_top_level_ts(spark):
     texts = ["{}", " { } ", '{"a":17,"n":{"x":[1]}}\n', '{"ts":3}', '{"ts" : "a\\",}" , "b":null}', '{"ts":null,"a":1}']
-    texts += ['{"n":{"ts":1}}', '{"n":{"ts":1},"ts":2}', '{"ts":1,"ts":2}', '{"ts":{"a":[1]},"b":2}', '{"a":",\\"ts\\":1"}']
+    texts += [
+        '{"n":{"ts":1}}',
+        '{"n":{"ts":1},"ts":2}',
+        '{"ts":1,"ts":2}',
+        '{"ts":{"a":[1]},"b":2}',
+        '{"a":",\\"ts\\":1"}',
+    ]
     texts += ['{"\\u0074s":1,"n":{"ts":2}}', json.dumps({"trace": 'at "view"\n' * 5000, "ts": -1.5e3})]
     for text, stamped in stamp(spark, texts).items():
         assert json.loads(stamped) == {**json.loads(text), "ts": 99}

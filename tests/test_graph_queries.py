@@ -19,7 +19,9 @@ def links(folder):
 def test_rings(spark, folder):
     labels = brute_force.components(links(folder))
     sizes = Counter((kind, label) for (kind, _), label in labels.items())
-    expected = [(KINDS[kind], name, label[1], sizes[0, label], sizes[1, label]) for (kind, name), label in labels.items()]
+    expected = [
+        (KINDS[kind], name, label[1], sizes[0, label], sizes[1, label]) for (kind, name), label in labels.items()
+    ]
     assert_same_rows(bag(fraud.device_account_rings(spark, folder)), bag(expected))
 
 

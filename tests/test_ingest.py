@@ -41,7 +41,9 @@ def expected_rows(entries):
         if kind == ("shop", "ROWDATA", "INSERT") and entry["table_name"] in ("order_info", "order_detail"):
             for row_no, image in enumerate(entry["row_data"] or [], start=1):
                 if image is not None:
-                    row = {cell["col_name"]: cell["col_value"] for cell in image if cell and cell["col_name"] is not None}
+                    row = {
+                        cell["col_name"]: cell["col_value"] for cell in image if cell and cell["col_name"] is not None
+                    }
                     filled = sum(value is not None for value in row.values())
                     where_and_when = (f"topic_{entry['table_name']}", entry["change_ts"].timestamp())
                     rows[entry["entry_id"], row_no] = (*where_and_when, row.get("id"), filled, row)
@@ -73,9 +75,13 @@ def test_published_rows_are_the_inserted_images(spark, folder):
 
 
 def test_stored_landing_data_gives_the_same_messages_in_batch(spark, awkward_folder):
-    logs, rows = expected_logs(read_table(awkward_folder, "raw_logs")), expected_rows(read_table(awkward_folder, "change_feed"))
+    logs, rows = expected_logs(read_table(awkward_folder, "raw_logs")), expected_rows(
+        read_table(awkward_folder, "change_feed")
+    )
     stamped = sorted(queries.stamp_ingest_time(spark, awkward_folder).collect())
-    assert [(row.request_id, json.loads(row.message)) for row in stamped] == [(key, logs[key][-1]) for key in sorted(logs)]
+    assert [
+        (row.request_id, json.loads(row.message)) for row in stamped
+    ] == [(key, logs[key][-1]) for key in sorted(logs)]
     flattened = sorted(queries.cdc_flatten_rows(spark, awkward_folder).collect())
     assert [(row[:2], json.loads(row.message)) for row in flattened] == [(key, rows[key][-1]) for key in sorted(rows)]
 
@@ -118,7 +124,9 @@ def test_decoded_orders_are_typed_and_masked(spark, landing):
 
 def test_a_log_whose_time_has_no_date_is_rejected_by_the_jobs(spark):
     stamps = [MIDNIGHT, 2**63 - 1, -(2**63)]
-    sent = frame(spark, "topic_messages", [message(n, topics.STARTUP, 0, mid="m", ts=ts) for n, ts in enumerate(stamps)])
+    sent = frame(
+        spark, "topic_messages", [message(n, topics.STARTUP, 0, mid="m", ts=ts) for n, ts in enumerate(stamps)]
+    )
     reasons = messages.decode_launches(sent).select("message_id", "reason")
     assert dict(reasons.collect()) == {0: None, 1: "bad_time", 2: "bad_time"}
 

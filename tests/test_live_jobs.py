@@ -10,7 +10,12 @@ from storepulse.functions.times import DAY, HOUR, MINUTE
 from storepulse.sources.topics import LINES, ORDERS, STARTUP, FolderTopics
 from storepulse.streaming.actives import start_daily_actives
 from storepulse.streaming.chains import start_logs_to_daily_actives
-from storepulse.streaming.orders import start_order_states, start_overdue_orders, start_province_revenue, start_unmatched
+from storepulse.streaming.orders import (
+    start_order_states,
+    start_overdue_orders,
+    start_province_revenue,
+    start_unmatched,
+)
 from storepulse.streaming.sales import start_sales, start_sales_in_any_order
 from tests.support import bag, cells, change, data_files, frame, instant, message, millis, time_text
 
@@ -46,7 +51,11 @@ def test_each_sale_keeps_the_buyer_of_its_own_batch(spark, landing, warehouse, d
         start(landing.stream("topic_messages"), lambda users=users: users, warehouse, drain, AS_OF)
     assert bag(warehouse.sales.read().select("order_detail_id", "user_level")) == bag([("early", "1"), ("late", "2")])
 
-    stored = " ".join(str(pq.ParquetFile(path).read().to_pylist()) for name in ("warehouse", "checkpoint") for path in data_files(tmp_path / name))
+    stored = " ".join(
+        str(pq.ParquetFile(path).read().to_pylist())
+        for name in ("warehouse", "checkpoint")
+        for path in data_files(tmp_path / name)
+    )
     assert "not_object" in stored
     assert not [value for value in RECIPIENT.values() if value in stored]
 
@@ -60,7 +69,9 @@ def test_waiting_orders_and_lines_expire(spark, landing, warehouse, live):
         catch_up(queries)
         waiting.append(queries[-1].lastProgress["stateOperators"][0]["numRowsTotal"])
         later = NOON + step * 2 * HOUR
-        landing.deliver(topic_messages=[order(100 * step, later, f"p{step}"), line(100 * step + 1, later, f"l{step}", f"p{step}")])
+        landing.deliver(
+            topic_messages=[order(100 * step, later, f"p{step}"), line(100 * step + 1, later, f"l{step}", f"p{step}")]
+        )
     catch_up(queries)
     assert waiting[-1] < waiting[0] / 10
     assert warehouse.sales.read().count() == 3
@@ -124,7 +135,9 @@ def test_daily_actives_can_follow_a_local_calendar(landing, warehouse, drain):
 def test_chained_stages_can_start_before_any_data(spark, landing, warehouse, live, tmp_path):
     (tmp_path / "landing" / "raw_logs.parquet").mkdir(parents=True)
     topics = FolderTopics(spark, str(tmp_path / "topics"))
-    queries = start_logs_to_daily_actives(landing.stream("raw_logs"), topics, warehouse, live, str(tmp_path / "archive"))
+    queries = start_logs_to_daily_actives(
+        landing.stream("raw_logs"), topics, warehouse, live, str(tmp_path / "archive")
+    )
     catch_up(queries)
     for request_id, ts in enumerate((NOON, NOON - HOUR)):
         landing.deliver(raw_logs=[{"request_id": request_id, "received_at": instant(ts), "payload": '{"mid":"m"}'}])

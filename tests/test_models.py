@@ -30,7 +30,9 @@ def test_abuse_scores_rank_unseen_verdicts_without_knowing_them(spark, large_fol
     *logs, verdicts = read(spark, large_folder, "startup_logs", "event_logs", "device_reviews")
     rows = abuse.score_devices(*logs, verdicts, HELD_OUT_VERDICTS, str(tmp_path)).collect()
     truth = {verdict["mid"]: verdict["is_abuse"] for verdict in read_table(large_folder, "device_reviews")}
-    yes, no = ([row.abuse_score for row in rows if row.data_role == "test" and truth[row.mid] is v] for v in (True, False))
+    yes, no = (
+        [row.abuse_score for row in rows if row.data_role == "test" and truth[row.mid] is v] for v in (True, False)
+    )
     assert auc(yes, no) >= 0.8
     assert report(spark, tmp_path).auc == pytest.approx(auc(yes, no), abs=0.005)
 
@@ -43,7 +45,9 @@ def test_abuse_scores_rank_unseen_verdicts_without_knowing_them(spark, large_fol
 def test_abuse_scores_are_equal_without_both_verdicts(spark, awkward_folder, tmp_path, verdict):
     verdicts = frame(spark, "device_reviews", [("hot", instant(0), verdict)])
     logs = read(spark, awkward_folder, "startup_logs", "event_logs")
-    (score,) = {row.abuse_score for row in abuse.score_devices(*logs, verdicts, HELD_OUT_VERDICTS, str(tmp_path)).collect()}
+    (score,) = {
+        row.abuse_score for row in abuse.score_devices(*logs, verdicts, HELD_OUT_VERDICTS, str(tmp_path)).collect()
+    }
     assert 0 <= score <= 1
 
 
@@ -60,7 +64,9 @@ def test_churn_is_predicted_from_the_past_alone(spark, large_folder, tmp_path):
     assert np.mean(yes + no) == pytest.approx(len(yes) / len(rows), abs=0.1)
 
     blind = churn.predict_churn(launches.where(F.col("ts") < CUTOFF), HELD_OUT_WEEK, str(tmp_path / "blind"))
-    assert dict(blind.drop("churned").collect()) == pytest.approx({row.mid: row.churn_probability for row in rows}, abs=2e-6)
+    assert dict(blind.drop("churned").collect()) == pytest.approx(
+        {row.mid: row.churn_probability for row in rows}, abs=2e-6
+    )
 
 
 def test_the_forecast_beats_repeating_last_week(spark, large_folder, tmp_path):
@@ -104,7 +110,8 @@ def test_recommendations_beat_popularity(spark, large_folder, tmp_path):
     orders, lines = read(spark, large_folder, "order_info", "order_detail")
     result = recommender.recommend_products(orders, lines, HELD_OUT_WEEK, str(tmp_path))
     purchases = f"""
-        SELECT user_id, sku_id, epoch_us(o.change_ts) < {CUTOFF * 1000} FROM order_detail JOIN order_info o ON order_id = o.id
+        SELECT user_id, sku_id, epoch_us(o.change_ts) < {CUTOFF * 1000}
+        FROM order_detail JOIN order_info o ON order_id = o.id
         WHERE user_id IS NOT NULL AND sku_id IS NOT NULL
     """
     past, later, recommended = defaultdict(set), defaultdict(set), defaultdict(list)
@@ -142,13 +149,17 @@ def test_categories_come_from_names_and_brands_alone(spark, large_folder, tmp_pa
     (products,), held_out = read(spark, large_folder, "sku_info"), F.col("sku_id").endswith("7")
     rows = categories.fill_categories(products, held_out, str(tmp_path)).collect()
     truth = {product["sku_id"]: product["sku_category3_id"] for product in read_table(large_folder, "sku_info")}
-    assert {row.sku_id for row in rows} == {sku for sku, category in truth.items() if category is None or sku.endswith("7")}
+    assert {row.sku_id for row in rows} == {
+        sku for sku, category in truth.items() if category is None or sku.endswith("7")
+    }
     accuracy = np.mean([row.predicted_category3_id == truth[row.sku_id] for row in rows if row.data_role == "test"])
     assert report(spark, tmp_path).accuracy == pytest.approx(accuracy)
     assert accuracy >= 0.8
 
     category = F.when(held_out, F.concat("sku_category3_id", F.lit("?"))).otherwise(F.col("sku_category3_id"))
-    disguised = products.withColumns({"sku_name": F.regexp_replace(F.upper("sku_name"), " ", " \t"), "sku_category3_id": category})
+    disguised = products.withColumns(
+        {"sku_name": F.regexp_replace(F.upper("sku_name"), " ", " \t"), "sku_category3_id": category}
+    )
     assert bag(categories.fill_categories(disguised, held_out, str(tmp_path / "disguised"))) == bag(rows)
 
 
@@ -164,7 +175,9 @@ def test_planted_anomalies_rank_first_with_their_reason(spark, tmp_path):
     farm = [("farm", f"f{n}", "coupon", n * 600_000) for n in range(6)]
     events = [dict(zip(("log_id", "mid", "uid", "event_id", "ts"), (n, *row))) for n, row in enumerate(usual + farm)]
     looping = [{"log_id": n, "mid": "crash loop", "ts": n} for n in range(300)]
-    days = anomalies.rank_device_days(frame(spark, "startup_logs", looping), frame(spark, "event_logs", events), str(tmp_path))
+    days = anomalies.rank_device_days(
+        frame(spark, "startup_logs", looping), frame(spark, "event_logs", events), str(tmp_path)
+    )
     rows = days.orderBy("anomaly_rank").collect()
     assert [(row.mid, row.main_reason) for row in rows[:2]] == [("farm", "accounts"), ("crash loop", "launches")]
     assert [row.anomaly_rank for row in rows] == list(range(1, 203))

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from storepulse.operators import graph
 from storepulse.operators.frequent import frequent_values
-from storepulse.operators.itemsets import frequent_itemsets
+from storepulse.operators.itemsets import frequent_itemsets, top_partners
 from storepulse.operators.ordered import id_slice, over_preceding, with_rank
 from storepulse.operators.similarity import similar_sets
 from storepulse.operators.sliding import SlidingWindows
@@ -26,7 +26,9 @@ def chance():
 
 def test_running_aggregates_carry_across_slices(spark, chance):
     positions = {chance.choice([-1, 1]) * chance.getrandbits(chance.choice([4, 24, 45, 62])) for _ in range(300)}
-    rows = [(chance.choice(["hot", "hot", "cold", None]), at, chance.choice([None, 1, -2, 9])) for at in sorted(positions)]
+    rows = [
+        (chance.choice(["hot", "hot", "cold", None]), at, chance.choice([None, 1, -2, 9])) for at in sorted(positions)
+    ]
     table = frame(spark, "key STRING, at BIGINT, value BIGINT", rows)
     result = over_preceding(
         table, ["key"], ["at"], id_slice("at"), total=(F.sum, F.col("value")), most=(F.max, F.col("value"))
@@ -111,7 +113,9 @@ def test_roots_of_a_deep_tree_beside_cycles(spark):
     ids=["traps", "dead end"],
 )
 def test_page_rank_meets_its_tolerance(spark, edges):
-    ranks = dict(graph.page_rank(frame(spark, "source INT, target INT, weight BIGINT", edges), tolerance=5e-4).collect())
+    ranks = dict(
+        graph.page_rank(frame(spark, "source INT, target INT, weight BIGINT", edges), tolerance=5e-4).collect()
+    )
     assert ranks == pytest.approx(brute_force.page_rank(edges), rel=5e-4)
 
 
@@ -131,13 +135,36 @@ def test_a_basket_of_the_whole_catalogue_counts_without_being_paired_up(spark):
     assert bag(frequent_itemsets(holdings.union(singles), 2, 3)) == bag([([5, 6], 2)])
 
 
+@pytest.mark.parametrize("small_basket", [100, 4, 0])
+def test_top_partners_are_the_same_whichever_baskets_count_as_large(spark, chance, small_basket):
+    baskets = [chance.sample(range(30), chance.choice([1, 2, 3, 4, 8])) for _ in range(25)]
+    baskets += [range(40), range(5, 45), range(0, 60, 2), range(50, 60)]
+    holdings = frame(spark, "basket INT, item INT", [(n, item) for n, items in enumerate(baskets) for item in items])
+    counts = Counter(pair for items in baskets for pair in permutations(items, 2))
+    expected = []
+    for item in range(60):
+        best = sorted((-count, partner) for (owner, partner), count in counts.items() if owner == item and count >= 2)
+        expected += [(item, partner, -count, rank) for rank, (count, partner) in enumerate(best[:3], start=1)]
+    assert bag(top_partners(holdings, 2, 3, small_basket)) == bag(expected)
+
+
+def test_a_repeated_wholesale_basket_is_not_paired_up(spark):
+    holdings = spark.range(100_000).selectExpr("explode(array(1, 2, 3)) AS basket", "id AS item")
+    assert bag(top_partners(holdings, 2, 2).groupBy("partner", "baskets").count()) == bag(
+        [(0, 3, 99_999), (1, 3, 99_999), (2, 3, 2)]
+    )
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
 def test_similarity_join_finds_every_pair(spark, chance, threshold):
     sets = {owner: {0, *chance.sample(range(12), chance.randrange(1, 7))} for owner in range(60)}
     sets[60] = sets[max(sets, key=lambda owner: len(sets[owner]))]
     table = frame(spark, "owner INT, member INT", [(owner, member) for owner in sets for member in sets[owner]])
     sized = [owner for owner in sets if len(sets[owner]) >= 3]
-    pairs = [(a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sized, 2)]
+    pairs = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sized, 2)
+    ]
     assert bag(similar_sets(table, threshold, 3)) == bag(pair for pair in pairs if pair[3] >= threshold)
 
 
@@ -149,7 +176,9 @@ def test_a_member_of_all_sets_does_not_pair_them_up(spark):
 def test_frequent_values_stay_within_their_error(spark):
     values = [str(value) for value in np.random.default_rng(3).zipf(1.2, 60_000)]
     table = frame(spark, "filled STRING, empty STRING", [(value, None) for value in [*values, *[None] * 5000]])
-    listed = {row.value: row.estimate for row in frequent_values(table.repartition(3), table.columns, 0.01, 0.005).collect()}
+    listed = {
+        row.value: row.estimate for row in frequent_values(table.repartition(3), table.columns, 0.01, 0.005).collect()
+    }
     exact = Counter(values)
     assert {value for value, count in exact.items() if count >= 600} <= set(listed)
     assert all(exact[value] >= 300 and 0 <= exact[value] - estimate <= 300 for value, estimate in listed.items())

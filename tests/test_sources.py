@@ -93,12 +93,14 @@ def test_users_are_read_afresh(spark, tmp_path, kind):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     split = {"partitionColumn": "id", "lowerBound": "0", "upperBound": "4", "numPartitions": "2"}
     users, write = {
-        "parquet": (user_source(spark, str(tmp_path / "users")), lambda writer: writer.parquet(str(tmp_path / "users"))),
+        "parquet": (
+            user_source(spark, str(tmp_path / "users")), lambda writer: writer.parquet(str(tmp_path / "users"))
+        ),
         "catalog": (user_source(spark, "table:shop_users"), lambda writer: writer.saveAsTable("shop_users")),
         "database": (user_source(spark, url, split), lambda writer: writer.jdbc(url, "user_info")),
     }[kind]
     for user_id in (1, 3):
-        user = spark.sql(f"SELECT {user_id} AS id, 'x' AS login_name, 2 AS user_level, DATE'1990-01-02' AS birthday, 'F' AS gender")
+        user = spark.sql(f"SELECT {user_id} AS id, 2 AS user_level, DATE'1990-01-02' AS birthday, 'F' AS gender")
         write(user.write.mode("append"))
         assert bag(users()) == bag((str(n), "2", "1990-01-02", "F") for n in {1, user_id})
 
