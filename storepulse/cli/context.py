@@ -3,7 +3,7 @@
 import json
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from datetime import date
 from pathlib import Path
 
@@ -64,6 +64,7 @@ RUN = (
     Option("--preview", "print up to 1,000 result rows of each batch", action="store_true"),
     Option("--files-per-batch", "most input files to take in one batch", type=int),
     Option("--memory-days", "how many days back to look for repeats of an order or line", type=int),
+    Option("--state-partitions", "partitions of Spark's state store; fixed by the first start", type=int),
 )
 
 
@@ -118,8 +119,7 @@ class Context:
     @property
     def run(self) -> RunOptions:
         """How to run a streaming job."""
-        given = self.arguments
-        return RunOptions(given.checkpoint, given.interval, given.drain, given.preview, given.memory_days)
+        return RunOptions(**{option.name: getattr(self.arguments, option.name) for option in fields(RunOptions)})
 
 
 Command = Callable[[Context], None]

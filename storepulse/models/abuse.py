@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.times import DAY, day_number, day_of
 from storepulse.models import binary
+from storepulse.operators.keyed import look_up
 from storepulse.plans.coupons import CART, CLICK, COUPON
 from storepulse.session import materialize
 
@@ -48,7 +49,7 @@ def device_features(launches: DataFrame, events: DataFrame) -> DataFrame:
     }
     shares = {f"{kind}_share": F.sum(kind) / (F.sum("events") + 5) for kind in (COUPON, CLICK, CART)}
     shares["shared_share"] = F.count("devices") / (F.count("uid") + 1)
-    return uses.join(roaming, "uid", "left").groupBy("mid").agg(
+    return look_up(uses, roaming, "uid", "left").groupBy("mid").agg(
         *(F.log1p(value).alias(name) for name, value in counts.items()),
         *(value.alias(name) for name, value in shares.items()),
     )

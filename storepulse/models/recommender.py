@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.times import DAY, day_number
-from storepulse.operators.keyed import top_by
+from storepulse.operators.keyed import look_up, top_by
 from storepulse.operators.ordered import with_rank
-from storepulse.session import materialize
+from storepulse.session import materialize, side_by_side
 
 # Two purchases of a buyer are related if at most this many steps of their history lie between them.
 CONTEXT = 10
@@ -39,17 +39,26 @@ def buyer_histories(purchases: DataFrame) -> DataFrame:
 def train(histories: DataFrame, path: str) -> None:
     """Learn the model from ``buyer_histories`` and save it."""
     buyers = histories.groupBy("sku_id").agg(F.count("*").alias("buyers"))
+    side_by_side(
+        histories.sparkSession,
+        lambda: _popularity(histories, buyers).write.parquet(f"{path}/popularity"),
+        lambda: _neighbours(histories, buyers).write.parquet(f"{path}/neighbours"),
+    )
+
+
+def _popularity(histories: DataFrame, buyers: DataFrame) -> DataFrame:
     share = F.col("buyers") / histories.agg(F.count_if(F.col("step") == 1)).scalar()
-    ranked = with_rank(buyers, [], [F.desc("buyers"), "sku_id"], "popularity_rank")
-    ranked.withColumn("share", share).write.parquet(f"{path}/popularity")
+    return with_rank(buyers, [], [F.desc("buyers"), "sku_id"], "popularity_rank").withColumn("share", share)
+
 
+def _neighbours(histories: DataFrame, buyers: DataFrame) -> DataFrame:
     ahead = histories.withColumn("step", F.explode(F.sequence(F.col("step") + 1, F.col("step") + CONTEXT)))
     pairs = ahead.join(histories.withColumnRenamed("sku_id", "other"), ["user_id", "step"])
     both_ways = pairs.selectExpr("stack(2, sku_id, other, other, sku_id) AS (sku_id, neighbour)")
-    counts = both_ways.groupBy("sku_id", "neighbour").count().join(buyers.toDF("neighbour", "reach"), "neighbour")
+    counts = look_up(both_ways.groupBy("sku_id", "neighbour").count(), buyers.toDF("neighbour", "reach"), "neighbour")
     closest = top_by(counts, ["sku_id"], [F.desc("count"), F.desc("reach"), "neighbour"], NEIGHBOURS, "place")
     affinity = (F.col("count") / (F.col("buyers") + SHRINKAGE)).alias("affinity")
-    closest.join(buyers, "sku_id").select("sku_id", "neighbour", affinity).write.parquet(f"{path}/neighbours")
+    return closest.join(buyers, "sku_id").select("sku_id", "neighbour", affinity)
 
 
 def recommend(histories: DataFrame, path: str, limit: int = 10) -> DataFrame:

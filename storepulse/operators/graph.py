@@ -10,8 +10,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.operators.keyed import look_up
 from storepulse.session import materialize, materialize_measured
 
+# PageRank steps that run as one query, between two checks for convergence.
+RANK_STEPS = 4
+
 
 def component_labels(edges: DataFrame) -> DataFrame:
     """Connected components of the edges ``(a, b)``, as ``(node, label)``.
@@ -30,7 +34,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
 def _large_star(pointers: DataFrame) -> DataFrame:
     """Point past each label to the smallest label that it has itself."""
     onward = pointers.groupBy(F.col("node").alias("label")).agg(F.min("label").alias("onward"))
-    return pointers.join(onward, "label", "left").select(
+    return look_up(pointers, onward, "label", "left").select(
         "node", F.coalesce("onward", "label").alias("label"), F.isnotnull("onward").alias("moved")
     )
 
@@ -39,7 +43,7 @@ def _small_star(pointers: DataFrame) -> DataFrame:
     """Leave each node its smallest label, and point its other labels to that one."""
     smallest = pointers.groupBy("node").agg(F.min("label").alias("smallest"))
     is_other = F.col("label") != F.col("smallest")
-    repointed = pointers.join(smallest, "node").select(
+    repointed = look_up(pointers, smallest, "node").select(
         F.when(is_other, F.col("label")).otherwise(F.col("node")).alias("node"),
         F.col("smallest").alias("label"),
         (F.col("moved") | is_other).alias("moved"),
@@ -74,7 +78,7 @@ def dense_core(edges: DataFrame, min_degrees: dict[str, int]) -> DataFrame:
         core = edges
         for column, minimum in min_degrees.items():
             strong = core.groupBy(column).count().where(F.col("count") >= minimum)
-            core = core.join(strong, column, "left_semi")
+            core = look_up(core, strong, column, "left_semi")
         edges, seen = materialize_measured(core.select(edges.columns), size=F.count("*"))
         if seen["size"] in (0, size):
             return edges
@@ -115,13 +119,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     """
     links, size = _rank_links(edges, damping)
     nodes = links.where("node = target")
-    # Enough steps between two choices of the base for the error to shrink whatever the graph is.
-    steps = next(n for n in count(2) if damping**n < 0.4)
     # A node's share of the incoming weight is a far better first guess than equal ranks.
     ranks = nodes.select("node", (1 - damping + damping * F.col("guess") * size).alias("rank"))
     base = 1 - damping
     for iteration in count():
-        for _ in range(steps if iteration else 1):
+        for _ in range(RANK_STEPS if iteration else 1):
             ranks = _hand_out(ranks, links, base)
         change = F.col("rank") - F.col("before")
         ranks, seen = materialize_measured(ranks, worst=F.max(F.abs(change)), drift=F.avg(change))
@@ -147,7 +149,7 @@ def _rank_links(edges: DataFrame, damping: float) -> tuple[DataFrame, int]:
         (F.sum("received") / edges.agg(F.sum("weight")).scalar()).alias("guess"),
         F.expr(f"1 / (1 - {damping}D * coalesce(try_divide(sum(IF(loop, sent, 0)), sum(sent)), 0)) AS stay"),
     )
-    onward = edges.where("source <> target").join(nodes, F.expr("source = node"))
+    onward = look_up(edges.where("source <> target").withColumnRenamed("source", "node"), nodes, "node")
     links = onward.selectExpr("node", "target", f"{damping}D * stay * weight / sent AS share")
     own = nodes.selectExpr("node", "node AS target", "0D AS share", "stay", "guess")
     links, seen = materialize_measured(links.unionByName(own, allowMissingColumns=True), size=F.count("stay"))
@@ -156,7 +158,7 @@ def _rank_links(edges: DataFrame, damping: float) -> tuple[DataFrame, int]:
 
 def _hand_out(ranks: DataFrame, links: DataFrame, base: float) -> DataFrame:
     """One power-iteration step; ``before`` is each node's rank going into it."""
-    received = links.join(ranks, "node").groupBy("target")
+    received = look_up(links, ranks, "node").groupBy("target")
     return received.agg(
         (base + F.sum(F.col("share") * F.col("rank"))).alias("rank"),
         F.max(F.when(F.col("node") == F.col("target"), F.col("rank"))).alias("before"),

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.operators.keyed import top_by
+from storepulse.operators.keyed import look_up, top_by
 from storepulse.session import materialize, materialize_measured
 
 # Up to this many items, a basket is small.
@@ -25,7 +25,7 @@ def frequent_itemsets(
     sets = holdings.selectExpr("basket", "slice(array(item), 1, 0) AS prefix", "item")
     found, any_large = [], True
     for size in range(1, max_size):
-        kept = sets.join(_frequent(sets, min_baskets), ["prefix", "item"])
+        kept = look_up(sets, _frequent(sets, min_baskets), ["prefix", "item"])
         kept, seen = materialize_measured(kept, rows=F.count("*"))
         if size > 1:
             found.append(kept.select("prefix", "item", "baskets").distinct())
@@ -47,11 +47,11 @@ def top_partners(holdings: DataFrame, min_baskets: int, limit: int, small_basket
     """
     large = _large(holdings, ["basket"], small_basket)
     any_large = not large.isEmpty()
-    in_small = holdings.join(large, "basket", "left_anti") if any_large else holdings
+    in_small = look_up(holdings, large, "basket", "left_anti") if any_large else holdings
     met = in_small.join(in_small.withColumnRenamed("item", "partner"), "basket").where("item < partner")
     counts = met.groupBy("item", "partner").agg(F.count("*").alias("baskets"))
     if any_large:
-        in_large = materialize(holdings.join(large, "basket", "left_semi"))
+        in_large = materialize(look_up(holdings, large, "basket", "left_semi"))
         groups = _groups_of_equals(in_large)
         candidates = _both_ways(_add_large(counts, in_large, groups)).union(
             _leading_partners(in_large, groups, min_baskets, limit, small_basket)
@@ -84,8 +84,8 @@ def _pairs_with_large(sets: DataFrame, large: DataFrame, min_baskets: int, tile_
     ``min_baskets - 1`` largest. Those therefore propose nothing; they are only looked up for the
     pairs that other baskets propose. What is left of a large basket is spread over tasks in tiles.
     """
-    in_small = sets.join(large, ["basket", "prefix"], "left_anti")
-    in_large = materialize(sets.join(large, ["basket", "prefix"]))
+    in_small = look_up(sets, large, ["basket", "prefix"], "left_anti")
+    in_large = materialize(look_up(sets, large, ["basket", "prefix"]))
     set_aside = top_by(in_large, ["prefix", "item"], [F.desc("size"), "basket"], min_baskets - 1, "place")
     proposing = in_large.join(set_aside, ["basket", "prefix", "item"], "left_anti")
 
@@ -150,5 +150,5 @@ def _leading_partners(
         leaders.join(heads, "group").selectExpr("head AS partner_head", "item AS partner"), "partner_head"
     )
     best = top_by(offers, ["head"], [F.desc("baskets"), "partner"], limit + 1, "place")
-    offered = members.join(heads, "group").join(best, "head").where("item <> partner")
+    offered = look_up(members.join(heads, "group"), best, "head").where("item <> partner")
     return offered.select("item", "partner", "baskets")

@@ -1,4 +1,4 @@
-"""Choosing rows by key."""
+"""Choosing and joining rows by key."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -24,6 +24,20 @@ def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
     return top_by(rows, keys, order, 1, "_place").drop("_place")
 
 
+def look_up(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows, many of which may share a key, with a summary that was aggregated by that key.
+
+    Spark splits a hot join key only if both sides come straight from a shuffle. It would join the
+    summary where it already lies, so a generator is put between to make it forget that place.
+    """
+    return rows.join(summary.select(F.inline(F.array(F.struct("*")))), keys, how)
+
+
+def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key also occurs in ``others``. A key may be hot on either side."""
+    return look_up(rows, others.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def same_key(left: Column, right: Column, keys: Sequence[str]) -> Column:
     """A join condition over two structs under which null matches null."""
     return reduce(and_, (left[name].eqNullSafe(right[name]) for name in keys))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.operators.keyed import look_up
 from storepulse.operators.ordered import with_rank
 from storepulse.session import materialize
 
@@ -21,9 +22,9 @@ def similar_sets(memberships: DataFrame, min_similarity: float, min_size: int =
     members, and a member that a third of all sets contain does not pair them up.
     """
     sizes = memberships.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    sized = materialize(memberships.join(sizes, "owner"))
+    sized = materialize(look_up(memberships, sizes, "owner"))
     shared_members = sized.groupBy("member").agg(F.count("*").alias("owners")).where("owners > 1")
-    ranked = with_rank(sized.join(shared_members, "member"), ["owner"], [F.desc("owners"), "member"], "place")
+    ranked = with_rank(look_up(sized, shared_members, "member"), ["owner"], [F.desc("owners"), "member"], "place")
 
     threshold = min_similarity * _SLACK
     overlap_share = threshold / (1 + threshold)

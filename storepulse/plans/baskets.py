@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.operators.itemsets import frequent_itemsets, top_partners
+from storepulse.operators.keyed import look_up
 from storepulse.session import materialize
 
 
@@ -31,9 +32,8 @@ def partners(lines: DataFrame, min_baskets: int = 2, limit: int = 10) -> DataFra
     holdings = _holdings(lines)
     best = top_partners(holdings, min_baskets, limit).toDF("sku_id", "partner_sku_id", "baskets", "partner_rank")
     popularity = holdings.groupBy("item").count()
-    counted = best.join(popularity.toDF("sku_id", "own"), "sku_id").join(
-        popularity.toDF("partner_sku_id", "theirs"), "partner_sku_id"
-    )
+    with_own = best.join(popularity.toDF("sku_id", "own"), "sku_id")
+    counted = look_up(with_own, popularity.toDF("partner_sku_id", "theirs"), "partner_sku_id")
     confidence = F.col("baskets") / F.col("own")
     lift = confidence / (F.col("theirs") / _basket_count(holdings))
     return counted.select(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.numbers import amount, floor_div, money_total, total
 from storepulse.functions.times import DAY, HOUR, MINUTE, date_text, day_of, format_day, parse_time
 from storepulse.operators.graph import page_rank
-from storepulse.operators.keyed import first_by, top_by
+from storepulse.operators.keyed import first_by, look_up, top_by
 from storepulse.operators.ordered import over_preceding, time_slice, with_rank
 from storepulse.operators.sliding import SlidingWindows
 from storepulse.plans.activity import LOG_ORDER
@@ -44,7 +44,7 @@ def next_pages(events: DataFrame) -> DataFrame:
     routes = materialize(by_route.agg(F.count("*").alias("moves"), F.count_distinct("mid").alias("devices")))
     ranked = with_rank(routes, ["page_id"], [F.desc("moves"), F.asc_nulls_last("next_page_id")], "next_rank")
     outgoing = routes.groupBy("page_id").agg(F.sum("moves").alias("outgoing"))
-    return ranked.join(outgoing, "page_id").selectExpr(
+    return look_up(ranked, outgoing, "page_id").selectExpr(
         *routes.columns, "moves / outgoing AS share", "CAST(next_rank AS INT) AS next_rank"
     )
 
@@ -76,7 +76,7 @@ def funnel(events: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
         # A step can only serve the journey of its own day and that of the day before.
         day = day_of("ts")
         offered = steps.select("uid", "item_id", "ts", F.explode(F.array(day - 1, day)).alias("day"))
-        in_time = offered.join(journeys, journey).where("ts BETWEEN reached AND deadline")
+        in_time = look_up(offered, journeys, journey).where("ts BETWEEN reached AND deadline")
         return in_time.groupBy(*journey, "deadline").agg(F.min("ts").alias("reached"))
 
     carted = materialize(advance(clicked, actions.where(F.col("event_id") == CART)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.payloads import last_wins_map
 from storepulse.functions.times import date_text, parse_time
-from storepulse.operators.keyed import first_by
+from storepulse.operators.keyed import first_by, look_up
 from storepulse.operators.ordered import id_slice, over_preceding, time_slice, with_previous
 from storepulse.session import materialize
 from storepulse.sources.datasets import ORDER_FIELDS
@@ -141,7 +141,7 @@ def status_transitions(entries: DataFrame, database: str = DATABASE) -> DataFram
     histogram = materialize(moves.where("from_status IS NOT NULL").groupBy(*kind, "wait").count())
     sizes = histogram.groupBy(*kind).agg(F.sum("count").alias("transitions"))
     ranked = over_preceding(histogram, kind, ["wait"], time_slice("wait"), faster=(F.sum, F.col("count")))
-    reached = ranked.join(sizes, kind).withColumn("reached", F.expr("coalesce(faster, 0) + count"))
+    reached = look_up(ranked, sizes, kind).withColumn("reached", F.expr("coalesce(faster, 0) + count"))
     return reached.groupBy(*kind, "transitions").agg(
         F.expr("min(wait) FILTER (WHERE 2 * reached >= transitions) AS median_ms"),
         F.expr("min(wait) FILTER (WHERE 10 * reached >= 9 * transitions) AS p90_ms"),

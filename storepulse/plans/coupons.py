@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.numbers import ColumnOrName, floor_div, total
 from storepulse.functions.times import MINUTE, SECOND, date_text
+from storepulse.operators.keyed import look_up
 from storepulse.operators.sliding import SlidingWindows
 from storepulse.session import materialize, side_by_side
 
@@ -93,7 +94,7 @@ def suspect_events(events: DataFrame, rule: CouponRule = STANDARD_RULE, despite_
 
 def suspects_among(placed: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
     """Like ``suspect_events``, for a micro-batch: it takes events already placed in blocks, and writes nothing."""
-    return placed.join(suspect_blocks(placed, rule), ["mid", "block"], "left_semi").distinct()
+    return look_up(placed, suspect_blocks(placed, rule), ["mid", "block"], "left_semi").distinct()
 
 
 def window_activity(placed: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
@@ -174,7 +175,7 @@ def account_stretches(stretches: DataFrame, suspects: DataFrame, rule: CouponRul
         F.min(next_end).alias("enters"), (F.max(next_end) + windows.length - windows.slide).alias("stays_until")
     )
     cut = {"first_end": F.greatest("first_end", "enters"), "last_end": F.least("last_end", "stays_until")}
-    overlaps = presence.join(stretches, ["mid", "block"]).withColumns(cut).where("first_end <= last_end")
+    overlaps = look_up(presence, stretches, ["mid", "block"]).withColumns(cut).where("first_end <= last_end")
     return overlaps.select("uid", *stretches.columns)
 
 

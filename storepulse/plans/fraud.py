@@ -7,6 +7,7 @@ from storepulse.functions.masking import mask_phones, phone_number
 from storepulse.functions.numbers import amount, floor_div
 from storepulse.functions.times import DAY
 from storepulse.operators.graph import component_labels, dense_core, nearest_sources
+from storepulse.operators.keyed import look_up, sharing_keys
 from storepulse.operators.ordered import over_preceding, time_slice
 from storepulse.operators.similarity import similar_sets
 from storepulse.plans.coupons import COUPON, STANDARD_RULE, CouponRule, account_stretches, alerting_stretches
@@ -24,7 +25,7 @@ def rings(links: DataFrame) -> DataFrame:
     links = materialize(links)
     # Each account is folded into its smallest device, which leaves only shared accounts as edges.
     anchors = links.groupBy("uid").agg(F.min("mid").alias("node"))
-    labels = component_labels(links.join(anchors, "uid").selectExpr("mid AS a", "node AS b"))
+    labels = component_labels(look_up(links, anchors, "uid").selectExpr("mid AS a", "node AS b"))
     devices = links.selectExpr("'device' AS node_kind", "mid AS node_id", "mid AS node").distinct()
     nodes = devices.union(anchors.selectExpr("'account'", "uid", "node")).join(labels, "node", "left")
     members = materialize(nodes.select("node_kind", "node_id", F.coalesce("label", "node").alias("ring_id")))
@@ -32,7 +33,7 @@ def rings(links: DataFrame) -> DataFrame:
         F.count_if(F.col("node_kind") == "device").alias("ring_devices"),
         F.count_if(F.col("node_kind") == "account").alias("ring_accounts"),
     )
-    return members.join(sizes, "ring_id").select(*members.columns, "ring_devices", "ring_accounts")
+    return look_up(members, sizes, "ring_id").select(*members.columns, "ring_devices", "ring_accounts")
 
 
 def risk_spread(links: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def coupon_cores(events: DataFrame, min_accounts: int = 3, min_devices: int = 2)
     core = dense_core(materialize(links), {"mid": min_accounts, "uid": min_devices})
     per_device = core.groupBy("mid").agg(F.count("*").alias("device_accounts"))
     per_account = core.groupBy("uid").agg(F.count("*").alias("account_devices"))
-    counted = core.join(per_device, "mid").join(per_account, "uid")
+    counted = look_up(look_up(core, per_device, "mid"), per_account, "uid")
     return counted.select(*core.columns, "device_accounts", "account_devices")
 
 
@@ -98,7 +99,7 @@ def orders_after_alerts(
     begins = F.greatest("begins", F.lag("ends").over(Window.partitionBy("uid", "mid").orderBy("period")))
     steps = periods.withColumn("begins", begins).selectExpr("uid", "stack(2, begins, 1, ends, -1) AS (at, step)")
 
-    placed = dated_orders(orders.join(stretches.selectExpr("uid AS user_id").distinct(), "user_id", "left_semi"))
+    placed = dated_orders(sharing_keys(orders, stretches.selectExpr("uid AS user_id"), ["user_id"]))
     readings = placed.selectExpr("user_id AS uid", "created AS at", "id AS order_id", "total_amount")
     timeline = over_preceding(
         materialize(readings.unionByName(named, allowMissingColumns=True).unionByName(steps, allowMissingColumns=True)),

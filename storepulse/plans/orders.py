@@ -18,6 +18,7 @@ from storepulse.functions.times import (
 )
 from storepulse.operators.calendar import day_axis, with_hours
 from storepulse.operators.graph import tree_roots
+from storepulse.operators.keyed import look_up
 from storepulse.operators.ordered import over_preceding
 from storepulse.session import materialize
 
@@ -195,6 +196,6 @@ def families(orders: DataFrame) -> DataFrame:
     rooted = tree_roots(resolved.select("node", "parent"))
     origins = links.selectExpr("node AS root", "IF(named IS NULL, 'complete', 'orphaned') AS status")
     roots = rooted.groupBy("root").agg(F.count("*").alias("family_size")).join(origins, "root")
-    return links.join(rooted.join(roots, "root"), "node", "left").selectExpr(
+    return links.join(look_up(rooted, roots, "root"), "node", "left").selectExpr(
         "node AS order_id", "root AS root_id", "depth", "coalesce(status, 'loop') AS status", "family_size"
     )

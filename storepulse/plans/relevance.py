@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.operators.keyed import look_up
 from storepulse.operators.ordered import with_rank
 from storepulse.plans.search import PAGE_ORDER
 from storepulse.session import materialize
@@ -45,14 +46,14 @@ def split_words(texts: DataFrame, text: str, dictionary: DataFrame) -> DataFrame
         .withColumn("stop", F.expr("explode(sequence(start, least(start + longest - 1, length(run))))"))
         .withColumn("word", F.expr("substring(run, start, stop - start + 1)"))
     )
-    looked_up = pieces.join(dictionary.select("word", F.lit(True).alias("listed")).distinct(), "word", "left")
+    looked_up = look_up(pieces, dictionary.select("word", F.lit(True).alias("listed")).distinct(), "word", "left")
     found = looked_up.groupBy("run").agg(
         F.expr("collect_list(struct(start, stop, word)) FILTER (WHERE listed) AS listed"),
         F.expr("collect_list(struct(start, stop, word)) FILTER (WHERE start = stop) AS characters"),
     )
     uncovered = "filter(characters, c -> NOT exists(listed, w -> c.start BETWEEN w.start AND w.stop))"
     split = found.selectExpr("run", f"concat(listed, {uncovered}).word AS words")
-    words = runs.join(split, "run", "left").withColumn("word", F.explode(F.coalesce("words", F.array("run"))))
+    words = look_up(runs, split, "run", "left").withColumn("word", F.explode(F.coalesce("words", F.array("run"))))
     return words.select(*texts.columns, "word")
 
 
@@ -73,7 +74,7 @@ def ranked_sales(sales: DataFrame, searches: DataFrame, extra_words: DataFrame |
     scores = _name_scores(words.where("search_id IS NULL"), words.where("search_id IS NOT NULL"))
     blank = searches.where(~F.coalesce("keyword", F.lit("")).rlike(r"\S"))
     unscored = blank.selectExpr("search_id", "search_date AS dt", "0D AS score", "0L AS matched_words")
-    found = sales.join(scores, ["dt", "sku_name"]).unionByName(sales.join(unscored, "dt"))
+    found = look_up(sales, scores, ["dt", "sku_name"]).unionByName(sales.join(unscored, "dt"))
     ranked = with_rank(found, ["search_id"], [F.desc("score"), *PAGE_ORDER], "relevance_rank")
     return ranked.select("search_id", "relevance_rank", "score", "matched_words", *sales.columns)
 

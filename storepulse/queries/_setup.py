@@ -26,8 +26,8 @@ def stored_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def scratch_run(spark: SparkSession) -> tuple[Warehouse, RunOptions]:
     """An empty warehouse, and options that run a streaming job to the end of its input."""
-    warehouse = Warehouse.scratch(spark)
-    return warehouse, RunOptions(warehouse.path("checkpoints"), drain=True)
+    warehouse, cores = Warehouse.scratch(spark), spark.sparkContext.defaultParallelism
+    return warehouse, RunOptions(warehouse.path("checkpoints"), drain=True, state_partitions=cores)
 
 
 def topics_in(warehouse: Warehouse) -> FolderTopics:

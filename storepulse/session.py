@@ -14,11 +14,13 @@ from storepulse.sources import files
 
 T = TypeVar("T")
 
+# Split a hot join key even where that costs the next step a shuffle of its own.
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs the next step a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SKEW_SETTINGS,
     # Every micro-batch plans the same steps again. Keep their compiled code, and skip what only
     # serves debugging: the Python call site of each expression and a formatted plan per stage.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -29,9 +31,9 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "storepulse", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings; ``settings`` add to them or override them."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+def build_session(name: str = "storepulse", overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with the recommended settings; ``overrides`` add to them or replace them."""
+    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -92,11 +94,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the length of a ``with`` block."""
-    previous = spark.conf.get(name)
-    spark.conf.set(name, value)
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a ``with`` block."""
+    previous = {name: spark.conf.get(name) for name in values}
     try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, previous)
+        for name, value in previous.items():
+            spark.conf.set(name, value)

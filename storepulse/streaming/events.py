@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.functions.times import date_text
 from storepulse.operators.calendar import Period
+from storepulse.operators.keyed import look_up
 from storepulse.plans import behaviour
 from storepulse.plans.behaviour import SESSION_GAP, TRENDING_WINDOWS
 from storepulse.plans.messages import accepted, decode_events, with_date_and_hour
@@ -61,7 +62,7 @@ def start_sessions(
 
             def affected(time: str) -> Scope:
                 inside = period.holds(time) & F.expr(f"{time} BETWEEN opens AND closes")
-                return Scope(period, lambda rows: rows.join(stretches, "mid").where(inside))
+                return Scope(period, lambda rows: look_up(rows, stretches, "mid").where(inside))
 
             visits = behaviour.sessions(batch.unionByName(history.scan(affected("ts"))), gap)
             stage.preview(visits)

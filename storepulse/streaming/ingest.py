@@ -41,4 +41,5 @@ def start_change_ingest(
     memory = f"{options.memory_days or REPEAT_MEMORY_DAYS} days"
     inserts = ingest.order_inserts(entries, database).withColumn("seen_at", F.current_timestamp())
     distinct = inserts.withWatermark("seen_at", memory).dropDuplicatesWithinWatermark(["entry_id"])
-    return Stage(entries.sparkSession, "change_ingest", options).start(topics.writer(ingest.row_messages(distinct)))
+    stage = Stage(entries.sparkSession, "change_ingest", options, uses_state_store=True)
+    return stage.start(topics.writer(ingest.row_messages(distinct)))

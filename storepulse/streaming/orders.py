@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.functions.times import LATEST, date_part, date_text, parse_time
 from storepulse.operators.calendar import Period, dates_in
-from storepulse.operators.keyed import first_by
+from storepulse.operators.keyed import first_by, sharing_keys
 from storepulse.plans import changes
 from storepulse.plans.changes import DATABASE
 from storepulse.plans.messages import accepted, decode_orders
@@ -57,14 +57,17 @@ def start_unmatched(
 
     def decide(arrived: DataFrame, now: int) -> None:
         ran_out = history.scan(Scope.during(Period(clock.now - wait, now - wait), "change_ms"))
-        touched = arrived.unionByName(ran_out).select(group.alias("touched"), "change_ms")
+        touched = arrived.unionByName(ran_out).withColumn("group", group)
         period = Period.spanning(touched, "change_ms")
         if not period:
             return
 
         def related(within: Period) -> Scope:
-            in_time, in_group = within.holds("change_ms"), group == F.col("touched")
-            return Scope(within, lambda rows: rows.where(in_time).join(touched, in_group, "left_semi"))
+            def narrow(rows: DataFrame) -> DataFrame:
+                in_time = rows.where(within.holds("change_ms")).withColumn("group", group)
+                return sharing_keys(in_time, touched, ["group"])
+
+            return Scope(within, narrow)
 
         affected = period.widen(wait, wait)
         with cached(arrived.unionByName(history.scan(related(affected.widen(wait, wait)))).distinct()) as captured:
@@ -107,7 +110,7 @@ def start_overdue_orders(
         now_due = known.where(Period(clock.now + 1, last_deadline).holds("deadline"))
         with (
             cached(changes.payment_changes(batch, database)) as arrived,
-            cached(arrived.unionByName(known.join(arrived.unionByName(now_due), "id", "left_semi"))) as related,
+            cached(arrived.unionByName(sharing_keys(known, arrived.unionByName(now_due), ["id"]))) as related,
         ):
             overdue = changes.overdue_orders(related, last_deadline)
             stage.preview(overdue)
@@ -134,7 +137,7 @@ def start_province_revenue(
     def update(batch: DataFrame, _: int) -> None:
         orders = accepted(batch).withColumn("create_date", date_part("create_time")).select(counted.columns)
         remembered = stage.remembered(accepted(batch), parse_time("create_time"))
-        same_ids = Scope(remembered, lambda stored: stored.join(orders, "id", "left_semi"))
+        same_ids = Scope(remembered, lambda stored: sharing_keys(stored, orders, ["id"]))
         dates = Scope(dates_in(orders.union(counted.revisions(same_ids)), "create_date"))
         counted.sync(first_by(orders.union(counted.read(same_ids)), ["id"], ["message_id", "row_no"]), same_ids)
         totals = province_revenue(counted.read(dates), provinces)

@@ -6,6 +6,7 @@ history, recomputes only the results that those rows can affect, with the same p
 backfill, and writes the difference. Every step can be repeated, which makes a replayed batch safe.
 """
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -16,13 +17,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from storepulse.functions.times import DAY, EARLIEST
 from storepulse.operators.calendar import Period
 from storepulse.plans.messages import rejected
-from storepulse.session import cached, setting, side_by_side
+from storepulse.session import SKEW_SETTINGS, cached, settings, side_by_side
 from storepulse.sources import files
 from storepulse.sources.warehouse import Warehouse
 
 DEFAULT_INTERVAL = "3 seconds"
 PREVIEW_ROWS = 1000
 
+QUERY_SETTINGS = {
+    # No stage emits rows when only time passes, so expired state can wait for the next data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # What a small batch caches should not be spread over all shuffle partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    **SKEW_SETTINGS,
+}
+_STARTING = threading.Lock()
+
 # What to do with a batch and its id.
 BatchStep = Callable[[DataFrame, int], None]
 
@@ -36,6 +46,7 @@ class RunOptions:
     has ended when it is returned. ``preview`` prints up to 1,000 result rows per batch.
     ``memory_days`` limits how far back jobs search for an earlier version of an order or line;
     by default they search all history, which is exact however late a repeat is.
+    ``state_partitions`` splits Spark's state store, once and for good; by default like any shuffle.
     """
 
     checkpoint: str
@@ -43,6 +54,7 @@ class RunOptions:
     drain: bool = False
     preview: bool = False
     memory_days: int | None = None
+    state_partitions: int | None = None
 
 
 @dataclass(frozen=True)
@@ -53,6 +65,7 @@ class Stage:
     name: str
     options: RunOptions
     interval: str = DEFAULT_INTERVAL
+    uses_state_store: bool = False
 
     def state(self, name: str) -> str:
         """A location that belongs to the stage's checkpoint, and is new whenever that is."""
@@ -63,8 +76,11 @@ class Stage:
         drain = self.options.drain
         trigger = {"availableNow": True} if drain else {"processingTime": self.options.interval or self.interval}
         writer = writer.option("checkpointLocation", self.state("progress")).trigger(**trigger)
-        # No stage emits rows when only time passes, so expired state can wait for the next data.
-        with setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        own_settings = dict(QUERY_SETTINGS)
+        if self.uses_state_store and self.options.state_partitions:
+            own_settings["spark.sql.shuffle.partitions"] = str(self.options.state_partitions)
+        # A query copies the session's settings as it starts, so the caller's can be put back at once.
+        with _STARTING, settings(self.spark, own_settings):
             query = writer.start()
         if drain:
             query.awaitTermination()
@@ -74,7 +90,11 @@ class Stage:
         """Compute each batch once, and give it to independent ``steps`` that run side by side."""
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
+            # Spark turns adaptive execution off for stateful queries, but the steps' joins need it for hot keys.
+            with cached(batch), settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                if self.uses_state_store:
+                    # State is committed only if the whole batch is read, which no step has to do.
+                    batch.count()
                 side_by_side(self.spark, *(partial(step, batch, batch_id) for step in steps))
 
         return self.start(rows.writeStream.foreachBatch(process))

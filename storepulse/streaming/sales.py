@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.operators.calendar import today
-from storepulse.operators.keyed import same_key
+from storepulse.operators.keyed import same_key, sharing_keys
 from storepulse.plans.messages import SALE_FIELDS, accepted, arrival_date, decode_sale_parts
 from storepulse.plans.orders import MATCH_WAIT
 from storepulse.plans.sales import line_side, order_side, with_buyers, within_wait
-from storepulse.session import cached, setting
+from storepulse.session import cached
 from storepulse.sources import files, topics
 from storepulse.sources.datasets import text_columns
 from storepulse.sources.tables import Journal, Scope
@@ -46,7 +46,7 @@ def _first_arrivals(arrivals: Journal, known: DataFrame, parts: DataFrame, batch
     """The parts that no ``known`` message precedes. A replay finds the same ones, as they tie with themselves."""
     stamped = parts.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "arrival_date": arrival_date()})
     key, place = F.struct(*arrivals.key), F.struct(*arrivals.order)
-    rivals = known.join(parts, list(arrivals.key), "left_semi").select(key.alias("rival"), place.alias("rival_place"))
+    rivals = sharing_keys(known, parts, arrivals.key).select(key.alias("rival"), place.alias("rival_place"))
     preceded = same_key(key, F.col("rival"), arrivals.key) & (F.col("rival_place") < place)
     return arrivals.settle(stamped).join(rivals, preceded, "left_anti")
 
@@ -75,7 +75,8 @@ def start_sales(
     The first stage lets only the first message of each order and line through. The second joins
     those in Spark's state store, where they expire. Ages are as of ``as_of``, by default today.
     """
-    intake, matching = Stage(warehouse.spark, "sale_intake", options), Stage(warehouse.spark, "sale_matching", options)
+    intake = Stage(warehouse.spark, "sale_intake", options)
+    matching = Stage(warehouse.spark, "sale_matching", options, uses_state_store=True)
     arrivals = _arrivals(intake, "topic STRING, id STRING")
     admitted = intake.state("admitted")
     files.make_folder(intake.spark, admitted)
@@ -91,13 +92,9 @@ def start_sales(
                 arrivals.append(firsts)
 
     def store(pairs: DataFrame, _: int) -> None:
-        # Spark turns adaptive execution off for stateful queries, but a hot buyer's join needs it.
-        with setting(pairs.sparkSession, "spark.sql.adaptive.enabled", "true"):
-            sales = with_buyers(pairs, users(), as_of or today())
-            # The join's state is committed only if the whole batch is read, even with no user to match.
-            pairs.count()
-            matching.preview(sales)
-            warehouse.sales.insert(sales)
+        sales = with_buyers(pairs, users(), as_of or today())
+        matching.preview(sales)
+        warehouse.sales.insert(sales)
 
     set_aside = intake.quarantine(warehouse, hide_recipient=True)
     admission = intake.for_each_batch(decode_sale_parts(messages), admit, set_aside)
@@ -120,8 +117,8 @@ def start_sales_in_any_order(
         """Every version of the lines to decide, and of each order that one of those names."""
         waiting = _lines(known).join(_orders(firsts).selectExpr("id AS order_id"), "order_id", "left_semi")
         line_ids = waiting.select("id").union(_lines(firsts).select("id"))
-        lines = _lines(known).join(line_ids, "id", "left_semi").unionByName(_lines(firsts))
-        orders = _orders(known).join(lines.selectExpr("order_id AS id"), "id", "left_semi")
+        lines = _lines(firsts).unionByName(_lines(known).join(line_ids, "id", "left_semi"))
+        orders = sharing_keys(_orders(known), lines.selectExpr("order_id AS id"), ["id"])
         return lines.unionByName(orders).unionByName(_orders(firsts))
 
     def match(batch: DataFrame, batch_id: int) -> None:

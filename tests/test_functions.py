@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions import masking, numbers, payloads, times
 from storepulse.plans.coupons import alert_id
-from storepulse.session import setting
+from storepulse.session import settings
 from tests.support import frame, millis
 
 
@@ -19,7 +19,7 @@ def check(request, spark):
         rows = frame(spark, f"value {input_type}", [(value,) for value in expected])
         assert dict(rows.select("value", expression(F.col("value"))).collect()) == expected
 
-    with setting(spark, "spark.sql.ansi.enabled", request.param):
+    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield assert_maps
 
 

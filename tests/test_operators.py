@@ -14,7 +14,7 @@ from storepulse.operators.itemsets import frequent_itemsets, top_partners
 from storepulse.operators.ordered import id_slice, over_preceding, with_rank
 from storepulse.operators.similarity import similar_sets
 from storepulse.operators.sliding import SlidingWindows
-from storepulse.session import setting
+from storepulse.session import settings
 from tests import brute_force
 from tests.support import bag, frame
 
@@ -44,7 +44,7 @@ def test_running_aggregates_carry_across_slices(spark, chance):
 def test_ranks_continue_across_ranges(spark, chance, keys):
     rows = [(chance.choice("aaab"), chance.randrange(5), number) for number in range(400)]
     table = frame(spark, "key STRING, score INT, id INT", rows)
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = bag(with_rank(table, keys, [F.desc("score"), "id"], "rank"))
     seen, expected = Counter(), []
     for row in sorted(rows, key=lambda row: (-row[1], row[2])):
