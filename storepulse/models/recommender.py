@@ -1,6 +1,6 @@
 """Recommend products from what other buyers bought around the same products.
 
-The model is two tables: each product's closest ``neighbours``, and all products by ``popularity``.
+The model is two tables: each product's ``neighbours``, and all products by ``popularity``.
 Applying it takes equi-joins only, so no buyer is ever scored against the whole catalogue.
 """
 
@@ -16,8 +16,9 @@ from storepulse.session import materialize, side_by_side
 
 # Two purchases of a buyer are related if at most this many steps of their history lie between them.
 CONTEXT = 10
-# The size of the model: neighbours kept per product.
-NEIGHBOURS = 50
+# A weaker link is taken for chance. A product's affinities add up to at most twice the context, so
+# this also bounds its neighbours, however many buyers it has.
+MIN_AFFINITY = 0.02
 # Added to a product's buyers when judging its neighbours, so that a single basket proves little.
 SHRINKAGE = 5
 POPULARITY_WEIGHT = 0.1
@@ -55,10 +56,9 @@ def _neighbours(histories: DataFrame, buyers: DataFrame) -> DataFrame:
     ahead = histories.withColumn("step", F.explode(F.sequence(F.col("step") + 1, F.col("step") + CONTEXT)))
     pairs = ahead.join(histories.withColumnRenamed("sku_id", "other"), ["user_id", "step"])
     both_ways = pairs.selectExpr("stack(2, sku_id, other, other, sku_id) AS (sku_id, neighbour)")
-    counts = look_up(both_ways.groupBy("sku_id", "neighbour").count(), buyers.toDF("neighbour", "reach"), "neighbour")
-    closest = top_by(counts, ["sku_id"], [F.desc("count"), F.desc("reach"), "neighbour"], NEIGHBOURS, "place")
+    counts = look_up(both_ways.groupBy("sku_id", "neighbour").count(), buyers, "sku_id")
     affinity = (F.col("count") / (F.col("buyers") + SHRINKAGE)).alias("affinity")
-    return closest.join(buyers, "sku_id").select("sku_id", "neighbour", affinity)
+    return counts.select("sku_id", "neighbour", affinity).where(F.col("affinity") >= MIN_AFFINITY)
 
 
 def recommend(histories: DataFrame, path: str, limit: int = 10) -> DataFrame:

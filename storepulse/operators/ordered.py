@@ -1,4 +1,4 @@
-"""Running aggregates, previous rows and ranks for keys that are too large for one task.
+"""Running aggregates, previous rows, as-of lookups and ranks for keys that are too large for one task.
 
 A plain window sorts all rows of a key in a single task. Here the order is cut into slices. Each
 slice is summed up, the running result over those few summaries is handed to the next slice as an
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.numbers import ColumnOrName
+from storepulse.operators.keyed import sharing_keys
 from storepulse.session import materialize
 
 # A function that can be applied to its own results, such as sum or max, and its input.
@@ -27,6 +28,10 @@ def id_slice(number: ColumnOrName) -> Column:
     return F.shiftright(number, 23)
 
 
+def _merged(aggregates: dict[str, Aggregate]) -> list[Column]:
+    return [merge(name).alias(name) for name, (merge, _) in aggregates.items()]
+
+
 def over_preceding(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slice_by: Column, **aggregates: Aggregate
 ) -> DataFrame:
@@ -41,8 +46,7 @@ def over_preceding(
 
     inputs = {name: value for name, (_, value) in aggregates.items()}
     sliced = rows.withColumns({**inputs, "_slice": slice_by, "_own": F.lit(True)})
-    merged = [merge(name).alias(name) for name, (merge, _) in aggregates.items()]
-    summaries = sliced.groupBy(*keys, "_slice").agg(*merged)
+    summaries = sliced.groupBy(*keys, "_slice").agg(*_merged(aggregates))
     carried = summaries.withColumns({**before(keys, "_slice"), "_own": F.lit(False)})
     together = sliced.unionByName(carried, allowMissingColumns=True)
     return together.withColumns(before([*keys, "_slice"], "_own", *order)).where("_own").drop("_slice", "_own")
@@ -55,6 +59,22 @@ def with_previous(
     return over_preceding(rows, keys, order, slice_by, previous=(F.max, F.struct(*order, *columns)))
 
 
+def as_of(rows: DataFrame, facts: DataFrame, keys: Sequence[str], ms: str, **aggregates: Aggregate) -> DataFrame:
+    """Add to ``rows`` aggregates over the ``facts`` of their key up to and including their instant ``ms``.
+
+    Rows and facts are never paired. Both are combined into one timeline of distinct instants, so
+    the work stays linear, and no slice grows with the number of rows at the same instant.
+    """
+    asking = materialize(rows.withColumn("_before", F.col(ms) + 1))
+    inputs = [value.alias(name) for name, (_, value) in aggregates.items()]
+    relevant = sharing_keys(facts, asking, keys).select(*keys, F.col(ms).alias("_before"), *inputs)
+    both = relevant.unionByName(asking.select(*keys, "_before"), allowMissingColumns=True)
+    instants = materialize(both.groupBy(*keys, "_before").agg(*_merged(aggregates)))
+    running = {name: (merge, F.col(name)) for name, (merge, _) in aggregates.items()}
+    answers = over_preceding(instants, keys, ["_before"], time_slice("_before"), **running)
+    return asking.join(answers, [*keys, "_before"], "left").drop("_before")
+
+
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], rank: str) -> DataFrame:
     """Number all rows of each key from 1, for any order and any distribution of values.
 

@@ -7,7 +7,7 @@ from storepulse.functions.numbers import amount, floor_div, money_total, total
 from storepulse.functions.times import DAY, HOUR, MINUTE, date_text, day_of, format_day, parse_time
 from storepulse.operators.graph import page_rank
 from storepulse.operators.keyed import first_by, look_up, top_by
-from storepulse.operators.ordered import over_preceding, time_slice, with_rank
+from storepulse.operators.ordered import as_of, over_preceding, time_slice, with_rank
 from storepulse.operators.sliding import SlidingWindows
 from storepulse.plans.activity import LOG_ORDER
 from storepulse.plans.coupons import CART, CLICK, COUPON
@@ -113,20 +113,18 @@ def coupon_attribution(events: DataFrame, orders: DataFrame, lines: DataFrame, h
     of its horizon, which stays linear for a reseller with many of both.
     """
     taken = events.where(F.col("event_id") == COUPON).dropna(subset=["uid", "item_id"])
-    coupons = taken.selectExpr("uid", "item_id", "ts", "struct(ts, log_id, mid) AS coupon").distinct()
     readings = _purchases(orders, lines).selectExpr(
         "* EXCEPT (ts)", f"stack(2, ts - {horizon} - 1, -1, ts, 1) AS (ts, sign)"
     )
-    # Coupons have no sign, so they sort before the readings of the same millisecond.
-    timeline = over_preceding(
-        materialize(coupons.unionByName(readings, allowMissingColumns=True)),
+    answered = as_of(
+        readings,
+        taken.select("uid", "item_id", *LOG_ORDER, "mid").distinct(),
         ["uid", "item_id"],
-        ["ts", "sign"],
-        time_slice("ts"),
-        latest=(F.max, F.col("coupon")),
-        so_far=(F.sum, F.isnull("sign").cast("int")),
+        "ts",
+        latest=(F.max, F.struct(*LOG_ORDER, "mid")),
+        so_far=(F.sum, F.lit(1)),
     )
-    per_line = timeline.where("sign IS NOT NULL AND so_far > 0").groupBy("order_detail_id", "uid", "item_id", "amount")
+    per_line = answered.where("so_far > 0").groupBy("order_detail_id", "uid", "item_id", "amount")
     counted = per_line.agg(
         F.max("ts").alias("created"), F.max("latest").alias("latest"), F.expr("sum(sign * so_far) AS coupons")
     )

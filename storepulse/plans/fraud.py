@@ -8,7 +8,7 @@ from storepulse.functions.numbers import amount, floor_div
 from storepulse.functions.times import DAY
 from storepulse.operators.graph import component_labels, dense_core, nearest_sources
 from storepulse.operators.keyed import look_up, sharing_keys
-from storepulse.operators.ordered import over_preceding, time_slice
+from storepulse.operators.ordered import as_of
 from storepulse.operators.similarity import similar_sets
 from storepulse.plans.coupons import COUPON, STANDARD_RULE, CouponRule, account_stretches, alerting_stretches
 from storepulse.plans.orders import dated_orders
@@ -100,16 +100,15 @@ def orders_after_alerts(
     steps = periods.withColumn("begins", begins).selectExpr("uid", "stack(2, begins, 1, ends, -1) AS (at, step)")
 
     placed = dated_orders(sharing_keys(orders, stretches.selectExpr("uid AS user_id"), ["user_id"]))
-    readings = placed.selectExpr("user_id AS uid", "created AS at", "id AS order_id", "total_amount")
-    timeline = over_preceding(
-        materialize(readings.unionByName(named, allowMissingColumns=True).unionByName(steps, allowMissingColumns=True)),
+    answered = as_of(
+        placed.selectExpr("user_id AS uid", "created AS at", "id AS order_id", "total_amount"),
+        named.unionByName(steps, allowMissingColumns=True),
         ["uid"],
-        ["at", "order_id"],
-        time_slice("at"),
+        "at",
         latest=(F.max, F.col("window")),
         alert_devices=(F.sum, F.col("step")),
     )
-    return timeline.where("order_id IS NOT NULL AND alert_devices > 0").select(
+    return answered.where("alert_devices > 0").select(
         "order_id",
         F.col("uid").alias("user_id"),
         "latest.mid",

@@ -33,6 +33,23 @@ def list_names(spark: SparkSession, location: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def label(spark: SparkSession, location: str, proposed: str) -> str:
+    """The name kept at a location. If there is none yet, the proposed one is kept there from now on."""
+    if not list_names(spark, location):
+        make_folder(spark, f"{location}/{proposed}")
+    return min(list_names(spark, location))
+
+
+def claim(spark: SparkSession, folder: str, owner: str) -> None:
+    """Reserve the folder of a streaming file sink for one owner.
+
+    Such a sink skips every batch number that it has seen. Under a second checkpoint, which counts
+    from zero again, it would drop data without a word.
+    """
+    if label(spark, f"{folder}/_owner", owner) != owner:
+        raise ValueError(f"{folder} is written by another job, or under another checkpoint. Choose a new folder.")
+
+
 def extent(spark: SparkSession, location: str) -> tuple[int, int]:
     """The number of files at a location, and their bytes."""
     file_system, path = locate(spark, location)

@@ -33,8 +33,8 @@ class Topics(Protocol):
     def stream(self, *names: str) -> DataFrame:
         """The messages of the named topics, as a stream."""
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A sink that publishes each message to the topic in its ``topic`` column."""
+    def writer(self, messages: DataFrame, publisher: str) -> DataStreamWriter:
+        """A sink through which ``publisher`` sends each message to the topic in its ``topic`` column."""
 
 
 @dataclass(frozen=True)
@@ -56,8 +56,9 @@ class FolderTopics:
         messages = file_stream(self.spark, self.folder, SCHEMAS["topic_messages"], self.files_per_batch)
         return messages.where(F.col("topic").isin(*names))
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A sink that publishes each message to the topic in its ``topic`` column."""
+    def writer(self, messages: DataFrame, publisher: str) -> DataStreamWriter:
+        """A sink through which ``publisher`` sends each message to the topic in its ``topic`` column."""
+        files.claim(self.spark, self.folder, publisher)
         writer = messages.select(*MESSAGE_COLUMNS).writeStream
         return writer.format("parquet").partitionBy("topic").option("path", self.folder)
 
@@ -80,8 +81,8 @@ class KafkaTopics:
         )
         return from_kafka_records(reader.option("kafka.bootstrap.servers", self.servers).options(**self.options).load())
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A sink that publishes each message to the topic in its ``topic`` column."""
+    def writer(self, messages: DataFrame, publisher: str) -> DataStreamWriter:
+        """A sink through which ``publisher`` sends each message to the topic in its ``topic`` column."""
         writer = to_kafka_records(messages).writeStream.format("kafka")
         return writer.option("kafka.bootstrap.servers", self.servers).options(**self.options)
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from storepulse.plans import ingest
 from storepulse.plans.changes import DATABASE
 from storepulse.plans.messages import LOG_TOPICS
+from storepulse.sources import files
 from storepulse.sources.topics import Topics
 from storepulse.streaming.runner import RunOptions, Stage
 
@@ -22,11 +23,13 @@ def start_log_ingest(
     exactly one topic. The archive is fed from the topics, and so holds exactly their messages.
     """
     spark = requests.sparkSession
-    queries = [Stage(spark, "log_ingest", options).start(topics.writer(ingest.log_messages(requests, route_by_type)))]
+    publishing = Stage(spark, "log_ingest", options)
+    queries = [publishing.start(topics.writer(ingest.log_messages(requests, route_by_type), publishing.identity))]
     if archive:
-        lines = ingest.archive_lines(topics.stream(*LOG_TOPICS))
-        writer = lines.writeStream.format("text").partitionBy("log_date").option("path", archive)
-        queries.append(Stage(spark, "log_archive", options).start(writer))
+        archiving = Stage(spark, "log_archive", options)
+        files.claim(spark, archive, archiving.identity)
+        writer = ingest.archive_lines(topics.stream(*LOG_TOPICS)).writeStream
+        queries.append(archiving.start(writer.format("text").partitionBy("log_date").option("path", archive)))
     return queries
 
 
@@ -42,4 +45,4 @@ def start_change_ingest(
     inserts = ingest.order_inserts(entries, database).withColumn("seen_at", F.current_timestamp())
     distinct = inserts.withWatermark("seen_at", memory).dropDuplicatesWithinWatermark(["entry_id"])
     stage = Stage(entries.sparkSession, "change_ingest", options, uses_state_store=True)
-    return stage.start(topics.writer(ingest.row_messages(distinct)))
+    return stage.start(topics.writer(ingest.row_messages(distinct), stage.identity))

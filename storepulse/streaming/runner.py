@@ -7,6 +7,7 @@ backfill, and writes the difference. Every step can be repeated, which makes a r
 """
 
 import threading
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -71,6 +72,11 @@ class Stage:
         """A location that belongs to the stage's checkpoint, and is new whenever that is."""
         return f"{self.options.checkpoint}/{self.name}/{name}"
 
+    @property
+    def identity(self) -> str:
+        """A name that stays the same for as long as the stage's checkpoint does."""
+        return files.label(self.spark, self.state("identity"), uuid.uuid4().hex)
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a sink, or resume it."""
         drain = self.options.drain

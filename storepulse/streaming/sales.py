@@ -48,7 +48,7 @@ def _first_arrivals(arrivals: Journal, known: DataFrame, parts: DataFrame, batch
     key, place = F.struct(*arrivals.key), F.struct(*arrivals.order)
     rivals = sharing_keys(known, parts, arrivals.key).select(key.alias("rival"), place.alias("rival_place"))
     preceded = same_key(key, F.col("rival"), arrivals.key) & (F.col("rival_place") < place)
-    return arrivals.settle(stamped).join(rivals, preceded, "left_anti")
+    return arrivals.settle(stamped.drop("payload")).join(rivals, preceded, "left_anti")
 
 
 def join_order_streams(
@@ -86,10 +86,10 @@ def start_sales(
         if files.exists(intake.spark, handed_over):
             return
         known = arrivals.scan(Scope(intake.remembered(batch, F.unix_millis("broker_ts"))))
-        with cached(_first_arrivals(arrivals, known, accepted(batch), batch_id)) as firsts:
-            with files.draft_of(intake.spark, handed_over) as draft:
-                firsts.select("topic", *SALE_FIELDS, "change_ts").hint("rebalance").write.parquet(draft)
-                arrivals.append(firsts)
+        firsts = _first_arrivals(arrivals, known, accepted(batch), batch_id)
+        with cached(firsts), files.draft_of(intake.spark, handed_over) as draft:
+            firsts.select("topic", *SALE_FIELDS, "change_ts").hint("rebalance").write.parquet(draft)
+            arrivals.append(firsts)
 
     def store(pairs: DataFrame, _: int) -> None:
         sales = with_buyers(pairs, users(), as_of or today())
@@ -98,8 +98,8 @@ def start_sales(
 
     set_aside = intake.quarantine(warehouse, hide_recipient=True)
     admission = intake.for_each_batch(decode_sale_parts(messages), admit, set_aside)
-    parts = intake.spark.readStream.schema(_PART).option("recursiveFileLookup", "true").parquet(admitted)
-    return [admission, matching.for_each_batch(join_order_streams(_orders(parts), _lines(parts)), store)]
+    unique = intake.spark.readStream.schema(_PART).option("recursiveFileLookup", "true").parquet(admitted)
+    return [admission, matching.for_each_batch(join_order_streams(_orders(unique), _lines(unique)), store)]
 
 
 def start_sales_in_any_order(

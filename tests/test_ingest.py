@@ -1,9 +1,10 @@
-"""Publishing to topics. The corrupted requests are made up for the tests."""
+"""Publishing to topics. The recipient and the corrupted requests are made up for the tests."""
 
 import json
 from collections import Counter
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from storepulse.plans import messages
@@ -112,6 +113,14 @@ def test_an_entry_repeated_after_a_restart_is_published_once(spark, landing, dra
     assert bag(broker.read(*messages.ORDER_TOPICS).select("message_id", "row_no")) == bag(expected_rows(entries))
 
 
+def test_a_topics_folder_refuses_a_second_publisher(spark, landing, drain, tmp_path):
+    landing.deliver(raw_logs=[], change_feed=[])
+    broker = FolderTopics(spark, str(tmp_path / "topics"))
+    start_log_ingest(landing.stream("raw_logs"), broker, None, drain)
+    with pytest.raises(ValueError, match="another job"):
+        start_change_ingest(landing.stream("change_feed"), broker, drain)
+
+
 def test_decoded_orders_are_typed_and_masked(spark, landing):
     sent = {"id": 7, "create_time": "2024-01-02 09:05:00", "total_amount": "12.5"}
     recipient = {"consignee": "Ann Example", "consignee_tel": "10012345678", "order_comment": "call 10087654321"}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from storepulse.operators import graph
 from storepulse.operators.frequent import frequent_values
 from storepulse.operators.itemsets import frequent_itemsets, top_partners
-from storepulse.operators.ordered import id_slice, over_preceding, with_rank
+from storepulse.operators.ordered import as_of, id_slice, over_preceding, with_rank
 from storepulse.operators.similarity import similar_sets
 from storepulse.operators.sliding import SlidingWindows
 from storepulse.session import settings
@@ -40,6 +40,19 @@ def test_running_aggregates_carry_across_slices(spark, chance):
     assert bag(result) == bag(expected)
 
 
+def test_as_of_includes_the_same_instant_and_keeps_every_row(spark, chance):
+    def timed(count):
+        return [(chance.choice([*"aab", None]), chance.randrange(-9, 9) * 200_000, n) for n in range(count)]
+
+    rows, facts = [*timed(40), ("no facts", 0, 0)], timed(25)
+    tables = frame(spark, "key STRING, ms BIGINT, id INT", rows), frame(spark, "key STRING, ms BIGINT, n INT", facts)
+    expected = []
+    for key, ms, number in rows:
+        known = [n for other, at, n in facts if key is not None and other == key and at <= ms]
+        expected.append((key, ms, number, sum(known) if known else None))
+    assert bag(as_of(*tables, ["key"], "ms", total=(F.sum, F.col("n")))) == bag(expected)
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_ranks_continue_across_ranges(spark, chance, keys):
     rows = [(chance.choice("aaab"), chance.randrange(5), number) for number in range(400)]
