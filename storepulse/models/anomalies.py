@@ -5,8 +5,6 @@ value. A day's score adds up how surprising its values are (after Li et al., ECO
 assumes no distribution, needs only aggregations, and says which measure stood out.
 """
 
-import json
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,6 +65,10 @@ def _level(measure: str) -> Column:
     return (F.log2(F.col(measure) + 1) * LEVELS_PER_DOUBLING).cast("int")
 
 
+def _constant_array(values: np.ndarray) -> Column:
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<double>")
+
+
 def train(behaviour: DataFrame, path: str) -> None:
     """Save the ``surprise`` of reaching each level of each measure: minus the logarithm of its share."""
     levels = behaviour.select(F.posexplode(F.array(*map(_level, MEASURES))).alias("measure", "level"))
@@ -82,11 +84,9 @@ def score(behaviour: DataFrame, path: str) -> DataFrame:
     curves = np.zeros((len(MEASURES), 64 * LEVELS_PER_DOUBLING))
     for point in behaviour.sparkSession.read.parquet(path).collect():
         curves[point.measure, point.level] = point.surprise
+    # A level that was never seen is at least as surprising as those below it.
     filled = np.maximum.accumulate(curves, axis=1)
-    surprises = [
-        F.get(F.from_json(F.lit(json.dumps(curve)), "ARRAY<DOUBLE>"), _level(name))
-        for name, curve in zip(MEASURES, filled.tolist())
-    ]
+    surprises = [F.get(_constant_array(curve), _level(name)) for name, curve in zip(MEASURES, filled)]
     greatest = F.greatest(*surprises)
     reason = F.coalesce(*(F.when(surprise == greatest, name) for name, surprise in zip(MEASURES, surprises)))
     return behaviour.withColumns(

@@ -83,7 +83,6 @@ class SlidingWindows:
         self, placed: DataFrame, keys: Sequence[str], values: list[Column], conditions: list[Column]
     ) -> DataFrame:
         """By how much each count rises or falls at each ``offset`` in a block."""
-        offset = F.pmod("ts", F.lit(self.length)) - F.pmod("ts", F.lit(self.slide))
         # The matching rows of one slide enter and leave together, like one value with a weight.
         slides = [F.when(condition, floor_div("ts", self.slide)) for condition in conditions]
         texts = F.array(*(value.cast("string") for value in (*values, *slides)))
@@ -91,7 +90,7 @@ class SlidingWindows:
             *keys,
             "block",
             self.block("ts").alias("home"),
-            offset.alias("offset"),
+            F.expr(f"pmod(ts, {self.length}) - pmod(ts, {self.slide}) AS offset"),
             F.posexplode(texts).alias("measure", "value"),
         )
         absences = (
@@ -103,5 +102,6 @@ class SlidingWindows:
                 F.expr(f"IF(measure < {len(values)}, 1, count(*)) AS weight"),
             )
         )
+        # A value is present from the block's start, except between leaving and entering again.
         turns = "stack(3, 0L, weight, least(leaves, enters), -weight, enters, weight) AS (offset, step)"
         return absences.selectExpr(*keys, "block", "measure", turns).where(F.col("offset") < self.length)

@@ -63,22 +63,22 @@ def suspect_blocks(placed: DataFrame, rule: CouponRule = STANDARD_RULE, despite_
     A block needs enough coupons, not all from one account, and a window's length between two
     clicks. That takes five numbers per block, so all traffic is screened in one combining pass.
     """
-    windows = rule.windows
-    account = F.when(F.isnotnull(of_kind(COUPON, "uid")), F.xxhash64("uid"))
-    click, start = of_kind(CLICK, "ts"), F.col("block") * windows.length
+    length = rule.windows.length
     kinds = [COUPON] if despite_clicks else [COUPON, CLICK]
-    relevant = placed.where(F.isnotnull("mid") & F.col("event_id").isin(kinds))
-    summaries = relevant.groupBy("mid", "block").agg(
-        F.count(account).alias("coupons"),
-        (F.min(account) != F.max(account)).alias("several_accounts"),
-        F.coalesce(F.max(F.when(click < start, click)), start - windows.length).alias("click_before"),
-        F.coalesce(F.min(F.when(click >= start, click)), start + windows.length).alias("click_after"),
+    signals = placed.where(F.isnotnull("mid") & F.col("event_id").isin(kinds)).selectExpr(
+        "mid",
+        "block",
+        f"IF(event_id = '{COUPON}' AND uid IS NOT NULL, xxhash64(uid), NULL) AS account",
+        f"IF(event_id = '{CLICK}', ts - block * {length}, NULL) AS click",
+    )
+    # A click's time counts from the start of the block, so those of the block before are negative.
+    summaries = signals.groupBy("mid", "block").agg(
+        F.expr("IF(min(account) = max(account), 1, count(account)) AS most_accounts"),
+        F.expr(f"max(IF(click < 0, click, -{length})) AS click_before"),
+        F.expr(f"min(IF(click >= 0, click, {length})) AS click_after"),
     )
-    return summaries.where(
-        (F.col("coupons") >= rule.min_accounts)
-        & (F.col("several_accounts") | F.lit(rule.min_accounts == 1))
-        & (F.col("click_after") - F.col("click_before") > windows.length)
-    ).select("mid", "block")
+    possible = f"most_accounts >= {rule.min_accounts} AND click_after - click_before > {length}"
+    return summaries.where(possible).select("mid", "block")
 
 
 def suspect_events(events: DataFrame, rule: CouponRule = STANDARD_RULE, despite_clicks: bool = False) -> DataFrame:

@@ -9,10 +9,12 @@ WITH placed AS (
     GROUP BY minutes, mid, slot
     HAVING count(*) FILTER (event_id = 'clickItem') = 0
 ), peaks AS (
-    SELECT minutes, mid, is_abuse, max(accounts) AS peak FROM quiet_windows LEFT JOIN device_reviews USING (mid) GROUP BY ALL
+    SELECT minutes, mid, is_abuse, max(accounts) AS peak
+    FROM quiet_windows LEFT JOIN device_reviews USING (mid) GROUP BY ALL
 )
 SELECT window_minutes, min_accounts, count(mid) AS flagged, count(*) FILTER (is_abuse) AS true_hits,
-    count(*) FILTER (NOT is_abuse) AS false_hits, (SELECT count(*) FROM device_reviews WHERE is_abuse) - true_hits AS missed,
+    count(*) FILTER (NOT is_abuse) AS false_hits,
+        (SELECT count(*) FROM device_reviews WHERE is_abuse) - true_hits AS missed,
     true_hits / nullif(true_hits + false_hits, 0) AS hit_precision,
     true_hits / (SELECT nullif(count(*), 0) FROM device_reviews WHERE is_abuse) AS hit_recall
 FROM (SELECT * FROM (VALUES (1), (5), (15)) lengths(window_minutes), (VALUES (2), (3), (4), (5)) bars(min_accounts))

@@ -1,5 +1,6 @@
 -- uses: log_messages, daily_actives
-SELECT log_date, mid, IF(old.ts IS NULL, 'inserted', 'replaced') AS action, arrived.ts, arrived.uid, old.ts AS previous_ts
+SELECT log_date, mid, IF(old.ts IS NULL, 'inserted', 'replaced') AS action, arrived.ts, arrived.uid,
+    old.ts AS previous_ts
 FROM (
     SELECT * FROM log_messages
     WHERE topic = 'topic_startup'

@@ -1,6 +1,7 @@
 -- uses: hourly_actives, launch_days
 WITH charts AS (
-    SELECT day, sum(devices)::BIGINT AS total, string_agg('"' || log_hour || '":' || devices, ',' ORDER BY log_hour) AS hours
+    SELECT day, sum(devices)::BIGINT AS total,
+        string_agg('"' || log_hour || '":' || devices, ',' ORDER BY log_hour) AS hours
     FROM hourly_actives
     GROUP BY ALL
 )

@@ -1,7 +1,8 @@
 -- uses: readable_requests
 WITH fields AS (
     SELECT log_date, request_id, field.key AS field_name, CASE field.type
-        WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'number' WHEN 'UBIGINT' THEN 'number' WHEN 'DOUBLE' THEN 'number'
+        WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'number' WHEN 'UBIGINT' THEN 'number' WHEN 'DOUBLE'
+            THEN 'number'
         ELSE lower(field.type)
     END AS json_kind
     FROM readable_requests, json_each(doc) AS field

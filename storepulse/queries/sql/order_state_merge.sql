@@ -1,7 +1,8 @@
 -- uses: shop_changes
 SELECT * EXCLUDE (row_no, event_type)
 FROM (
-    SELECT id, image['user_id'] AS user_id, image['order_status'] AS order_status, image['total_amount'] AS total_amount,
+    SELECT id, image['user_id'] AS user_id, image['order_status'] AS order_status,
+        image['total_amount'] AS total_amount,
         image['operate_time'] AS operate_time, image['tracking_no'] AS tracking_no, entry_id AS last_entry_id, row_no,
         event_type
     FROM shop_changes

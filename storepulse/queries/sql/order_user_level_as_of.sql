@@ -5,7 +5,8 @@ WITH placed AS (
     WHERE table_name = 'order_info' AND event_type = 'INSERT'
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY entry_id, row_no) = 1
 ), states AS (
-    SELECT id, entry_id, row_no, event_type <> 'DELETE' AS present, image['user_level'] AS level, image['gender'] AS gender
+    SELECT id, entry_id, row_no, event_type <> 'DELETE' AS present, image['user_level'] AS level,
+        image['gender'] AS gender
     FROM shop_changes
     WHERE table_name = 'user_info'
     UNION ALL

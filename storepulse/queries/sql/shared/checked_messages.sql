@@ -2,7 +2,8 @@
 SELECT *,
     CASE WHEN json_type(doc, '$.ts') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(doc ->> 'ts' AS BIGINT) END AS ts,
     CASE
-        WHEN topic NOT IN ('topic_startup', 'topic_event', 'topic_order_info', 'topic_order_detail') THEN 'unknown_topic'
+        WHEN topic NOT IN ('topic_startup', 'topic_event', 'topic_order_info', 'topic_order_detail')
+            THEN 'unknown_topic'
         WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'not_object'
         WHEN topic IN ('topic_startup', 'topic_event') THEN
             CASE WHEN (doc ->> 'mid') IS NULL THEN 'missing_key' WHEN ts IS NULL THEN 'bad_time' END

@@ -1,6 +1,7 @@
 -- uses: actions, stored_orders, stored_lines, order_lines
 WITH journeys AS (
-    SELECT uid, item_id, strftime(epoch_ms(ts), '%Y-%m-%d') AS log_date, min(ts) AS began, min(ts) + 86400000 AS deadline
+    SELECT uid, item_id, strftime(epoch_ms(ts), '%Y-%m-%d') AS log_date, min(ts) AS began,
+        min(ts) + 86400000 AS deadline
     FROM actions
     WHERE event_id = 'clickItem' AND uid IS NOT NULL AND item_id IS NOT NULL
     GROUP BY ALL
@@ -11,7 +12,8 @@ WITH journeys AS (
     ) AS cart
     FROM journeys j
 ), with_orders AS (
-    SELECT *, EXISTS (FROM order_lines WHERE user_id = uid AND sku_id = item_id AND created BETWEEN cart AND deadline) AS bought
+    SELECT *, EXISTS (FROM order_lines
+        WHERE user_id = uid AND sku_id = item_id AND created BETWEEN cart AND deadline) AS bought
     FROM with_carts
 )
 SELECT log_date, count(*) AS clicked, count(cart) AS carted, count(*) FILTER (bought) AS ordered,

@@ -8,4 +8,5 @@ SELECT 'order' AS kind, id AS row_id, id AS order_id, change_ts + INTERVAL 30 MI
 FROM order_rows
 WHERE id NOT IN (SELECT order_id FROM partners)
 UNION ALL
-SELECT 'line', id, order_id, change_ts + INTERVAL 30 MINUTES FROM line_rows WHERE id NOT IN (SELECT line_id FROM partners)
+SELECT 'line', id, order_id, change_ts + INTERVAL 30 MINUTES FROM line_rows
+WHERE id NOT IN (SELECT line_id FROM partners)

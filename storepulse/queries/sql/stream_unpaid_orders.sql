@@ -15,4 +15,5 @@ SELECT id AS order_id, user_id, expire_time,
 FROM placed o
 WHERE status = 'unpaid' AND strftime(deadline, '%Y-%m-%d %H:%M:%S') = expire_time
     AND epoch_us(deadline) < (SELECT epoch_us(max(change_ts)) FROM change_feed)
-    AND NOT EXISTS (FROM writes w WHERE w.id = o.id AND w.status IN ('paid', 'cancelled') AND w.changed <= epoch_us(deadline))
+    AND NOT EXISTS (FROM writes w
+        WHERE w.id = o.id AND w.status IN ('paid', 'cancelled') AND w.changed <= epoch_us(deadline))

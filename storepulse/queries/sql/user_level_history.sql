@@ -9,7 +9,8 @@ WITH states AS (
 ), turns AS (
     SELECT * FROM states
     WINDOW history AS (PARTITION BY id ORDER BY entry_id NULLS FIRST, row_no)
-    QUALIFY present IS DISTINCT FROM lag(present) OVER history OR user_level IS DISTINCT FROM lag(user_level) OVER history
+    QUALIFY present IS DISTINCT FROM lag(present) OVER history
+        OR user_level IS DISTINCT FROM lag(user_level) OVER history
 )
 SELECT id AS user_id, sum(present::INT) OVER history::INT AS version_no, user_level, change_ts AS valid_from,
     lead(change_ts) OVER history AS valid_to
