@@ -133,6 +133,13 @@ def search(job: Context) -> None:
     _print_response(reports.answer_search(job.warehouse, given.date, given.keyword, given.page, given.size))
 
 
+@REPORT.command(INPUT, WAREHOUSE, Option("--dictionary", "text file of further words, one per line"))
+def relevance(job: Context) -> None:
+    """Store the sales of every saved search, ranked by relevance."""
+    words = job.spark.read.text(job.arguments.dictionary).toDF("word") if job.arguments.dictionary else None
+    reports.rank_searches(job.warehouse, *job.read("search_requests"), words)
+
+
 @REPORT.command(
     Option("name", "one of: %(choices)s", choices=sorted(all_queries()), metavar="NAME"),
     INPUT,

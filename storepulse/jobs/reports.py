@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.times import DAY
 from storepulse.operators.calendar import Period, dates_in, today
-from storepulse.plans import dashboard, messages, search
+from storepulse.plans import dashboard, messages, relevance, search
 from storepulse.session import materialize
 from storepulse.sources.tables import Scope
 from storepulse.sources.warehouse import Warehouse
@@ -57,10 +57,14 @@ def publish_all_hourly(warehouse: Warehouse) -> DataFrame:
     return _publish(warehouse, "hourly", responses, "report_date")
 
 
+def _searched_sales(warehouse: Warehouse, searches: DataFrame) -> DataFrame:
+    return warehouse.sales.read(Scope(dates_in(searches, "search_date")))
+
+
 def answer_searches(warehouse: Warehouse, searches: DataFrame) -> DataFrame:
     """Store and return one response per search, reading only the dates that are asked for."""
-    sales = warehouse.sales.read(Scope(dates_in(searches, "search_date")))
-    return _publish(warehouse, "searches", search.responses(sales, searches), "search_id")
+    responses = search.responses(_searched_sales(warehouse, searches), searches)
+    return _publish(warehouse, "searches", responses, "search_id")
 
 
 def answer_search(warehouse: Warehouse, day: date, keyword: str = "", page: int = 1, size: int = 10) -> DataFrame:
@@ -70,6 +74,12 @@ def answer_search(warehouse: Warehouse, day: date, keyword: str = "", page: int
     return answer_searches(warehouse, request.select(F.xxhash64(*parameters).alias("search_id"), *parameters))
 
 
+def rank_searches(warehouse: Warehouse, searches: DataFrame, extra_words: DataFrame | None = None) -> DataFrame:
+    """Store and return each search's sales by relevance. ``extra_words`` extend the dictionary."""
+    ranked = relevance.ranked_sales(_searched_sales(warehouse, searches), searches, extra_words)
+    return warehouse.store("search_rankings", ranked, ["search_id", "relevance_rank"])
+
+
 def validate_topics(topic_messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Quarantine the unusable messages, store how many passed and failed per topic, and return the quarantine."""
     checked = messages.validate(topic_messages)

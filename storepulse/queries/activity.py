@@ -10,7 +10,7 @@ from storepulse.queries._setup import read, scratch_run, topics_in
 from storepulse.session import materialize
 from storepulse.sources.datasets import Datasets
 from storepulse.sources.warehouse import Warehouse
-from storepulse.streaming.actives import start_daily_actives, start_device_register
+from storepulse.streaming.actives import start_daily_actives, start_device_register, start_first_launch_feed
 from storepulse.streaming.chains import start_logs_to_daily_actives
 
 TIME_ZONES = ("UTC", "Asia/Shanghai", "Asia/Kolkata", "America/New_York")
@@ -35,6 +35,13 @@ def dau_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.daily_actives.read().select(*_LAUNCH)
 
 
+def daily_device_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Feed first launches from Spark's state store into a table that just overwrites by key, and read it back."""
+    warehouse, options = scratch_run(spark)
+    start_first_launch_feed(Datasets(spark, sf_dir).stream("topic_messages"), warehouse.daily_actives.upsert, options)
+    return warehouse.daily_actives.read().select("log_date", "mid", "uid", "ts")
+
+
 def raw_logs_to_dau_chart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run collection and daily actives together, and chart each date's hours against the day before."""
     warehouse, options = scratch_run(spark)

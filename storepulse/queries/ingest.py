@@ -12,7 +12,7 @@ from storepulse.queries._setup import read, scratch_run, topics_in
 from storepulse.sources.datasets import LINE_FIELDS, ORDER_FIELDS, Datasets
 from storepulse.sources.warehouse import Warehouse
 from storepulse.streaming.events import start_event_load
-from storepulse.streaming.ingest import start_change_ingest, start_log_ingest
+from storepulse.streaming.ingest import read_archive, start_change_ingest, start_log_ingest
 
 _LOG_TIME = ("ts", "log_date", "log_hour")
 
@@ -26,6 +26,14 @@ def log_ingest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return logs.selectExpr("message_id AS request_id", "topic", "log_date", "ts", "mid", "payload AS message")
 
 
+def daily_log_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Collect the raw logs, and read the lines of the daily text archive back."""
+    warehouse, options = scratch_run(spark)
+    archive = warehouse.path("archive")
+    start_log_ingest(Datasets(spark, sf_dir).stream("raw_logs"), topics_in(warehouse), archive, options)
+    return read_archive(spark, archive)
+
+
 def cdc_ingest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the change feed's inserted orders and lines, and read the two order topics back."""
     warehouse, options = scratch_run(spark)

@@ -1,5 +1,7 @@
 """Keep the daily actives and the device register up to date from the startup topic."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from storepulse.functions.times import date_text
 from storepulse.operators.keyed import first_by
 from storepulse.plans.activity import LOG_ORDER, first_launches
-from storepulse.plans.messages import accepted, decode_launches
+from storepulse.plans.messages import LAUNCH_FIELDS, accepted, decode_launches, with_date_and_hour
 from storepulse.sources.warehouse import Warehouse
 from storepulse.streaming.runner import RunOptions, Stage
 
@@ -37,6 +39,23 @@ def start_daily_actives(
     return stage.for_each_batch(decode_launches(messages), store, stage.quarantine(warehouse))
 
 
+def start_first_launch_feed(
+    messages: DataFrame, upsert: Callable[[DataFrame], None], options: RunOptions, lateness: str = "2 days"
+) -> StreamingQuery:
+    """Hand first launches to a keyed store of the caller's own, which only has to overwrite by date and device.
+
+    Here Spark's state store remembers each UTC day's devices, until the day is ``lateness`` old.
+    Every batch yields the earliest launch so far of its devices. Later launches of an expired day
+    are dropped, and so are unusable messages.
+    """
+    stage = Stage(messages.sparkSession, "first_launch_feed", options, INTERVAL, uses_state_store=True)
+    launches = accepted(decode_launches(messages)).withColumn("launched_at", F.timestamp_millis("ts"))
+    device_days = launches.withWatermark("launched_at", lateness).groupBy(F.window("launched_at", "1 day"), "mid")
+    earliest = device_days.agg(F.min(F.struct(*LOG_ORDER, *LAUNCH_FIELDS.values())).alias("launch"))
+    firsts = with_date_and_hour(earliest.select("launch.*"))
+    return stage.for_each_batch(firsts, lambda batch, _: upsert(batch), output_mode="update")
+
+
 def start_device_register(
     messages: DataFrame, stored_launches: DataFrame, warehouse: Warehouse, options: RunOptions
 ) -> StreamingQuery:

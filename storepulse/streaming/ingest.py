@@ -1,8 +1,9 @@
 """Publish landing data to topics. These jobs use Spark's own sinks, which commit a batch as a whole."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from storepulse.plans import ingest
 from storepulse.plans.changes import DATABASE
@@ -33,6 +34,12 @@ def start_log_ingest(
     return queries
 
 
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """The committed lines of an archive, as ``log_date`` and ``message``."""
+    lines = spark.read.text(archive).to(StructType.fromDDL("log_date STRING, value STRING"))
+    return lines.withColumnRenamed("value", "message")
+
+
 def start_change_ingest(
     entries: DataFrame, topics: Topics, options: RunOptions, database: str = DATABASE
 ) -> StreamingQuery:

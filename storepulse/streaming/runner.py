@@ -92,7 +92,7 @@ class Stage:
             query.awaitTermination()
         return query
 
-    def for_each_batch(self, rows: DataFrame, *steps: BatchStep) -> StreamingQuery:
+    def for_each_batch(self, rows: DataFrame, *steps: BatchStep, output_mode: str = "append") -> StreamingQuery:
         """Compute each batch once, and give it to independent ``steps`` that run side by side."""
 
         def process(batch: DataFrame, batch_id: int) -> None:
@@ -103,7 +103,7 @@ class Stage:
                     batch.count()
                 side_by_side(self.spark, *(partial(step, batch, batch_id) for step in steps))
 
-        return self.start(rows.writeStream.foreachBatch(process))
+        return self.start(rows.writeStream.outputMode(output_mode).foreachBatch(process))
 
     def quarantine(self, warehouse: Warehouse, hide_recipient: bool = False) -> BatchStep:
         """The step that stores the unusable messages of a decoded batch under the stage's name."""

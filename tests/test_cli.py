@@ -24,7 +24,7 @@ PRODUCERS = {
         "stream ingest-logs",
     ),
     **dict.fromkeys(["stream sales", "stream province-revenue"], "stream ingest-changes"),
-    **dict.fromkeys(["backfill sales-grid", "maintain compact"], "backfill sales"),
+    **dict.fromkeys(["backfill sales-grid", "maintain compact", "report relevance"], "backfill sales"),
 }
 
 
@@ -67,6 +67,15 @@ def test_a_backfill_takes_a_date_range(spark, awkward_folder, tmp_path):
     } == {"dt=2024-03-09", "dt=2024-03-10"}
 
 
+def test_a_dictionary_file_changes_how_keywords_are_split(spark, awkward_folder, tmp_path):
+    run(spark, "backfill sales", awkward_folder, tmp_path)
+    (tmp_path / "words.txt").write_text("手机\n", encoding="utf-8")
+    run(spark, "report relevance", awkward_folder, tmp_path, "--dictionary", str(tmp_path / "words.txt"))
+    searches = spark.read.parquet(f"{awkward_folder}/search_requests.parquet").where("keyword = '红色手机'")
+    ranked = spark.read.parquet(str(tmp_path / "warehouse" / "search_rankings")).join(searches, "search_id")
+    assert max(row.matched_words for row in ranked.collect()) == 2
+
+
 @pytest.fixture(scope="module")
 def outputs(request, spark, awkward_folder, tmp_path_factory):
     root = tmp_path_factory.mktemp("commands")

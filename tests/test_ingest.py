@@ -67,6 +67,13 @@ def test_published_logs_are_the_requests_with_their_receipt_time(spark, folder):
     assert {row.request_id: (*row[1:5], json.loads(row.message)) for row in rows} == expected
 
 
+def test_the_archive_files_each_log_under_its_date(spark, awkward_folder):
+    lines = queries.daily_log_archive(spark, awkward_folder).collect()
+    logs = expected_logs(read_table(awkward_folder, "raw_logs")).values()
+    archived = Counter((day, json.dumps(json.loads(line), sort_keys=True)) for day, line in lines)
+    assert archived == Counter((day, json.dumps(log, sort_keys=True)) for _, day, _, _, log in logs)
+
+
 def test_published_rows_are_the_inserted_images(spark, folder):
     rows = queries.cdc_ingest_job(spark, folder).collect()
     expected = expected_rows(read_table(folder, "change_feed"))

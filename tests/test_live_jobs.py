@@ -8,7 +8,7 @@ import pytest
 
 from storepulse.functions.times import DAY, HOUR, MINUTE
 from storepulse.sources.topics import LINES, ORDERS, STARTUP, FolderTopics
-from storepulse.streaming.actives import start_daily_actives
+from storepulse.streaming.actives import start_daily_actives, start_first_launch_feed
 from storepulse.streaming.chains import start_logs_to_daily_actives
 from storepulse.streaming.orders import (
     start_order_states,
@@ -132,6 +132,20 @@ def test_daily_actives_can_follow_a_local_calendar(landing, warehouse, drain):
     assert bag(stored) == bag([("2024-03-15", "23"), ("2024-03-16", "00")])
 
 
+def test_the_first_launch_feed_corrects_open_days_and_forgets_old_ones(landing, drain):
+    def fed_after(message_id, ts):
+        fed = []
+        landing.deliver(topic_messages=[message(message_id, STARTUP, NOON, mid="m", ts=ts)])
+        start_first_launch_feed(landing.stream("topic_messages"), lambda rows: fed.extend(rows.collect()), drain)
+        return [row.ts for row in fed]
+
+    assert fed_after(1, NOON) == [NOON]
+    assert fed_after(2, NOON + HOUR) == [NOON]
+    assert fed_after(3, NOON - HOUR) == [NOON - HOUR]
+    assert fed_after(4, NOON + 3 * DAY) == fed_after(5, NOON + 3 * DAY) == [NOON + 3 * DAY]
+    assert fed_after(6, NOON - 2 * HOUR) == []
+
+
 def test_chained_stages_can_start_before_any_data(spark, landing, warehouse, live, tmp_path):
     (tmp_path / "landing" / "raw_logs.parquet").mkdir(parents=True)
     topics = FolderTopics(spark, str(tmp_path / "topics"))
