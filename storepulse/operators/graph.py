@@ -11,22 +11,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.operators.keyed import look_up
-from storepulse.session import materialize, materialize_measured
+from storepulse.session import Scratch, materialize, materialize_measured
 
 # PageRank steps that run as one query, between two checks for convergence.
 RANK_STEPS = 4
 
 
-def component_labels(edges: DataFrame) -> DataFrame:
+def component_labels(edges: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Connected components of the edges ``(a, b)``, as ``(node, label)``.
 
     The label is the component's smallest node, which itself has no row. Alternating large-star
     and small-star steps (Kiveris et al., 2014) need few iterations even for long chains.
     """
     pointers = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("label"))
-    pointers = materialize(pointers.where("node <> label").distinct())
+    scratch = scratch or Scratch()
+    pointers = scratch.keep(pointers.where("node <> label").distinct())
     while True:
-        pointers, seen = materialize_measured(_small_star(_large_star(pointers)), moved=F.count_if("moved"))
+        before = pointers
+        pointers, seen = scratch.keep_measured(_small_star(_large_star(before)), moved=F.count_if("moved"))
+        scratch.release(before)
         if not seen["moved"]:
             return pointers.select("node", "label")
 

@@ -1,11 +1,16 @@
 """The Spark session, and intermediate results that outlive any executor."""
 
+import io
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from pathlib import Path
+from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,6 +35,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SHIPPED: weakref.WeakSet = weakref.WeakSet()
+_SHIPPING = threading.Lock()
+
 
 def build_session(name: str = "storepulse", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``overrides`` add to them or replace them."""
@@ -57,23 +65,69 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and continue from there.
+class Scratch:
+    """Intermediate results in the shared folder. As a ``with`` block, it releases what is left when the block ends.
 
-    This cuts lineage in a way that survives the loss of executors. It also tells the optimizer
-    the true size of the rows, so it broadcasts them only if they really are small.
+    Storing rows cuts their lineage in a way that survives the loss of executors. It also tells the
+    optimizer their true size, so it broadcasts them only if they really are small.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and continue from the stored copy."""
+        spark = rows.sparkSession
+        folder = scratch_folder(spark)
+        rows.write.mode("append").parquet(folder)
+        stored = spark.read.schema(rows.schema).parquet(folder)
+        self._folders[stored] = folder
+        return stored
+
+    def keep_measured(self, rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
+        """Keep ``rows`` and evaluate the aggregates in ``metrics`` in the same pass."""
+        observation = Observation()
+        stored = self.keep(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
+        return stored, observation.get
+
+    def release(self, *stored: DataFrame) -> None:
+        """Delete results that nothing will read again. Rows that were not kept here are left alone."""
+        for rows in stored:
+            if folder := self._folders.pop(rows, None):
+                file_system, path = files.locate(rows.sparkSession, folder)
+                file_system.delete(path, True)
+                file_system.cancelDeleteOnExit(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, for as long as the application lasts."""
+    return Scratch().keep(rows)
 
 
 def materialize_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
     """Materialize ``rows`` and evaluate the aggregates in ``metrics`` in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
-    return stored, observation.get
+    return Scratch().keep_measured(rows, **metrics)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python import this package, also where it is not installed."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _SHIPPING:
+        if context in _SHIPPED or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        location = f"{scratch_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
+        context.addPyFile(files.write(spark, location, content.getvalue()))
+        _SHIPPED.add(context)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

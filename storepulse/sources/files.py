@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +25,14 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def write(spark: SparkSession, location: str, content: bytes) -> str:
+    """Write a small new file, and return its full address."""
+    file_system, path = locate(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, location: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     file_system, path = locate(spark, location)
