@@ -101,7 +101,7 @@ class ToxicityModel:
 
 
 def _evidence(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) -> np.ndarray:
-    """The log likelihood ratio of a form's counts of texts against an even spread; 0 without ``MIN_LIFT``."""
+    """The log likelihood ratio of a form's counts against an even spread; 0 without ``MIN_LIFT``."""
     rate = np.clip(toxic / np.maximum(toxic + clean, 1), 1e-9, 1 - 1e-9)
     ratio = toxic * np.log(rate / toxic_share) + clean * np.log((1 - rate) / (1 - toxic_share))
     return ratio * (toxic / toxic_share >= MIN_LIFT * clean / (1 - toxic_share))
@@ -110,38 +110,42 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) -> np.nd
 def label_words(texts: Sequence[str], toxic: np.ndarray) -> np.ndarray:
     """Tag the words that are to blame for the labels of their texts.
 
-    Forms are taken in order of evidence, and each is judged only on the words that no earlier one
-    has claimed. So a short stem earns nothing from the toxic words that happen to start with it.
+    A word counts once in a text. Forms are taken in order of evidence, and each is judged only on the
+    words that no earlier one has claimed. So a short stem earns nothing from the toxic words that
+    happen to start with it.
     """
-    forms, owners = [[] for _ in range(1 + len(STEM_LENGTHS))], [np.zeros(0, np.int32)]
-    for rows, some in text_slices(texts):
+    forms, owners, uses, size = [[] for _ in range(1 + len(STEM_LENGTHS))], [], [], 0
+    for rows, some in text_slices(texts or [""]):
         words = Words(some)
-        owners.append((words.owners + rows.start).astype(np.int32))
+        pairs = words.hashes + words.owners.view(np.uint64)
+        _, first, numbers = np.unique(pairs, return_index=True, return_inverse=True)
+        owners.append((words.owners[first] + rows.start).astype(np.int32))
+        uses.append((numbers + size).astype(np.int32))
+        size += len(first)
         for kind, values in zip(forms, _forms(words)):
-            kind.append(mix(values).astype(np.uint32))
-    owners = np.concatenate(owners)
-    claimed, explained = np.zeros(len(owners), bool), np.zeros(len(texts), bool)
-    toxic_share = toxic[owners].sum() / max(len(owners), 1)
-    if toxic_share in (0, 1):
-        return claimed
-
-    suspects = [each for kind in forms for each in _suspects(np.concatenate(kind), owners, toxic, toxic_share)]
+            kind.append(mix(values[first]).astype(np.uint32))
+    owners, uses = np.concatenate(owners), np.concatenate(uses)
+    in_toxic, claimed, explained = toxic[owners], np.zeros(size, bool), np.zeros(len(texts), bool)
+    if in_toxic.all() or not in_toxic.any():
+        return claimed[uses]
+
+    toxic_share = in_toxic.mean()
+    suspects = [each for kind in forms for each in _suspects(np.concatenate(kind), in_toxic)]
     for _, places in sorted(suspects, key=lambda suspect: -suspect[0]):
-        holders = np.unique(owners[places[~claimed[places]]])
+        holders = owners[places[~claimed[places]]]
         guilty, clean = holders[toxic[holders]], np.sum(~toxic[holders])
         strong = _evidence(len(guilty), clean, toxic_share) >= STRONG_EVIDENCE
         if strong or _evidence(np.sum(~explained[guilty]), clean, toxic_share) >= WEAK_EVIDENCE:
             claimed[places], explained[guilty] = True, True
-    return claimed & toxic[owners]
+    return (claimed & in_toxic)[uses]
 
 
-def _suspects(forms: np.ndarray, owners: np.ndarray, toxic: np.ndarray, toxic_share: float) -> list[tuple]:
+def _suspects(forms: np.ndarray, in_toxic: np.ndarray) -> list[tuple]:
     """The evidence against each form that could be toxic, and the words that have it."""
-    order = np.sort(forms.astype(np.uint64) << 32 | np.arange(len(forms), dtype=np.uint64)).astype(np.uint32)
-    forms, owners = forms[order], owners[order]
-    starts, new_text = np.flatnonzero(changes(forms)), changes(forms) | changes(owners)
-    counts = [np.add.reduceat(new_text & (toxic[owners] == label), starts, dtype=int) for label in (True, False)]
-    evidence, ends = _evidence(*counts, toxic_share), np.append(starts[1:], len(forms))
+    order = np.argsort(forms)
+    starts = np.flatnonzero(changes(forms[order]))
+    ends, guilty = np.append(starts[1:], len(forms)), np.add.reduceat(in_toxic[order], starts, dtype=int)
+    evidence = _evidence(guilty, ends - starts - guilty, in_toxic.mean())
     return [(evidence[n], order[starts[n] : ends[n]].copy()) for n in np.flatnonzero(evidence >= WEAK_EVIDENCE)]
 
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from collections.abc import Iterable
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tests.support import frame
 # Names that the operators use for their own columns.
 CLASHING = "score label row key id verdict kept start end length piece place host path kind hash class_id".split()
 
-VOCABULARY = [first + second + third for first in "bdfgklmnprst" for second in "aeiou" for third in ("l", "n", "ra", "to")]
+VOCABULARY = ["".join(parts) for parts in product("bdfgklmnprst", "aeiou", ("l", "n", "ra", "to"))]
 
 
 def prose(seed: object, words: int) -> str:

@@ -50,7 +50,9 @@ def test_hostile_texts_survive_the_round_trip(spark, template):
     talks[None] = [("user", LONG_TEXT), ("assistant", "\\" * 100_000)]
     rows = [(n, 3000 * place, *turn) for n, talk in talks.items() for place, turn in enumerate(talk)]
     formatted = chat.transcripts(chat.format_turns(turns(spark, chance.sample(rows, len(rows))), template), template)
-    read_back = formatted.select("conv_id", chat.parse(F.col("text"), template), chat.loss_text(F.col("segments")), "segments")
+    read_back = formatted.select(
+        "conv_id", chat.parse(F.col("text"), template), chat.loss_text(F.col("segments")), "segments"
+    )
     ending = template.roles["assistant"].closing * template.roles["assistant"].closing_loss
     for conv_id, parsed, loss, segments in read_back.collect():
         assert parsed == talks.pop(conv_id)
@@ -60,10 +62,11 @@ def test_hostile_texts_survive_the_round_trip(spark, template):
 
 
 def test_the_machine_names_each_fault_and_carries_on(spark):
-    spoken = [(0, "assistant"), (1, "user"), (5000, "user"), (9000, None), (9001, "assistant"), (9001, "assistant"), (None, "user")]
+    spoken = [(0, "assistant"), (1, "user"), (5000, "user"), (9000, None)]
+    spoken += [(9001, "assistant"), (9001, "assistant"), (None, "user")]
     rows = [(1, *turn, "x") for turn in spoken] + [(2, 0, "user", "x")]
     formatted = chat.format_turns(turns(spark, rows))
-    assert [tuple(row) for row in formatted.where("conv_id = 1").orderBy("position").select("state", "fault").collect()] == [
+    assert formatted.where("conv_id = 1").orderBy("position").select("state", "fault").collect() == [
         (chat.START, "unexpected_role"),
         ("assistant", None),
         ("user", "unexpected_role"),
@@ -72,11 +75,13 @@ def test_the_machine_names_each_fault_and_carries_on(spark):
         ("assistant", "repeated_turn"),
         ("assistant", "missing_turn"),
     ]
-    assert sorted(chat.verdicts(formatted).collect()) == [(1, 7, False, False, "unexpected_role"), (2, 1, True, False, None)]
+    verdicts = sorted(chat.verdicts(formatted).collect())
+    assert verdicts == [(1, 7, False, False, "unexpected_role"), (2, 1, True, False, None)]
 
 
 def test_a_huge_conversation_is_checked_across_its_slices(spark):
-    rows = spark.range(50_000).selectExpr("7L conv_id", "id turn", "IF(id % 2 = 0, 'user', 'assistant') role", "'x' text")
+    alternating = "IF(id % 2 = 0, 'user', 'assistant') role"
+    rows = spark.range(50_000).selectExpr("7L conv_id", "id turn", alternating, "'x' text")
     formatted = chat.format_turns(rows)
     assert chat.verdicts(formatted).collect() == [(7, 50_000, True, True, None)]
     assert formatted.where("position <> turn").isEmpty()

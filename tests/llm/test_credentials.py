@@ -33,10 +33,11 @@ def base_spans(text):
 
 def test_base_spans_equal_those_of_a_plain_scan(spark, tmp_path):
     chance = random.Random(5)
-    bits = ["token", "Secret", "API_KEY", "ſecret", "=", ":", " ", '"', "\n", "😀", "AKIA", "A1B2C3", "abcd", key(1)[:16]]
+    bits = ["token", "Secret", "API_KEY", "ſecret", "=", ":", " ", '"', "\n", "😀"]
+    bits += ["AKIA", "A1B2C3", "abcd", key(1)[:16]]
     rows = [(n, "".join(chance.choices(bits, k=chance.randrange(200))), None, f"owner{n % 3}") for n in range(300)]
-    rows += [*ODD_ROWS, (None, key(2)), (700, f"token=secret: abcdefghij {key(3)} {key(3)}"), (701, f"{LONG_TEXT} {key(4)}")]
-    rows += [rows[-2], (700, f"other {key(5)}")]
+    rows += [*ODD_ROWS, (None, key(2)), (700, f"token=secret: abcdefghij {key(3)} {key(3)}")]
+    rows += [rows[-1], (700, f"other {key(5)}"), (701, f"{LONG_TEXT} {key(4)}")]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     result = queries.secret_spans(spark, str(tmp_path)).collect()
     expected = []

@@ -41,7 +41,7 @@ def test_pieces_find_exactly_the_items_within_their_budget(error_rate):
     found = decontamination.PieceIndex(range(30), items, error_rate).matches(texts).to_pylist()
     for text, matches in zip(texts, found):
         least = {n: min(last_row(item.split(), text.split())) for n, item in enumerate(items) if item}
-        expected = {n: distance for n, distance in least.items() if distance <= len(items[n].split()) * error_rate + 1e-9}
+        expected = {n: edits for n, edits in least.items() if edits <= len(items[n].split()) * error_rate + 1e-9}
         assert {match["item_id"]: match["distance"] for match in matches} == expected
         for match in matches:
             passage = text[match["start"] : match["end"]].split()
@@ -81,5 +81,5 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, data_root):
     items = [" ".join(words_of(row["text"])) for row in read_table(folder, "benchmark")]
     texts = {row["doc_id"]: " ".join(words_of(row["text"])) for row in read_table(folder, "documents")}
     quoting = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
-    assert {row.doc_id for row in queries.benchmark_contamination(spark, folder).collect() if row.contaminated} == quoting
-    assert quoting
+    report = queries.benchmark_contamination(spark, folder).collect()
+    assert quoting and {row.doc_id for row in report if row.contaminated} == quoting

@@ -58,7 +58,8 @@ def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0, 0], [1, None], [1, nan], [1, infinity]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
     rows += [(20, [1, 2], None), (21, [1, 2], None), (22, [1, 2], 2), (23, [1, 2, 0], 1), (None, [1, 2], 1)]
-    rows += [(30, [1, 2], 1), (30, [1, 2], 1), (31, [1e37, 2e37], 1), (40, long, 1), (41, long, 1), (50, [2], 1), (51, [3], 1)]
+    rows += [(30, [1, 2], 1), (30, [1, 2], 1), (31, [1e37, 2e37], 1)]
+    rows += [(40, long, 1), (41, long, 1), (50, [2], 1), (51, [3], 1)]
     expected = {row[0]: (0, row[0], True) for row in rows if row[0] is not None}
     expected |= {first + second: (1, first, not second) for first in (30, 40, 50) for second in (0, 1)}
     assert components(spark, rows) == expected

@@ -14,13 +14,15 @@ CYRILLIC = str.maketrans("abdefgiklmnoprstu", "абдефгиклмнопрст
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, prose(n, 30), "xx") for n in range(30)] + [(n, prose(n, 30).translate(CYRILLIC), "yy") for n in range(30, 50)]
+    rows = [(n, prose(n, 30), "xx") for n in range(30)]
+    rows += [(n, prose(n, 30).translate(CYRILLIC), "yy") for n in range(30, 50)]
     return language.train(documents(spark, [*rows, (60, "123", "zz"), (61, None, "xx"), (62, "abc", None)]), steps=100)
 
 
 def test_gradients_match_finite_differences():
     chance = np.random.default_rng(1)
-    network = language.ByteNetwork(*(each.astype(float) for each in vars(language.ByteNetwork.untrained(3, chance)).values()))
+    untrained = language.ByteNetwork.untrained(3, chance)
+    network = language.ByteNetwork(*(each.astype(float) for each in vars(untrained).values()))
     windows, classes = chance.integers(257, size=(5, language.WINDOW + language.REACH - 1)), np.arange(5) % 3
 
     def loss():
@@ -41,7 +43,7 @@ def test_the_whole_text_decides_and_not_its_beginning(spark, model):
 def test_odd_rows_get_a_learned_language_or_none(spark, model):
     rows = language.identify(documents(spark, [*ODD_ROWS, (907, "12 345")]), model).collect()
     assert ids(rows) == ids([*ODD_ROWS, (907,)])
-    assert {(row.doc_id, row.score) for row in rows if row.lang_pred == "und"} == {(901, 0), (902, 0), (903, 0), (907, 0)}
+    assert {row.doc_id: row.score for row in rows if row.lang_pred == "und"} == {901: 0, 902: 0, 903: 0, 907: 0}
     assert {row.lang_pred for row in rows if row.doc_id in (905, 906, None)} == {"xx"}
     assert list(model.languages) == ["xx", "yy"]
 

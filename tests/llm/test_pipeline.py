@@ -41,9 +41,9 @@ def test_each_stage_removes_just_its_own_cases_from_odd_rows(spark, corpus_folde
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, materialize(stage(spark, docs, corpus_folder))
         assert docs.dtypes == before.dtypes
-        removed[name] = sorted((ids(before.select("doc_id").collect()) - ids(docs.select("doc_id").collect())).elements())
-    toxic = list(range(0, 200, 4))
-    assert removed == {"toxicity": toxic, "near_duplicates": [501, 502, 902, 906], "decontamination": [503], "secrets": []}
+        removed[name] = sorted((ids(before.collect()) - ids(docs.collect())).elements())
+    toxic, copies = list(range(0, 200, 4)), [501, 502, 902, 906]
+    assert removed == {"toxicity": toxic, "near_duplicates": copies, "decontamination": [503], "secrets": []}
     assert docs.where("doc_id = 504").select("text", "n_chars").collect() == [("the token = [SECRET] leaked", 27)]
     packed = corpus_pipeline.pack_sequences(spark, docs, corpus_folder)
     assert ids(packed.where("piece = 0").collect()) == ids(docs.collect())
@@ -54,7 +54,8 @@ def test_the_run_ends_with_the_tokens_of_the_cleaned_texts(spark, corpus_folder)
     tokenizer = Tokenizer.from_str(encoder.definition)
     pieces = corpus_pipeline.run(spark, corpus_folder).collect()
     texts = {row.doc_id: tokenizer.decode(np.frombuffer(row.ids, encoder.id_type)[:-1].tolist()) for row in pieces}
-    assert texts == {n: text for n, text in ORDINARY if n % 4} | dict(PLANTED[:1]) | {504: "the token = [SECRET] leaked"}
+    clean = {n: text for n, text in ORDINARY if n % 4}
+    assert texts == clean | dict(PLANTED[:1]) | {504: "the token = [SECRET] leaked"}
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())

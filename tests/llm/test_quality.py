@@ -29,14 +29,16 @@ def test_variances_are_recovered_and_posteriors_beat_plain_means(spark):
             truth[str(host), str(path)] = own = level + chance.normal(0, 0.05)
             rows += [(str(host), str(path), score) for score in chance.normal(own, 0.2, chance.integers(1, 12))]
     sites, model = quality.site_posteriors(frame(spark, SCORES, rows))
-    assert [model.mean, *np.sqrt([model.within, model.paths, model.hosts])] == pytest.approx([0.6, 0.2, 0.05, 0.1], abs=0.015)
+    deviations = np.sqrt([model.within, model.paths, model.hosts])
+    assert [model.mean, *deviations] == pytest.approx([0.6, 0.2, 0.05, 0.1], abs=0.015)
     errors = np.array([[row.path_score, row.total / row.n] - truth[row.host, row.path] for row in sites.collect()]) ** 2
     assert errors[:, 0].mean() < 0.4 * errors[:, 1].mean()
 
 
 def test_the_same_text_scores_by_the_company_it_keeps(spark, classifier):
     sites = {"good.test/a": 0, "good.test/b": 0, "bad.test/a": 1, "bad.test/b": 1, "mixed.test/a": 0, "mixed.test/b": 1}
-    rows = [(0, (junk(n) if bad else prose(n, 60)), None, f"http://{site}/{n}") for site, bad in sites.items() for n in range(20)]
+    texts = [(prose(n, 60), junk(n)) for n in range(20)]
+    rows = [(0, both[bad], None, f"http://{site}/page") for site, bad in sites.items() for both in texts]
     probes = ["mixed.test/b", "bad.test/new", "new.test/a", "good.test/new", "mixed.test/a"]
     rows += [(n, prose("probe", 60), None, f"http://{site}/page") for n, site in enumerate(probes, 1)]
     url = F.col("source")

@@ -47,6 +47,16 @@ def test_spans_point_at_offending_words_even_in_unseen_forms(spark, model):
     assert row.score > 0.5 and 2 < row.toxic_words < 3.5
 
 
+def test_labelled_phrases_teach_that_toxic_words_come_in_runs():
+    texts = [f"{prose(n, 20)} {'dusty old kettle' if n % 2 else 'a kettle old'} {prose(-n, 20)}" for n in range(80)]
+    toxic = np.arange(80) % 2 == 1
+    tags = (toxic[:, None] & np.isin(np.arange(43), [20, 21, 22])).ravel()
+    model = toxicity.ToxicityModel.from_tagged_words(texts, tags, toxic, np.ones(80))
+    spans = model.judge(["bal dusty old kettle ben", "bal a kettle old ben"]).field("spans").to_pylist()
+    assert [[(span["start"], span["end"]) for span in own] for own in spans] == [[(4, 20)], []]
+    assert model.tagger.coupling > 1
+
+
 def test_the_end_of_a_very_long_text_is_read(spark, model):
     text = f"{prose(1, 80_000)} {insulting(1)}"
     (row,) = toxicity.score(documents(spark, [(1, text)]), model).collect()

@@ -19,7 +19,8 @@ def test_equal_words_and_shingles_have_equal_hashes_and_others_do_not(texts):
     found = [texts[owner][a:b].lower() for owner, a, b in zip(words.owners, *words.offsets(everything, everything))]
     assert found == [word for own in expected for word in own]
     assert len(set(zip(found, words.hashes))) == len(set(found)) == len(set(words.hashes))
-    shingles = [(n, tuple(own[at : at + 3])) for n, own in enumerate(expected) if own for at in range(max(len(own) - 2, 1))]
+    filled = [(n, own) for n, own in enumerate(expected) if own]
+    shingles = [(n, tuple(own[at : at + 3])) for n, own in filled for at in range(max(len(own) - 2, 1))]
     owners, hashes = words.shingles(3)
     assert owners.tolist() == [owner for owner, _ in shingles]
     runs = [run for _, run in shingles]
