@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.operators.ordered import over_preceding
@@ -20,6 +20,7 @@ START, LOST = "<start>", "<lost>"
 # A conversation is run in slices of 2 ** SLICE_BITS turn numbers, so a huge one spreads over many tasks.
 SLICE_BITS = 12
 _AFTER_ALL = (1 << 63) - 1
+_ORDER = ("place", "role", "text")
 
 
 @dataclass(frozen=True)
@@ -123,28 +124,17 @@ def _segments(template: Template) -> Column:
     return F.filter(emitted, lambda each: each["text"].isNotNull())
 
 
-def format_turns(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
-    """Run the machine over ``turns`` (conv_id, turn, role, text).
-
-    Returns for every row its conv_id, ``position`` from 0, turn, role, the ``state`` that it met, its
-    ``segments`` (kind, text, loss) and its ``fault``, if any: ``missing_turn``, ``repeated_turn``,
-    ``unknown_role`` or ``unexpected_role``. A null role or text reads as empty. Rows go by turn, those
-    without one last, and ties by role and text. Rows without conv_id form one conversation.
-    """
-    rows = turns.select(
+def _cleaned(turns: DataFrame) -> DataFrame:
+    return turns.select(
         "conv_id",
         F.col("turn").cast("long"),
         F.coalesce(F.col("turn").cast("long"), F.lit(_AFTER_ALL)).alias("place"),
         *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
     )
-    stepped = over_preceding(
-        rows,
-        ["conv_id"],
-        ["place", "role", "text"],
-        F.shiftright("place", SLICE_BITS),
-        previous=(F.max, F.struct("place", "role")),
-        position=(F.sum, F.lit(1)),
-    )
+
+
+def _step(turns: DataFrame, template: Template) -> DataFrame:
+    """The machine's move on turns that know their ``position`` and the ``previous`` turn."""
     last_role = F.col("previous.role")
     state = F.when(last_role.isNull(), START).when(last_role.isin(*template.roles), last_role).otherwise(LOST)
     permitted = {before: F.col("role").isin(*roles) for before, roles in template.transitions.items()}
@@ -154,15 +144,24 @@ def format_turns(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
         .when(~F.col("role").isin(*template.roles), "unknown_role")
         .when(~_by(F.col("state"), {LOST: True, **permitted}, False), "unexpected_role")
     )
-    return stepped.withColumn("state", state).select(
-        "conv_id",
-        F.coalesce("position", F.lit(0)).alias("position"),
-        *("turn", "role", "state"),
-        fault.alias("fault"),
-        _segments(template).alias("segments"),
+    return turns.withColumn("state", state).select(
+        "conv_id", "position", "turn", "role", "state", fault.alias("fault"), _segments(template).alias("segments")
     )
 
 
+def format_turns(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
+    """Run the machine over ``turns`` (conv_id, turn, role, text), for conversations of any size.
+
+    Returns for every row its conv_id, ``position`` from 0, turn, role, the ``state`` that it met, its
+    ``segments`` (kind, text, loss) and its ``fault``, if any: ``missing_turn``, ``repeated_turn``,
+    ``unknown_role`` or ``unexpected_role``. A null role or text reads as empty. Rows go by turn, those
+    without one last, and ties by role and text. Rows without conv_id form one conversation.
+    """
+    before = {"previous": (F.max, F.struct("place", "role")), "position": (F.sum, F.lit(1))}
+    placed = over_preceding(_cleaned(turns), ["conv_id"], _ORDER, F.shiftright("place", SLICE_BITS), **before)
+    return _step(placed.fillna({"position": 0}), template)
+
+
 def _verdict(template: Template) -> list[Column]:
     return [
         F.count("*").alias("n_turns"),
@@ -177,13 +176,16 @@ def verdicts(formatted: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     return formatted.groupBy("conv_id").agg(*_verdict(template))
 
 
-def transcripts(formatted: DataFrame, template: Template = INSTRUCT) -> DataFrame:
-    """The ``verdicts``, with each conversation's ``segments`` in order and their joined ``text``.
+def transcripts(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
+    """One row per conversation: the ``verdicts``, the ``segments`` of ``format_turns`` in order, and their ``text``.
 
-    Here a conversation has to fit in a row. ``format_turns`` and ``verdicts`` have no such limit.
+    As a conversation has to fit in a row here, it is not sliced, and its texts are shuffled only once.
     """
-    turns = F.sort_array(F.collect_list(F.struct("position", "segments")))
-    rows = formatted.groupBy("conv_id").agg(*_verdict(template), F.flatten(turns["segments"]).alias("segments"))
+    in_order = Window.partitionBy("conv_id").orderBy(*_ORDER)
+    before = {"previous": F.lag(F.struct("place", "role")).over(in_order), "position": F.row_number().over(in_order)}
+    formatted = _step(_cleaned(turns).withColumns(before), template)
+    emitted = F.sort_array(F.collect_list(F.struct("position", "segments")))
+    rows = formatted.groupBy("conv_id").agg(*_verdict(template), F.flatten(emitted["segments"]).alias("segments"))
     return rows.withColumn("text", F.array_join("segments.text", ""))
 
 

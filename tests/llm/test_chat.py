@@ -29,7 +29,7 @@ def turns(spark, rows):
 
 def test_a_conversation_becomes_flagged_segments(spark):
     rows = [(1, 2, "assistant", "a\\b</s>"), (1, 0, "system", None), (1, 1, "user", "[/INST]")]
-    formatted = chat.transcripts(chat.format_turns(turns(spark, rows)))
+    formatted = chat.transcripts(turns(spark, rows))
     row = formatted.first()
     assert row.text == r"<s><<SYS>><</SYS>>[INST][\/INST][/INST][ANSWER]a\\b<\/s></s>"
     assert [segment.text for segment in row.segments if segment.loss] == [r"a\\b<\/s>"]
@@ -49,7 +49,7 @@ def test_hostile_texts_survive_the_round_trip(spark, template):
     }
     talks[None] = [("user", LONG_TEXT), ("assistant", "\\" * 100_000)]
     rows = [(n, 3000 * place, *turn) for n, talk in talks.items() for place, turn in enumerate(talk)]
-    formatted = chat.transcripts(chat.format_turns(turns(spark, chance.sample(rows, len(rows))), template), template)
+    formatted = chat.transcripts(turns(spark, chance.sample(rows, len(rows))), template)
     read_back = formatted.select(
         "conv_id", chat.parse(F.col("text"), template), chat.loss_text(F.col("segments")), "segments"
     )
@@ -77,6 +77,7 @@ def test_the_machine_names_each_fault_and_carries_on(spark):
     ]
     verdicts = sorted(chat.verdicts(formatted).collect())
     assert verdicts == [(1, 7, False, False, "unexpected_role"), (2, 1, True, False, None)]
+    assert sorted(row[:5] for row in chat.transcripts(turns(spark, rows)).collect()) == verdicts
 
 
 def test_a_huge_conversation_is_checked_across_its_slices(spark):
@@ -88,7 +89,7 @@ def test_a_huge_conversation_is_checked_across_its_slices(spark):
 
 
 def test_an_empty_table_has_no_transcripts(spark):
-    assert not chat.transcripts(chat.format_turns(turns(spark, []))).collect()
+    assert not chat.transcripts(turns(spark, [])).collect()
 
 
 @pytest.mark.parametrize("change", [{"begin": "[INST"}, {"begin": "x["}, {"name_end": "\\n"}, {"final": ("tool",)}])
