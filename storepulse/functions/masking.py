@@ -25,6 +25,12 @@ def mask_phones(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, PHONE_PATTERN, PHONE_MASK)
 
 
+def masked_recipient() -> dict[str, Column]:
+    """An order's personal columns, masked. Buyers also leave phone numbers in the comment and the address."""
+    phones = {name: mask_phones(name) for name in ("consignee_tel", "order_comment", "delivery_address")}
+    return {"consignee": mask_name("consignee"), **phones}
+
+
 def mask_order_payload(payload: ColumnOrName) -> Column:
     """Blank the recipient in the text of an order message that could not be decoded."""
     return mask_phones(F.regexp_replace(payload, RECIPIENT_FIELD_PATTERN, f"$1{NAME_MASK}"))

@@ -45,9 +45,9 @@ def total(value: ColumnOrName) -> Column:
 
 
 def floor_div(value: ColumnOrName, divisor: Column | int) -> Column:
-    """Integer division towards minus infinity, without a detour through floating point."""
+    """Division by a positive integer towards minus infinity, exact for all 64-bit values."""
     value, divisor = as_column(value), F.lit(divisor)
-    return F.call_function("div", value - F.pmod(value, divisor), divisor)
+    return F.call_function("div", value, divisor) - (value % divisor < 0).cast("int")
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:

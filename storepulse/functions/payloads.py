@@ -9,29 +9,35 @@ STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 JSON_WHITE_SPACE = " \t\n\r"
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+"'
-_TS_NAME = r'[{,]\s*"ts"\s*:\s*'
-_SCALAR_TS = rf'({_TS_NAME})(?:"{_STRING_BODY}|[\w.+-]++)'
+_TS_NAME = r'"(?:t|\\u0074)(?:s|\\u0073)"\s*+:\s*+'
+_TS_MEMBER = rf"[{{,]\s*+{_TS_NAME}"
+# A scalar ts that no nested value comes before, and so belongs to the payload itself.
+_LEADING_TS = rf'\A(\s*\{{(?:(?!{_TS_NAME})"{_STRING_BODY}|[^"{{\[]++)*+{_TS_NAME})(?:"{_STRING_BODY}|[\w.+-]++)'
+# Everything up to the next number that the parser would write differently, and that number.
+_UP_TO_FRACTION = (
+    rf'\G((?:"{_STRING_BODY}|[^"0-9-]++|(?!-0)-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])"
+)
 
 
 def read_payloads(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Parse the ``payload`` column once and add what it holds.
 
     ``fields`` maps JSON names to the text columns they become. Also added are ``is_object``
-    (the whole text is exactly one JSON object), ``has_ts`` (it has a ``ts`` of any type) and
-    ``ts`` (that value, if it is an unquoted 64-bit integer). Of a repeated name the last counts.
+    (the whole text is exactly one JSON object) and ``ts`` (if that is an unquoted 64-bit integer).
+    A number reads exactly as it was written. Of a repeated name the last counts.
 
     ``from_json`` alone ignores whatever follows the first value. So the payload is parsed as the
     middle element of an array, between two marks derived from its hash: both marks are found
     in place only if the payload holds one complete value and nothing else.
     """
     mark = F.xxhash64("payload").cast("string")
-    framed = F.concat(
-        F.lit('{"_items":[{"_mark":'), mark, F.lit("},"), "payload", F.lit(',{"_mark":'), mark, F.lit("}]}")
-    )
+    text = _keeping_spellings(F.col("payload"))
+    framed = F.concat(F.lit('{"_items":[{"_mark":'), mark, F.lit("},"), text, F.lit(',{"_mark":'), mark, F.lit("}]}"))
     members = "".join(f"`{name}`: STRING, " for name in fields)
     parsed = F.from_json(
         framed,
-        f"_items ARRAY<STRUCT<{members}ts: VARIANT, _mark: STRING>>, _broken STRING",
+        f"_items ARRAY<STRUCT<{members}ts: STRING, _mark: STRING>>, _broken STRING",
         {**STANDARD_JSON, "columnNameOfCorruptRecord": "_broken"},
     )
     marks_in_place = F.col("_items._mark") == F.array(mark, F.get("_items", 1)["_mark"], mark)
@@ -43,29 +49,46 @@ def read_payloads(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
         *rows.columns,
         *(f"_object.`{name}` AS {column}" for name, column in fields.items()),
         "_object IS NOT NULL AS is_object",
-        "_object.ts IS NOT NULL AS has_ts",
-        "IF(schema_of_variant(_object.ts) = 'BIGINT', try_cast(_object.ts AS BIGINT), NULL) AS ts",
+        "try_cast(_object.ts AS BIGINT) AS ts",
     )
 
 
-def with_ts(payload: Column, has_ts: Column, ts: Column) -> Column:
-    """A JSON object's text with its top-level ``ts`` set to a number.
+def _keeping_spellings(payload: Column) -> Column:
+    """Prepare a payload for being read as text: quote its fractions, and spoil a quoted ``ts`` with a letter."""
+    marked = F.regexp_replace(payload, f'{_TS_MEMBER}"', "$0s")
+    quoted = F.regexp_replace(marked, _UP_TO_FRACTION, '$1"$2"')
+    return F.when(payload.rlike(rf'"\s*+:\s*+(?:-0|-?[0-9]++[.eE])|{_TS_NAME}"'), quoted).otherwise(payload)
 
-    The text is edited in place wherever that is unambiguous, which leaves all other values
-    exactly as they were sent. Only an object with several or nested ``ts`` is written anew.
-    """
-    digits = ts.cast("string")
-    one_plain_ts = (
-        (F.regexp_count(payload, F.lit(_TS_NAME)) == 1) & payload.rlike(_SCALAR_TS) & ~payload.contains(r"\u007")
-    )
-    rewritten = F.to_json(F.map_filter(F.from_json(payload, "MAP<STRING, VARIANT>"), lambda name, _: name != "ts"))
+
+def with_ts(payload: Column, ts: Column) -> Column:
+    """A JSON object's text with its top-level ``ts`` set to a number. All other text stays as it was sent."""
+    digits, mentions = ts.cast("string"), F.regexp_count(payload, F.lit(_TS_MEMBER))
+    in_place = F.regexp_replace(payload, F.lit(_LEADING_TS), F.concat(F.lit("$1"), digits))
     return (
-        F.when(~has_ts, _append_ts(payload, digits))
-        .when(one_plain_ts, F.regexp_replace(payload, F.lit(_SCALAR_TS), F.concat(F.lit("$1"), digits)))
-        .otherwise(_append_ts(F.coalesce(rewritten, payload), digits))
+        F.when(mentions == 0, _append_ts(payload, digits))
+        .when((mentions == 1) & payload.rlike(_LEADING_TS), in_place)
+        .otherwise(F.concat(F.lit('{"ts":'), digits, _members_but_ts(payload)))
     )
 
 
+def _members_but_ts(payload: Column) -> Column:
+    """An object's other members, each after a comma, and its closing brace. Depth tells its own from nested ones."""
+    token_pattern = rf'{_TS_MEMBER}|[{{}}\[\],]|(?:"{_STRING_BODY}|[^"{{}}\[\],]++)++'
+    tokens = F.regexp_extract_all(F.btrim(payload, F.lit(JSON_WHITE_SPACE)), F.lit(token_pattern), 0)
+
+    def progress(depth: Column, skipping: Column, kept: Column) -> Column:
+        return F.struct(depth.alias("depth"), skipping.alias("skipping"), kept.alias("kept"))
+
+    def read(so_far: Column, token: Column) -> Column:
+        sign, depth = F.left(token, F.lit(1)), so_far["depth"]
+        between_members = (depth == 0) | ((depth == 1) & sign.isin(",", "}"))
+        skipping = F.when(between_members, token != sign).otherwise(so_far["skipping"])
+        kept = F.concat(so_far["kept"], F.when(skipping, "").when(depth == 0, ",").otherwise(token))
+        return progress(depth + sign.isin("{", "[").cast("int") - sign.isin("}", "]").cast("int"), skipping, kept)
+
+    return F.aggregate(tokens, progress(F.lit(0), F.lit(False), F.lit("")), read)["kept"]
+
+
 def _append_ts(payload: Column, digits: Column) -> Column:
     trimmed = F.btrim(payload, F.lit(JSON_WHITE_SPACE))
     separator = F.when(trimmed.rlike(r"\A\{\s*\}"), "").otherwise(",")

@@ -14,7 +14,11 @@ DAY = 24 * HOUR
 
 EPOCH = date(1970, 1, 1)
 
-# The instants whose date can be written as yyyy-MM-dd.
+# The calendar repeats after this many years, which have this many days.
+CYCLE_YEARS, CYCLE_DAYS = 400, 146_097
+
+MAX_INSTANT = (1 << 63) - 1
+# The instants of the years 1 to 9999.
 EARLIEST = (date.min - EPOCH).days * DAY
 LATEST = ((date.max - EPOCH).days + 1) * DAY - 1
 
@@ -27,6 +31,13 @@ def day_number(day: date) -> int:
     return (day - EPOCH).days
 
 
+def day_number_of_text(text: str) -> int:
+    """The day number of a date as ``format_day`` writes it."""
+    year, month, day = map(int, text.rsplit("-", 2))
+    cycles, years = divmod(year - EPOCH.year, CYCLE_YEARS)
+    return cycles * CYCLE_DAYS + day_number(date(EPOCH.year + years, month, day))
+
+
 def day_of(ms: ColumnOrName) -> Column:
     """The day number of an instant."""
     return floor_div(ms, DAY).cast("int")
@@ -38,8 +49,11 @@ def hour_of(ms: ColumnOrName) -> Column:
 
 
 def format_day(day: ColumnOrName) -> Column:
-    """A day number as ``yyyy-MM-dd``."""
-    return F.date_from_unix_date(day).cast("string")
+    """Any day number as ``yyyy-MM-dd``. Years above 9999 take more digits, and those below 0 a minus."""
+    like = F.date_from_unix_date(F.pmod(day, F.lit(CYCLE_DAYS)).cast("int"))
+    year = F.year(like) + floor_div(day, CYCLE_DAYS) * CYCLE_YEARS
+    distant = F.printf(F.when(year < 0, "%05d%s").otherwise("%04d%s"), year, F.substring(like.cast("string"), 5, 6))
+    return F.when(as_column(day).between(0, CYCLE_DAYS - 1), like.cast("string")).when(F.isnotnull(day), distant)
 
 
 def format_hour(hour: ColumnOrName) -> Column:
@@ -49,7 +63,7 @@ def format_hour(hour: ColumnOrName) -> Column:
 
 def date_text(ms: ColumnOrName) -> Column:
     """The date of an instant as ``yyyy-MM-dd``."""
-    return format_day(day_of(ms))
+    return format_day(floor_div(ms, DAY))
 
 
 def hour_text(ms: ColumnOrName) -> Column:
@@ -61,7 +75,9 @@ def wall_clock(ms: ColumnOrName, time_zone: Column | str) -> Column:
     """Shift an instant so that its UTC date and hour are what clocks in ``time_zone`` showed."""
     if isinstance(time_zone, str) and time_zone == "UTC":
         return as_column(ms)
-    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ms), time_zone))
+    # No zone has rules for years beyond four digits.
+    shifted = F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ms), time_zone))
+    return F.when(as_column(ms).between(EARLIEST, LATEST), shifted).otherwise(as_column(ms))
 
 
 def parse_day(text: ColumnOrName) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.numbers import ColumnOrName, as_column, floor_div
-from storepulse.functions.times import DAY, EARLIEST, EPOCH, HOUR, LATEST, day_number
+from storepulse.functions.times import DAY, EARLIEST, EPOCH, HOUR, LATEST, day_number, day_number_of_text
 
 
 def today() -> date:
@@ -47,7 +47,7 @@ class Period:
         return as_column(text).between(_date_text(self.start), f"{_date_text(self.end)} 23:59:59")
 
     def __contains__(self, date_text: str) -> bool:
-        return _date_text(self.start) <= date_text <= _date_text(self.end)
+        return self.start // DAY <= day_number_of_text(date_text) <= self.end // DAY
 
 
 ALL_TIME = Period()
@@ -60,7 +60,7 @@ class Periods:
     parts: Sequence[Period]
 
     @classmethod
-    def around(cls, rows: DataFrame, ms: str, reach: int) -> "Periods":
+    def around(cls, rows: DataFrame, ms: ColumnOrName, reach: int) -> "Periods":
         """The times within ``reach`` of an instant in ``rows``. A stray old row adds only its own surroundings."""
         hours = rows.groupBy(floor_div(ms, HOUR)).agg(F.min(ms), F.max(ms)).collect()
         parts: list[Period] = []
@@ -69,6 +69,14 @@ class Periods:
             parts.append(Period(parts.pop().start if joins_previous else first - reach, last + reach))
         return cls(parts)
 
+    def widen(self, reach: int) -> "Periods":
+        """The periods with that many milliseconds added at both ends of each."""
+        return Periods([part.widen(reach, reach) for part in self.parts])
+
+    def overlap(self, start: int, length: int) -> bool:
+        """Whether any of the ``length`` instants from ``start`` on lies in one of the periods."""
+        return any(part.start < start + length and start <= part.end for part in self.parts)
+
     def holds(self, ms: str) -> Column:
         """Whether an instant lies in one of the periods."""
         return F.expr(" OR ".join(["false", *(f"{ms} BETWEEN {part.start} AND {part.end}" for part in self.parts)]))

@@ -28,7 +28,7 @@ def log_messages(requests: DataFrame, route_by_type: bool = False) -> DataFrame:
     """
     logs = read_payloads(requests, {"logType": "log_type"})
     topic = F.coalesce(topic_by_type(), topic_by_text()) if route_by_type else topic_by_text()
-    stamped = with_ts(F.col("payload"), F.col("has_ts"), F.unix_millis("received_at"))
+    stamped = with_ts(F.col("payload"), F.unix_millis("received_at"))
     # In valid JSON a line break can only be spacing, and the archive needs one line per message.
     one_line = F.regexp_replace(stamped, r"[\r\n]", " ")
     return logs.select(

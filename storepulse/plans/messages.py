@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from storepulse.functions.masking import mask_order_payload
 from storepulse.functions.payloads import read_payloads
 from storepulse.functions.times import date_text, hour_text, parse_time, wall_clock
-from storepulse.operators.calendar import ALL_TIME
 from storepulse.sources import topics
 from storepulse.sources.datasets import LINE_FIELDS, ORDER_FIELDS
 
@@ -105,8 +104,7 @@ def with_date_and_hour(logs: DataFrame, time_zone: str = "UTC") -> DataFrame:
 
 def _decode_logs(messages: DataFrame, topic: str, fields: dict[str, str]) -> DataFrame:
     logs = read_payloads(messages.where(F.col("topic") == topic), fields)
-    has_date = F.isnotnull("ts") & ALL_TIME.holds("ts")
-    return logs.withColumns({"log_id": F.col("message_id"), "reason": _reason(F.isnotnull("mid"), has_date)})
+    return logs.withColumns({"log_id": F.col("message_id"), "reason": _reason(F.isnotnull("mid"), F.isnotnull("ts"))})
 
 
 def _decode_rows(messages: DataFrame, names: list[str], fields: tuple[str, ...]) -> DataFrame:

@@ -66,6 +66,14 @@ def test_dates_and_hours_before_the_epoch(check):
     check(lambda ms: F.concat_ws(" ", times.date_text(ms), times.hour_text(ms)), {-1: "1969-12-31 23"}, "BIGINT")
 
 
+def test_every_64_bit_instant_has_a_date(check):
+    year_zero = times.EARLIEST - 366 * times.DAY
+    expected = {2**63 - 1: "292278994-08-17", -(2**63): "-292275055-05-16", times.LATEST + 1: "10000-01-01"}
+    expected |= {year_zero: "0000-01-01", year_zero - 1: "-0001-12-31"}
+    check(times.date_text, {**expected, None: None}, "BIGINT")
+    assert all(times.day_number_of_text(text) == ms // times.DAY for ms, text in expected.items())
+
+
 def test_age_counts_365_day_periods_towards_zero(check):
     expected = {"2000-11-20": 20, "2000-11-21": 19, "2021-11-14": 0, "2021-11-15": -1, "2001-02-30": None, None: None}
     check(lambda birthday: times.age(birthday, date(2020, 11, 15)), expected)
@@ -99,8 +107,10 @@ def parse(spark, texts):
 
 def test_only_one_whole_standard_object_is_accepted(spark):
     objects = ["{}", ' \n{"a": [1, {"b": null}]}\t', '{"a":{"b":1,"b":2}}', '{"_mark":1,"_items":2,"_broken":3}']
+    objects += ['{"mid":"m","ts":{"a":1,"a":2}}', '{"ts":1e400}']
     others = [None, "", "null", "[{}]", '"{}"', "{} x", "{}{}", "{},{}", "{}]}", '{}],"_items":[{},{}', "﻿{}"]
     others += ["{'a':1}", "{a:1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"\t"}', '{"mid":"\t,"ts":1}', '{"a":1']
+    others += ['{"a":1.5,2.5:1}', '{"a":01.5}', '{"a":1.}', '{"a":1.5.5}', '{"a":-01}', '{"a":1e}']
     assert {text for text, row in parse(spark, objects + others).items() if row.is_object} == set(objects)
 
 
@@ -119,7 +129,7 @@ def test_ts_must_be_an_unquoted_64_bit_integer(spark):
 
 def stamp(spark, texts):
     rows = payloads.read_payloads(frame(spark, "payload STRING", [(text,) for text in texts]), {})
-    return dict(rows.select("payload", payloads.with_ts(F.col("payload"), F.col("has_ts"), F.lit(99))).collect())
+    return dict(rows.select("payload", payloads.with_ts(F.col("payload"), F.lit(99))).collect())
 
 
 def test_stamping_sets_only_the_top_level_ts(spark):
@@ -138,7 +148,18 @@ def test_stamping_sets_only_the_top_level_ts(spark):
 
 
 def test_stamping_leaves_numbers_as_they_were_written(spark):
-    assert list(stamp(spark, ['{"a":1.0,"ts":1,"b":1e400}']).values()) == ['{"a":1.0,"ts":99,"b":1e400}']
+    others = '"a":1.0,"n":{"ts":1.50,"x":[{"ts":"}"}]},"b":1e400,"c":0.12345678901234567890123456789012345678901'
+    expected = {
+        '{"a":1.0,"ts":1,"b":1e400}': '{"a":1.0,"ts":99,"b":1e400}',
+        f'{{"ts":{{"a":1,"a":[2,3]}},{others},"ts":5}}': f'{{"ts":99,{others}}}',
+    }
+    assert stamp(spark, expected) == expected
+
+
+def test_numbers_in_text_fields_keep_their_own_digits(spark):
+    spellings = ["12345678.5", "1.50", "1e400", "-0", "-1.0E-2", "1" * 30]
+    expected = {f'{{"n":[-7, 2.5],"s":"x:1.5,\\"","mid" : {text} ,"ts":8}}': (text, 8) for text in spellings}
+    assert {text: (row.mid, row.ts) for text, row in parse(spark, expected).items()} == expected
 
 
 def test_field_kinds_tell_quoted_values_from_others(spark):
