@@ -5,7 +5,7 @@ iteration is written to the shared folder, and only its convergence figures leav
 """
 
 from functools import reduce
-from itertools import count
+from itertools import count, cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from storepulse.session import Scratch, materialize, materialize_measured
 
 # PageRank steps that run as one query, between two checks for convergence.
 RANK_STEPS = 4
+# Layers that are peeled off a graph before its remaining edges are written down, at the most.
+PEELS_PER_COPY = 4
 
 
 def component_labels(edges: DataFrame, scratch: Scratch | None = None) -> DataFrame:
@@ -57,35 +59,55 @@ def _small_star(pointers: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Breadth-first search over undirected edges ``(a, b)`` from all ``sources`` (``node``) at once.
 
-    Returns ``(node, hops, source)`` for every node reached; ties go to the smallest source.
+    Returns ``(node, hops, source)`` for every node reached; ties go to the smallest source. Whenever
+    half of the edges have been walked, they are dropped, so a long tail never rescans the settled bulk.
     """
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    arcs = materialize(edges).select(F.inline(both_ways).alias("node", "neighbour"))
-    levels = [materialize(sources.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))]
-    for hops in count(1):
-        reached = arcs.join(levels[-1], "node").groupBy(F.col("neighbour").alias("node"))
-        # Along an undirected edge, the only known nodes within reach are those of the last two levels.
-        known = reduce(DataFrame.union, levels[-2:])
-        frontier = reached.agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
-        frontier, seen = materialize_measured(frontier.join(known, "node", "left_anti"), nodes=F.count("*"))
-        if not seen["nodes"]:
-            break
-        levels.append(frontier)
-    return reduce(DataFrame.union, levels)
+    with Scratch() as scratch:
+        arcs, left = scratch.keep_measured(edges.select(F.inline(both_ways).alias("node", "neighbour")), n=F.count("*"))
+        start = sources.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
+        levels, walked, pruned = [scratch.keep(start)], 0, 0
+        for hops in count(1):
+            reached = arcs.join(levels[-1], "node").groupBy(F.col("neighbour").alias("node"))
+            reached = reached.agg(F.lit(hops).alias("hops"), F.min("source").alias("source"), F.count("*").alias("n"))
+            # Along an undirected edge, the only known nodes within reach are those of the last two levels.
+            known = reduce(DataFrame.union, levels[-2:]).select("node", F.lit(True).alias("known"))
+            marked = reached.join(known, "node", "left")
+            marked, seen = scratch.keep_measured(marked, new=F.count_if(F.isnull("known")), walked=F.sum("n"))
+            if not seen["new"]:
+                return materialize(reduce(DataFrame.union, levels))
+            walked += seen["walked"]
+            if 2 * walked >= left["n"]:
+                before, settled = arcs, reduce(DataFrame.union, levels[pruned:])
+                arcs, left = scratch.keep_measured(before.join(settled, "node", "left_anti"), n=F.count("*"))
+                scratch.release(before)
+                walked, pruned = 0, len(levels)
+            levels.append(marked.where("known IS NULL").select(start.columns))
 
 
 def dense_core(edges: DataFrame, min_degrees: dict[str, int]) -> DataFrame:
-    """The largest subset of distinct ``edges`` in which each named column's values keep their minimum degree."""
-    size = None
-    while True:
-        core = edges
-        for column, minimum in min_degrees.items():
-            strong = core.groupBy(column).count().where(F.col("count") >= minimum)
-            core = look_up(core, strong, column, "left_semi")
-        edges, seen = materialize_measured(core.select(edges.columns), size=F.count("*"))
-        if seen["size"] in (0, size):
-            return edges
-        size = seen["size"]
+    """The largest subset of distinct ``edges`` in which each named column's values keep their minimum degree.
+
+    Peeling a layer writes only its weak nodes. The edges are written anew once those have taken half
+    of them, or after ``PEELS_PER_COPY`` layers.
+    """
+    with Scratch() as scratch:
+        core, left = scratch.keep_measured(edges, n=F.count("*"))
+        in_use, lost, quiet = [core], 0, 0
+        for column, minimum in cycle(min_degrees.items()):
+            weak = core.groupBy(column).count().where(F.col("count") < minimum)
+            weak, seen = scratch.keep_measured(weak, lost=F.sum("count"))
+            if not seen["lost"]:
+                quiet += 1
+                if quiet >= len(min_degrees):
+                    return materialize(core.select(edges.columns))
+                continue
+            core, lost, quiet = core.join(weak, column, "left_anti"), lost + seen["lost"], 1
+            in_use.append(weak)
+            if 2 * lost >= left["n"] or len(in_use) > PEELS_PER_COPY:
+                core, left = scratch.keep_measured(core, n=F.count("*"))
+                scratch.release(*in_use)
+                in_use, lost = [core], 0
 
 
 def tree_roots(nodes: DataFrame) -> DataFrame:
