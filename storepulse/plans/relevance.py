@@ -1,6 +1,6 @@
 """Search sales by relevance, also in scripts that put no spaces between words."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.operators.keyed import look_up
@@ -12,8 +12,9 @@ UNSPACED_SCRIPTS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}ー\p{IsThai}\p{IsLao}
 UNSPACED_RUN = f"[{UNSPACED_SCRIPTS}]+"
 SPACED_WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED_SCRIPTS}]]+"
 
-# A run of up to this many characters that stands alone in a name is taken to be one word.
-LEARNED_WORD_LENGTH = 4
+# A run that stands alone is one word if it is this short, or if this many different names set it apart.
+SHORT_RUN = 4
+MIN_NAMES = 2
 
 # The usual BM25 constants: how fast repeats stop counting, and how much long names are marked down.
 SATURATION = 1.2
@@ -28,33 +29,46 @@ def _runs(texts: DataFrame, text: str) -> DataFrame:
 def learn_dictionary(texts: DataFrame, text: str) -> DataFrame:
     """Words of unspaced scripts that sellers themselves set apart somewhere, as ``word`` rows."""
     runs = _runs(texts, text).where(F.col("run").rlike(UNSPACED_RUN))
-    return runs.where(F.length("run").between(2, LEARNED_WORD_LENGTH)).select(F.col("run").alias("word")).distinct()
+    counted = runs.groupBy(F.col("run").alias("word")).agg(F.count_distinct(text).alias("names"))
+    return counted.where(f"length(word) > 1 AND (length(word) <= {SHORT_RUN} OR names >= {MIN_NAMES})").select("word")
 
 
-def split_words(texts: DataFrame, text: str, dictionary: DataFrame) -> DataFrame:
+def occurrences(runs: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Repeat each row for every ``word`` of the dictionary in its ``run``, from ``start`` up to ``stop``.
+
+    Only lengths that a character begins some word of are tried. The lookup is a join, so neither
+    the dictionary's size nor the length of its words is limited.
+    """
+    words = dictionary.select("word").distinct()
+    shapes = words.selectExpr("left(word, 1) AS initial", "length(word) AS size").distinct()
+    begun = runs.select("*", F.posexplode(F.split("run", "")).alias("start", "initial")).join(shapes, "initial")
+    tried = begun.selectExpr(*runs.columns, "start", "start + size AS stop", "substring(run, start + 1, size) AS word")
+    return look_up(tried.where("stop <= length(run)"), words, "word", "left_semi")
+
+
+def split_words(texts: DataFrame, text: str, dictionary: DataFrame, thorough: Column | bool = False) -> DataFrame:
     """Repeat each row for every ``word`` of its text, in lower case.
 
-    A run without spaces yields all dictionary words in it, overlapping ones too, and each
-    character that none of them covers. The lookup is a join, so the dictionary may be of any size.
+    A run without spaces yields all dictionary words in it, overlapping ones too, and the pairs of
+    characters that they do not cover. A ``thorough`` row yields all pairs and characters besides, so
+    that a name is found however a keyword is split.
     """
     runs = _runs(texts, text)
-    unspaced = runs.select("run").where(F.col("run").rlike(UNSPACED_RUN)).distinct()
-    longest = dictionary.agg(F.greatest(F.max(F.length("word")), F.lit(1))).scalar()
-    pieces = (
-        unspaced.withColumn("longest", longest)
-        .withColumn("start", F.expr("explode(sequence(1, length(run)))"))
-        .withColumn("stop", F.expr("explode(sequence(start, least(start + longest - 1, length(run))))"))
-        .withColumn("word", F.expr("substring(run, start, stop - start + 1)"))
-    )
-    looked_up = look_up(pieces, dictionary.select("word", F.lit(True).alias("listed")).distinct(), "word", "left")
-    found = looked_up.groupBy("run").agg(
-        F.expr("collect_list(struct(start, stop, word)) FILTER (WHERE listed) AS listed"),
-        F.expr("collect_list(struct(start, stop, word)) FILTER (WHERE start = stop) AS characters"),
-    )
-    uncovered = "filter(characters, c -> NOT exists(listed, w -> c.start BETWEEN w.start AND w.stop))"
-    split = found.selectExpr("run", f"concat(listed, {uncovered}).word AS words")
-    words = look_up(runs, split, "run", "left").withColumn("word", F.explode(F.coalesce("words", F.array("run"))))
-    return words.select(*texts.columns, "word")
+    unspaced = F.col("run").rlike(UNSPACED_RUN) & (F.length("run") > 1)
+    found = occurrences(runs.where(unspaced).select("run").distinct(), dictionary.where("length(word) > 1"))
+    listed = found.groupBy("run").agg(F.collect_list(F.struct("start", "stop")).alias("listed"))
+    placed = look_up(runs, listed, "run", "left").withColumn("listed", F.coalesce("listed", F.array()))
+
+    def pieces(size: int) -> Column:
+        return F.expr(f"transform(sequence(0, length(run) - {size}), at -> struct(at AS start, at + {size} AS stop))")
+
+    def covered(position: Column) -> Column:
+        return F.exists("listed", lambda word: (word["start"] <= position) & (position < word["stop"]))
+
+    open_pairs = F.filter(pieces(2), lambda pair: ~(covered(pair["start"]) & covered(pair["start"] + 1)))
+    spans = F.array_union("listed", F.when(F.lit(thorough), F.concat(pieces(1), pieces(2))).otherwise(open_pairs))
+    split = F.transform(spans, lambda span: F.substring("run", span["start"] + 1, span["stop"] - span["start"]))
+    return placed.select(*texts.columns, F.explode(F.when(unspaced, split).otherwise(F.array("run"))).alias("word"))
 
 
 def ranked_sales(sales: DataFrame, searches: DataFrame, extra_words: DataFrame | None = None) -> DataFrame:
@@ -69,7 +83,8 @@ def ranked_sales(sales: DataFrame, searches: DataFrame, extra_words: DataFrame |
         dictionary = dictionary.union(extra_words.select(F.lower(F.trim("word"))))
     keywords = searches.selectExpr("search_id", "search_date AS dt", "keyword AS sku_name")
     texts = names.unionByName(keywords, allowMissingColumns=True)
-    words = materialize(split_words(texts, "sku_name", dictionary).groupBy(*texts.columns, "word").count())
+    words = split_words(texts, "sku_name", dictionary, thorough=F.isnull("search_id"))
+    words = materialize(words.groupBy(*texts.columns, "word").count())
 
     scores = _name_scores(words.where("search_id IS NULL"), words.where("search_id IS NOT NULL"))
     blank = searches.where(~F.coalesce("keyword", F.lit("")).rlike(r"\S"))

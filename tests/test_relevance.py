@@ -24,7 +24,7 @@ def ranked(spark, names, keyword, extra_words=None):
 def test_runs_without_spaces_are_split_by_the_dictionary(spark):
     texts = frame(spark, "text STRING", [("Crème红色手机壳 X-2",), (None,), ("%",)])
     words = relevance.split_words(texts, "text", frame(spark, "word STRING", zip(["手机", "手机壳", "耳机"])))
-    assert bag(words.select("word")) == bag(zip(["crème", "红", "色", "手机", "手机壳", "x", "2"]))
+    assert bag(words.select("word")) == bag(zip(["crème", "红色", "色手", "手机", "手机壳", "x", "2"]))
 
 
 def test_scores_are_bm25_over_the_names_of_the_date(spark):
@@ -48,12 +48,26 @@ def test_a_word_seen_alone_is_found_inside_other_names(spark):
     assert [row.order_detail_id for row in rows] == ["00", "01"]
 
 
-def test_an_added_word_stops_matches_on_its_single_characters(spark):
-    names = ["山地自行车头盔", "汽车旅行充电器"]
+def test_an_added_word_stops_matches_on_its_parts(spark):
+    names = ["山地自行车头盔", "汽车行车记录仪"]
     assert len(ranked(spark, names, "自行车")) == 2
     assert [row.sku_name for row in ranked(spark, names, "自行车", ["自行车"])] == names[:1]
 
 
+def test_a_long_word_does_not_match_on_single_characters(spark):
+    names = ["新型スマートフォンケース", "オーブントースター", "コーヒーメーカー"]
+    assert [row.sku_name for row in ranked(spark, names, "スマートフォン")] == names[:1]
+
+
+def test_a_long_word_that_several_names_set_apart_is_learned(spark):
+    names = ["スマートフォン 黒", "スマートフォン 白", "ノートパソコン"]
+    assert [row.sku_name for row in ranked(spark, names, "スマートフォン")] == names[:2]
+
+
+def test_a_single_character_is_found_inside_a_name(spark):
+    assert [row.sku_name for row in ranked(spark, ["电热水壶", "手机"], "壶")] == ["电热水壶"]
+
+
 def test_a_blank_keyword_lists_every_sale(spark):
     assert [(row.order_detail_id, row.score) for row in ranked(spark, ["a", None], " ")] == [("00", 0), ("01", 0)]
 
