@@ -40,12 +40,12 @@ def daily_behaviour(launches: DataFrame, events: DataFrame) -> DataFrame:
         **{kind: F.col("event_id") == kind for kind in (COUPON, CLICK, CART)},
     }
     sums = [F.sum(name).alias(name) for name in kinds]
-    by_minute = device_logs(launches, events).groupBy("mid", day_of("ts").alias("day"), "uid", floor_div("ts", MINUTE))
-    minutes = by_minute.agg(*(F.count_if(condition).alias(name) for name, condition in kinds.items()))
-    accounts = minutes.groupBy("mid", "day", "uid").agg(*sums, F.max("events").alias("busiest_minute"))
+    logs = device_logs(launches, events).withColumn("day", day_of("ts"))
+    minutes = logs.groupBy("mid", "day", floor_div("ts", MINUTE)).agg(F.count_if(kinds["events"]).alias("events"))
+    bursts = minutes.groupBy("mid", "day").agg(F.max("events").alias("busiest_minute"))
+    accounts = logs.groupBy("mid", "day", "uid").agg(*(F.count_if(test).alias(name) for name, test in kinds.items()))
     days = accounts.groupBy("mid", "day").agg(
         *sums,
-        F.max("busiest_minute").alias("busiest_minute"),
         F.count("uid").alias("accounts"),
         F.count(F.when(F.col(COUPON) > 0, F.col("uid"))).alias("coupon_accounts"),
     )
@@ -58,7 +58,8 @@ def daily_behaviour(launches: DataFrame, events: DataFrame) -> DataFrame:
         "carts_over_clicks": over_clicks(F.col(CART)),
         "other_actions_over_clicks": over_clicks(F.col("events") - F.col(COUPON) - F.col(CART) - F.col(CLICK)),
     }
-    return days.withColumns(excesses).select(format_day("day").alias("log_date"), "mid", *MEASURES)
+    measured = days.withColumns(excesses).join(bursts, ["mid", "day"])
+    return measured.select(format_day("day").alias("log_date"), "mid", *MEASURES)
 
 
 def _level(measure: str) -> Column:

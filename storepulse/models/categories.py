@@ -1,14 +1,12 @@
 """Learn product categories from names and brands, to fill the catalogue's gaps."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.models.binary import SCORE_DECIMALS
+from storepulse.operators.keyed import look_up
 from storepulse.plans.relevance import SPACED_WORD, UNSPACED_SCRIPTS
+from storepulse.session import materialize
 
 SMOOTHING = 0.3
 
@@ -23,21 +21,40 @@ def with_terms(products: DataFrame) -> DataFrame:
 
 
 def train(products: DataFrame, path: str) -> None:
-    """Fit a naive Bayes model of ``sku_category3_id`` and save it."""
-    labels = StringIndexer(inputCol="sku_category3_id", outputCol="label", stringOrderType="alphabetAsc").fit(products)
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True),
-        NaiveBayes(smoothing=SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="predicted_category3_id", labels=labels.labels),
-    ]
-    Pipeline(stages=stages).fit(labels.transform(with_terms(products))).save(path)
+    """Count a naive Bayes model of ``sku_category3_id`` into two tables, which take any number of terms.
+
+    A category has a ``prior`` and a ``cost`` for every known term of a name. Where it has seen the
+    term itself, ``terms`` holds the ``gain`` over that cost.
+    """
+    labelled = with_terms(products).selectExpr("sku_category3_id AS category", "array_distinct(terms) AS terms")
+    counts = labelled.select("category", F.explode("terms").alias("term")).groupBy("term", "category").count()
+    counts.withColumn("gain", F.log1p(F.col("count") / SMOOTHING)).write.parquet(f"{path}/terms")
+    vocabulary = products.sparkSession.read.parquet(f"{path}/terms").agg(F.count_distinct("term")).scalar()
+    sizes = labelled.groupBy("category").agg(F.log(F.count("*")).alias("prior"), F.sum(F.size("terms")).alias("size"))
+    cost = F.log(F.col("size") / SMOOTHING + vocabulary)
+    sizes.withColumn("cost", cost).write.parquet(f"{path}/categories")
 
 
 def predict(products: DataFrame, path: str) -> DataFrame:
-    """Add the saved model's ``predicted_category3_id`` and its ``confidence``."""
-    confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), SCORE_DECIMALS)
-    predicted = PipelineModel.load(path).transform(with_terms(products))
-    return predicted.select(*products.columns, "predicted_category3_id", confidence.alias("confidence"))
+    """Add the saved model's ``predicted_category3_id`` and its ``confidence``.
+
+    The candidates are the categories that share a term with a product, and the largest category.
+    """
+    terms, sizes = (products.sparkSession.read.parquet(f"{path}/{name}") for name in ("terms", "categories"))
+    own = with_terms(products).select("sku_id", F.explode(F.array_distinct("terms")).alias("term"))
+    known = look_up(own, terms.select("term").distinct(), "term").groupBy("sku_id").agg(F.count("*").alias("known"))
+    largest = sizes.agg(F.max(F.struct("prior", "category"))["category"]).scalar()
+    gains = own.join(terms, "term").select("sku_id", "category", "gain")
+    candidates = gains.union(products.select("sku_id", largest, F.lit(0.0))).groupBy("sku_id", "category")
+    scored = candidates.agg(F.sum("gain").alias("gain")).join(sizes, "category").join(known, "sku_id", "left")
+    # Cutting off the last digits keeps the order of a floating-point sum from breaking ties.
+    scored = scored.withColumn("score", F.expr("round(prior + gain - nvl(known, 0) * cost, 9)"))
+    behind = F.col("score") - F.max("score").over(Window.partitionBy("sku_id"))
+    best = scored.withColumn("behind", behind).groupBy("sku_id").agg(
+        F.max(F.struct("score", "category"))["category"].alias("predicted_category3_id"),
+        F.round(1 / F.sum(F.exp("behind")), SCORE_DECIMALS).alias("confidence"),
+    )
+    return materialize(products.join(best, "sku_id"))
 
 
 def fill_categories(products: DataFrame, held_out: Column, folder: str) -> DataFrame:

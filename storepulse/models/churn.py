@@ -7,32 +7,34 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.times import DAY, day_number
 from storepulse.models import binary
-from storepulse.operators.calendar import Period
 from storepulse.plans.activity import WEEK_DAYS, from_devices
 from storepulse.session import materialize
 
-HISTORY_DAYS = 2 * WEEK_DAYS
 REGULARIZATION = 0.01
-FEATURES = ("idle_days", "days_last_week", "days_before", "launches", "newcomer", "signed_in")
+FEATURES = ("idle_days", "days_last_week", "launches_last_week", "active_share", "launch_rate", "newcomer", "signed_in")
 
 
 def snapshots(launches: DataFrame, cutoffs: list[int]) -> DataFrame:
     """For each cutoff day, the devices active in the week before: their features, and whether they ``churned``.
 
-    Features look equally far back from every cutoff, so that a model carries over between them.
+    All earlier launches count. Lifetime figures are rates since a device was first seen, so that a
+    model carries over from one cutoff to the next.
     """
-    period = Period((min(cutoffs) - HISTORY_DAYS) * DAY, (max(cutoffs) + WEEK_DAYS) * DAY - 1)
-    days = from_devices(launches.where(period.holds("ts"))).groupBy("mid", "day").agg(
+    relevant = launches.where(F.col("ts") < (max(cutoffs) + WEEK_DAYS) * DAY)
+    days = from_devices(relevant).groupBy("mid", "day").agg(
         F.count_distinct("log_id").alias("launches"), F.bool_or(F.isnotnull("uid")).alias("signed_in")
     )
     ago = F.col("cutoff") - F.col("day")
-    known, last_week = ago.between(1, HISTORY_DAYS), ago.between(1, WEEK_DAYS)
+    known, last_week = ago >= 1, ago.between(1, WEEK_DAYS)
+    # A week is added to every age, so that one launch does not make a new device look loyal.
+    lifetime = F.greatest(F.max(ago), F.lit(0)) + WEEK_DAYS
     devices = days.withColumn("cutoff", F.explode(F.lit(cutoffs))).groupBy("cutoff", "mid").agg(
         F.min(F.when(known, ago)).alias("idle_days"),
         F.log1p(F.count_if(last_week)).alias("days_last_week"),
-        F.log1p(F.count_if(known & ~last_week)).alias("days_before"),
-        F.log1p(F.sum(F.when(known, F.col("launches")))).alias("launches"),
-        (~F.bool_or(known & ~last_week)).alias("newcomer"),
+        F.log1p(F.sum(F.when(last_week, F.col("launches")))).alias("launches_last_week"),
+        F.log(F.count_if(known) / lifetime).alias("active_share"),
+        F.log(F.sum(F.when(known, F.col("launches"))) / lifetime).alias("launch_rate"),
+        (F.max(ago) <= WEEK_DAYS).alias("newcomer"),
         F.bool_or(known & F.col("signed_in")).alias("signed_in"),
         (~F.bool_or(ago.between(1 - WEEK_DAYS, 0))).alias("churned"),
     )

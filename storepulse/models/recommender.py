@@ -1,28 +1,26 @@
-"""Recommend products from what other buyers bought around the same products.
+"""Recommend products by factorizing all purchases (implicit alternating least squares).
 
-The model is two tables: each product's ``neighbours``, and all products by ``popularity``.
-Applying it takes equi-joins only, so no buyer is ever scored against the whole catalogue.
+Every purchase counts, and none is ever paired with another. The model is two tables of non-negative
+vectors, the buyers' ``tastes`` and the products' ``traits``. Each factor lists its strongest products,
+and a buyer is scored on the lists of their strongest factors, never against the whole catalogue.
 """
 
 from datetime import date
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.times import DAY, day_number
-from storepulse.operators.keyed import look_up, top_by
+from storepulse.models.binary import SCORE_DECIMALS
+from storepulse.operators.keyed import top_by
 from storepulse.operators.ordered import with_rank
-from storepulse.session import materialize, side_by_side
+from storepulse.session import Scratch, materialize
 
-# Two purchases of a buyer are related if at most this many steps of their history lie between them.
-CONTEXT = 10
-# A weaker link is taken for chance. A product's affinities add up to at most twice the context, so
-# this also bounds its neighbours, however many buyers it has.
-MIN_AFFINITY = 0.02
-# Added to a product's buyers when judging its neighbours, so that a single basket proves little.
-SHRINKAGE = 5
-POPULARITY_WEIGHT = 0.1
-SCORE_DECIMALS = 12
+FACTORIZATION = {"rank": 48, "alpha": 10.0, "regParam": 0.5, "maxIter": 6, "implicitPrefs": True, "nonnegative": True}
+FACTORS_PER_BUYER = 4
+PRODUCTS_PER_FACTOR = 25
+PURCHASES_PER_BLOCK = 500_000
 
 
 def first_purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -38,43 +36,39 @@ def buyer_histories(purchases: DataFrame) -> DataFrame:
 
 
 def train(histories: DataFrame, path: str) -> None:
-    """Learn the model from ``buyer_histories`` and save it."""
-    buyers = histories.groupBy("sku_id").agg(F.count("*").alias("buyers"))
-    side_by_side(
-        histories.sparkSession,
-        lambda: _popularity(histories, buyers).write.parquet(f"{path}/popularity"),
-        lambda: _neighbours(histories, buyers).write.parquet(f"{path}/neighbours"),
-    )
-
-
-def _popularity(histories: DataFrame, buyers: DataFrame) -> DataFrame:
-    share = F.col("buyers") / histories.agg(F.count_if(F.col("step") == 1)).scalar()
-    return with_rank(buyers, [], [F.desc("buyers"), "sku_id"], "popularity_rank").withColumn("share", share)
-
-
-def _neighbours(histories: DataFrame, buyers: DataFrame) -> DataFrame:
-    ahead = histories.withColumn("step", F.explode(F.sequence(F.col("step") + 1, F.col("step") + CONTEXT)))
-    pairs = ahead.join(histories.withColumnRenamed("sku_id", "other"), ["user_id", "step"])
-    both_ways = pairs.selectExpr("stack(2, sku_id, other, other, sku_id) AS (sku_id, neighbour)")
-    counts = look_up(both_ways.groupBy("sku_id", "neighbour").count(), buyers, "sku_id")
-    affinity = (F.col("count") / (F.col("buyers") + SHRINKAGE)).alias("affinity")
-    return counts.select("sku_id", "neighbour", affinity).where(F.col("affinity") >= MIN_AFFINITY)
+    """Learn the model from ``buyer_histories`` and save it. With many blocks, last digits vary by run."""
+    purchases, buyer_count = histories.agg(F.count("*"), F.count_if(F.col("step") == 1)).first()
+    blocks = 1 + purchases // PURCHASES_PER_BLOCK
+    with Scratch() as scratch:
+        buyers = scratch.keep(with_rank(histories.where("step = 1").select("user_id"), [], ["user_id"], "user"))
+        products = scratch.keep(with_rank(histories.groupBy("sku_id").count(), [], [F.desc("count"), "sku_id"], "item"))
+        tastes = traits = histories.sparkSession.range(0).withColumn("features", F.array(F.lit(0).cast("float")))
+        if purchases:
+            bought = histories.join(buyers, "user_id").join(products, "sku_id").selectExpr("user", "item", "1F rating")
+            learner = ALS(**FACTORIZATION, numUserBlocks=blocks, numItemBlocks=blocks, seed=0)
+            model = learner.fit(bought.repartition(blocks, "user", "item").sortWithinPartitions("user", "item"))
+            tastes, traits = model.userFactors, model.itemFactors
+        buyers.join(tastes.toDF("user", "tastes"), "user").drop("user").write.parquet(f"{path}/buyers")
+        products.join(traits.toDF("item", "traits"), "item").selectExpr(
+            "sku_id", "item AS popularity_rank", f"count / {max(buyer_count, 1)} AS share", "traits"
+        ).write.parquet(f"{path}/products")
 
 
 def recommend(histories: DataFrame, path: str, limit: int = 10) -> DataFrame:
     """Each buyer's best-scoring products, by the saved model, among those they have not bought."""
-    spark = histories.sparkSession
-    neighbours = spark.read.schema("sku_id STRING, neighbour STRING, affinity DOUBLE").parquet(f"{path}/neighbours")
-    popularity = spark.read.schema("sku_id STRING, popularity_rank BIGINT, share DOUBLE").parquet(f"{path}/popularity")
-    related = histories.join(neighbours, "sku_id").selectExpr("user_id", "neighbour AS sku_id", "affinity")
+    buyers, products = (histories.sparkSession.read.parquet(f"{path}/{name}") for name in ("buyers", "products"))
+    traits = products.select("sku_id", F.posexplode("traits").alias("factor", "strength"))
+    lists = top_by(traits, ["factor"], [F.desc("strength"), "sku_id"], PRODUCTS_PER_FACTOR, "place")
+    strongest = F.expr("sort_array(transform(tastes, (taste, n) -> struct(taste, n AS factor)), false).factor")
+    liked = buyers.withColumn("factor", F.explode(F.slice(strongest, 1, FACTORS_PER_BUYER))).join(lists, "factor")
     # Whoever bought n products finds enough new ones among the n + limit most popular.
     ranks = F.sequence(F.when(F.col("step") == 1, 1).otherwise(F.col("step") + limit), F.col("step") + limit)
-    popular = histories.select("user_id", F.explode(ranks).alias("popularity_rank")).join(popularity, "popularity_rank")
+    popular = histories.select("user_id", F.explode(ranks).alias("popularity_rank")).join(products, "popularity_rank")
 
-    candidates = related.union(popular.select("user_id", "sku_id", F.lit(0.0)))
-    summed = candidates.groupBy("user_id", "sku_id").agg(F.sum("affinity").alias("affinity"))
-    new = summed.join(histories, ["user_id", "sku_id"], "left_anti").join(popularity, "sku_id")
-    scored = new.withColumn("score", F.round(F.col("affinity") + POPULARITY_WEIGHT * F.col("share"), SCORE_DECIMALS))
+    candidates = liked.select("user_id", "sku_id").union(popular.select("user_id", "sku_id")).distinct()
+    new = candidates.join(histories, ["user_id", "sku_id"], "left_anti").join(products, "sku_id")
+    fit = F.expr("aggregate(zip_with(tastes, traits, (a, b) -> a * b), 0D, (total, term) -> total + term)")
+    scored = new.join(buyers, "user_id").withColumn("score", F.round(fit + F.col("share"), SCORE_DECIMALS))
     best = top_by(scored, ["user_id"], [F.desc("score"), "sku_id"], limit, "item_rank")
     return best.select("user_id", "item_rank", "sku_id", "score")
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.models import abuse, anomalies, categories, churn, forecast, recommender, segments
+from storepulse.models import abuse, anomalies, categories, churn, forecast, recommender, segments, vocabulary
 from storepulse.plans.orders import buyer_profiles
 from storepulse.queries._setup import read
 from storepulse.session import scratch_folder
@@ -13,7 +13,7 @@ from storepulse.session import scratch_folder
 # What the models may not learn from, so that it can test them.
 HELD_OUT_WEEK = date(2024, 3, 7)
 HELD_OUT_VERDICTS = date(2024, 3, 22)
-HELD_OUT_PRODUCT_DIGIT = "7"
+HELD_OUT_DIGIT = "7"
 
 
 def abuse_device_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,10 +45,17 @@ def product_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def product_category_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The likeliest category of products that have none, and of those held out."""
-    held_out = F.col("sku_id").endswith(HELD_OUT_PRODUCT_DIGIT)
+    held_out = F.col("sku_id").endswith(HELD_OUT_DIGIT)
     return categories.fill_categories(*read(spark, sf_dir, "sku_info"), held_out, scratch_folder(spark))
 
 
 def device_anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All device-days, ranked from the most unusual."""
     return anomalies.rank_device_days(*read(spark, sf_dir, "startup_logs", "event_logs"), scratch_folder(spark))
+
+
+def search_word_discovery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words of product titles that the search dictionary lacks, or that are held out of it."""
+    held_out = F.col("word_id").cast("string").endswith(HELD_OUT_DIGIT)
+    inputs = read(spark, sf_dir, "sku_titles", "search_words")
+    return vocabulary.discover_words(*inputs, held_out, scratch_folder(spark))

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from storepulse.sources import files
 
@@ -56,6 +57,9 @@ SCHEMAS = {
     "device_reviews": "mid STRING, reviewed_at TIMESTAMP, is_abuse BOOLEAN",
     "provinces": "province_id STRING, province_name STRING",
     "search_requests": "search_id BIGINT, search_date STRING, keyword STRING, start_page INT, page_size INT",
+    "sku_titles": "title_id BIGINT, sku_id STRING, title STRING",
+    "search_words": "word_id BIGINT, word STRING",
+    "phrase_searches": "search_id BIGINT, search_date STRING, keyword STRING",
 }
 
 # Tables of JSON text, with their unique ids. They compress so well, and cost so much to parse,
@@ -64,9 +68,12 @@ _JSON_TABLES = {"raw_logs": "request_id", "topic_messages": "message_id"}
 _TASK_BYTES = 128 << 20
 
 
-def file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def file_stream(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None, **options: object
+) -> DataFrame:
     """The Parquet files that arrive at a path, as a stream."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark skips files whose modification time is a week behind, such as a restored backlog.
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 

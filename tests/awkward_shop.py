@@ -58,6 +58,8 @@ class _Shop(random.Random):
             "device_reviews": [self.verdict(mid) for mid in ("hot", "m1", "M1", "", "1", "never seen")],
             "provinces": [{"province_id": str(n), "province_name": f"Province {n}"} for n in (1, 2, 3)],
             "search_requests": [self.search(number) for number in range(60)],
+            "sku_titles": [{"title_id": n, "title": name} for n, name in enumerate(NAMES * 5)],
+            "search_words": [{"word_id": n, "word": word} for n, word in enumerate(KEYWORDS)],
         }
 
     def delivered(self, rows: list[dict]) -> list[dict]:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storepulse.functions.times import DAY, day_number
-from storepulse.models import abuse, anomalies, categories, churn, forecast, recommender, segments
+from storepulse.models import abuse, anomalies, categories, churn, forecast, recommender, segments, vocabulary
 from storepulse.plans.orders import buyer_profiles
 from storepulse.queries import predictions
 from storepulse.queries._setup import read
@@ -170,6 +170,30 @@ def test_categories_with_almost_nothing_to_learn_from(spark, tmp_path, known):
     assert (row.data_role, row.predicted_category3_id) == ("missing", "only" if known else None)
 
 
+def test_a_burst_under_many_accounts_is_one_busy_minute(spark):
+    farm = frame(spark, "event_logs", [{"log_id": n, "mid": "m", "uid": str(n), "ts": n} for n in range(100)])
+    assert anomalies.daily_behaviour(frame(spark, "startup_logs", []), farm).first().busiest_minute == 100
+
+
+def test_an_old_device_that_paused_is_no_newcomer(spark):
+    launches = frame(spark, "startup_logs", [(1, 0, "old"), (2, 99 * DAY, "old"), (3, 99 * DAY, "new")])
+    assert dict(churn.snapshots(launches, [100]).select("mid", "newcomer").collect()) == {"old": False, "new": True}
+
+
+def test_hidden_dictionary_words_are_discovered_without_looking_at_them(spark, large_folder, tmp_path):
+    (titles, words), held_out = read(spark, large_folder, "sku_titles", "search_words"), F.col("word_id") % 10 == 7
+    rows = vocabulary.discover_words(titles, words, held_out, str(tmp_path)).collect()
+    texts = [row["title"] or "" for row in read_table(large_folder, "sku_titles")]
+    assert all(row.title_count == sum(row.word in text for text in texts) >= 5 and 0 < row.score < 1 for row in rows)
+    proposed, entries = {row.word for row in rows}, read_table(large_folder, "search_words")
+    assert not proposed & {entry["word"] for entry in entries if entry["word_id"] % 10 != 7}
+    quality = report(spark, tmp_path)
+    assert quality.share_of_proposals == len(proposed & {entry["word"] for entry in entries}) / len(rows) >= 0.15
+    assert quality.share_found >= 0.7
+    assert {row.value for row in spark.read.text(f"{tmp_path}/extension").collect()} == proposed
+    assert bag(vocabulary.discover_words(titles, words.where(~held_out), held_out, f"{tmp_path}/blind")) == bag(rows)
+
+
 def test_planted_anomalies_rank_first_with_their_reason(spark, tmp_path):
     usual = [(f"m{n}", str(n), "clickItem", n + step * 60_000) for n in range(200) for step in range(1 + n % 9)]
     farm = [("farm", f"f{n}", "coupon", n * 600_000) for n in range(6)]
