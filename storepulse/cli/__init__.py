@@ -11,13 +11,6 @@ from storepulse.session import build_session
 
 GROUPS = (stream.STREAM, batch.BACKFILL, batch.MAINTAIN, batch.REPORT, batch.TRAIN)
 
-# Keeps the state of streaming joins off the executors' heaps.
-STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
-}
-
 
 def parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
@@ -36,7 +29,7 @@ def parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. A streaming one runs until a stage fails or the process is stopped, unless it drains."""
     parsed = parser().parse_args(arguments)
-    spark = spark or build_session(f"storepulse {parsed.group} {parsed.command}", STATE_STORE)
+    spark = spark or build_session(f"storepulse {parsed.group} {parsed.command}")
     parsed.run(Context(spark, parsed))
     if parsed.group == stream.STREAM.name and not parsed.drain:
         spark.streams.awaitAnyTermination()

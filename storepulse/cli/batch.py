@@ -18,7 +18,7 @@ from storepulse.cli.context import (
     date_option,
 )
 from storepulse.jobs import backfills, reports
-from storepulse.models import abuse, anomalies, categories, churn, forecast, recommender, segments
+from storepulse.models import abuse, anomalies, categories, churn, forecast, recommender, segments, vocabulary
 from storepulse.plans.dashboard import ACTIVE_METRIC
 from storepulse.plans.orders import buyer_profiles
 from storepulse.queries.catalog import all_queries
@@ -31,6 +31,12 @@ TRAIN = Group("train", "train a model, and save it with its predictions and qual
 
 REPORT_DATE = date_option("--date", "the report date; today by default")
 WEEK = date_option("--week", "first day of the week to predict", required=True)
+SEARCH = (
+    date_option("--date", "the date of the sales", required=True),
+    Option("--keyword", "terms that the product name must contain", default=""),
+    Option("--page", "the page, from 1", type=int, default=1),
+    Option("--size", "rows per page", type=int, default=10),
+)
 
 
 @BACKFILL.command(*PERIOD)
@@ -39,6 +45,12 @@ def daily_actives(job: Context) -> None:
     backfills.rebuild_daily_actives(*job.read("startup_logs"), job.warehouse, job.period)
 
 
+@MAINTAIN.command()
+def activity_counts(job: Context) -> None:
+    """Count the stored daily actives for the dashboard, where no streaming job does."""
+    backfills.rebuild_activity_counts(job.warehouse)
+
+
 @BACKFILL.command(*PERIOD)
 def device_sketches(job: Context) -> None:
     """Rebuild the daily device sketches per area."""
@@ -120,13 +132,20 @@ def hourly(job: Context) -> None:
     _print_response(reports.publish_hourly(job.warehouse, job.arguments.id, job.arguments.date))
 
 
-@REPORT.command(
-    WAREHOUSE,
-    date_option("--date", "the date of the sales", required=True),
-    Option("--keyword", "terms that the product name must contain", default=""),
-    Option("--page", "the page, from 1", type=int, default=1),
-    Option("--size", "rows per page", type=int, default=10),
-)
+@REPORT.command(WAREHOUSE, REPORT_DATE)
+def day(job: Context) -> None:
+    """Print a date's totals and hourly chart from the stored counts alone."""
+    _print_response(reports.day_summary(job.warehouse, job.arguments.date).selectExpr("to_json(struct(*)) AS response"))
+
+
+@REPORT.command(WAREHOUSE, *SEARCH)
+def grid(job: Context) -> None:
+    """Store and print the total and one page of a search of the sales grid."""
+    given = job.arguments
+    _print_response(reports.answer_grid_search(job.warehouse, given.date, given.keyword, given.page, given.size))
+
+
+@REPORT.command(WAREHOUSE, *SEARCH)
 def search(job: Context) -> None:
     """Store and print the total, buyer shares and one page of a sale search."""
     given = job.arguments
@@ -201,3 +220,10 @@ def product_categories(job: Context) -> None:
 def device_anomalies(job: Context) -> None:
     """Rank unusual days of devices."""
     _train(job, anomalies.rank_device_days, *job.read("startup_logs", "event_logs"))
+
+
+@TRAIN.command(Option("--test-suffix", "dictionary entries whose id ends like this only test the result", default="7"))
+def search_words(job: Context) -> None:
+    """Propose words for the search dictionary; `report relevance --dictionary` takes the saved extension."""
+    held_out = F.col("word_id").cast("string").endswith(job.arguments.test_suffix)
+    _train(job, vocabulary.discover_words, *job.read("sku_titles", "search_words"), held_out)

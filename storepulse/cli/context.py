@@ -63,7 +63,6 @@ RUN = (
     Option("--drain", "process what has arrived, then stop", action="store_true"),
     Option("--preview", "print up to 1,000 result rows of each batch", action="store_true"),
     Option("--files-per-batch", "most input files to take in one batch", type=int),
-    Option("--memory-days", "how many days back to look for repeats of an order or line", type=int),
     Option("--state-partitions", "partitions of Spark's state store; fixed by the first start", type=int),
 )
 

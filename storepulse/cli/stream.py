@@ -35,6 +35,12 @@ def new_devices(job: Context) -> None:
     actives.start_device_register(job.topics.stream(STARTUP), *job.read("startup_logs"), job.warehouse, job.run)
 
 
+@STREAM.command(INPUT, *TOPICS, WAREHOUSE)
+def activity_counts(job: Context) -> None:
+    """Keep the active and new devices per date and hour that the dashboard polls."""
+    actives.start_activity_counts(job.topics.stream(STARTUP), *job.read("startup_logs"), job.warehouse, job.run)
+
+
 @STREAM.command(*TOPICS, WAREHOUSE, *RULE)
 def coupon_alerts(job: Context) -> None:
     """Store coupon alerts by event time; late events correct them."""

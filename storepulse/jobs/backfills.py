@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.numbers import ColumnOrName, money_total
 from storepulse.functions.times import parse_time
 from storepulse.operators.calendar import ALL_TIME, Period
-from storepulse.plans import activity, coupons, estimates, sales
+from storepulse.plans import activity, coupons, dashboard, estimates, sales
 from storepulse.plans.changes import DATABASE, level_history
 from storepulse.plans.coupons import STANDARD_RULE, CouponRule
 from storepulse.plans.messages import accepted, decode_launches
@@ -47,6 +47,11 @@ def rebuild_daily_actives(launches: DataFrame, warehouse: Warehouse, period: Per
     )
 
 
+def rebuild_activity_counts(warehouse: Warehouse) -> None:
+    """Count the stored daily actives once, so that no poll of the dashboard has to."""
+    warehouse.activity_counts.replace(dashboard.activity_counts(warehouse.daily_actives.read()))
+
+
 def merge_launches(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge startup messages into the daily actives, and return the rows that this inserted or replaced."""
     table = warehouse.daily_actives
@@ -140,9 +145,8 @@ def rebuild_sales_grid(
 ) -> DataFrame:
     """Write the period's rows of the dashboard's sales grid, and return the table."""
     sale_rows = sale_rows.where(period.touches("dt"))
-    grid = sales.daily_grid(sale_rows, products)
-    table = warehouse.table_for("sales_grid", grid, ["user_id", "sku_id"], "dt")
-    _replace_dates(table, grid, period, sale_rows, parse_time("create_time"))
+    table = warehouse.sales_grid
+    _replace_dates(table, sales.daily_grid(sale_rows, products), period, sale_rows, parse_time("create_time"))
     return table.read()
 
 

@@ -1,6 +1,6 @@
 """Compute the dashboard's responses from warehouse tables, and store them for it to fetch."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,22 +23,37 @@ def _publish(warehouse: Warehouse, name: str, responses: DataFrame, key: str) ->
     return responses
 
 
-def _publish_headlines(warehouse: Warehouse, daily_actives: DataFrame, dates: DataFrame) -> DataFrame:
-    responses = dashboard.headline_responses(dashboard.headline_totals(daily_actives, dates))
-    return _publish(warehouse, "headlines", responses, "report_date")
+def _publish_headlines(warehouse: Warehouse, figures: DataFrame) -> DataFrame:
+    return _publish(warehouse, "headlines", dashboard.headline_responses(figures), "report_date")
+
+
+def day_summary(warehouse: Warehouse, day: date | None = None) -> DataFrame:
+    """A date's active and new devices and its hourly chart against the day before, today by default.
+
+    It reads at most 48 stored counts and writes nothing, so the dashboard can poll it.
+    """
+    day = day or today()
+    dates = [day.isoformat(), (day - timedelta(days=1)).isoformat()]
+    return dashboard.day_summary(warehouse.activity_counts.read(Scope(dates)), *dates)
 
 
 def publish_headlines(warehouse: Warehouse, day: date | None = None) -> DataFrame:
-    """Store and return the headline response of one date, today by default."""
+    """Store and return the headline response of one date, today by default.
+
+    It comes from that date's stored counts. Only a warehouse without any has its daily actives read.
+    """
     day = day or today()
+    if warehouse.activity_counts.exists():
+        return _publish_headlines(warehouse, dashboard.headline_figures(day_summary(warehouse, day)))
     history = warehouse.daily_actives.read(Scope(Period.of_dates(last=day)))
-    return _publish_headlines(warehouse, history, _one_date(warehouse, day))
+    return _publish_headlines(warehouse, dashboard.headline_totals(history, _one_date(warehouse, day)))
 
 
 def publish_all_headlines(warehouse: Warehouse) -> DataFrame:
     """Store and return the headline response of every date from the first active one to the last."""
     daily_actives = warehouse.daily_actives.read()
-    return _publish_headlines(warehouse, daily_actives, dashboard.report_dates(daily_actives))
+    dates = dashboard.report_dates(daily_actives)
+    return _publish_headlines(warehouse, dashboard.headline_totals(daily_actives, dates))
 
 
 def publish_hourly(warehouse: Warehouse, metric: str, day: date | None = None) -> DataFrame | None:
@@ -67,11 +82,27 @@ def answer_searches(warehouse: Warehouse, searches: DataFrame) -> DataFrame:
     return _publish(warehouse, "searches", responses, "search_id")
 
 
-def answer_search(warehouse: Warehouse, day: date, keyword: str = "", page: int = 1, size: int = 10) -> DataFrame:
-    """Store and return the response to one search. Its id is a hash of the parameters."""
+def _one_search(warehouse: Warehouse, day: date, keyword: str, page: int, size: int) -> DataFrame:
+    """A search whose id is a hash of its parameters."""
     parameters = {"search_date": day.isoformat(), "keyword": keyword, "start_page": page, "page_size": size}
     request = warehouse.spark.range(1, numPartitions=1).withColumns({n: F.lit(v) for n, v in parameters.items()})
-    return answer_searches(warehouse, request.select(F.xxhash64(*parameters).alias("search_id"), *parameters))
+    return request.select(F.xxhash64(*parameters).alias("search_id"), *parameters)
+
+
+def answer_search(warehouse: Warehouse, day: date, keyword: str = "", page: int = 1, size: int = 10) -> DataFrame:
+    """Store and return the response to one search."""
+    return answer_searches(warehouse, _one_search(warehouse, day, keyword, page, size))
+
+
+def answer_grid_searches(warehouse: Warehouse, searches: DataFrame) -> DataFrame:
+    """Store and return one response per search of the sales grid, reading only the dates that are asked for."""
+    grid = warehouse.sales_grid.read(Scope(dates_in(searches, "search_date")))
+    return _publish(warehouse, "grid_searches", search.grid_responses(grid, searches), "search_id")
+
+
+def answer_grid_search(warehouse: Warehouse, day: date, keyword: str = "", page: int = 1, size: int = 10) -> DataFrame:
+    """Store and return the response to one search of the sales grid."""
+    return answer_grid_searches(warehouse, _one_search(warehouse, day, keyword, page, size))
 
 
 def rank_searches(warehouse: Warehouse, searches: DataFrame, extra_words: DataFrame | None = None) -> DataFrame:

@@ -17,23 +17,25 @@ from storepulse.session import materialize
 # A function that can be applied to its own results, such as sum or max, and its input.
 Aggregate = tuple[Callable[[str], Column], Column]
 
+# In place of a column of slices: cut the order into Spark's own sampled ranges, which suit any values.
+SAMPLED = None
+
 
 def time_slice(ms: ColumnOrName) -> Column:
     """Slices of about nine minutes, for an order by milliseconds."""
     return F.shiftright(ms, 19)
 
 
-def id_slice(number: ColumnOrName) -> Column:
-    """Slices of about eight million values, for an order by a sequence number."""
-    return F.shiftright(number, 23)
-
-
 def _merged(aggregates: dict[str, Aggregate]) -> list[Column]:
     return [merge(name).alias(name) for name, (merge, _) in aggregates.items()]
 
 
 def over_preceding(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slice_by: Column, **aggregates: Aggregate
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    slice_by: Column | None,
+    **aggregates: Aggregate,
 ) -> DataFrame:
     """Add a column per aggregate, computed over all earlier rows of the key; null if there are none.
 
@@ -44,6 +46,10 @@ def over_preceding(
         window = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
         return {name: merge(name).over(window) for name, (merge, _) in aggregates.items()}
 
+    if slice_by is SAMPLED:
+        # The ranges are written down, so that a retry cannot move them.
+        rows = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+        slice_by = F.col("_slice")
     inputs = {name: value for name, (_, value) in aggregates.items()}
     sliced = rows.withColumns({**inputs, "_slice": slice_by, "_own": F.lit(True)})
     summaries = sliced.groupBy(*keys, "_slice").agg(*_merged(aggregates))
@@ -53,7 +59,7 @@ def over_preceding(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, columns: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column | None, columns: Sequence[str]
 ) -> DataFrame:
     """Add ``previous``, a struct of the ``order`` and ``columns`` of the key's row before, like ``lag``."""
     return over_preceding(rows, keys, order, slice_by, previous=(F.max, F.struct(*order, *columns)))
@@ -76,10 +82,6 @@ def as_of(rows: DataFrame, facts: DataFrame, keys: Sequence[str], ms: str, **agg
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], rank: str) -> DataFrame:
-    """Number all rows of each key from 1, for any order and any distribution of values.
-
-    The slices are Spark's own sampled ranges, written down so that a retry cannot move them.
-    """
-    ranges = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    counted = over_preceding(ranges, keys, order, F.col("_range"), **{rank: (F.sum, F.lit(1))})
-    return counted.withColumn(rank, F.coalesce(rank, F.lit(0)) + 1).drop("_range")
+    """Number all rows of each key from 1, for any order and any distribution of values."""
+    counted = over_preceding(rows, keys, order, SAMPLED, **{rank: (F.sum, F.lit(1))})
+    return counted.withColumn(rank, F.coalesce(rank, F.lit(0)) + 1)

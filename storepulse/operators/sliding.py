@@ -75,6 +75,21 @@ class SlidingWindows:
         )
         return stretches.where(F.greatest(F.lit(0), *names) > 0)
 
+    def merge_equal(self, stretches: DataFrame) -> DataFrame:
+        """Unite stretches that follow each other without a gap and agree in all other columns."""
+        alike = [name for name in stretches.columns if name not in ("first_end", "last_end")]
+        span = F.col("last_end") - F.col("first_end") + self.slide
+        # The time that such stretches have left uncovered so far stays the same along an unbroken run.
+        uncovered = F.col("last_end") - F.sum(span).over(Window.partitionBy(*alike).orderBy("first_end"))
+        runs = stretches.withColumn("run", uncovered).groupBy(*alike, "run")
+        merged = runs.agg(F.min("first_end").alias("first_end"), F.max("last_end").alias("last_end"))
+        return merged.select(stretches.columns)
+
+    def ends_after(self, ms: ColumnOrName) -> Column:
+        """Generator: the end of every window that holds an instant."""
+        start = floor_div(ms, self.slide) * self.slide
+        return F.explode(F.sequence(start + self.slide, start + self.length, F.lit(self.slide)))
+
     def each_end(self) -> Column:
         """Generator: the end of every window in a stretch."""
         return F.explode(F.sequence("first_end", "last_end", F.lit(self.slide)))

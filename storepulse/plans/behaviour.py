@@ -1,6 +1,6 @@
 """What visitors do in the app, and how that turns into orders."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.numbers import amount, floor_div, money_total, total
@@ -168,18 +168,66 @@ def sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         F.count_distinct("uid").alias("accounts"),
         F.sum("coupons").alias("coupons"),
         F.sum("item_clicks").alias("item_clicks"),
-        F.min("entry")["page_id"].alias("entry_page_id"),
-        F.max("exit")["page_id"].alias("exit_page_id"),
+        *_entry_and_exit(F.col("entry"), F.col("exit")),
     )
 
 
-def item_clicks(events: DataFrame) -> DataFrame:
-    """The clicks that name a device and an item."""
-    return events.where(F.col("event_id") == CLICK).select("log_id", "mid", "item_id", "ts").dropna()
+def _entry_and_exit(entry: Column, last: Column) -> list[Column]:
+    ends = {"entry": F.min(entry), "exit": F.max(last)}
+    return [event[name].alias(f"{end}_{name}") for name in ("page_id", "log_id") for end, event in ends.items()]
 
 
-def trending_items(placed: DataFrame, windows: SlidingWindows = TRENDING_WINDOWS, limit: int = 10) -> DataFrame:
-    """For each window, the items that the most devices clicked, from ``item_clicks`` placed in blocks."""
-    stretches = windows.counts(placed, ["item_id"], {"devices": F.col("mid"), "click_count": F.col("log_id")})
-    counts = stretches.select(windows.each_end().alias("window_end"), "item_id", "devices", "click_count")
-    return top_by(counts, ["window_end"], [F.desc("devices"), F.desc("click_count"), "item_id"], limit, "item_rank")
+def extend_sessions(stored: DataFrame, arrived: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """The visits that result from adding the ``sessions`` of new events to ``stored`` ones, from their totals alone.
+
+    ``absorbed`` lists the stored visits in each. Accounts do not add up, and are left to the caller.
+    """
+    pieces = arrived.unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+    in_time = Window.partitionBy("mid").orderBy("start_ts", "entry_log_id")
+    pause = F.col("start_ts") - F.max("end_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = pieces.withColumn("opens", F.when(pause.isNull() | (pause > gap), F.col("start_ts")))
+    visits = marked.withColumn("visit", F.max("opens").over(in_time)).groupBy("mid", "visit").agg(
+        F.max("end_ts").alias("end_ts"),
+        *(F.sum(name).alias(name) for name in ("event_count", "coupons", "item_clicks")),
+        *_entry_and_exit(
+            F.expr("struct(start_ts, entry_log_id AS log_id, entry_page_id AS page_id)"),
+            F.expr("struct(end_ts, exit_log_id AS log_id, exit_page_id AS page_id)"),
+        ),
+        F.expr("collect_list(struct(start_ts, end_ts, accounts)) FILTER (WHERE is_stored) AS absorbed"),
+        F.expr("bool_or(is_stored IS NULL) AS changed"),
+    )
+    return visits.where("changed").drop("changed").withColumnRenamed("visit", "start_ts")
+
+
+def with_session_accounts(visits: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Add ``accounts`` to extended visits, from ``sightings`` (mid, uid, ts, is_new) of accounts on devices.
+
+    A visit that continues one stored visit gains the accounts that were not in it before, and needs
+    the sightings of just the newly seen accounts. One that unites several needs all of its sightings.
+    """
+    days = visits.withColumn("day", F.explode(F.sequence(day_of("start_ts"), day_of("end_ts"))))
+    same_day = sightings.withColumn("day", day_of("ts")).join(days, ["mid", "day"])
+    inside = same_day.where("ts BETWEEN start_ts AND end_ts")
+    accounts = inside.groupBy("mid", "start_ts", "uid").agg(F.bool_and("is_new").alias("is_new"))
+    counts = accounts.groupBy("mid", "start_ts").agg(F.count("*").alias("seen"), F.count_if("is_new").alias("gained"))
+    counted = visits.join(counts, ["mid", "start_ts"], "left").fillna(0, ["seen", "gained"])
+    return counted.withColumn("accounts", F.expr("IF(size(absorbed) = 1, absorbed[0].accounts + gained, seen)"))
+
+
+def click_counts(events: DataFrame, windows: SlidingWindows = TRENDING_WINDOWS) -> DataFrame:
+    """The exact ``devices`` and ``click_count`` of each item in each window. Works on tables and on streams."""
+    clicks = events.where(F.col("event_id") == CLICK).select("log_id", "mid", "item_id", "ts").dropna()
+    in_windows = [windows.ends_after("ts").alias("window_end"), "item_id"]
+    devices = clicks.select(*in_windows, "mid").dropDuplicates()
+    both = devices.unionByName(clicks.dropDuplicates(["log_id"]).select(*in_windows), allowMissingColumns=True)
+    return both.groupBy("window_end", "item_id").agg(
+        F.count("mid").alias("devices"), F.count_if(F.isnull("mid")).alias("click_count")
+    )
+
+
+def trending_items(counts: DataFrame, limit: int = 10) -> DataFrame:
+    """For each window, the items that the most devices clicked. Of an item's several counts, the highest holds."""
+    newest = counts.groupBy("log_date", "window_end", "item_id").agg(
+        F.max("devices").alias("devices"), F.max("click_count").alias("click_count")
+    )
+    return top_by(newest, ["window_end"], [F.desc("devices"), F.desc("click_count"), "item_id"], limit, "item_rank")

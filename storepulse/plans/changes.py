@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.functions.masking import masked_recipient
 from storepulse.functions.payloads import last_wins_map
 from storepulse.functions.times import date_text, parse_time
 from storepulse.operators.keyed import first_by, look_up
-from storepulse.operators.ordered import id_slice, over_preceding, time_slice, with_previous
+from storepulse.operators.ordered import SAMPLED, over_preceding, time_slice, with_previous
 from storepulse.session import materialize
 from storepulse.sources.datasets import ORDER_FIELDS
 
@@ -52,8 +53,8 @@ def table_changes(
 
 
 def initial_order_states(orders: DataFrame) -> DataFrame:
-    """Stored orders as the states from before the feed's first entry."""
-    return orders.dropDuplicates(["id"]).selectExpr(
+    """Stored orders as the states from before the feed's first entry, with the recipient masked."""
+    return orders.withColumns(masked_recipient()).dropDuplicates(["id"]).selectExpr(
         *ORDER_FIELDS,
         "CAST(map() AS MAP<STRING, STRING>) AS other_columns",
         "CAST(NULL AS BIGINT) AS entry_id",
@@ -63,7 +64,7 @@ def initial_order_states(orders: DataFrame) -> DataFrame:
 
 
 def order_states(entries: DataFrame, database: str = DATABASE) -> DataFrame:
-    """The state that each change leaves its order in. Columns added to the source go to ``other_columns``."""
+    """The state that each change leaves its order in, masked. Columns added to the source go to ``other_columns``."""
     images = row_images(row_changes(entries, database, [ORDER_TABLE], WRITES_AND_DELETES))
     unknown = F.map_filter("image", lambda name, _: ~name.isin(*ORDER_FIELDS))
     states = images.withColumn("other_columns", unknown).selectExpr(
@@ -72,7 +73,7 @@ def order_states(entries: DataFrame, database: str = DATABASE) -> DataFrame:
         *COMMIT_ORDER,
         "event_type = 'DELETE' AS deleted",
     )
-    return states.where("id IS NOT NULL")
+    return states.where("id IS NOT NULL").withColumns(masked_recipient())
 
 
 def _user_changes(entries: DataFrame, fields: Sequence[str], database: str) -> DataFrame:
@@ -89,7 +90,7 @@ def level_history(users: DataFrame, entries: DataFrame, database: str = DATABASE
     """Every unbroken stretch in which a user existed with one level, numbered and with its validity."""
     initial = users.selectExpr("id AS user_id", "struct(user_level) AS state")
     changes = materialize(_user_changes(entries, ["user_level"], database))
-    compared = with_previous(changes, ["user_id"], COMMIT_ORDER, id_slice("entry_id"), ["state"])
+    compared = with_previous(changes, ["user_id"], COMMIT_ORDER, SAMPLED, ["state"])
     turns = compared.join(initial.toDF("user_id", "initial"), "user_id", "left").where(
         "state IS DISTINCT FROM IF(previous IS NULL, initial, previous.state)"
     )
@@ -97,7 +98,7 @@ def level_history(users: DataFrame, entries: DataFrame, database: str = DATABASE
     # A turn closes the stretch numbered by the openings before it, and may open the next.
     timeline = materialize(turns.select(changes.columns).unionByName(initial, allowMissingColumns=True))
     openings = (F.sum, F.isnotnull("state").cast("int"))
-    counted = over_preceding(timeline, ["user_id"], COMMIT_ORDER, id_slice("entry_id"), opened=openings)
+    counted = over_preceding(timeline, ["user_id"], COMMIT_ORDER, SAMPLED, opened=openings)
     ends = counted.fillna({"opened": 0}).selectExpr("*", "stack(2, opened, false, opened + 1, true) AS (number, opens)")
     stretches = ends.where("IF(opens, state IS NOT NULL, number > 0)")
     return stretches.groupBy("user_id", F.col("number").cast("int").alias("version_no")).agg(
@@ -116,7 +117,7 @@ def buyers_at_order_time(entries: DataFrame, users: DataFrame, database: str = D
         materialize(orders.unionByName(changes, allowMissingColumns=True)),
         ["user_id"],
         COMMIT_ORDER,
-        id_slice("entry_id"),
+        SAMPLED,
         latest=(F.max, F.when(F.isnull("order_id"), F.struct(*COMMIT_ORDER, "state"))),
     )
     initial = users.selectExpr("id AS user_id", "struct(user_level, gender) AS initial")
@@ -130,10 +131,9 @@ def status_transitions(entries: DataFrame, database: str = DATABASE) -> DataFram
     """How often orders go from one status to the next, with the exact median, 90th percentile and longest wait."""
     changes = table_changes(entries, ORDER_TABLE, WRITES, ["order_status"], database).where("order_status IS NOT NULL")
     statuses = materialize(changes.select("id", *COMMIT_ORDER, "order_status", F.unix_millis("change_ts").alias("ms")))
-    slices = id_slice("entry_id")
-    compared = with_previous(statuses, ["id"], COMMIT_ORDER, slices, ["order_status"])
+    compared = with_previous(statuses, ["id"], COMMIT_ORDER, SAMPLED, ["order_status"])
     entered = materialize(compared.where("order_status IS DISTINCT FROM previous.order_status").drop("previous"))
-    moves = with_previous(entered, ["id"], COMMIT_ORDER, slices, ["order_status", "ms"]).selectExpr(
+    moves = with_previous(entered, ["id"], COMMIT_ORDER, SAMPLED, ["order_status", "ms"]).selectExpr(
         "previous.order_status AS from_status", "order_status AS to_status", "ms - previous.ms AS wait"
     )
 
@@ -149,32 +149,26 @@ def status_transitions(entries: DataFrame, database: str = DATABASE) -> DataFram
     )
 
 
-def payment_changes(entries: DataFrame, database: str = DATABASE) -> DataFrame:
-    """The order changes that bear on payment. An insert of an unpaid order sets a ``deadline``."""
-    changes = table_changes(entries, ORDER_TABLE, WRITES, ["order_status", "user_id", "expire_time"], database)
-    awaits_payment = F.expr("event_type = 'INSERT' AND order_status = 'unpaid'")
-    return changes.withColumns(
-        {
-            "deadline": F.when(awaits_payment, parse_time("expire_time")),
-            "change_date": date_text(F.unix_millis("change_ts")),
-        }
+def payment_deadlines(entries: DataFrame, database: str = DATABASE) -> DataFrame:
+    """Each ``deadline`` that an insert of an unpaid order has set, and whether it is ``missed`` as things stand.
+
+    Only that of an order's first insert can be missed. Works on tables and on streams.
+    """
+    images = row_images(row_changes(entries, database, [ORDER_TABLE], WRITES))
+    fields = {name: F.col("image")[name] for name in ("id", "order_status", "user_id", "expire_time")}
+    is_insert, settles = F.col("event_type") == "INSERT", F.col("order_status").isin("paid", "cancelled")
+    rows = images.withColumns(fields).where(F.isnotnull("id") & (is_insert | settles))
+    deadline = F.when(is_insert & (F.col("order_status") == "unpaid"), parse_time("expire_time"))
+    orders = rows.withColumn("deadline", deadline).groupBy("id").agg(
+        F.min(F.when(is_insert, F.struct(*COMMIT_ORDER, "deadline", "user_id", "expire_time"))).alias("placed"),
+        F.min(F.when(settles, F.col("change_ts"))).alias("settled_at"),
+        F.max(F.when(F.col("order_status") == "paid", F.col("change_ts"))).alias("paid_at"),
+        F.collect_set("deadline").alias("deadlines"),
     )
-
-
-def overdue_orders(payments: DataFrame, last_deadline: int) -> DataFrame:
-    """The orders due by the instant ``last_deadline`` that were neither paid nor cancelled in time."""
-    insert = F.when(F.col("event_type") == "INSERT", F.struct(*COMMIT_ORDER, "deadline", "user_id", "expire_time"))
-    orders = payments.groupBy(F.col("id").alias("order_id")).agg(
-        F.min(insert).alias("placed"),
-        F.expr("min(change_ts) FILTER (WHERE order_status IN ('paid', 'cancelled')) AS settled_at"),
-        F.expr("max(change_ts) FILTER (WHERE order_status = 'paid') AS paid_at"),
-    )
-    deadline = F.timestamp_millis("placed.deadline")
-    unsettled = orders.where(F.isnull("settled_at") | (F.col("settled_at") > deadline))
-    return unsettled.where(F.col("placed.deadline") <= last_deadline).select(
-        "order_id",
-        "placed.user_id",
-        "placed.expire_time",
-        F.coalesce(F.col("paid_at") > deadline, F.lit(False)).alias("paid_late"),
-        date_text("placed.deadline").alias("expire_date"),
+    return orders.withColumn("deadline", F.explode("deadlines")).select(
+        F.col("id").alias("order_id"),
+        *("deadline", "placed.user_id", "placed.expire_time"),
+        F.expr("deadline <=> placed.deadline AND nvl(settled_at > timestamp_millis(deadline), true) AS missed"),
+        F.expr("nvl(paid_at > timestamp_millis(deadline), false) AS paid_late"),
+        date_text("deadline").alias("expire_date"),
     )

@@ -57,11 +57,11 @@ def alert_id(ms: ColumnOrName) -> Column:
     return F.concat_ws(":", "mid", floor_div(ms, MINUTE))
 
 
-def suspect_blocks(placed: DataFrame, rule: CouponRule = STANDARD_RULE, despite_clicks: bool = False) -> DataFrame:
-    """The few ``(mid, block)`` in which a window can alert, or could if it were not for clicks.
+def crowded_blocks(placed: DataFrame, rule: CouponRule = STANDARD_RULE, despite_clicks: bool = False) -> DataFrame:
+    """The ``(mid, block)`` with enough coupons, not all from one account. Works on tables and on streams.
 
-    A block needs enough coupons, not all from one account, and a window's length between two
-    clicks. That takes five numbers per block, so all traffic is screened in one combining pass.
+    ``has_click_gap`` says whether a window's length lies between two clicks there. That takes five
+    numbers per block, so all traffic is screened in one combining pass.
     """
     length = rule.windows.length
     kinds = [COUPON] if despite_clicks else [COUPON, CLICK]
@@ -77,8 +77,13 @@ def suspect_blocks(placed: DataFrame, rule: CouponRule = STANDARD_RULE, despite_
         F.expr(f"max(IF(click < 0, click, -{length})) AS click_before"),
         F.expr(f"min(IF(click >= 0, click, {length})) AS click_after"),
     )
-    possible = f"most_accounts >= {rule.min_accounts} AND click_after - click_before > {length}"
-    return summaries.where(possible).select("mid", "block")
+    crowded = summaries.where(F.col("most_accounts") >= rule.min_accounts)
+    return crowded.selectExpr("mid", "block", f"click_after - click_before > {length} AS has_click_gap")
+
+
+def suspect_blocks(placed: DataFrame, rule: CouponRule = STANDARD_RULE, despite_clicks: bool = False) -> DataFrame:
+    """The few ``(mid, block)`` in which a window can alert, or could if it were not for clicks."""
+    return crowded_blocks(placed, rule, despite_clicks).where("has_click_gap").select("mid", "block")
 
 
 def suspect_events(events: DataFrame, rule: CouponRule = STANDARD_RULE, despite_clicks: bool = False) -> DataFrame:
@@ -155,15 +160,16 @@ def last_alert_per_minute(stretches: DataFrame) -> DataFrame:
     return by_minute.agg(F.max(F.least("last_end", (F.col("minute") + 1) * MINUTE)).alias("window_end")).drop("minute")
 
 
-def stamp_alerts(alerts: DataFrame, ms: Column) -> DataFrame:
-    """Give alerts their time, and the id and date that follow from it."""
+def stamp_alerts(alerts: DataFrame) -> DataFrame:
+    """Give alerts the last instant of their window as their time, and the id and date that follow from it."""
+    ms = F.col("window_end") - 1
     return alerts.withColumns({"ts": ms, "doc_id": alert_id(ms), "log_date": date_text(ms)})
 
 
 def alerts(suspects: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
     """One alert per device and minute, from its last alerting window and stamped with that window's last instant."""
     chosen = last_alert_per_minute(alerting_stretches(suspects, rule))
-    return stamp_alerts(with_evidence(chosen, suspects, rule), F.col("window_end") - 1)
+    return stamp_alerts(with_evidence(chosen, suspects, rule))
 
 
 def account_stretches(stretches: DataFrame, suspects: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:

@@ -1,10 +1,10 @@
 """The dashboard's activity figures, from the daily-active table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.functions.numbers import total
-from storepulse.functions.times import format_day, format_hour
+from storepulse.functions.numbers import floor_div, total
+from storepulse.functions.times import HOUR, format_day, format_hour
 from storepulse.operators.calendar import day_axis, with_hours
 
 # The headline metrics: their ids and the labels that the dashboard shows.
@@ -38,7 +38,11 @@ def headline_totals(daily_actives: DataFrame, dates: DataFrame) -> DataFrame:
     """The two headline figures for each ``report_date`` in ``dates``, as ``(id, name, value)`` rows."""
     active = daily_totals(daily_actives).toDF("report_date", ACTIVE_METRIC)
     new = new_device_totals(daily_actives).toDF("report_date", NEW_METRIC)
-    counts = dates.join(active, "report_date", "left").join(new, "report_date", "left").fillna(0)
+    return headline_figures(dates.join(active, "report_date", "left").join(new, "report_date", "left").fillna(0))
+
+
+def headline_figures(counts: DataFrame) -> DataFrame:
+    """Each date's two counts as labelled ``(id, name, value)`` rows."""
     figures = (
         F.struct(F.lit(metric).alias("id"), F.lit(label).alias("name"), F.col(metric).cast("string").alias("value"))
         for metric, label in METRIC_LABELS.items()
@@ -82,3 +86,70 @@ def hourly_chart(daily_actives: DataFrame) -> DataFrame:
     dates = daily_actives.select(F.col("log_date").alias("report_date")).distinct()
     axis = with_hours(dates).select("report_date", format_hour("hour").alias("log_hour"))
     return axis.join(today_against_yesterday(daily_actives), ["report_date", "log_hour"], "left").fillna(0)
+
+
+def active_hours(launches: DataFrame) -> DataFrame:
+    """Each device and ``hour`` since the epoch with a launch, once. Works on tables and on streams."""
+    return launches.where("mid IS NOT NULL").select("mid", floor_div("ts", HOUR).alias("hour")).dropDuplicates()
+
+
+def _per_day_and_ever(hours: DataFrame) -> DataFrame:
+    """Each row once for its ``day``, in which it can make a device active, and once without, to make it new."""
+    return hours.withColumn("day", F.explode(F.array(floor_div("hour", 24), F.lit(None))))
+
+
+def _hourly_sums(firsts: DataFrame, weight: Column, *keys: str) -> DataFrame:
+    sums = firsts.groupBy("hour", *keys).agg(
+        total(F.when(F.isnotnull("day"), weight)).alias("hour_dau"),
+        total(F.when(F.isnull("day"), weight)).alias("hour_new_mid"),
+    )
+    day, hour_of_day = floor_div("hour", 24), F.pmod("hour", F.lit(24))
+    return sums.withColumns({"log_date": format_day(day), "log_hour": format_hour(hour_of_day)})
+
+
+def sum_counts(parts: DataFrame) -> DataFrame:
+    """Add up hourly counts and their changes, and put each date's totals beside them. Empty hours have no row."""
+    hours = parts.groupBy("log_date", "log_hour").agg(*(F.sum(f"hour_{m}").alias(f"hour_{m}") for m in METRIC_LABELS))
+    of_date = {metric: F.sum(f"hour_{metric}").over(Window.partitionBy("log_date")) for metric in METRIC_LABELS}
+    return hours.where("hour_dau > 0").withColumns(of_date)
+
+
+def activity_counts(launches: DataFrame) -> DataFrame:
+    """Active and new devices by UTC date and hour of first launch, from launches or daily actives."""
+    hours = launches.where("mid IS NOT NULL").withColumn("hour", floor_div("ts", HOUR))
+    firsts = _per_day_and_ever(hours).groupBy("mid", "day").agg(F.min("hour").alias("hour"))
+    return sum_counts(_hourly_sums(firsts, F.lit(1)))
+
+
+def count_changes(hours: DataFrame) -> DataFrame:
+    """How the hourly counts move in a ``revision``, from all ``active_hours`` of devices where one ``is_new``."""
+    firsts = _per_day_and_ever(hours).groupBy("mid", "day", "revision").agg(
+        F.min("hour").alias("now"), F.expr("min(hour) FILTER (WHERE NOT is_new) AS before")
+    )
+    moves = firsts.where("now IS DISTINCT FROM before").selectExpr("*", "stack(2, now, 1, before, -1) AS (hour, sign)")
+    return _hourly_sums(moves.where("hour IS NOT NULL"), F.col("sign"), "revision")
+
+
+def with_previous_date(dates: DataFrame) -> DataFrame:
+    """Add the ``previous_date`` that each ``report_date`` is compared with."""
+    return dates.withColumn("previous_date", F.date_sub(F.to_date("report_date"), 1).cast("string"))
+
+
+def day_summary(counts: DataFrame, report_date: str, previous_date: str) -> DataFrame:
+    """One row with both dates' totals and 24 hourly counts, from ``activity_counts``. What is absent is 0."""
+
+    def devices(day: str, metric: str = ACTIVE_METRIC, hours: str = "true") -> Column:
+        return F.expr(f"coalesce(sum(hour_{metric}) FILTER (WHERE log_date = '{day}' AND {hours}), 0)")
+
+    def chart(day: str) -> Column:
+        return F.array(*(devices(day, hours=f"log_hour = '{hour:02}'") for hour in range(24)))
+
+    return counts.agg(
+        F.lit(report_date).alias("report_date"),
+        F.lit(previous_date).alias("previous_date"),
+        devices(report_date).alias("dau"),
+        devices(previous_date).alias("previous_dau"),
+        devices(report_date, NEW_METRIC).alias("new_mid"),
+        chart(report_date).alias("today_hours"),
+        chart(previous_date).alias("yesterday_hours"),
+    )

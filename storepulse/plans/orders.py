@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.functions.masking import mask_name, mask_phones
+from storepulse.functions.masking import masked_recipient
 from storepulse.functions.numbers import MONEY_TOTAL, amount, floor_div, line_amount, money_total
 from storepulse.functions.times import (
     MINUTE,
@@ -43,15 +43,11 @@ def dated_orders(orders: DataFrame) -> DataFrame:
 
 
 def masked_orders(orders: DataFrame) -> DataFrame:
-    """Typed orders that are safe to store. ``create_date`` is null if the time is not valid.
-
-    Buyers also leave phone numbers in the comment and the address, so those are masked as well.
-    """
+    """Typed orders that are safe to store. ``create_date`` is null if the time is not valid."""
     valid_time = F.when(parse_time("create_time").isNotNull(), F.col("create_time"))
     return orders.withColumns(
         {
-            "consignee": mask_name("consignee"),
-            **{name: mask_phones(name) for name in ("consignee_tel", "order_comment", "delivery_address")},
+            **masked_recipient(),
             "total_amount": amount("total_amount").cast("double"),
             "create_date": date_part(valid_time),
             "create_hour": hour_part(valid_time),
@@ -139,10 +135,27 @@ def hourly_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
-def province_revenue(distinct_orders: DataFrame, provinces: DataFrame) -> DataFrame:
-    """Orders, buyers and revenue per ``create_date`` and province."""
-    totals = distinct_orders.groupBy("create_date", "province_id").agg(*_order_totals())
-    return totals.join(provinces, "province_id", "left")
+def revenue_changes(rows: DataFrame) -> DataFrame:
+    """How the totals per date and province move, from orders with a ``sign`` and their buyers' ``orders_now``."""
+    cell = ["create_date", "province_id", "revision"]
+    buyers = rows.groupBy(*cell, "user_id").agg(
+        F.sum("sign").alias("orders"),
+        F.expr("sum(IF(sign > 0, amount, -amount)) AS amount"),
+        F.max("orders_now").alias("orders_now"),
+    )
+    return buyers.groupBy(*cell).agg(
+        F.sum("orders").alias("order_count"),
+        F.expr("count_if(orders_now > 0) - count_if(orders_now - orders > 0) AS buyers"),
+        money_total("amount").alias("amount"),
+    )
+
+
+def province_revenue(parts: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Add up totals and their changes per ``create_date`` and province. One left without orders has no row."""
+    totals = parts.groupBy("create_date", "province_id").agg(
+        *(F.sum(name).alias(name) for name in ("order_count", "buyers", "amount"))
+    )
+    return totals.where("order_count > 0").join(provinces, "province_id", "left")
 
 
 def _order_totals() -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.payloads import field_kinds, read_payloads
 from storepulse.functions.times import HOUR, MINUTE, SECOND, date_text
 from storepulse.operators.keyed import same_key
-from storepulse.operators.ordered import id_slice, over_preceding
+from storepulse.operators.ordered import SAMPLED, over_preceding
 from storepulse.plans.changes import row_images
 from storepulse.plans.ingest import topic_by_text, topic_by_type
 from storepulse.plans.messages import EVENT_FIELDS, LAUNCH_FIELDS, LOG_TOPICS, arrival_date
@@ -64,7 +64,7 @@ def lateness(messages: DataFrame) -> DataFrame:
     """Per log topic and arrival date, how far messages are behind the newest one that came before them."""
     logs = read_payloads(messages.where(F.col("topic").isin(*LOG_TOPICS)), {}).where("ts IS NOT NULL")
     stamps = materialize(logs.select("topic", "message_id", "ts", arrival_date().alias("arrival_date")))
-    ordered = over_preceding(stamps, ["topic"], ["message_id"], id_slice("message_id"), newest=(F.max, F.col("ts")))
+    ordered = over_preceding(stamps, ["topic"], ["message_id"], SAMPLED, newest=(F.max, F.col("ts")))
     behind = F.try_subtract(F.greatest("newest", "ts"), "ts")
     return ordered.groupBy("topic", "arrival_date").agg(
         F.count("*").alias("messages"),

@@ -15,7 +15,7 @@ from storepulse.sources.datasets import CATEGORY_IDS
 MAP_BAND_UNITS = 100
 
 
-def order_side(orders: DataFrame) -> DataFrame:
+def order_side(orders: DataFrame, *further: Column) -> DataFrame:
     """What an order gives to its sales."""
     return orders.select(
         F.col("id").alias("order_id"),
@@ -25,10 +25,11 @@ def order_side(orders: DataFrame) -> DataFrame:
         "province_id",
         date_part("create_time").alias("dt"),
         F.col("change_ts").alias("order_ts"),
+        *further,
     )
 
 
-def line_side(lines: DataFrame) -> DataFrame:
+def line_side(lines: DataFrame, *further: Column) -> DataFrame:
     """What a line gives to its sale. ``order_price`` and ``amount`` are exact, for sums."""
     return lines.select(
         F.col("id").alias("order_detail_id"),
@@ -40,6 +41,7 @@ def line_side(lines: DataFrame) -> DataFrame:
         quantity("sku_num").alias("sku_num"),
         line_amount().alias("amount"),
         F.col("change_ts").alias("line_ts"),
+        *further,
     )
 
 

@@ -10,6 +10,7 @@ from storepulse.operators.ordered import with_rank
 from storepulse.session import materialize, side_by_side
 
 PAGE_ORDER = ("create_time", "order_detail_id")
+GRID_ORDER = ("user_id", "sku_id")
 CHART_GROUPS = ("gender", "age_band")
 
 
@@ -51,16 +52,21 @@ def shares(counts: DataFrame, group: str) -> DataFrame:
     return whole.select(*parts.columns, percent("sale_count", "whole").alias("share_percent"))
 
 
+def _paged(searches: DataFrame) -> DataFrame:
+    """The searches that ask for a page, with the number of rows to ``skip`` and that of the ``last`` one."""
+    size = F.col("page_size").cast("bigint")
+    return searches.where("start_page >= 1 AND page_size >= 1").withColumns(
+        {"skip": (F.col("start_page") - 1) * size, "last": F.col("start_page") * size}
+    )
+
+
 def pages(sales: DataFrame, searches: DataFrame) -> DataFrame:
     """The requested page of each search, with every sale's ``row_no`` among all of its matches.
 
     Matches are only counted per second of the day, which shows the seconds that the page falls
     in. Only their sales are sorted, so a deep page costs no more than the first.
     """
-    size = F.col("page_size").cast("bigint")
-    paged = searches.where("start_page >= 1 AND page_size >= 1").withColumns(
-        {"skip": (F.col("start_page") - 1) * size, "last": F.col("start_page") * size}
-    )
+    paged = _paged(searches)
     seconds = matches(sales, paged).groupBy(*paged.columns, "create_time").count()
     through = F.sum("count").over(Window.partitionBy("search_id").orderBy("create_time"))
     on_page = seconds.withColumn("through", through).where("through > skip AND through - count < last")
@@ -96,3 +102,18 @@ def responses(sales: DataFrame, searches: DataFrame) -> DataFrame:
     return answers.select(
         "search_id", "total", F.size(detail).cast("bigint").alias("page_rows"), F.to_json(response).alias("response")
     )
+
+
+def grid_responses(grid: DataFrame, searches: DataFrame) -> DataFrame:
+    """One JSON ``response`` per search of the sales grid: its ``total``, and the rows of its page as ``detail``.
+
+    Only the keys of the matches are counted and sorted. The wide rows are fetched for the pages alone.
+    """
+    key = ["dt", *GRID_ORDER]
+    found = materialize(matches(grid, searches).select("search_id", *key))
+    numbered = with_rank(found, ["search_id"], GRID_ORDER, "row_no").join(_paged(searches), "search_id")
+    page_rows = grid.join(numbered.where("row_no > skip AND row_no <= last"), key).groupBy("search_id")
+    details = page_rows.agg(F.sort_array(F.collect_list(F.struct("row_no", *grid.columns))).alias("detail"))
+    answers = totals(found.withColumn("sale_count", F.lit(1)), searches).join(details, "search_id", "left")
+    response = F.struct("total", F.coalesce("detail", F.array()).alias("detail"))
+    return answers.select("search_id", "total", F.to_json(response, {"ignoreNullFields": "false"}).alias("response"))

@@ -1,19 +1,28 @@
 """Queries on active devices and the dashboard figures made from them."""
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.jobs import backfills, reports
 from storepulse.plans import activity, dashboard, estimates
-from storepulse.plans.messages import accepted, decode_launches
+from storepulse.plans.messages import accepted, decode_launches, with_date_and_hour
 from storepulse.queries._setup import read, scratch_run, topics_in
 from storepulse.session import materialize
 from storepulse.sources.datasets import Datasets
 from storepulse.sources.warehouse import Warehouse
-from storepulse.streaming.actives import start_daily_actives, start_device_register, start_first_launch_feed
+from storepulse.streaming.actives import (
+    start_activity_counts,
+    start_daily_actives,
+    start_device_register,
+    start_first_launch_feed,
+)
 from storepulse.streaming.chains import start_logs_to_daily_actives
 
 TIME_ZONES = ("UTC", "Asia/Shanghai", "Asia/Kolkata", "America/New_York")
+REPORT_DATES = (date(2024, 2, 15), date(2024, 3, 1), date(2024, 3, 15))
 
 _LAUNCH = ("log_date", "mid", "uid", "app_id", "area", "os", "channel", "log_type", "app_version", "ts", "log_hour")
 
@@ -38,7 +47,8 @@ def dau_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def daily_device_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Feed first launches from Spark's state store into a table that just overwrites by key, and read it back."""
     warehouse, options = scratch_run(spark)
-    start_first_launch_feed(Datasets(spark, sf_dir).stream("topic_messages"), warehouse.daily_actives.upsert, options)
+    messages = Datasets(spark, sf_dir).stream("topic_messages")
+    start_first_launch_feed(messages, warehouse.daily_actives.put, warehouse, options)
     return warehouse.daily_actives.read().select("log_date", "mid", "uid", "ts")
 
 
@@ -57,6 +67,26 @@ def stream_new_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
     return new.select("mid", "first_date", "first_ts", "channel", "area", "os")
 
 
+def stream_headline_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Start the dashboard's counts from stored launches, add the startup topic, and read them back."""
+    data, (warehouse, options) = Datasets(spark, sf_dir), scratch_run(spark)
+    start_activity_counts(data.stream("topic_messages"), data.read("startup_logs"), warehouse, options)
+    return warehouse.activity_counts.read()
+
+
+def dau_for_date(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the daily actives and their counts once, and answer the dashboard's call for three dates."""
+    warehouse = _warehouse_with_daily_actives(spark, sf_dir)
+    backfills.rebuild_activity_counts(warehouse)
+    return reduce(DataFrame.union, (reports.day_summary(warehouse, day) for day in REPORT_DATES))
+
+
+def report_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The dates that the dashboard's date picker offers, each with the day that it is compared with."""
+    launches = Datasets(spark, sf_dir).read("startup_logs").where("mid IS NOT NULL")
+    return dashboard.with_previous_date(dashboard.report_dates(with_date_and_hour(launches)))
+
+
 def dau_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild the daily-active table from stored launches, and read it back."""
     return _warehouse_with_daily_actives(spark, sf_dir).daily_actives.read().select(*_LAUNCH)

@@ -47,7 +47,7 @@ def stream_device_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group arriving events into visits, and read the session table back."""
     warehouse, options = scratch_run(spark)
     start_sessions(Datasets(spark, sf_dir).stream("event_logs"), warehouse, options)
-    return warehouse.sessions.read().drop("end_date")
+    return warehouse.sessions.read().drop("entry_log_id", "exit_log_id", "end_date")
 
 
 def stream_trending_items(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ def coupon_alert_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sliding_event_window(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every device's activity in every five-minute window, with equal neighbouring windows in one row."""
     events = Datasets(spark, sf_dir).read("event_logs").where("mid IS NOT NULL").select(*coupons.EVENT_COLUMNS)
-    return coupons.window_activity(coupons.STANDARD_RULE.windows.place(events.distinct())).drop("block")
+    windows = coupons.STANDARD_RULE.windows
+    return windows.merge_equal(coupons.window_activity(windows.place(events.distinct())).drop("block"))
 
 
 def coupon_alert_filter(spark: SparkSession, sf_dir: str) -> DataFrame:

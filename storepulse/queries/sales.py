@@ -8,9 +8,9 @@ from storepulse.operators.calendar import dates_in
 from storepulse.plans import baskets, relevance, sales, search
 from storepulse.queries._setup import AGE_DATE, read, scratch_run, stored_sales, topics_in
 from storepulse.session import materialize
-from storepulse.sources.datasets import CATEGORY_IDS, CATEGORY_NAMES, Datasets
+from storepulse.sources.datasets import Datasets
 from storepulse.sources.users import UserSource, user_source
-from storepulse.sources.warehouse import Warehouse
+from storepulse.sources.warehouse import GRID_ROW, Warehouse
 from storepulse.streaming.chains import start_changes_to_sales
 from storepulse.streaming.sales import start_sales
 
@@ -120,10 +120,16 @@ def sale_age_share(spark: SparkSession, sf_dir: str) -> DataFrame:
 def user_sku_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the dashboard's sales grid, and read it back."""
     products = Datasets(spark, sf_dir).read("sku_info")
-    grid = backfills.rebuild_sales_grid(stored_sales(spark, sf_dir), products, Warehouse.scratch(spark))
-    product = ("sku_name", "sku_tm_id", *CATEGORY_IDS, *CATEGORY_NAMES, "spu_id")
-    figures = ("sku_num", "order_count", "order_amount")
-    return grid.select("dt", "user_id", "sku_id", *_BUYER, "order_price", *product, *figures)
+    return backfills.rebuild_sales_grid(stored_sales(spark, sf_dir), products, Warehouse.scratch(spark))
+
+
+def sales_grid_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Answer the saved searches from the stored sales grid, and list the rows in the responses."""
+    warehouse, (products, searches) = Warehouse.scratch(spark), read(spark, sf_dir, "sku_info", "search_requests")
+    backfills.rebuild_sales_grid(stored_sales(spark, sf_dir), products, warehouse)
+    page = F.from_json("response", f"detail ARRAY<STRUCT<row_no BIGINT, {GRID_ROW}>>")["detail"]
+    rows = reports.answer_grid_searches(warehouse, searches).select("search_id", "total", F.inline(page))
+    return rows.select("search_id", "row_no", "total", *warehouse.sales_grid.columns)
 
 
 def sales_by_province(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -150,11 +150,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of a ``with`` block."""
-    previous = {name: spark.conf.get(name) for name in values}
+    previous = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in previous.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

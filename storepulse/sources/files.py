@@ -38,7 +38,10 @@ def list_names(spark: SparkSession, location: str) -> list[str]:
     file_system, path = locate(spark, location)
     if not file_system.exists(path):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+    # One call for all names, as a call for each takes seconds in a folder with an entry per batch.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return [each.rpartition("/")[2] for each in listing.split(f",{file_system.getUri().getScheme()}:") if each]
 
 
 def label(spark: SparkSession, location: str, proposed: str) -> str:

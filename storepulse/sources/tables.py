@@ -1,12 +1,14 @@
 """Parquet tables that jobs can write again after a failure without losing or doubling a row.
 
 Plain Parquet has no MERGE, and rewriting a day of data for every micro-batch is neither cheap nor
-safe. So both kinds of table here only ever append, and settle repeated keys when they are read.
+safe. So the tables here only ever add files, and settle repeated keys when they are read.
 Each table has one writer at a time.
 """
 
 import secrets
-from collections.abc import Callable, Container, Sequence
+import time
+import uuid
+from collections.abc import Callable, Collection, Container, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -14,7 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storepulse.operators.calendar import Period, dates_in
+from storepulse.functions.numbers import floor_div
+from storepulse.functions.times import HOUR
+from storepulse.operators.calendar import Periods, dates_in
 from storepulse.operators.keyed import first_by, same_key
 from storepulse.session import cached
 from storepulse.sources import files
@@ -31,11 +35,6 @@ class Scope:
     dates: Container[str] | None = None
     narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-    @classmethod
-    def during(cls, period: Period, ms: str) -> "Scope":
-        """The rows whose instant, which also gives them their date, lies in a period."""
-        return cls(period, lambda rows: rows.where(period.holds(ms)))
-
 
 EVERYTHING = Scope()
 
@@ -45,7 +44,7 @@ class _Table:
     spark: SparkSession
     path: str
     schema: str
-    key: Sequence[str]
+    key: Sequence[str] = ()
     date_column: str | None = None
 
     @cached_property
@@ -57,11 +56,14 @@ class _Table:
         """Whether the table has ever been written to."""
         return files.exists(self.spark, self.path)
 
+    def _dates(self, parent: str) -> set[str]:
+        named = (name.partition("=") for name in files.list_names(self.spark, parent))
+        return {day for name, _, day in named if name == self.date_column}
+
     def _folders(self, parent: str, scope: Scope) -> list[str]:
         if scope.dates is None:
             return [parent] if files.exists(self.spark, parent) else []
-        named = (name.partition("=") for name in files.list_names(self.spark, parent))
-        return [f"{parent}/{name}={day}" for name, _, day in named if name == self.date_column and day in scope.dates]
+        return [f"{parent}/{self.date_column}={day}" for day in sorted(self._dates(parent)) if day in scope.dates]
 
     def _scan(self, schema: str, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(schema)
@@ -69,11 +71,88 @@ class _Table:
 
     def _append(self, rows: DataFrame, *folders: str) -> None:
         folders = (*folders, self.date_column) if self.date_column else folders
-        # Rebalancing gives a quiet date one file and splits a busy date over many tasks. The
-        # attempt id keeps Hadoop from committing what an interrupted write left behind.
-        writer = rows.hint("rebalance", *folders).write.mode("append").partitionBy(*folders)
+        # The attempt id keeps Hadoop from committing what an interrupted write left behind.
+        writer = self._arranged(rows, folders).write.mode("append").partitionBy(*folders)
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(self.path)
 
+    def _arranged(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """Rebalancing gives a quiet date one file, and splits a busy date over many tasks."""
+        return rows.hint("rebalance", *folders)
+
+
+@dataclass(frozen=True)
+class History(_Table):
+    """A job's earlier rows, filed by the hour of their instant ``ms``. After a replay, some are there twice."""
+
+    ms: str = "ts"
+
+    ROWS_PER_TASK = 2_000_000
+    HOURS_PER_TASK = 24
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows."""
+        self._append(rows.select(*self.columns, floor_div(self.ms, HOUR).alias("epoch_hour")), "epoch_hour")
+
+    def scan(self, times: Periods) -> DataFrame:
+        """The rows of these times. The files of other hours are not even listed."""
+        hours = [name.partition("=")[2] for name in files.list_names(self.spark, self.path) if "=" in name]
+        wanted = [f"{self.path}/epoch_hour={hour}" for hour in hours if times.overlap(int(hour) * HOUR, HOUR)]
+        return self._scan(f"{self.schema}, epoch_hour BIGINT", wanted).where(times.holds(self.ms)).select(self.columns)
+
+    def _arranged(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """A backlog of many hours is worth several tasks even if its rows are few."""
+        size, hours = rows.agg(F.count("*"), F.approx_count_distinct("epoch_hour")).first()
+        return rows.repartitionByRange(1 + size // self.ROWS_PER_TASK + hours // self.HOURS_PER_TASK, self.ms)
+
+
+@dataclass(frozen=True)
+class Snapshots(_Table):
+    """A table of totals with few rows per date. A change writes its dates anew, as their next revision.
+
+    A revision is a folder that appears whole, so a reader opens one small folder per date and never
+    sees half of a change.
+    """
+
+    def read(self, scope: Scope = EVERYTHING, before: float = float("inf")) -> DataFrame:
+        """The newest rows in the scope, or those from ``before`` a revision."""
+        folders = []
+        for parent in self._folders(self.path, Scope(self._dates(self.path)) if scope.dates is None else scope):
+            revisions = [int(name.partition("=")[2]) for name in files.list_names(self.spark, parent)]
+            if earlier := [revision for revision in revisions if revision < before]:
+                folders.append(f"{parent}/revision={max(earlier)}")
+        return scope.narrow(self._scan(f"{self.schema}, revision BIGINT", folders)).select(self.columns)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the table hold exactly ``rows``."""
+        self._publish(rows, self._dates(self.path), time.time_ns() // 1_000_000)
+
+    def update(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store and return what ``merge`` makes of ``changes`` together with the stored rows of their dates.
+
+        All changes have one ``revision``, and are merged with the rows from before it. So repeating
+        an update adds nothing twice.
+        """
+        with cached(changes):
+            dates, revision = changes.agg(F.collect_set(self.date_column), F.max("revision")).first()
+            if dates:
+                together = self.read(Scope(dates), revision).unionByName(changes, allowMissingColumns=True)
+                self._publish(merge(together), dates, revision)
+        return self.read(Scope(dates))
+
+    def compact_into(self, path: str) -> None:
+        """Write a copy without earlier revisions."""
+        replace(self, path=path).replace(self.read())
+
+    def _publish(self, rows: DataFrame, dates: Collection[str], revision: int) -> None:
+        draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
+        self._arranged(rows.select(self.columns), [self.date_column]).write.partitionBy(self.date_column).parquet(draft)
+        for day in sorted({*dates, *self._dates(draft)}):
+            written, parent = (f"{root}/{self.date_column}={day}" for root in (draft, self.path))
+            if not files.exists(self.spark, f"{parent}/revision={revision}"):
+                files.make_folder(self.spark, written)
+                files.make_folder(self.spark, parent)
+                files.rename(self.spark, written, f"{parent}/revision={revision}")
+
 
 @dataclass(frozen=True)
 class Journal(_Table):
@@ -90,10 +169,6 @@ class Journal(_Table):
         """Add rows."""
         self._append(rows.select(self.columns))
 
-    def scan(self, scope: Scope = EVERYTHING) -> DataFrame:
-        """The rows in the scope as they were written, repeats included."""
-        return scope.narrow(self._scan(self.schema, self._folders(self.path, scope))).select(self.columns)
-
     def settle(self, rows: DataFrame) -> DataFrame:
         """The one of ``rows`` that counts, for each key."""
         if not self.order:
@@ -102,7 +177,7 @@ class Journal(_Table):
 
     def read(self, scope: Scope = EVERYTHING) -> DataFrame:
         """One row for each key in the scope."""
-        return self.settle(self.scan(scope))
+        return self.settle(scope.narrow(self._scan(self.schema, self._folders(self.path, scope))).select(self.columns))
 
     def compact_into(self, path: str) -> None:
         """Write a copy in few files and without superseded rows."""
@@ -115,17 +190,33 @@ class KeyedTable(_Table):
 
     A write compares its rows, one per key, with the stored ones and appends only the difference,
     so repeating it adds nothing. The first row of a key goes to the ``base`` folder; corrections and
-    removals go to ``patch`` with a rising revision. While patches are few, reading shuffles only them.
+    removals go to ``patch`` with a rising revision. Reading shuffles only the patches. A streaming job,
+    whose state already tells it what has changed, can ``put`` patches without reading anything.
     """
 
     def read(self, scope: Scope = EVERYTHING) -> DataFrame:
         """The current rows in the scope."""
         return self._newest(scope).where("NOT _removed").select(self.columns)
 
-    def revisions(self, scope: Scope = EVERYTHING) -> DataFrame:
-        """Every row that the scope ever held."""
-        base, patches = self._layers(scope)
-        return (base if patches is None else base.union(patches)).select(self.columns)
+    def read_before(self, revision: int, scope: Scope) -> DataFrame:
+        """The rows in the scope as they were before a revision was ``put``, in full or in part."""
+        return self.read(Scope(scope.dates, lambda rows: scope.narrow(rows.where(F.col("_revision") < revision))))
+
+    def base_dates(self) -> set[str]:
+        """The dates that hold rows written otherwise than by ``put``."""
+        return self._dates(f"{self.path}/layer=base")
+
+    def put(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Store ``rows`` over those of lower ``revision``, and drop the keys that are only in ``removed``.
+
+        Revisions are epoch milliseconds. Putting the same rows again changes nothing.
+        """
+        patches = rows.select(*self.columns, "revision", F.lit(False).alias("_removed"))
+        if removed is not None:
+            known = [name for name in self.columns if name in removed.columns]
+            removals = removed.select(*known, "revision", F.lit(True).alias("_removed"))
+            patches = patches.unionByName(removals, allowMissingColumns=True)
+        self._append(patches.withColumnRenamed("revision", "_revision").withColumn("layer", F.lit("patch")), "layer")
 
     def sync(self, rows: DataFrame, scope: Scope = EVERYTHING) -> None:
         """Make the scope hold exactly ``rows``, which must all lie in it. The rest is left alone."""
@@ -164,7 +255,7 @@ class KeyedTable(_Table):
 
     def _layers(self, scope: Scope) -> tuple[DataFrame, DataFrame | None]:
         def scan(folders: list[str]) -> DataFrame:
-            rows = self._scan(f"{self.schema}, _revision INT, _removed BOOLEAN, layer STRING", folders)
+            rows = self._scan(f"{self.schema}, _revision BIGINT, _removed BOOLEAN, layer STRING", folders)
             return scope.narrow(rows).select(*self.columns, "_revision", "_removed")
 
         base, patches = (self._folders(f"{self.path}/layer={layer}", scope) for layer in ("base", "patch"))
@@ -174,7 +265,8 @@ class KeyedTable(_Table):
         base, patches = self._layers(scope)
         if patches is None:
             return base
-        return self._by_keys(base, patches, "left_anti").union(first_by(patches, self.key, [F.desc("_revision")]))
+        newest = first_by(patches, self.key, [F.desc("_revision"), "_removed"])
+        return self._by_keys(base, patches, "left_anti").union(newest)
 
     def _beside_stored(self, rows: DataFrame, scope: Scope, how: str) -> DataFrame:
         row = f"struct({', '.join(self.columns)})"
@@ -193,4 +285,4 @@ class KeyedTable(_Table):
         self._append(revised, "layer")
 
     def _create(self, rows: DataFrame) -> None:
-        self._append(rows.selectExpr(*self.columns, "0 AS _revision", "false AS _removed", "'base' AS layer"), "layer")
+        self._append(rows.selectExpr(*self.columns, "0L AS _revision", "false AS _removed", "'base' AS layer"), "layer")

@@ -8,13 +8,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.session import scratch_folder
-from storepulse.sources.datasets import ORDER_FIELDS, text_columns
-from storepulse.sources.tables import Journal, KeyedTable
+from storepulse.sources.datasets import CATEGORY_IDS, CATEGORY_NAMES, ORDER_FIELDS, text_columns
+from storepulse.sources.tables import Journal, KeyedTable, Snapshots
 
 _LOG_TEXT = text_columns("mid", "uid", "app_id", "area", "os", "log_type")
 _LOG_TIME = "ts BIGINT, log_date STRING, log_hour STRING"
 
 DAILY_ACTIVE = f"log_id BIGINT, {_LOG_TEXT}, channel STRING, app_version STRING, {_LOG_TIME}"
+ACTIVITY_COUNT = "log_date STRING, log_hour STRING, hour_dau BIGINT, hour_new_mid BIGINT, dau BIGINT, new_mid BIGINT"
 DEVICE = "mid STRING, known BOOLEAN, first_date STRING, first_ts BIGINT, log_id BIGINT, " + text_columns(
     "channel", "area", "os"
 )
@@ -28,7 +29,8 @@ ALERT = (
 )
 SESSION = (
     "mid STRING, start_ts BIGINT, end_ts BIGINT, event_count BIGINT, accounts BIGINT, coupons BIGINT, "
-    "item_clicks BIGINT, entry_page_id STRING, exit_page_id STRING, end_date STRING"
+    "item_clicks BIGINT, entry_page_id STRING, exit_page_id STRING, entry_log_id BIGINT, exit_log_id BIGINT, "
+    "end_date STRING"
 )
 TRENDING_ITEM = "window_end BIGINT, item_rank INT, item_id STRING, devices BIGINT, click_count BIGINT, log_date STRING"
 SALE = (
@@ -36,6 +38,11 @@ SALE = (
     "user_gender STRING, user_age INT, user_level STRING, sku_price DOUBLE, sku_name STRING, dt STRING, "
     "sku_num BIGINT, province_id STRING, order_price DECIMAL(18,2), amount DECIMAL(38,2)"
 )
+GRID_ROW = (
+    f"{text_columns('dt', 'user_id', 'sku_id', 'user_gender')}, user_age INT, user_level STRING, "
+    f"order_price DECIMAL(18,2), {text_columns('sku_name', 'sku_tm_id', *CATEGORY_IDS, *CATEGORY_NAMES, 'spu_id')}, "
+    "sku_num BIGINT, order_count BIGINT, order_amount DECIMAL(38,2)"
+)
 ORDER_STATE = (
     f"{text_columns(*ORDER_FIELDS)}, other_columns MAP<STRING, STRING>, entry_id BIGINT, row_no INT, deleted BOOLEAN"
 )
@@ -50,6 +57,7 @@ QUARANTINED = "arrival_date STRING, topic STRING, message_id BIGINT, row_no INT,
 # The tables that streaming jobs add small files to.
 STREAMED_TABLES = (
     "daily_actives",
+    "activity_counts",
     "devices",
     "events",
     "coupon_alerts",
@@ -81,6 +89,11 @@ class Warehouse:
         """Each device's first launch of each date."""
         return self.table("daily_actives", DAILY_ACTIVE, ["mid"], "log_date")
 
+    @property
+    def activity_counts(self) -> Snapshots:
+        """Active and new devices per date and hour, which is all that the dashboard polls."""
+        return Snapshots(self.spark, self.path("activity_counts"), ACTIVITY_COUNT, date_column="log_date")
+
     @property
     def devices(self) -> KeyedTable:
         """Every device: ``known`` from stored history, or with the launch that made it new."""
@@ -99,7 +112,7 @@ class Warehouse:
 
     @property
     def instant_alerts(self) -> KeyedTable:
-        """One coupon alert per device and minute of the wall clock."""
+        """One coupon alert per device and minute of arrival, stamped with when it was raised."""
         return self.table("instant_alerts", ALERT, ["doc_id"], "log_date")
 
     @property
@@ -108,15 +121,20 @@ class Warehouse:
         return self.table("sessions", SESSION, ["mid", "start_ts"], "end_date")
 
     @property
-    def trending_items(self) -> KeyedTable:
+    def trending_items(self) -> Snapshots:
         """The most clicked items of each window."""
-        return self.table("trending_items", TRENDING_ITEM, ["window_end", "item_rank"], "log_date")
+        return Snapshots(self.spark, self.path("trending_items"), TRENDING_ITEM, date_column="log_date")
 
     @property
     def sales(self) -> KeyedTable:
         """The wide sale table."""
         return self.table("sales", SALE, ["order_detail_id"], "dt")
 
+    @property
+    def sales_grid(self) -> KeyedTable:
+        """Each buyer's daily purchases per product, in the columns that the dashboard's grid shows."""
+        return self.table("sales_grid", GRID_ROW, ["user_id", "sku_id"], "dt")
+
     @property
     def order_states(self) -> Journal:
         """Each order as its latest change left it. Deletes stay, so that no late update revives an order."""
@@ -134,9 +152,9 @@ class Warehouse:
         return self.table("overdue_orders", OVERDUE_ORDER, ["order_id"], "expire_date")
 
     @property
-    def province_revenue(self) -> KeyedTable:
+    def province_revenue(self) -> Snapshots:
         """Each date's orders, buyers and revenue per province."""
-        return self.table("province_revenue", PROVINCE_REVENUE, ["province_id"], "create_date")
+        return Snapshots(self.spark, self.path("province_revenue"), PROVINCE_REVENUE, date_column="create_date")
 
     def quarantine(self, job: str) -> Journal:
         """The messages that a job could not use."""

@@ -1,4 +1,4 @@
-"""Keep the daily actives and the device register up to date from the startup topic."""
+"""Keep the daily actives, the device register and the dashboard's counts up to date from the startup topic."""
 
 from collections.abc import Callable
 
@@ -7,17 +7,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.functions.times import date_text
-from storepulse.operators.keyed import first_by
-from storepulse.plans.activity import LOG_ORDER, first_launches
-from storepulse.plans.messages import LAUNCH_FIELDS, accepted, decode_launches, with_date_and_hour
+from storepulse.plans import dashboard
+from storepulse.plans.activity import LOG_ORDER
+from storepulse.plans.messages import accepted, decode_launches, rejected, with_date_and_hour
 from storepulse.sources.warehouse import Warehouse
 from storepulse.streaming.runner import RunOptions, Stage
+from storepulse.streaming.state import batch_time, first_so_far, seed, start_with_quarantine
 
 INTERVAL = "5 seconds"
 
 
-def _precedes(new: Column, stored: Column, time: str) -> Column:
-    return F.array(new[time], new["log_id"]) < F.array(stored[time], stored["log_id"])
+def _stage(name: str, warehouse: Warehouse, options: RunOptions) -> Stage:
+    return Stage(warehouse.spark, name, options, INTERVAL, uses_state_store=True)
+
+
+def _precedes(new: Column, stored: Column) -> Column:
+    return F.array(new["ts"], new["log_id"]) < F.array(stored["ts"], stored["log_id"])
+
+
+def _start_first_launches(
+    stage: Stage, messages: DataFrame, store: Callable[[DataFrame], None], warehouse: Warehouse, time_zone: str
+) -> StreamingQuery:
+    decoded, columns = decode_launches(messages), warehouse.daily_actives.columns
+    launches = with_date_and_hour(accepted(decoded), time_zone).select(columns)
+
+    def step(firsts: DataFrame, _: int) -> None:
+        stage.preview(firsts.select(columns))
+        store(firsts)
+
+    firsts = first_so_far(launches, ["log_date", "mid"], LOG_ORDER)
+    return start_with_quarantine(stage, warehouse, firsts, step, rejected(decoded))
 
 
 def start_daily_actives(
@@ -25,52 +44,67 @@ def start_daily_actives(
 ) -> StreamingQuery:
     """Store each device's first launch of each date in ``time_zone``.
 
-    A batch is compared with the stored rows of its own dates and devices only. Devices already
-    seen that day are dropped, unless the launch that arrives late was the earlier one.
+    The state store drops devices already seen that day, unless a late launch was the earlier one.
+    The table is read only for dates that a backfill has written too, which the state knows nothing of.
     """
-    stage = Stage(warehouse.spark, "daily_actives", options, INTERVAL)
     table = warehouse.daily_actives
 
-    def store(batch: DataFrame, _: int) -> None:
-        launches = first_launches(accepted(batch), time_zone).select(table.columns)
-        stage.preview(launches)
-        table.upsert(launches, replaces=lambda new, stored: _precedes(new, stored, "ts"))
+    def store(firsts: DataFrame) -> None:
+        backfilled = table.base_dates()
+        table.put(firsts.where(~F.col("log_date").isin(backfilled)))
+        if backfilled:
+            table.upsert(firsts.where(F.col("log_date").isin(backfilled)), replaces=_precedes)
 
-    return stage.for_each_batch(decode_launches(messages), store, stage.quarantine(warehouse))
+    return _start_first_launches(_stage("daily_actives", warehouse, options), messages, store, warehouse, time_zone)
 
 
 def start_first_launch_feed(
-    messages: DataFrame, upsert: Callable[[DataFrame], None], options: RunOptions, lateness: str = "2 days"
+    messages: DataFrame, upsert: Callable[[DataFrame], None], warehouse: Warehouse, options: RunOptions
 ) -> StreamingQuery:
     """Hand first launches to a keyed store of the caller's own, which only has to overwrite by date and device.
 
-    Here Spark's state store remembers each UTC day's devices, until the day is ``lateness`` old.
-    Every batch yields the earliest launch so far of its devices. Later launches of an expired day
-    are dropped, and so are unusable messages.
+    A batch yields the launches that are the earliest so far of their device and UTC date, however
+    late they are. Unusable messages go to the warehouse's quarantine.
     """
-    stage = Stage(messages.sparkSession, "first_launch_feed", options, INTERVAL, uses_state_store=True)
-    launches = accepted(decode_launches(messages)).withColumn("launched_at", F.timestamp_millis("ts"))
-    device_days = launches.withWatermark("launched_at", lateness).groupBy(F.window("launched_at", "1 day"), "mid")
-    earliest = device_days.agg(F.min(F.struct(*LOG_ORDER, *LAUNCH_FIELDS.values())).alias("launch"))
-    firsts = with_date_and_hour(earliest.select("launch.*"))
-    return stage.for_each_batch(firsts, lambda batch, _: upsert(batch), output_mode="update")
+    return _start_first_launches(_stage("first_launch_feed", warehouse, options), messages, upsert, warehouse, "UTC")
 
 
 def start_device_register(
     messages: DataFrame, stored_launches: DataFrame, warehouse: Warehouse, options: RunOptions
 ) -> StreamingQuery:
     """Register each device that is not among the ``stored_launches``, with its earliest launch."""
-    stage = Stage(warehouse.spark, "device_register", options, INTERVAL)
-    register = warehouse.devices
-    known = stored_launches.select("mid", F.lit(True).alias("known")).dropna().distinct()
-    stage.once("seeded", lambda: register.insert(known.unionByName(register.read().limit(0), allowMissingColumns=True)))
+    stage, register = _stage("device_register", warehouse, options), warehouse.devices
+    decoded = decode_launches(messages)
+    launches = accepted(decoded).select("mid", *LOG_ORDER, "channel", "area", "os")
+    # A known device has no time, and so comes before any launch.
+    known = seed(stage, stored_launches.select("mid").dropna().distinct())
+    firsts = first_so_far(launches.unionByName(known, allowMissingColumns=True), ["mid"], LOG_ORDER)
+
+    def store(batch: DataFrame, _: int) -> None:
+        devices = batch.withColumns({"known": F.isnull("ts"), "first_ts": F.col("ts"), "first_date": date_text("ts")})
+        stage.preview(devices.where("NOT known").select(register.columns))
+        register.put(devices)
+
+    return start_with_quarantine(stage, warehouse, firsts, store, rejected(decoded))
+
+
+def start_activity_counts(
+    messages: DataFrame, stored_launches: DataFrame, warehouse: Warehouse, options: RunOptions
+) -> StreamingQuery:
+    """Keep the active and new devices per date and hour, starting from those of the ``stored_launches``.
+
+    The state lists the hours in which each device launched, which the calendar bounds. Only a
+    device's first launch in an hour gets that far, and it moves the counts of at most two dates.
+    """
+    stage, table = _stage("activity_counts", warehouse, options), warehouse.activity_counts
+    stage.once("counted", lambda: table.replace(dashboard.activity_counts(stored_launches)))
+    decoded = decode_launches(messages)
+    arrived = dashboard.active_hours(accepted(decoded)).withColumn("revision", batch_time())
+    stored = seed(stage, dashboard.active_hours(stored_launches)).withColumn("revision", F.lit(0))
+    devices = arrived.union(stored).groupBy("mid").agg(F.collect_list(F.struct("hour", "revision")).alias("hours"))
+    hours = devices.select("mid", F.inline("hours")).withColumn("is_new", F.col("revision") == batch_time())
 
     def store(batch: DataFrame, _: int) -> None:
-        firsts = first_by(accepted(batch), ["mid"], LOG_ORDER).withColumns(
-            {"known": F.lit(False), "first_ts": F.col("ts"), "first_date": date_text("ts")}
-        )
-        devices = firsts.select(register.columns)
-        stage.preview(devices)
-        register.upsert(devices, replaces=lambda new, stored: ~stored["known"] & _precedes(new, stored, "first_ts"))
-
-    return stage.for_each_batch(decode_launches(messages), store, stage.quarantine(warehouse))
+        stage.preview(table.update(dashboard.count_changes(batch), dashboard.sum_counts))
+
+    return start_with_quarantine(stage, warehouse, hours.withColumn("revision", batch_time()), store, rejected(decoded))

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storepulse.functions.times import EARLIEST
-from storepulse.operators.calendar import Period
+from storepulse.functions.times import EARLIEST, MAX_INSTANT
+from storepulse.operators.calendar import Period, Periods
 from storepulse.plans import coupons
-from storepulse.plans.coupons import STANDARD_RULE, CouponRule
-from storepulse.plans.messages import accepted, decode_events, with_date_and_hour
-from storepulse.session import cached
-from storepulse.sources.tables import Journal, Scope
+from storepulse.plans.coupons import EVENT_COLUMNS, STANDARD_RULE, CouponRule
+from storepulse.plans.messages import accepted, decode_events
+from storepulse.session import cached, side_by_side
+from storepulse.sources.tables import History, Scope
 from storepulse.sources.warehouse import Warehouse
 from storepulse.streaming.runner import EventClock, RunOptions, Stage
-from storepulse.streaming.windows import TouchedWindows
+from storepulse.streaming.state import batch_time, bundle, part
 
-_EVENT = "log_id BIGINT, mid STRING, uid STRING, event_id STRING, item_id STRING, ts BIGINT, log_date STRING"
+_EVENT = "log_id BIGINT, mid STRING, uid STRING, event_id STRING, item_id STRING, ts BIGINT"
 
 
 def start_coupon_alerts(
@@ -25,23 +25,43 @@ def start_coupon_alerts(
 
     An alert is stored in the batch that completes it, without waiting for its window to close. A
     click that arrives afterwards, however late, withdraws it; any other event updates its evidence.
+    The state store screens all traffic with a few numbers per device and block of windows. Earlier
+    events are read only for the blocks that stay suspect, and only from the hours around them.
     """
-    stage = Stage(warehouse.spark, "coupon_alerts", options)
-    history = Journal(stage.spark, stage.state("events"), _EVENT, ["log_id"], "log_date")
+    stage, windows = Stage(warehouse.spark, "coupon_alerts", options, uses_state_store=True), rule.windows
+    history, set_aside = History(stage.spark, stage.state("events"), _EVENT), stage.quarantine(warehouse)
 
-    def raise_alerts(batch: DataFrame, _: int) -> None:
-        events = with_date_and_hour(accepted(batch))
-        touched = TouchedWindows(events, rule.windows, ["mid"])
-        if not touched:
-            return
-        inputs = touched.inputs(history)
-        history.append(events)
-        with cached(coupons.suspects_among(inputs, rule)) as suspects:
-            alerts = coupons.alerts(suspects, rule)
-            stage.preview(alerts)
-            warehouse.coupon_alerts.sync(alerts, touched.scope)
+    def events(decoded: DataFrame) -> DataFrame:
+        # Right at the limits of 64 bits, the bounds of a window cannot be written.
+        limit = MAX_INSTANT - 3 * windows.length
+        return accepted(decoded).where(F.col("ts").between(-limit, limit)).select(*EVENT_COLUMNS)
+
+    def around(blocks: DataFrame) -> Periods:
+        return Periods.around(blocks, F.col("block") * windows.length, reach=windows.length)
 
-    return stage.for_each_batch(decode_events(messages), raise_alerts, stage.quarantine(warehouse))
+    def raise_alerts(crowded: DataFrame, known: DataFrame) -> None:
+        def in_crowded_blocks(stored: DataFrame) -> DataFrame:
+            return stored.withColumn("block", windows.block("ts")).join(crowded, ["mid", "block"], "left_semi")
+
+        if (times := around(crowded)).parts:
+            with cached(windows.place_in(crowded.where("has_click_gap"), known, ["mid"]).distinct()) as suspects:
+                alerts = coupons.alerts(suspects, rule)
+                stage.preview(alerts)
+                warehouse.coupon_alerts.sync(alerts, Scope(times, in_crowded_blocks))
+
+    def update(batch: DataFrame, _: int) -> None:
+        arrived, crowded = events(part(batch, "messages")), part(batch, "blocks")
+        known = arrived.union(history.scan(around(crowded.where("has_click_gap")))) if history.exists() else arrived
+        side_by_side(stage.spark, lambda: raise_alerts(crowded, known), lambda: history.append(arrived))
+
+    decoded = decode_events(messages).withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+    decoded = decoded.select(*messages.columns, "reason", *EVENT_COLUMNS)
+    return stage.for_each_batch(
+        bundle(messages=decoded, blocks=coupons.crowded_blocks(windows.place(events(decoded)), rule)),
+        update,
+        lambda batch, batch_id: set_aside(part(batch, "messages"), batch_id),
+        output_mode="update",
+    )
 
 
 def start_instant_alerts(
@@ -50,31 +70,31 @@ def start_instant_alerts(
     """Alert on the last minutes of arrivals, stamp alerts with the current time, and never withdraw one.
 
     Events count from when they reached the broker, whatever their own time says. A batch judges
-    every window that arrivals have moved through since the batch before, so a job that is catching
-    up misses no device, and reports each device's latest alerting window.
+    every window that arrivals have moved through since the batch before, and keeps an alert per
+    device and minute of arrival. So a job that is catching up misses no burst.
     """
     stage = Stage(warehouse.spark, "instant_alerts", options)
-    history = Journal(stage.spark, stage.state("events"), _EVENT, ["log_id"], "log_date")
+    history = History(stage.spark, stage.state("events"), _EVENT)
     clock, windows = EventClock(stage), rule.windows
 
     def raise_alerts(batch: DataFrame, _: int) -> None:
-        events = with_date_and_hour(accepted(batch).withColumn("ts", F.unix_millis("broker_ts")))
+        events = accepted(batch).withColumn("ts", F.unix_millis("broker_ts"))
         first, last, now = events.agg(F.min("ts"), F.max("ts"), F.max("now")).first()
         if now is None:
             return
-        history.append(events)
         passed = Period(first if clock.now == EARLIEST else min(first, clock.now), max(last, clock.now))
-        newest_end = (passed.end // windows.slide + 1) * windows.slide
-        recent = history.scan(Scope.during(passed.widen(before=windows.length), "ts"))
+        oldest_end, newest_end = ((ms // windows.slide + 1) * windows.slide for ms in (passed.start, passed.end))
+        recent = events.select(history.columns).union(history.scan(Periods([passed.widen(before=windows.length)])))
         with cached(coupons.suspects_among(windows.place(recent), rule)) as suspects:
-            stretches = coupons.alerting_stretches(suspects, rule)
-            due = stretches.where((F.col("last_end") > passed.start) & (F.col("first_end") <= newest_end))
-            latest = due.groupBy("mid").agg(F.least(F.max("last_end"), F.lit(newest_end)).alias("window_end"))
-            alerts = coupons.stamp_alerts(coupons.with_evidence(latest, suspects, rule), F.lit(now))
+            due = coupons.alerting_stretches(suspects, rule).selectExpr(
+                "mid", f"greatest(first_end, {oldest_end}) AS first_end", f"least(last_end, {newest_end}) AS last_end"
+            )
+            chosen = coupons.last_alert_per_minute(due.where("first_end <= last_end"))
+            alerts = coupons.stamp_alerts(coupons.with_evidence(chosen, suspects, rule)).withColumn("ts", F.lit(now))
             stage.preview(alerts)
-            warehouse.instant_alerts.upsert(alerts)
+            warehouse.instant_alerts.put(alerts.withColumn("revision", F.col("ts")))
+        history.append(events)
         clock.advance(passed.end)
 
-    # Spark records a batch's time with its offsets, so a replay stamps its alerts the same.
-    timed = decode_events(messages).withColumn("now", F.unix_millis(F.now()))
+    timed = decode_events(messages).withColumn("now", batch_time())
     return stage.for_each_batch(timed, raise_alerts, stage.quarantine(warehouse))

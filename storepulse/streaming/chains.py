@@ -44,4 +44,4 @@ def start_changes_to_sales(
 ) -> list[StreamingQuery]:
     """Capture inserted orders and lines, and build sales from the two order topics."""
     capture = start_change_ingest(entries, topics, options, database)
-    return [capture, start_sales_in_any_order(topics.stream(*ORDER_TOPICS), users, warehouse, options, as_of)]
+    return [capture, *start_sales_in_any_order(topics.stream(*ORDER_TOPICS), users, warehouse, options, as_of)]

@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storepulse.functions.times import date_text
+from storepulse.functions.numbers import floor_div
+from storepulse.functions.times import MAX_INSTANT, date_text
 from storepulse.operators.calendar import Period
-from storepulse.operators.keyed import look_up
+from storepulse.operators.keyed import sharing_keys
 from storepulse.plans import behaviour
-from storepulse.plans.behaviour import SESSION_GAP, TRENDING_WINDOWS
+from storepulse.plans.behaviour import SESSION_GAP
 from storepulse.plans.messages import accepted, decode_events, with_date_and_hour
-from storepulse.session import cached, side_by_side
+from storepulse.session import cached
 from storepulse.sources.tables import Journal, Scope
 from storepulse.sources.warehouse import Warehouse
 from storepulse.streaming.runner import RunOptions, Stage
-from storepulse.streaming.windows import TouchedWindows
+from storepulse.streaming.state import batch_time, bundle, part
 
-_VISIT_EVENT = "log_id BIGINT, mid STRING, uid STRING, event_id STRING, page_id STRING, ts BIGINT, log_date STRING"
-_CLICK = "log_id BIGINT, mid STRING, item_id STRING, ts BIGINT, log_date STRING"
+_SIGHTING = "mid STRING, uid STRING, ts BIGINT, revision BIGINT, log_date STRING"
 
 
 def start_event_load(messages: DataFrame, warehouse: Warehouse, options: RunOptions) -> StreamingQuery:
@@ -38,56 +38,54 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep a table of device visits, open ones included.
 
-    A batch recomputes, per device, the stretch of time covered by its events and by the stored
-    visits that they come close to. That is how a late event extends a visit or unites two.
+    A batch adds its new events to the totals of the stored visits that they come close to, so it costs
+    no more for a device that never pauses. The state store knows which events are new, and in which
+    gap-long cells of time each account was on each device. Only a late event that unites two visits
+    has their accounts counted again.
     """
-    stage = Stage(warehouse.spark, "sessions", options)
-    table = warehouse.sessions
-    history = Journal(stage.spark, stage.state("events"), _VISIT_EVENT, ["log_id"], "log_date")
-
-    def affected_stretches(batch: DataFrame, arrived: Period) -> DataFrame:
-        own = batch.groupBy("mid").agg(F.min("ts").alias("opens"), F.max("ts").alias("closes"))
-        # Visits only grow, so superseded ones do no harm, and a replay may need them.
-        stored = table.revisions(Scope(Period(arrived.start - gap)))
-        near = stored.join(own, "mid").where(f"end_ts >= opens - {gap} AND start_ts <= closes + {gap}")
-        both = own.union(near.select("mid", "start_ts", "end_ts"))
-        return both.groupBy("mid").agg(F.min("opens").alias("opens"), F.max("closes").alias("closes"))
+    stage, table = Stage(warehouse.spark, "sessions", options, uses_state_store=True), warehouse.sessions
+    history = Journal(stage.spark, stage.state("sightings"), _SIGHTING, ["mid", "uid", "ts"], "log_date")
+    events = events.where("mid IS NOT NULL").select("log_id", "mid", "uid", "event_id", "page_id", "ts")
+    events = events.withColumn("revision", batch_time())
+    cells = events.where("uid IS NOT NULL").withColumn("cell", floor_div("ts", gap))
+    accounts = cells.dropDuplicates(["mid", "uid", "cell"]).groupBy("mid", "uid")
+    accounts = accounts.agg(F.collect_list(F.struct("ts", "revision")).alias("seen"))
+    sightings = accounts.select("mid", "uid", F.inline("seen")).withColumn("log_date", date_text("ts"))
 
     def update(batch: DataFrame, _: int) -> None:
-        arrived = Period.spanning(batch, "ts")
-        if not arrived:
+        arrived, seen = part(batch, "events"), part(batch, "sightings")
+        reach, revision = arrived.agg(F.min("ts") - gap, F.max("revision")).first()
+        if revision is None:
             return
-        with cached(affected_stretches(batch, arrived)) as stretches:
-            period = Period.spanning(stretches, "opens", "closes")
-
-            def affected(time: str) -> Scope:
-                inside = period.holds(time) & F.expr(f"{time} BETWEEN opens AND closes")
-                return Scope(period, lambda rows: look_up(rows, stretches, "mid").where(inside))
-
-            visits = behaviour.sessions(batch.unionByName(history.scan(affected("ts"))), gap)
-            stage.preview(visits)
-            side_by_side(
-                stage.spark,
-                lambda: table.sync(visits.withColumn("end_date", date_text("end_ts")), affected("start_ts")),
-                lambda: history.append(batch),
-            )
-
-    return stage.for_each_batch(with_date_and_hour(events.where("mid IS NOT NULL")).select(history.columns), update)
+        is_new, recent = F.col("revision") == revision, Period(reach, MAX_INSTANT)
+        near = Scope(recent, lambda stored: sharing_keys(stored.where(recent.holds("end_ts")), arrived, ["mid"]))
+        extended = behaviour.extend_sessions(table.read_before(revision, near), behaviour.sessions(arrived, gap), gap)
+        with cached(extended):
+            united = Period.spanning(extended.where("size(absorbed) > 1"), "start_ts", "end_ts")
+            known = seen.union(history.read(Scope(united))) if united else seen
+            visits = behaviour.with_session_accounts(extended, known.withColumn("is_new", is_new))
+            filed = {"end_date": date_text("end_ts"), "revision": F.lit(revision)}
+            stage.preview(visits.withColumns(filed).select(table.columns))
+            absorbed = extended.select("mid", F.inline("absorbed")).withColumns(filed)
+            moved = absorbed.join(extended.withColumns(filed), list(table.key), "left_anti")
+            table.put(visits.withColumns(filed), removed=moved)
+        history.append(seen.where(is_new))
+
+    both = bundle(events=events.dropDuplicates(["log_id"]), sightings=sightings)
+    return stage.for_each_batch(both, update, output_mode="update")
 
 
 def start_trending_items(events: DataFrame, warehouse: Warehouse, options: RunOptions) -> StreamingQuery:
-    """Keep the ten items that most devices clicked in each hour-long window, open ones included."""
-    stage = Stage(warehouse.spark, "trending_items", options)
-    table = warehouse.trending_items
-    history = Journal(stage.spark, stage.state("clicks"), _CLICK, ["log_id"], "log_date")
+    """Keep the ten items that most devices clicked in each hour-long window, open ones included.
 
-    def update(batch: DataFrame, _: int) -> None:
-        touched = TouchedWindows(batch, TRENDING_WINDOWS)
-        if not touched:
-            return
-        ranked = behaviour.trending_items(touched.inputs(history))
-        ranking = ranked.withColumn("log_date", date_text(F.col("window_end") - 1))
-        stage.preview(ranking)
-        side_by_side(stage.spark, lambda: table.sync(ranking, touched.scope), lambda: history.append(batch))
+    The state store holds the counts. As they only grow, the new top ten are among the old ones and
+    the items that the batch has clicked.
+    """
+    stage = Stage(warehouse.spark, "trending_items", options, uses_state_store=True)
+
+    def update(counts: DataFrame, _: int) -> None:
+        dated = counts.withColumn("log_date", date_text(F.col("window_end") - 1))
+        stage.preview(warehouse.trending_items.update(dated, behaviour.trending_items))
 
-    return stage.for_each_batch(with_date_and_hour(behaviour.item_clicks(events)), update)
+    counts = behaviour.click_counts(events).withColumn("revision", batch_time())
+    return stage.for_each_batch(counts, update, output_mode="update")

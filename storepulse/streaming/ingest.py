@@ -1,7 +1,6 @@
 """Publish landing data to topics. These jobs use Spark's own sinks, which commit a batch as a whole."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -12,8 +11,6 @@ from storepulse.sources import files
 from storepulse.sources.topics import Topics
 from storepulse.streaming.runner import RunOptions, Stage
 
-REPEAT_MEMORY_DAYS = 7
-
 
 def start_log_ingest(
     requests: DataFrame, topics: Topics, archive: str | None, options: RunOptions, route_by_type: bool = False
@@ -45,11 +42,8 @@ def start_change_ingest(
 ) -> StreamingQuery:
     """Publish every order and line inserted in ``database`` as one message.
 
-    Entry ids are remembered for some days after they arrive, to skip repeats. That time runs on
-    the job's own clock and not on the change time, so state is bounded and no late entry is dropped.
+    The state store remembers every entry id, so a repeat is skipped however late it comes.
     """
-    memory = f"{options.memory_days or REPEAT_MEMORY_DAYS} days"
-    inserts = ingest.order_inserts(entries, database).withColumn("seen_at", F.current_timestamp())
-    distinct = inserts.withWatermark("seen_at", memory).dropDuplicatesWithinWatermark(["entry_id"])
+    distinct = ingest.order_inserts(entries, database).dropDuplicates(["entry_id"])
     stage = Stage(entries.sparkSession, "change_ingest", options, uses_state_store=True)
     return stage.start(topics.writer(ingest.row_messages(distinct), stage.identity))

@@ -4,25 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storepulse.functions.times import LATEST, date_part, date_text, parse_time
-from storepulse.operators.calendar import Period, dates_in
+from storepulse.functions.numbers import amount
+from storepulse.functions.times import LATEST, date_part
+from storepulse.operators.calendar import Period, Periods
 from storepulse.operators.keyed import first_by, sharing_keys
 from storepulse.plans import changes
 from storepulse.plans.changes import DATABASE
-from storepulse.plans.messages import accepted, decode_orders
-from storepulse.plans.orders import MATCH_WAIT, captures, province_revenue, unmatched
+from storepulse.plans.messages import accepted, decode_orders, rejected
+from storepulse.plans.orders import MATCH_WAIT, captures, province_revenue, revenue_changes, unmatched
 from storepulse.session import cached
 from storepulse.sources.datasets import text_columns
-from storepulse.sources.tables import Journal, KeyedTable, Scope
+from storepulse.sources.tables import History, Scope
 from storepulse.sources.warehouse import Warehouse
 from storepulse.streaming.runner import EventClock, RunOptions, Stage
+from storepulse.streaming.state import batch_time, bundle, part, start_intake
 
 _CAPTURE = "kind STRING, row_id STRING, order_id STRING, change_ts TIMESTAMP, change_ms BIGINT, change_date STRING"
-_PAYMENT_CHANGE = "entry_id BIGINT, row_no INT, change_ts TIMESTAMP, deadline BIGINT, " + text_columns(
-    "event_type", "id", "order_status", "user_id", "expire_time", "change_date"
-)
-_COUNTED_ORDER = "message_id BIGINT, row_no INT, " + text_columns(
-    "id", "province_id", "user_id", "total_amount", "create_date"
+_DEADLINE = "deadline BIGINT, missed BOOLEAN, paid_late BOOLEAN, revision BIGINT, " + text_columns(
+    "order_id", "user_id", "expire_time", "expire_date"
 )
 
 
@@ -50,30 +49,26 @@ def start_unmatched(
     A counterpart that is delivered late withdraws the report. Draining the input ends all waiting.
     """
     stage = Stage(warehouse.spark, "unmatched", options)
-    history = Journal(stage.spark, stage.state("captures"), _CAPTURE, ["kind", "row_id"], "change_date")
+    history = History(stage.spark, stage.state("captures"), _CAPTURE, ms="change_ms")
     clock = EventClock(stage)
     # A line without an order id is a group of its own.
     group = F.coalesce("order_id", "row_id")
 
     def decide(arrived: DataFrame, now: int) -> None:
-        ran_out = history.scan(Scope.during(Period(clock.now - wait, now - wait), "change_ms"))
+        ran_out = history.scan(Periods([Period(clock.now - wait, now - wait)]))
         touched = arrived.unionByName(ran_out).withColumn("group", group)
-        period = Period.spanning(touched, "change_ms")
-        if not period:
+        affected = Periods.around(touched, "change_ms", reach=wait)
+        if not affected.parts:
             return
 
-        def related(within: Period) -> Scope:
-            def narrow(rows: DataFrame) -> DataFrame:
-                in_time = rows.where(within.holds("change_ms")).withColumn("group", group)
-                return sharing_keys(in_time, touched, ["group"])
-
-            return Scope(within, narrow)
+        def related(rows: DataFrame) -> DataFrame:
+            return sharing_keys(rows.withColumn("group", group), touched, ["group"]).drop("group")
 
-        affected = period.widen(wait, wait)
-        with cached(arrived.unionByName(history.scan(related(affected.widen(wait, wait)))).distinct()) as captured:
-            lone = unmatched(captured, wait).where(affected.holds("change_ms") & (F.col("change_ms") < now - wait))
+        in_time = affected.holds("change_ms")
+        with cached(arrived.unionByName(related(history.scan(affected.widen(wait)))).distinct()) as captured:
+            lone = unmatched(captured, wait).where(in_time & (F.col("change_ms") < now - wait))
             stage.preview(lone)
-            warehouse.unmatched.sync(lone, related(affected))
+            warehouse.unmatched.sync(lone, Scope(affected, lambda stored: related(stored.where(in_time))))
 
     def update(batch: DataFrame, _: int) -> None:
         arrived = Period.spanning(batch, "change_ms")
@@ -84,7 +79,7 @@ def start_unmatched(
 
     query = stage.for_each_batch(captures(orders, lines), update)
     if options.drain:
-        decide(history.scan(Scope(dates=())), LATEST + wait + 1)
+        decide(history.scan(Periods([])), LATEST + wait + 1)
     return query
 
 
@@ -93,55 +88,55 @@ def start_overdue_orders(
 ) -> StreamingQuery:
     """Keep the orders that reached their payment deadline neither paid nor cancelled.
 
-    Any entry, a heartbeat too, moves time on. A batch decides the orders that it changes and those
+    Any entry, a heartbeat too, moves time on. The state store knows where each order stands, and
+    deadlines still ahead are filed by their hour. A batch decides the orders that it changes and those
     whose deadline it passes, so a payment that is delivered late clears its order again.
     """
-    stage = Stage(warehouse.spark, "overdue_orders", options)
-    table = warehouse.overdue_orders
-    history = Journal(stage.spark, stage.state("changes"), _PAYMENT_CHANGE, changes.COMMIT_ORDER, "change_date")
-    clock = EventClock(stage)
+    stage = Stage(warehouse.spark, "overdue_orders", options, uses_state_store=True)
+    table, clock = warehouse.overdue_orders, EventClock(stage)
+    pending = History(stage.spark, stage.state("deadlines"), _DEADLINE, ms="deadline")
 
     def update(batch: DataFrame, _: int) -> None:
-        newest_micros = batch.agg(F.max(F.unix_micros("change_ts"))).first()[0]
+        newest_micros = part(batch, "times").agg(F.max(F.unix_micros("change_ts"))).first()[0]
         if newest_micros is None:
             return
-        last_deadline = max(clock.now, (newest_micros - 1) // 1000)
-        known = history.scan(Scope(stage.remembered(batch, F.unix_millis("change_ts"))))
-        now_due = known.where(Period(clock.now + 1, last_deadline).holds("deadline"))
-        with (
-            cached(changes.payment_changes(batch, database)) as arrived,
-            cached(arrived.unionByName(sharing_keys(known, arrived.unionByName(now_due), ["id"]))) as related,
-        ):
-            overdue = changes.overdue_orders(related, last_deadline)
-            stage.preview(overdue)
-            keys = related.select(date_text("deadline").alias("expire_date"), F.col("id").alias("order_id"))
-            table.sync(overdue, table.keys_of(keys))
-            history.append(arrived)
-        clock.advance(last_deadline)
-
-    return stage.for_each_batch(entries, update)
+        now, deadline = max(clock.now, (newest_micros - 1) // 1000), F.col("deadline")
+        changed = part(batch, "deadlines")
+        due = changed.where(deadline <= now).unionByName(pending.scan(Periods([Period(clock.now + 1, now)])))
+        overdue = first_by(due, ["order_id", "deadline"], [F.desc("revision")]).where("missed")
+        stage.preview(overdue.select(table.columns))
+        table.put(overdue, removed=changed.where(~F.col("missed") & (deadline <= clock.now)))
+        pending.append(changed.where(deadline > now))
+        clock.advance(now)
+
+    deadlines = changes.payment_deadlines(entries, database).withColumn("revision", batch_time())
+    both = bundle(deadlines=deadlines, times=entries.select("change_ts"))
+    return stage.for_each_batch(both, update, output_mode="update")
 
 
 def start_province_revenue(
     messages: DataFrame, provinces: DataFrame, warehouse: Warehouse, options: RunOptions
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Keep each date's orders, exact buyers and revenue per province; an order's first message counts.
 
-    Totals are recounted from the orders of the dates that a batch touches and never incremented,
-    so neither a resend nor a replay can count an order twice.
+    The first stage drops resends. The second remembers how many orders each buyer has per date and
+    province, and adds what a batch changes to the stored totals.
     """
-    stage = Stage(warehouse.spark, "province_revenue", options)
-    table = warehouse.province_revenue
-    counted = KeyedTable(stage.spark, stage.state("orders"), _COUNTED_ORDER, ["create_date", "id"], "create_date")
+    decoded, buyer = decode_orders(messages), ["create_date", "province_id", "user_id"]
+    orders = accepted(decoded).withColumns({"create_date": date_part("create_time"), "amount": amount("total_amount")})
+    intake, signed = start_intake(
+        Stage(warehouse.spark, "revenue_intake", options, uses_state_store=True),
+        warehouse,
+        orders.select("id", "message_id", "row_no", *buyer, "amount"),
+        ["id"],
+        rejected(decoded, hide_recipient=True),
+    )
+    stage = Stage(warehouse.spark, "province_revenue", options, uses_state_store=True)
 
     def update(batch: DataFrame, _: int) -> None:
-        orders = accepted(batch).withColumn("create_date", date_part("create_time")).select(counted.columns)
-        remembered = stage.remembered(accepted(batch), parse_time("create_time"))
-        same_ids = Scope(remembered, lambda stored: sharing_keys(stored, orders, ["id"]))
-        dates = Scope(dates_in(orders.union(counted.revisions(same_ids)), "create_date"))
-        counted.sync(first_by(orders.union(counted.read(same_ids)), ["id"], ["message_id", "row_no"]), same_ids)
-        totals = province_revenue(counted.read(dates), provinces)
-        stage.preview(totals)
-        table.sync(totals, dates)
-
-    return stage.for_each_batch(decode_orders(messages), update, stage.quarantine(warehouse, hide_recipient=True))
+        table = warehouse.province_revenue
+        stage.preview(table.update(revenue_changes(batch), lambda rows: province_revenue(rows, provinces)))
+
+    holdings = signed.where("user_id IS NOT NULL").groupBy(*buyer).agg(F.sum("sign").alias("orders_now"))
+    both = signed.unionByName(holdings, allowMissingColumns=True).withColumn("revision", batch_time())
+    return [intake, stage.for_each_batch(both, update, output_mode="update")]

@@ -1,9 +1,8 @@
 """How streaming jobs are started, and what they keep beside Spark's checkpoint.
 
-A watermark would drop logs that arrive hours late, and one state-store row cannot hold a hot
-device's events. So most jobs here keep their history in tables. A batch adds its rows to the
-history, recomputes only the results that those rows can affect, with the same plan as the
-backfill, and writes the difference. Every step can be repeated, which makes a replayed batch safe.
+A watermark would drop logs that arrive hours late, so jobs remember keys in Spark's state store for
+good, and write only what a batch changes. What does not fit in a state row, such as a hot device's
+events, lies in a history by the hour. Every step can be repeated, which makes a replayed batch safe.
 """
 
 import threading
@@ -12,11 +11,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from storepulse.functions.times import DAY, EARLIEST
-from storepulse.operators.calendar import Period
+from storepulse.functions.times import EARLIEST
 from storepulse.plans.messages import rejected
 from storepulse.session import SKEW_SETTINGS, cached, settings, side_by_side
 from storepulse.sources import files
@@ -32,6 +30,15 @@ QUERY_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     **SKEW_SETTINGS,
 }
+STATE_SETTINGS = {
+    # State grows with the keys ever seen, so it lies on disk, and a batch uploads only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store for a partition of a join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 _STARTING = threading.Lock()
 
 # What to do with a batch and its id.
@@ -45,8 +52,6 @@ class RunOptions:
     ``checkpoint`` is the folder for the progress and state of all its stages. ``interval``
     overrides the job's batch interval. With ``drain``, each stage processes what has arrived and
     has ended when it is returned. ``preview`` prints up to 1,000 result rows per batch.
-    ``memory_days`` limits how far back jobs search for an earlier version of an order or line;
-    by default they search all history, which is exact however late a repeat is.
     ``state_partitions`` splits Spark's state store, once and for good; by default like any shuffle.
     """
 
@@ -54,7 +59,6 @@ class RunOptions:
     interval: str | None = None
     drain: bool = False
     preview: bool = False
-    memory_days: int | None = None
     state_partitions: int | None = None
 
 
@@ -82,7 +86,7 @@ class Stage:
         drain = self.options.drain
         trigger = {"availableNow": True} if drain else {"processingTime": self.options.interval or self.interval}
         writer = writer.option("checkpointLocation", self.state("progress")).trigger(**trigger)
-        own_settings = dict(QUERY_SETTINGS)
+        own_settings = QUERY_SETTINGS | STATE_SETTINGS
         if self.uses_state_store and self.options.state_partitions:
             own_settings["spark.sql.shuffle.partitions"] = str(self.options.state_partitions)
         # A query copies the session's settings as it starts, so the caller's can be put back at once.
@@ -121,13 +125,6 @@ class Stage:
         if self.options.preview:
             rows.show(PREVIEW_ROWS, truncate=False)
 
-    def remembered(self, batch: DataFrame, ms: Column) -> Period | None:
-        """The part of a history that a batch has to look at, counted back from its earliest instant; None for all."""
-        if self.options.memory_days is None:
-            return None
-        arrived = Period.spanning(batch, ms)
-        return arrived and Period(arrived.start - self.options.memory_days * DAY)
-
 
 class EventClock:
     """The instant up to which a stage has finished its work, kept as the name of a folder.

@@ -1,4 +1,8 @@
-"""Match orders with their lines as they arrive, add the buyer, and append to the sale table."""
+"""Match orders with their lines as they arrive, add the buyer, and append to the sale table.
+
+The first stage lets only the first message of each order and line through. The second joins those
+in Spark's state store. Neither reads what earlier batches have written.
+"""
 
 from datetime import date
 
@@ -7,64 +11,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.operators.calendar import today
-from storepulse.operators.keyed import same_key, sharing_keys
-from storepulse.plans.messages import SALE_FIELDS, accepted, arrival_date, decode_sale_parts
+from storepulse.plans.messages import SALE_FIELDS, accepted, decode_sale_parts, rejected
 from storepulse.plans.orders import MATCH_WAIT
 from storepulse.plans.sales import line_side, order_side, with_buyers, within_wait
-from storepulse.session import cached
-from storepulse.sources import files, topics
-from storepulse.sources.datasets import text_columns
-from storepulse.sources.tables import Journal, Scope
+from storepulse.sources import topics
 from storepulse.sources.users import UserSource
 from storepulse.sources.warehouse import Warehouse
 from storepulse.streaming.runner import RunOptions, Stage
+from storepulse.streaming.state import batch_time, start_intake
 
 # How far messages may be out of order on the broker before the live join gives up on them.
 ALLOWED_DISORDER = "30 minutes"
 # The lines of one order are spread over this many keys of the join's state.
 JOIN_SALTS = 4
 
-_ARRIVAL = "message_id BIGINT, row_no INT, batch_id BIGINT, arrival_date STRING"
-_PART = f"topic STRING, {text_columns(*SALE_FIELDS)}, change_ts TIMESTAMP"
-
-
-def _orders(parts: DataFrame) -> DataFrame:
-    return parts.where(F.col("topic") == topics.ORDERS)
-
+_PART = ("topic", "message_id", "row_no", *SALE_FIELDS, "change_ts", "reason")
 
-def _lines(parts: DataFrame) -> DataFrame:
-    return parts.where(F.col("topic") == topics.LINES)
-
-
-def _arrivals(stage: Stage, columns: str) -> Journal:
-    """The first message of every order and line. Of two copies, that of the earlier batch counts."""
-    key, order = ["topic", "id"], ["message_id", "row_no", "batch_id"]
-    return Journal(stage.spark, stage.state("arrivals"), f"{columns}, {_ARRIVAL}", key, "arrival_date", order)
 
+def join_order_streams(
+    parts: DataFrame, disorder: str | None = ALLOWED_DISORDER, wait: int = MATCH_WAIT, salts: int = JOIN_SALTS
+) -> DataFrame:
+    """Pair a stream's orders and lines, whichever comes first. A pair's ``sign`` is the product of theirs.
 
-def _first_arrivals(arrivals: Journal, known: DataFrame, parts: DataFrame, batch_id: int) -> DataFrame:
-    """The parts that no ``known`` message precedes. A replay finds the same ones, as they tie with themselves."""
-    stamped = parts.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "arrival_date": arrival_date()})
-    key, place = F.struct(*arrivals.key), F.struct(*arrivals.order)
-    rivals = sharing_keys(known, parts, arrivals.key).select(key.alias("rival"), place.alias("rival_place"))
-    preceded = same_key(key, F.col("rival"), arrivals.key) & (F.col("rival_place") < place)
-    return arrivals.settle(stamped.drop("payload")).join(rivals, preceded, "left_anti")
+    With a limit on ``disorder``, Spark drops a row once it can no longer match.
+    """
+    orders = order_side(parts.where(F.col("topic") == topics.ORDERS), F.col("sign").alias("order_sign"))
+    lines = line_side(parts.where(F.col("topic") == topics.LINES), F.col("sign").alias("line_sign"))
+    orders = orders.withColumn("order_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    lines = lines.withColumn("line_salt", F.pmod(F.hash("order_detail_id"), F.lit(salts)))
+    if disorder:
+        orders, lines = orders.withWatermark("order_ts", disorder), lines.withWatermark("line_ts", disorder)
+    pairs = lines.join(orders, F.expr("line_order_id = order_id AND line_salt = order_salt") & within_wait(wait))
+    return pairs.selectExpr("* EXCEPT (order_salt, line_salt, order_sign, line_sign)", "order_sign * line_sign AS sign")
+
+
+def _admit(
+    decoded: DataFrame, competing: DataFrame, warehouse: Warehouse, options: RunOptions
+) -> tuple[StreamingQuery, DataFrame]:
+    stage = Stage(warehouse.spark, "sale_intake", options, uses_state_store=True)
+    rejects = rejected(decoded, hide_recipient=True)
+    return start_intake(stage, warehouse, competing.select(*_PART), ["topic", "id"], rejects)
+
+
+def _store(
+    pairs: DataFrame, users: UserSource, warehouse: Warehouse, options: RunOptions, as_of: date | None
+) -> StreamingQuery:
+    stage = Stage(warehouse.spark, "sale_matching", options, uses_state_store=True)
 
+    def store(batch: DataFrame, _: int) -> None:
+        net = batch.groupBy(batch.drop("sign").columns).agg(F.sum("sign").alias("sign"))
+        sales = with_buyers(net.where("sign > 0"), users(), as_of or today())
+        stage.preview(sales.select(warehouse.sales.columns))
+        warehouse.sales.put(sales, removed=net.where("sign < 0"))
 
-def join_order_streams(
-    orders: DataFrame,
-    lines: DataFrame,
-    wait: int = MATCH_WAIT,
-    disorder: str = ALLOWED_DISORDER,
-    salts: int = JOIN_SALTS,
-) -> DataFrame:
-    """Pair streams of orders and lines, whichever comes first. Spark drops a row once it can no longer match."""
-    waiting_orders = order_side(orders).withColumn("order_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    waiting_lines = line_side(lines).withColumn("line_salt", F.pmod(F.hash("order_detail_id"), F.lit(salts)))
-    return waiting_lines.withWatermark("line_ts", disorder).join(
-        waiting_orders.withWatermark("order_ts", disorder),
-        F.expr("line_order_id = order_id AND line_salt = order_salt") & within_wait(wait),
-    ).drop("order_salt", "line_salt")
+    return stage.for_each_batch(pairs.withColumn("revision", batch_time()), store)
 
 
 def start_sales(
@@ -72,67 +72,22 @@ def start_sales(
 ) -> list[StreamingQuery]:
     """Build sales from order topics that are delivered in order of their broker time.
 
-    The first stage lets only the first message of each order and line through. The second joins
-    those in Spark's state store, where they expire. Ages are as of ``as_of``, by default today.
+    The first usable message of each order and line counts, and waits for its counterpart until it
+    expires. Ages are as of ``as_of``, by default today.
     """
-    intake = Stage(warehouse.spark, "sale_intake", options)
-    matching = Stage(warehouse.spark, "sale_matching", options, uses_state_store=True)
-    arrivals = _arrivals(intake, "topic STRING, id STRING")
-    admitted = intake.state("admitted")
-    files.make_folder(intake.spark, admitted)
-
-    def admit(batch: DataFrame, batch_id: int) -> None:
-        handed_over = f"{admitted}/batch-{batch_id}"
-        if files.exists(intake.spark, handed_over):
-            return
-        known = arrivals.scan(Scope(intake.remembered(batch, F.unix_millis("broker_ts"))))
-        firsts = _first_arrivals(arrivals, known, accepted(batch), batch_id)
-        with cached(firsts), files.draft_of(intake.spark, handed_over) as draft:
-            firsts.select("topic", *SALE_FIELDS, "change_ts").hint("rebalance").write.parquet(draft)
-            arrivals.append(firsts)
-
-    def store(pairs: DataFrame, _: int) -> None:
-        sales = with_buyers(pairs, users(), as_of or today())
-        matching.preview(sales)
-        warehouse.sales.insert(sales)
-
-    set_aside = intake.quarantine(warehouse, hide_recipient=True)
-    admission = intake.for_each_batch(decode_sale_parts(messages), admit, set_aside)
-    unique = intake.spark.readStream.schema(_PART).option("recursiveFileLookup", "true").parquet(admitted)
-    return [admission, matching.for_each_batch(join_order_streams(_orders(unique), _lines(unique)), store)]
+    decoded = decode_sale_parts(messages)
+    intake, parts = _admit(decoded, accepted(decoded), warehouse, options)
+    return [intake, _store(join_order_streams(parts), users, warehouse, options, as_of)]
 
 
 def start_sales_in_any_order(
     messages: DataFrame, users: UserSource, warehouse: Warehouse, options: RunOptions, as_of: date | None = None
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Build sales from order topics whose messages may be delivered any time after their change.
 
-    Nothing can expire then, so orders and lines are kept in a table. A batch decides the lines that
-    it brings and those of the orders that it brings; all other sales keep the buyer they were given.
+    Nothing expires then. The first message of an id counts even if it is unusable, and one that is
+    delivered late takes back the sales of the message that it displaces.
     """
-    stage = Stage(warehouse.spark, "sales_in_any_order", options)
-    table, arrivals = warehouse.sales, _arrivals(stage, f"{_PART}, reason STRING")
-
-    def related_versions(known: DataFrame, firsts: DataFrame) -> DataFrame:
-        """Every version of the lines to decide, and of each order that one of those names."""
-        waiting = _lines(known).join(_orders(firsts).selectExpr("id AS order_id"), "order_id", "left_semi")
-        line_ids = waiting.select("id").union(_lines(firsts).select("id"))
-        lines = _lines(firsts).unionByName(_lines(known).join(line_ids, "id", "left_semi"))
-        orders = sharing_keys(_orders(known), lines.selectExpr("order_id AS id"), ["id"])
-        return lines.unionByName(orders).unionByName(_orders(firsts))
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        known = arrivals.scan(Scope(stage.remembered(batch, F.unix_millis("broker_ts"))))
-        new = _first_arrivals(arrivals, known, batch.where("id IS NOT NULL"), batch_id).select(arrivals.columns)
-        with cached(new) as firsts, cached(related_versions(known, firsts)) as versions:
-            same_order = F.expr("line_order_id = order_id")
-            current = accepted(arrivals.settle(versions))
-            pairs = line_side(_lines(current)).join(order_side(_orders(current)), same_order & within_wait())
-            sales = with_buyers(pairs, users(), as_of or today())
-            stage.preview(sales)
-            # A version that a late, earlier entry displaces may have left a sale, even on another date.
-            ever_paired = line_side(_lines(versions)).join(order_side(accepted(_orders(versions))), same_order)
-            table.sync(sales, table.keys_of(ever_paired))
-            arrivals.append(firsts)
-
-    return stage.for_each_batch(decode_sale_parts(messages), match, stage.quarantine(warehouse, hide_recipient=True))
+    decoded = decode_sale_parts(messages)
+    intake, parts = _admit(decoded, decoded.where("id IS NOT NULL"), warehouse, options)
+    return [intake, _store(join_order_streams(accepted(parts), disorder=None), users, warehouse, options, as_of)]

@@ -135,6 +135,17 @@ def test_the_hourly_report_opens_only_two_dates(spark, warehouse):
     assert reports.publish_hourly(warehouse, "dau", DAY_TWO).first()[1:3] == (1, 1)
 
 
+def test_a_poll_opens_only_the_counts_of_its_two_dates(spark, warehouse):
+    backfills.rebuild_daily_actives(launches(spark, ("a", -DAY), ("b", 0), ("a", DAY), ("c", DAY + HOUR)), warehouse)
+    backfills.rebuild_activity_counts(warehouse)
+    for path in (*data_files(warehouse.daily_actives.path), min(data_files(warehouse.activity_counts.path))):
+        path.write_text("made unreadable for the test")
+    assert reports.day_summary(warehouse, DAY_TWO).first()[2:] == (2, 1, 1, [1, 1] + [0] * 22, [1] + [0] * 23)
+    assert reports.day_summary(warehouse).first()[2:] == (0, 0, 0, [0] * 24, [0] * 24)
+    figures = json.loads(reports.publish_headlines(warehouse, DAY_TWO).first().response)
+    assert [figure["value"] for figure in figures] == ["2", "1"]
+
+
 def test_a_search_response_has_total_shares_and_page(spark, warehouse):
     captured = {"change_ts": instant(MIDNIGHT)}
     orders = [{"id": user, "user_id": user, "create_time": time_text(MIDNIGHT), **captured} for user in "ab"]

@@ -17,6 +17,7 @@ PRODUCERS = {
         [
             "stream daily-actives",
             "stream new-devices",
+            "stream activity-counts",
             "stream coupon-alerts",
             "stream instant-alerts",
             "stream event-load",
@@ -25,6 +26,7 @@ PRODUCERS = {
     ),
     **dict.fromkeys(["stream sales", "stream province-revenue"], "stream ingest-changes"),
     **dict.fromkeys(["backfill sales-grid", "maintain compact", "report relevance"], "backfill sales"),
+    "maintain activity-counts": "backfill daily-actives",
 }
 
 
@@ -60,6 +62,14 @@ def test_from_raw_logs_to_the_hourly_response(spark, awkward_folder, tmp_path, c
     assert capsys.readouterr().out == ""
 
 
+def test_a_poll_prints_the_stored_counts_and_writes_nothing(spark, awkward_folder, tmp_path, capsys):
+    for command in ("backfill daily-actives", "maintain activity-counts"):
+        run(spark, command, awkward_folder, tmp_path)
+    assert not run(spark, "report day", awkward_folder, tmp_path)
+    response = json.loads(capsys.readouterr().out)
+    assert response["dau"] == sum(response["today_hours"]) > 0 and response["previous_date"] == "2024-03-09"
+
+
 def test_a_backfill_takes_a_date_range(spark, awkward_folder, tmp_path):
     written = run(spark, "backfill sales", awkward_folder, tmp_path, "--from", "2024-03-09", "--to", "2024-03-10")
     assert {
@@ -89,6 +99,6 @@ def outputs(request, spark, awkward_folder, tmp_path_factory):
     yield from run_selected(request, run_after_producer)
 
 
-@pytest.mark.parametrize("command", COMMANDS)
+@pytest.mark.parametrize("command", [command for command in COMMANDS if command != "report day"])
 def test_every_command_writes_its_output(outputs, command):
     assert outputs[(command,)].result()

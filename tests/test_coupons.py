@@ -2,6 +2,7 @@
 
 import time
 from dataclasses import replace
+from itertools import pairwise
 
 import pytest
 
@@ -13,6 +14,7 @@ from storepulse.streaming.alerts import start_coupon_alerts, start_instant_alert
 from tests.support import assert_same_rows, bag, frame, message, millis, sql
 
 START = millis("2024-01-01 00:00:00")
+DISTANT_TIMES = (START * 1000, 2**63 - 1, -(2**63))
 THREE_ACCOUNTS = [(10, "coupon", "1"), (20, "coupon", "2"), (30, "coupon", "3")]
 
 # A device's events as (second, kind, account), its alerting windows and its stored alerts.
@@ -71,6 +73,8 @@ def test_window_activity_equals_counting_every_window(spark, awkward_folder):
     stretches = sliding_event_window(spark, awkward_folder)
     windows = stretches.select("mid", coupons.STANDARD_RULE.windows.each_end(), *stretches.columns[3:])
     assert_same_rows(bag(windows), bag(sql(awkward_folder, counted).fetchall()))
+    for before, after in pairwise(sorted(stretches.collect())):
+        assert (before.mid, before.last_end + 6000, *before[3:]) != (after.mid, after.first_end, *after[3:])
 
 
 def test_an_alert_spans_restarts_and_a_late_click_withdraws_it(landing, warehouse, drain, capsys):
@@ -79,7 +83,8 @@ def test_an_alert_spans_restarts_and_a_late_click_withdraws_it(landing, warehous
         start_coupon_alerts(landing.stream("topic_messages"), warehouse, replace(drain, preview=True))
         return warehouse.coupon_alerts.read().collect()
 
-    assert not alerts_after([*event_messages(THREE_ACCOUNTS[:2]), message(9, EVENT, START, ts=START)])
+    distant = [message(5 + n, EVENT, START, mid="m", eventId="coupon", ts=ts) for n, ts in enumerate(DISTANT_TIMES)]
+    assert not alerts_after([*event_messages(THREE_ACCOUNTS[:2]), *distant, message(9, EVENT, START, ts=START)])
     alerts = alerts_after(event_messages(THREE_ACCOUNTS[2:], first_id=10))
     assert [
         (alert.uids, alert.item_ids, alert.events) for alert in alerts
@@ -104,7 +109,7 @@ def test_instant_alerts_go_by_arrival_and_are_never_withdrawn(landing, warehouse
     began = time.time() * SECOND
     (alert,) = alerts_after(hours_apart[2:])
     assert (alert.doc_id, alert.uids, alert.window_end) == (
-        f"m:{alert.ts // MINUTE}", ["0", "1", "2"], START + 6 * SECOND
+        f"m:{START // MINUTE}", ["0", "1", "2"], START + 6 * SECOND
     )
     assert began <= alert.ts <= time.time() * SECOND
     assert alerts_after(event_messages([(1, "clickItem", "1")], first_id=20)) == [alert]
@@ -118,3 +123,11 @@ def test_an_instant_alert_fires_once_a_click_has_left_the_window(landing, wareho
         landing.deliver(topic_messages=arrivals)
         start_instant_alerts(landing.stream("topic_messages"), warehouse, drain)
         assert bag(warehouse.instant_alerts.read().select("mid")) == bag(expected)
+
+
+def test_two_bursts_in_one_batch_both_raise_instant_alerts(landing, warehouse, drain):
+    later = [(second + 3600, kind, f"1{uid}") for second, kind, uid in THREE_ACCOUNTS]
+    landing.deliver(topic_messages=event_messages(THREE_ACCOUNTS + later))
+    start_instant_alerts(landing.stream("topic_messages"), warehouse, drain)
+    alerts = warehouse.instant_alerts.read().orderBy("window_end").collect()
+    assert [alert.uids for alert in alerts] == [["1", "2", "3"]] * 6 + [["11", "12", "13"]]

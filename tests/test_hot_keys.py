@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.times import DAY
 from storepulse.operators.keyed import look_up
+from storepulse.operators.ordered import SAMPLED, over_preceding
 from storepulse.plans import behaviour, coupons, orders, sales
 from storepulse.queries._setup import AGE_DATE
 from storepulse.session import settings
@@ -76,3 +77,10 @@ def test_a_hot_device_that_keeps_clicking_is_no_suspect(numbers):
         "id AS log_id", "'hot' AS mid", "string(id) AS uid", kind, "'1' AS item_id", "id * 1000 AS ts"
     )
     assert coupons.suspect_events(events).count() < ROWS / 50
+
+
+def test_a_running_figure_over_one_hot_topic_is_split(numbers):
+    messages = numbers.selectExpr("'topic' AS topic", "id")
+    with settings(numbers.sparkSession, {"spark.sql.shuffle.partitions": "80"}):
+        running = over_preceding(messages, ["topic"], ["id"], SAMPLED, newest=(F.max, F.col("id")))
+        assert largest_task_share(running) < 0.1

@@ -138,13 +138,20 @@ def test_decoded_orders_are_typed_and_masked(spark, landing):
     assert (order.consignee, order.consignee_tel, order.order_comment) == ("A**", "100****5678", "call 100****4321")
 
 
-def test_a_log_whose_time_has_no_date_is_rejected_by_the_jobs(spark):
-    stamps = [MIDNIGHT, 2**63 - 1, -(2**63)]
+def test_the_validator_and_the_decoders_agree_on_every_time(spark):
+    stamps = [MIDNIGHT, MIDNIGHT * 1000, 2**63 - 1, -(2**63), 2**63]
     sent = frame(
         spark, "topic_messages", [message(n, topics.STARTUP, 0, mid="m", ts=ts) for n, ts in enumerate(stamps)]
     )
-    reasons = messages.decode_launches(sent).select("message_id", "reason")
-    assert dict(reasons.collect()) == {0: None, 1: "bad_time", 2: "bad_time"}
+    for check in (messages.validate, messages.decode_launches):
+        assert [row.reason for row in check(sent).orderBy("message_id").collect()] == [None] * 4 + ["bad_time"]
+
+
+def test_entry_ids_never_expire(spark, landing, drain, tmp_path):
+    landing.deliver(change_feed=awkward_tables()["change_feed"])
+    query = start_change_ingest(landing.stream("change_feed"), FolderTopics(spark, str(tmp_path / "topics")), drain)
+    assert [state["operatorName"] for state in query.lastProgress["stateOperators"]] == ["dedupe"]
+    assert not query.lastProgress["eventTime"]
 
 
 def test_messages_keep_their_ids_and_time_as_kafka_records(spark):

@@ -1,12 +1,14 @@
 """What the streaming jobs do while time passes. The recipient is made up for the tests."""
 
-from dataclasses import replace
+import os
+import time
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
 from storepulse.functions.times import DAY, HOUR, MINUTE
+from storepulse.jobs.backfills import rebuild_daily_actives
 from storepulse.sources.topics import LINES, ORDERS, STARTUP, FolderTopics
 from storepulse.streaming.actives import start_daily_actives, start_first_launch_feed
 from storepulse.streaming.chains import start_logs_to_daily_actives
@@ -115,13 +117,41 @@ def test_a_column_that_appears_midway_is_kept(spark, landing, warehouse, drain):
     assert (state.user_id, state.other_columns) == (None, {"gift_wrap": "yes"})
 
 
-@pytest.mark.parametrize(("memory_days", "orders"), [(None, 1), (20, 1), (3, 2)])
-def test_a_limited_memory_forgets_old_orders(spark, landing, warehouse, drain, memory_days, orders):
-    for arrival in (order(1, NOON), order(2, NOON + 10 * DAY)):
+def test_only_an_earlier_message_displaces_an_order(spark, landing, warehouse, drain):
+    def totals_after(arrival):
         landing.deliver(topic_messages=[arrival])
-        options = replace(drain, memory_days=memory_days)
-        start_province_revenue(landing.stream("topic_messages"), frame(spark, "provinces", []), warehouse, options)
-    assert warehouse.province_revenue.read().count() == orders
+        start_province_revenue(landing.stream("topic_messages"), frame(spark, "provinces", []), warehouse, drain)
+        return warehouse.province_revenue.read().select("create_date", "order_count", "buyers").collect()
+
+    assert totals_after(order(2, NOON)) == totals_after(order(3, NOON + 400 * DAY)) == [("2024-03-15", 1, 1)]
+    assert totals_after(order(1, NOON - DAY)) == [("2024-03-14", 1, 1)]
+
+
+def test_no_order_state_holds_a_full_name_or_phone(spark, landing, warehouse, drain):
+    landing.deliver(change_feed=[change(1, "order_info", "INSERT", NOON, cells(id="new", **RECIPIENT))])
+    stored = frame(spark, "order_info", [{"id": "old", **RECIPIENT}])
+    start_order_states(landing.stream("change_feed"), stored, warehouse, drain)
+    written = spark.read.parquet(warehouse.order_states.path).select(*RECIPIENT)
+    assert written.collect() == [("A**", "100****5678")] * 2
+
+
+def test_neither_an_old_file_nor_a_distant_time_loses_a_device(landing, warehouse, drain):
+    for number, ts in enumerate((NOON * 1000, NOON, -(2**63))):
+        known = data_files(landing.folder)
+        landing.deliver(topic_messages=[message(number, STARTUP, NOON, mid="m", ts=ts)])
+        (arrived,) = data_files(landing.folder) - known
+        os.utime(arrived, (time.time() - number * 30 * 86_400,) * 2)
+        start_daily_actives(landing.stream("topic_messages"), warehouse, drain)
+    stored = warehouse.daily_actives.read().collect()
+    assert {row.log_date for row in stored} == {"56173-09-18", "2024-03-15", "-292275055-05-16"}
+
+
+def test_a_stream_continues_a_backfilled_date(spark, landing, warehouse, drain):
+    rebuild_daily_actives(frame(spark, "startup_logs", [(1, NOON, "a"), (2, NOON, "b")]), warehouse)
+    arrivals = [("a", NOON + 1), ("b", NOON - 1), ("c", NOON), ("a", NOON + DAY)]
+    landing.deliver(topic_messages=[message(n, STARTUP, NOON, mid=mid, ts=ts) for n, (mid, ts) in enumerate(arrivals)])
+    start_daily_actives(landing.stream("topic_messages"), warehouse, drain)
+    assert bag(warehouse.daily_actives.read().select("mid", "ts")) == bag([("a", NOON), *arrivals[1:]])
 
 
 def test_daily_actives_can_follow_a_local_calendar(landing, warehouse, drain):
@@ -132,18 +162,19 @@ def test_daily_actives_can_follow_a_local_calendar(landing, warehouse, drain):
     assert bag(stored) == bag([("2024-03-15", "23"), ("2024-03-16", "00")])
 
 
-def test_the_first_launch_feed_corrects_open_days_and_forgets_old_ones(landing, drain):
+def test_the_first_launch_feed_yields_only_changes_and_forgets_no_day(landing, warehouse, drain):
     def fed_after(message_id, ts):
         fed = []
         landing.deliver(topic_messages=[message(message_id, STARTUP, NOON, mid="m", ts=ts)])
-        start_first_launch_feed(landing.stream("topic_messages"), lambda rows: fed.extend(rows.collect()), drain)
+        messages = landing.stream("topic_messages")
+        start_first_launch_feed(messages, lambda rows: fed.extend(rows.collect()), warehouse, drain)
         return [row.ts for row in fed]
 
     assert fed_after(1, NOON) == [NOON]
-    assert fed_after(2, NOON + HOUR) == [NOON]
-    assert fed_after(3, NOON - HOUR) == [NOON - HOUR]
-    assert fed_after(4, NOON + 3 * DAY) == fed_after(5, NOON + 3 * DAY) == [NOON + 3 * DAY]
-    assert fed_after(6, NOON - 2 * HOUR) == []
+    assert fed_after(2, NOON + 365 * DAY) == [NOON + 365 * DAY]
+    assert fed_after(3, NOON + HOUR) == fed_after(4, None) == []
+    assert fed_after(5, NOON - HOUR) == [NOON - HOUR]
+    assert [row.message_id for row in warehouse.quarantine("first_launch_feed").read().collect()] == [4]
 
 
 def test_chained_stages_can_start_before_any_data(spark, landing, warehouse, live, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from storepulse.operators import graph
 from storepulse.operators.frequent import frequent_values
 from storepulse.operators.itemsets import frequent_itemsets, top_partners
-from storepulse.operators.ordered import as_of, id_slice, over_preceding, with_rank
+from storepulse.operators.ordered import SAMPLED, as_of, over_preceding, time_slice, with_rank
 from storepulse.operators.similarity import similar_sets
 from storepulse.operators.sliding import SlidingWindows
 from storepulse.session import settings
@@ -24,15 +24,15 @@ def chance():
     return random.Random(7)
 
 
-def test_running_aggregates_carry_across_slices(spark, chance):
+@pytest.mark.parametrize("sampled", [False, True])
+def test_running_aggregates_carry_across_slices(spark, chance, sampled):
     positions = {chance.choice([-1, 1]) * chance.getrandbits(chance.choice([4, 24, 45, 62])) for _ in range(300)}
     rows = [
         (chance.choice(["hot", "hot", "cold", None]), at, chance.choice([None, 1, -2, 9])) for at in sorted(positions)
     ]
     table = frame(spark, "key STRING, at BIGINT, value BIGINT", rows)
-    result = over_preceding(
-        table, ["key"], ["at"], id_slice("at"), total=(F.sum, F.col("value")), most=(F.max, F.col("value"))
-    )
+    slices = SAMPLED if sampled else time_slice("at")
+    result = over_preceding(table, ["key"], ["at"], slices, total=(F.sum, F.col("value")), most=(F.max, F.col("value")))
     expected = []
     for key, at, value in rows:
         earlier = [other for k, position, other in rows if k == key and position < at and other is not None]

@@ -5,8 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from storepulse.functions.times import HOUR
+from storepulse.operators.calendar import Period, Periods
+from storepulse.operators.graph import nearest_sources
 from storepulse.session import materialize, shared_folder
-from storepulse.sources.tables import Journal, Scope
+from storepulse.sources.tables import History, Journal, Scope
 from storepulse.sources.users import user_source
 from tests.support import bag, data_files, frame
 
@@ -79,6 +82,21 @@ def test_a_compacted_copy_is_plain_parquet(spark, table, rows, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "copy")).select(table.columns)) == bag(table.read())
 
 
+def test_a_history_opens_only_the_hours_asked_for(spark, tmp_path):
+    history = History(spark, str(tmp_path / "history"), "ts BIGINT")
+    history.append(frame(spark, "ts BIGINT", zip(range(-HOUR, 30 * HOUR, HOUR // 2))))
+    found = history.scan(Periods([Period(-HOUR, -HOUR), Period(5 * HOUR + 1, 6 * HOUR)]))
+    assert sorted(row.ts / HOUR for row in found.collect()) == [-1, 5.5, 6]
+    assert {Path(name).parent.name for name in found.inputFiles()} == {f"epoch_hour={hour}" for hour in (-1, 5, 6)}
+
+
+def test_a_long_search_leaves_only_its_result_in_the_shared_folder(spark):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    reached = nearest_sources(spark.range(8).selectExpr("id AS a", "id + 1 AS b"), spark.range(1).toDF("node"))
+    assert reached.count() == 9 and len(set(folder.iterdir()) - before) == 1
+
+
 def test_a_journal_keeps_the_first_row_whenever_it_was_written(spark, rows, tmp_path):
     journal = Journal(spark, str(tmp_path / "journal"), SCHEMA, ["id"], "day", order=["value"])
     for batch in ([("d2", "a", 2), ("d2", "b", 1)], [("d1", "a", 1)], [("d1", "a", 1), ("d3", "b", 5)]):

@@ -1,6 +1,7 @@
 """Every query against the SQL statement of its result, on ordinary and on awkward data."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from storepulse.queries.catalog import all_queries
 from storepulse.queries.statements import statement, statement_names
@@ -15,7 +16,21 @@ def folders(data_root, awkward_folder):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def written_plans():
+    """The plans of everything that the jobs store on the way to their results."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording_write)
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders, written_plans):
     def run(name, data):
         result = all_queries()[name](spark, folders[data])
         return result.columns, bag(result), result._jdf.queryExecution().executedPlan().toString()
@@ -25,10 +40,11 @@ def results(request, spark, folders):
 
 @pytest.mark.parametrize("data", ["ordinary", "awkward"])
 @pytest.mark.parametrize("name", statement_names())
-def test_query_returns_what_its_statement_says(results, folders, name, data):
+def test_query_returns_what_its_statement_says(results, written_plans, folders, name, data):
     columns, rows, plan = results[name, data].result()
     stated = sql(folders[data], statement(name))
     assert columns == stated.columns
     assert rows
     assert_same_rows(rows, bag(stated.fetchall()))
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    plans = [plan, *(written_plans.pop() for _ in range(len(written_plans)))]
+    assert not [each for each in plans if any(operator in each for operator in SLOW_OPERATORS)]
