@@ -75,7 +75,7 @@ class Periods:
 
     def overlap(self, start: int, length: int) -> bool:
         """Whether any of the ``length`` instants from ``start`` on lies in one of the periods."""
-        return any(part.start < start + length and start <= part.end for part in self.parts)
+        return any(max(part.start, start) <= min(part.end, start + length - 1) for part in self.parts)
 
     def holds(self, ms: str) -> Column:
         """Whether an instant lies in one of the periods."""

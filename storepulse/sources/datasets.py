@@ -103,4 +103,5 @@ class Datasets:
             return rows
         cores = self.spark.sparkContext.defaultParallelism
         file_count, size = files.extent(self.spark, self.path(name))
-        return rows.repartition(cores, _JSON_TABLES[name]) if file_count + size // _TASK_BYTES < cores else rows
+        # An empty folder says nothing about the batches that a stream will get.
+        return rows.repartition(cores, _JSON_TABLES[name]) if 0 < file_count + size // _TASK_BYTES < cores else rows

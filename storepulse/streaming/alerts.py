@@ -9,7 +9,7 @@ from storepulse.operators.calendar import Period, Periods
 from storepulse.plans import coupons
 from storepulse.plans.coupons import EVENT_COLUMNS, STANDARD_RULE, CouponRule
 from storepulse.plans.messages import accepted, decode_events
-from storepulse.session import cached, side_by_side
+from storepulse.session import Scratch, cached, side_by_side
 from storepulse.sources.tables import History, Scope
 from storepulse.sources.warehouse import Warehouse
 from storepulse.streaming.runner import EventClock, RunOptions, Stage
@@ -44,7 +44,8 @@ def start_coupon_alerts(
             return stored.withColumn("block", windows.block("ts")).join(crowded, ["mid", "block"], "left_semi")
 
         if (times := around(crowded)).parts:
-            with cached(windows.place_in(crowded.where("has_click_gap"), known, ["mid"]).distinct()) as suspects:
+            with Scratch() as scratch:
+                suspects = scratch.keep(windows.place_in(crowded.where("has_click_gap"), known, ["mid"]).distinct())
                 alerts = coupons.alerts(suspects, rule)
                 stage.preview(alerts)
                 warehouse.coupon_alerts.sync(alerts, Scope(times, in_crowded_blocks))

@@ -55,7 +55,7 @@ def start_unmatched(
     group = F.coalesce("order_id", "row_id")
 
     def decide(arrived: DataFrame, now: int) -> None:
-        ran_out = history.scan(Periods([Period(clock.now - wait, now - wait)]))
+        ran_out = history.scan(Periods([Period(clock.now - wait, now - wait - 1)]))
         touched = arrived.unionByName(ran_out).withColumn("group", group)
         affected = Periods.around(touched, "change_ms", reach=wait)
         if not affected.parts:
