@@ -1,6 +1,6 @@
 """Cross-polytope hashing of unit vectors (Andoni et al., 2015).
 
-A vector is rotated at random and rounded to the nearest signed axis. Three rounds of random signs and
+A vector is rotated at random and rounded to the nearest signed axis. Three passes of random signs and
 the fast Hadamard transform stand in for a rotation. A table's cell is several such roundings together,
 and a vector probes the few cells that it is closest to.
 """
@@ -11,7 +11,7 @@ from typing import Self
 
 import numpy as np
 
-SIGN_ROUNDS = 3
+SIGN_PASSES = 3
 PROBES = 4
 # Shorter vectors are padded to this length, as the transform mixes few components poorly.
 MIN_WIDTH = 32
@@ -39,14 +39,14 @@ def hadamard(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CrossPolytopeHash:
-    """Random signs by round, component, table and polytope."""
+    """Random signs by pass, component, table and polytope."""
 
     signs: np.ndarray
 
     @classmethod
     def draw(cls, width: int, tables: int, polytopes: int, seed: int = 0) -> Self:
         """A hash for vectors of up to ``width`` components."""
-        return cls(np.random.default_rng(seed).choice(np.float32([-1, 1]), (SIGN_ROUNDS, width, tables, polytopes)))
+        return cls(np.random.default_rng(seed).choice(np.float32([-1, 1]), (SIGN_PASSES, width, tables, polytopes)))
 
     @classmethod
     def tuned(cls, width: int, vectors: int, cosine: float, recall: float) -> Self:
