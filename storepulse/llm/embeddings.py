@@ -24,6 +24,8 @@ from storepulse.session import Scratch, materialize
 
 # Keeps rounding from letting a vector into a clique that it is just too far from.
 MARGIN = 1e-12
+# Most pools are a chance pair. They are bundled to about this size, as a call costs more than such a matrix product.
+BUNDLE = 64
 
 
 @dataclass(frozen=True)
@@ -88,8 +90,9 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     links = np.zeros((len(tile), len(tile)), bool)
     links[np.ix_(low, high)] = (units[low] @ units[high].T >= threshold) & (roots[low, None] != roots[high])
     links |= links.T
-    counts, connected = links.sum(axis=1), linking.components(len(tile), lambda row, others: links[row, others])
-    return pa.table({"id": ids, "root": ids[connected], "n_links": counts}).filter(counts > 0)
+    linked = np.flatnonzero(links.any(axis=1))
+    connected = linked[linking.components(len(linked), lambda row, others: links[linked[row], linked[others]])]
+    return pa.table({"id": ids[linked], "root": ids[connected], "n_links": links[linked].sum(axis=1)})
 
 
 def _links(vectors: DataFrame, options: Options, scratch: Scratch) -> DataFrame:
@@ -97,7 +100,9 @@ def _links(vectors: DataFrame, options: Options, scratch: Scratch) -> DataFrame:
     threshold = options.threshold
     members = scratch.keep(linking.shared_buckets(entries := scratch.keep(_entries(vectors, options))))
     scratch.release(entries)
-    blocks = scratch.keep(linking.in_blocks(linking.pools(members, F.lit(1)), options.block_vectors))
+    items, seen = scratch.keep_measured(linking.pools(members, F.lit(1)), items=F.count("*"))
+    bundled = items.withColumn("pool", F.col("pool") % (seen["items"] // BUNDLE + 1))
+    blocks = scratch.keep(linking.in_blocks(bundled, options.block_vectors))
 
     crowds = linking.seats(blocks.where("parts > 1")).join(vectors, "id").groupBy("seat", "label", "dimension")
     cliques = crowds.applyInArrow(lambda block: _join_cliques(block, threshold), "id BIGINT, hub_id BIGINT")

@@ -36,16 +36,23 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
-    """The ``entries`` (id, bucket) whose bucket holds another id, with its smallest as ``pivot``."""
-    buckets = entries.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("largest"))
-    return look_up(entries, buckets.where("pivot < largest").drop("largest"), "bucket")
+    """The ``entries`` (id, bucket) that are not alone in their bucket.
+
+    A bucket's ``pull`` grows with its size. It is the same for buckets of one size and smallest id.
+    """
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("smallest")).where("size > 1")
+    pull = "shiftleft(bigint(256 * log2(size)), 48) + shiftrightunsigned(xxhash64(smallest), 16) AS pull"
+    return look_up(entries, buckets.selectExpr("bucket", pull), "bucket")
 
 
 def pools(members: DataFrame, load: Column) -> DataFrame:
-    """Each id of ``shared_buckets`` with its ``load`` and ``pool``: the smallest neighbour of its smallest one."""
-    items = members.groupBy("id").agg(F.min("pivot").alias("neighbour"), F.max(load).alias("load"))
-    onward = items.select(F.col("id").alias("neighbour"), F.col("neighbour").alias("pool"))
-    return look_up(items, onward, "neighbour").drop("neighbour")
+    """Each id of ``shared_buckets`` with its ``load`` and ``pool``: the greatest pull on any of its bucket mates.
+
+    So the large buckets of a crowd all lie in one pool.
+    """
+    drawn = members.groupBy("id").agg(F.max("pull").alias("pool"))
+    buckets = members.join(drawn, "id").groupBy("bucket").agg(F.max("pool").alias("pool"))
+    return look_up(members, buckets, "bucket").groupBy("id").agg(F.max("pool").alias("pool"), F.max(load).alias("load"))
 
 
 def in_blocks(items: DataFrame, capacity: int) -> DataFrame:
