@@ -32,7 +32,11 @@ def runs(sizes: np.ndarray, capacity: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array | Sequence[str]) -> Iterator[tuple[slice, list[str]]]:
     """Consecutive slices of a column with their texts. Null reads as empty, and broken UTF-8 as U+FFFD."""
-    encoded = (texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())).cast(pa.large_binary())
+    if not isinstance(texts, pa.Array):
+        lengths = np.fromiter(map(len, texts), int, len(texts))
+        yield from ((rows, texts[rows]) for rows in runs(lengths + ROW_BYTES, SLICE_BYTES))
+        return
+    encoded = texts.cast(pa.large_binary())
     sizes = pc.binary_length(encoded).fill_null(0).to_numpy() + ROW_BYTES
     for rows in runs(sizes, SLICE_BYTES):
         yield rows, [text.decode(errors="replace") if text else "" for text in encoded[rows].to_pylist()]

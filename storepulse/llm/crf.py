@@ -5,7 +5,7 @@ neighbours that both are. With two tags, every transition matrix can be written
 lie in one array; ``opening`` marks the first word of each.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -76,18 +76,14 @@ class ChainModel:
         return chains.tags - marginals, surplus[~chains.opening[1:]].sum()
 
     @classmethod
-    def fit(cls, batches: Sequence[Chains], slots: int, rates: Sequence[float], steps: int = 240) -> Self:
-        """Maximise the conditional likelihood by AdaGrad, with a learning rate for each kind of feature.
+    def fit(cls, batches: Iterable[Chains], slots: int, rates: Sequence[float], share: float) -> Self:
+        """Raise the conditional likelihood by one AdaGrad step for each batch, starting from a ``share`` of tags 1.
 
-        Every batch is visited at least once.
+        Each kind of feature has its own learning rate.
         """
-        tagged, words = sum(batch.tags.sum() for batch in batches), sum(len(batch.tags) for batch in batches)
-        if not tagged:
-            return cls(np.zeros(slots, np.float32), -np.inf)
-        model = cls(np.zeros(slots, np.float32), float(np.log(tagged / (words - tagged + 1))))
+        model = cls(np.zeros(slots, np.float32), float(np.log(share / (1 - share))))
         squares, shared_squares = np.ones(slots, np.float32), np.ones(2)
-        for step in range(max(steps, len(batches))):
-            batch = batches[step % len(batches)]
+        for batch in batches:
             by_potential, by_coupling = model.gradient(batch)
             # Words that are already tagged right with near certainty have nothing to add to a feature.
             wrong = np.flatnonzero(np.abs(by_potential) > 1e-3)

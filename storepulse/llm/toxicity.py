@@ -8,6 +8,7 @@ likely words are the offending spans, and the expected number of toxic words giv
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Self
 
 import numpy as np
@@ -21,6 +22,7 @@ from storepulse.llm.training import SampleBound, fit_logistic, labelled_sample,
 from storepulse.llm.words import Words, mix
 
 SLOT_BITS = 21
+STEPS = 240
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 # Learning rates of the features: the word, its stems, its ending, and the words before and after it.
 RATES = (1.0, 0.3, 0.7, 0.7, 0.7, 0.7, 0.1, 0.1, 0.1)
@@ -51,6 +53,12 @@ def _features(words: Words) -> np.ndarray:
     return features
 
 
+def _tag(tagger: ChainModel, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's probability of being toxic, and each text's expected number of toxic words."""
+    marginals = tagger.marginals(_features(words), words.opening)
+    return marginals, words.totals(marginals * (marginals > NOISE))
+
+
 def _summary(toxic_words: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
     """What the score depends on: a stray toxic word means less in a long text than in a short one."""
     return np.column_stack([np.ones(len(word_counts)), np.log1p(toxic_words), np.log1p(word_counts / 500)])
@@ -66,25 +74,26 @@ class ToxicityModel:
     @classmethod
     def from_tagged_words(cls, texts: Sequence[str], tags: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> Self:
         """Train on texts with a tag for each of their ``Words``, and a label and weight for each text."""
-        batches, counts, start = [], [], 0
-        for _, some in text_slices(texts):
-            words = Words(some)
-            batches.append(Chains(_features(words), words.opening, tags[start : start + len(words)]))
-            counts.append(words.counts)
-            start += len(words)
-        tagger = ChainModel.fit(batches, 1 << SLOT_BITS, RATES)
         if not tags.any():
-            return cls(tagger, np.array([-np.inf, 0, 0]))
-        counts = np.concatenate(counts)
-        marginals = np.concatenate([tagger.marginals(batch.features, batch.opening) for batch in batches])
-        toxic_words = np.bincount(np.repeat(np.arange(len(texts)), counts), marginals * (marginals > NOISE), len(texts))
-        return cls(tagger, fit_logistic(_summary(toxic_words, counts), toxic, weights, ridge=0.1))
+            return cls(ChainModel(np.zeros(1 << SLOT_BITS, np.float32), -np.inf), np.array([-np.inf, 0, 0]))
+        slices = [some for _, some in text_slices(texts)]
+        sliced_tags = np.split(tags, np.cumsum([len(Words(some)) for some in slices]))
+
+        # Features take several times the memory of their text, so only those of a few slices are kept.
+        @lru_cache(maxsize=8)
+        def batch(number: int) -> Chains:
+            words = Words(slices[number])
+            return Chains(_features(words), words.opening, sliced_tags[number])
+
+        batches = (batch(step % len(slices)) for step in range(max(STEPS, len(slices))))
+        tagger = ChainModel.fit(batches, 1 << SLOT_BITS, RATES, share=tags.sum() / (len(tags) + 1))
+        summaries = [_summary(_tag(tagger, words)[1], words.counts) for words in map(Words, slices)]
+        return cls(tagger, fit_logistic(np.concatenate(summaries), toxic, weights, ridge=0.1))
 
     def judge(self, texts: Sequence[str]) -> pa.StructArray:
         """The ``VERDICT`` on each text."""
         words = Words(texts)
-        marginals = self.tagger.marginals(_features(words), words.opening)
-        toxic_words = words.totals(marginals * (marginals > NOISE))
+        marginals, toxic_words = _tag(self.tagger, words)
         likely = np.flatnonzero(marginals >= 0.5)
         begins = (np.diff(likely, prepend=-2) > 1) | words.opening[likely]
         first, last = likely[begins], likely[np.roll(begins, -1)]
@@ -145,6 +154,7 @@ def _suspects(forms: np.ndarray, in_toxic: np.ndarray) -> list[tuple]:
     order = np.argsort(forms)
     starts = np.flatnonzero(changes(forms[order]))
     ends, guilty = np.append(starts[1:], len(forms)), np.add.reduceat(in_toxic[order], starts, dtype=int)
+    starts, ends, guilty = (each[guilty > 1] for each in (starts, ends, guilty))
     evidence = _evidence(guilty, ends - starts - guilty, in_toxic.mean())
     return [(evidence[n], order[starts[n] : ends[n]].copy()) for n in np.flatnonzero(evidence >= WEAK_EVIDENCE)]
 
