@@ -25,13 +25,19 @@ from storepulse.session import SKEW_SETTINGS, Scratch, settings, ship_package
 # The hubs of a pool take up this share of a block.
 HUB_SHARE = 1 / 16
 
+STEP_SETTINGS = {
+    **SKEW_SETTINGS,
+    # Once a step's result is stored, its shuffle files can go.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
-    """Scratch space for a chain of steps. Each stores its result, so its shuffle files can go at once."""
+    """Scratch space and settings for a chain of steps that each store their result."""
     ship_package(spark)
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with settings(spark, {**SKEW_SETTINGS, **cleanup}), Scratch() as scratch:
+    with settings(spark, STEP_SETTINGS), Scratch() as scratch:
         yield scratch
 
 
