@@ -28,7 +28,7 @@ _CHUNK_ROWS = (1 << PLACE_BITS) - SLICE_BYTES // ROW_BYTES - 1
 
 # One message of each chunk is its ledger. It passes a shard unread, and holds the chunk's documents
 # and the entries that were only counted: all but the first of each shingle.
-MESSAGES = "shard BIGINT, chunk BIGINT, entries BINARY, numbers BINARY, is_ledger BOOLEAN"
+MESSAGES = "shard INT, chunk BIGINT, entries BINARY, numbers BINARY, is_ledger BOOLEAN"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("fingerprint", "V16"), ("mass", "<f8")])
 
 VECTORS = "doc_id BIGINT, fingerprint BINARY, total DOUBLE, shingles BINARY, weights BINARY"
@@ -95,7 +95,7 @@ class _Chunk:
 
 
 def _messages(shard: object, chunk: object, entries: pa.Array, numbers: pa.Array, is_ledger: bool = False) -> pa.Table:
-    shard, chunk, is_ledger = (np.full(len(entries), each) for each in (shard, chunk, is_ledger))
+    shard, chunk, is_ledger = (np.full(len(entries), each) for each in (np.int32(shard), chunk, is_ledger))
     return pa.table({"shard": shard, "chunk": chunk, "entries": entries, "numbers": numbers, "is_ledger": is_ledger})
 
 
@@ -171,11 +171,15 @@ def weighted_shingles(documents: DataFrame, weighting: Weighting, min_shared: fl
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna(subset="doc_id")
     count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    shards = max(2 * (size or 0) // chunk_bytes, documents.sparkSession.sparkContext.defaultParallelism)
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    shards = max((size or 0) // chunk_bytes, cores)
     private_idf = float(weighting.idf(1, max(count, 1)))
     # Thanks to the sort, a task that runs again cuts the same chunks, whose messages fit those already read.
     questions = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
         partial(_count, words=weighting.words, shards=shards, chunk_bytes=chunk_bytes), MESSAGES
     )
-    answers = questions.groupBy("shard").applyInArrow(lambda shard: _answer(shard, weighting, count), MESSAGES)
-    return answers.groupBy("chunk").applyInArrow(lambda chunk: _weigh(chunk, private_idf, min_shared), VECTORS)
+    # The number of tasks follows the corpus, whatever the session's number of shuffle partitions is.
+    by_shard = questions.repartitionById(shards, "shard").groupBy("shard")
+    answers = by_shard.applyInArrow(lambda shard: _answer(shard, weighting, count), MESSAGES)
+    by_chunk = answers.repartition(max(shards // 2, cores), "chunk").groupBy("chunk")
+    return by_chunk.applyInArrow(lambda chunk: _weigh(chunk, private_idf, min_shared), VECTORS)
