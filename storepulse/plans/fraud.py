@@ -54,7 +54,7 @@ def _coupon_events(events: DataFrame) -> DataFrame:
 def coupon_cores(events: DataFrame, min_accounts: int = 3, min_devices: int = 2) -> DataFrame:
     """The coupon links that remain when every device needs ``min_accounts`` and every account ``min_devices``."""
     links = _coupon_events(events).groupBy("mid", "uid").agg(F.count_distinct("log_id").alias("coupons"))
-    core = dense_core(materialize(links), {"mid": min_accounts, "uid": min_devices})
+    core = dense_core(links, {"mid": min_accounts, "uid": min_devices})
     per_device = core.groupBy("mid").agg(F.count("*").alias("device_accounts"))
     per_account = core.groupBy("uid").agg(F.count("*").alias("account_devices"))
     counted = look_up(look_up(core, per_device, "mid"), per_account, "uid")

@@ -82,3 +82,14 @@ def draft_of(spark: SparkSession, location: str) -> Iterator[str]:
     draft = f"{parent}/_{name}-{uuid.uuid4().hex}"
     yield draft
     rename(spark, draft, location)
+
+
+@contextmanager
+def staging_in(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden place in a folder, for things that are to be moved out of it. It is gone when the block ends."""
+    staging = f"{parent}/_staging-{uuid.uuid4().hex}"
+    try:
+        yield staging
+    finally:
+        file_system, path = locate(spark, staging)
+        file_system.delete(path, True)

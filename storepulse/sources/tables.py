@@ -144,14 +144,15 @@ class Snapshots(_Table):
         replace(self, path=path).replace(self.read())
 
     def _publish(self, rows: DataFrame, dates: Collection[str], revision: int) -> None:
-        draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
-        self._arranged(rows.select(self.columns), [self.date_column]).write.partitionBy(self.date_column).parquet(draft)
-        for day in sorted({*dates, *self._dates(draft)}):
-            written, parent = (f"{root}/{self.date_column}={day}" for root in (draft, self.path))
-            if not files.exists(self.spark, f"{parent}/revision={revision}"):
-                files.make_folder(self.spark, written)
-                files.make_folder(self.spark, parent)
-                files.rename(self.spark, written, f"{parent}/revision={revision}")
+        writer = self._arranged(rows.select(self.columns), [self.date_column]).write.partitionBy(self.date_column)
+        with files.staging_in(self.spark, self.path) as staging:
+            writer.parquet(staging)
+            for day in sorted({*dates, *self._dates(staging)}):
+                written, parent = (f"{root}/{self.date_column}={day}" for root in (staging, self.path))
+                if not files.exists(self.spark, f"{parent}/revision={revision}"):
+                    files.make_folder(self.spark, written)
+                    files.make_folder(self.spark, parent)
+                    files.rename(self.spark, written, f"{parent}/revision={revision}")
 
 
 @dataclass(frozen=True)

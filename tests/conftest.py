@@ -25,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("storepulse tests", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -63,11 +64,11 @@ def landing(spark: SparkSession, tmp_path: Path) -> Landing:
 
 @pytest.fixture
 def drain(tmp_path: Path) -> RunOptions:
-    return RunOptions(str(tmp_path / "checkpoint"), drain=True)
+    return RunOptions(str(tmp_path / "checkpoint"), drain=True, state_partitions=2)
 
 
 @pytest.fixture
 def live(spark: SparkSession, tmp_path: Path) -> Iterator[RunOptions]:
-    yield RunOptions(str(tmp_path / "checkpoint"), interval="100 milliseconds")
+    yield RunOptions(str(tmp_path / "checkpoint"), interval="100 milliseconds", state_partitions=2)
     for query in spark.streams.active:
         query.stop()

@@ -49,7 +49,8 @@ def outcomes(request, spark, tmp_path_factory):
 
     def run(name):
         landing, own = Landing(spark, str(scratch / name / "landing")), scratch / name / "job"
-        job = (landing, Warehouse(spark, str(own / "warehouse")), RunOptions(str(own / "checkpoint"), drain=True))
+        options = RunOptions(str(own / "checkpoint"), drain=True, state_partitions=2)
+        job = (landing, Warehouse(spark, str(own / "warehouse")), options)
         landing.deliver(**awkward_tables())
         JOBS[name].start(*job)
         spoil(history := data_files(own))
