@@ -65,7 +65,7 @@ def test_from_raw_logs_to_the_hourly_response(spark, awkward_folder, tmp_path, c
 def test_a_poll_prints_the_stored_counts_and_writes_nothing(spark, awkward_folder, tmp_path, capsys):
     for command in ("backfill daily-actives", "maintain activity-counts"):
         run(spark, command, awkward_folder, tmp_path)
-    assert not run(spark, "report day", awkward_folder, tmp_path)
+    assert not run(spark, "report day", awkward_folder, tmp_path, "--date", "2024-03-10")
     response = json.loads(capsys.readouterr().out)
     assert response["dau"] == sum(response["today_hours"]) > 0 and response["previous_date"] == "2024-03-09"
 
