@@ -43,6 +43,12 @@ def spoil(paths):
         path.write_text("made unreadable for the test")
 
 
+def still_waiting(folder):
+    """The captures of the newest two hours. A drain ends their wait, and has to read them for that."""
+    hours = sorted(folder.glob("checkpoint/unmatched/captures/epoch_hour=*"))
+    return {path for hour in hours[-2:] for path in data_files(hour)}
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark, tmp_path_factory):
     scratch = tmp_path_factory.mktemp("cost")
@@ -53,7 +59,8 @@ def outcomes(request, spark, tmp_path_factory):
         job = (landing, Warehouse(spark, str(own / "warehouse")), options)
         landing.deliver(**awkward_tables())
         JOBS[name].start(*job)
-        spoil(history := data_files(own))
+        history = data_files(own)
+        spoil(history - still_waiting(own))
         landing.deliver(**further_rows(MOMENTS[name]))
         JOBS[name].start(*job)
         return data_files(own) - history
