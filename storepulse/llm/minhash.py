@@ -27,6 +27,7 @@ from storepulse.session import Scratch, materialize
 ROUNDING = 1e-6
 # However short a document is, it takes up this many shingles' room in a block.
 MIN_LOAD = 1024
+ANCHOR_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -92,11 +93,15 @@ def _verifier(vectors: pa.Table, threshold: float) -> Callable[[int, np.ndarray]
 
 
 def _link_block(block: pa.Table, threshold: float) -> pa.Table:
-    """Give each document a ``root`` that it is connected with: a hub if there is one."""
+    """Give each document a ``root`` that it is connected with: a hub if there is one.
+
+    It is ``anchored`` if that hub holds a good part of the block. Lone hubs stay among the stragglers.
+    """
     block = block.sort_by([("hub", "descending"), ("id", "ascending")])
     roots = linking.components(len(block), _verifier(block, threshold))
     rooted = block.select(["id", "pool", "load", "block", "seat"]).append_column("root", block["id"].take(roots))
-    return rooted.append_column("anchored", block["hub"].take(roots))
+    anchors = block["hub"].to_numpy() & (np.bincount(roots, minlength=len(block)) >= ANCHOR_SHARE * len(block))
+    return rooted.append_column("anchored", pa.array(anchors[roots]))
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
