@@ -16,13 +16,12 @@ from tests.support import Landing, cells, change, data_files, instant, message,
 from tests.test_stream_recovery import JOBS
 
 # When the further rows happen. Jobs that read their stored results around a row's time get a quiet date.
-LATER, EARLIER = MIDNIGHT + 99 * DAY, MIDNIGHT - 99 * DAY
+LATER = MIDNIGHT + 99 * DAY
 MOMENTS = {
     **dict.fromkeys(["dau_job", "stream_new_devices", "coupon_alert_job", "stream_unpaid_orders"], MIDNIGHT),
     **dict.fromkeys(["sale_detail_job", "change_feed_to_sale_detail"], MIDNIGHT),
     **dict.fromkeys(["stream_province_revenue", "stream_headline_totals", "stream_trending_items"], LATER),
     "stream_device_sessions": LATER,
-    "stream_unmatched_orders": EARLIER,
 }
 
 
@@ -34,7 +33,6 @@ def further_rows(ms):
         "topic_messages": [message(10**9 + n, topic, ms, ts=ms, **sent[topic]) for n, topic in enumerate(sent)],
         "change_feed": [change(10**9, "order_info", "INSERT", ms, unpaid)],
         "event_logs": [{"log_id": 10**9, "mid": "hot", "uid": "1", "event_id": "clickItem", "item_id": "1", "ts": ms}],
-        "order_info": [{**order, "change_ts": instant(ms)}],
     }
 
 
@@ -43,12 +41,6 @@ def spoil(paths):
         path.write_text("made unreadable for the test")
 
 
-def still_waiting(folder):
-    """The captures of the newest two hours. A drain ends their wait, and has to read them for that."""
-    hours = sorted(folder.glob("checkpoint/unmatched/captures/epoch_hour=*"))
-    return {path for hour in hours[-2:] for path in data_files(hour)}
-
-
 @pytest.fixture(scope="module")
 def outcomes(request, spark, tmp_path_factory):
     scratch = tmp_path_factory.mktemp("cost")
@@ -59,8 +51,7 @@ def outcomes(request, spark, tmp_path_factory):
         job = (landing, Warehouse(spark, str(own / "warehouse")), options)
         landing.deliver(**awkward_tables())
         JOBS[name].start(*job)
-        history = data_files(own)
-        spoil(history - still_waiting(own))
+        spoil(history := data_files(own))
         landing.deliver(**further_rows(MOMENTS[name]))
         JOBS[name].start(*job)
         return data_files(own) - history
@@ -80,3 +71,16 @@ def test_a_device_that_never_pauses_costs_only_its_stored_totals(landing, wareho
         start_sessions(landing.stream("event_logs"), warehouse, drain)
         spoil(data_files(drain.checkpoint))
     assert warehouse.sessions.read().select("start_ts", "event_count", "accounts").collect() == [(MIDNIGHT, 252, 250)]
+
+
+def test_a_stray_old_order_does_not_widen_the_search_to_the_dates_since(landing, warehouse, drain):
+    def files_after(*days):
+        orders = [{"id": str(day), "change_ts": instant(MIDNIGHT + day * DAY)} for day in days]
+        landing.deliver(order_info=orders, order_detail=[])
+        JOBS["stream_unmatched_orders"].start(landing, warehouse, drain)
+        return data_files(warehouse.root) | data_files(drain.checkpoint)
+
+    in_between = files_after(5)
+    files_after(10)
+    spoil(in_between)
+    assert {"change_date=2024-03-10", "change_date=2024-03-21"} <= {path.parent.name for path in files_after(0, 11)}
