@@ -7,7 +7,6 @@ Each table has one writer at a time.
 
 import secrets
 import time
-import uuid
 from collections.abc import Callable, Collection, Container, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
