@@ -17,12 +17,40 @@ def similar_sets(memberships: DataFrame, min_similarity: float, min_size: int =
     ``memberships`` are distinct ``(owner, member)`` rows. Returns ``(first, second, shared,
     similarity)`` with ``first < second``.
 
+    Identical sets are compared as one. Their owners are paired only in the result, so a farm of
+    copies costs nothing beyond the pairs that qualify.
+    """
+    owners = materialize(_identical_sets(memberships, min_size))
+    originals = owners.where("owner = original").select("owner", "size")
+    links = _similar_pairs(materialize(look_up(memberships, originals, "owner")), min_similarity)
+    links = links.union(originals.select("owner", "owner", "size", F.lit(1.0)))
+    pairs = links.join(owners.selectExpr("original AS small", "owner AS one"), "small").join(
+        owners.selectExpr("original AS large", "owner AS other"), "large"
+    )
+    return pairs.where("small != large OR one < other").selectExpr(
+        "least(one, other) AS first", "greatest(one, other) AS second", "shared", "similarity"
+    )
+
+
+def _identical_sets(memberships: DataFrame, min_size: int) -> DataFrame:
+    """Each owner's ``size``, and as its ``original`` the smallest owner of the same members.
+
+    Sets are told apart by the sums of two 64-bit hashes of their members, so none is ever gathered.
+    """
+    sums = [F.sum(F.xxhash64(F.lit(seed), "member").cast("decimal(38, 0)")) for seed in (1, 2)]
+    sets = memberships.groupBy("owner").agg(F.count("*").alias("size"), F.array(*sums).alias("fingerprint"))
+    sets = sets.where(F.col("size") >= min_size)
+    originals = sets.groupBy("size", "fingerprint").agg(F.min("owner").alias("original"))
+    return look_up(sets, originals, ["size", "fingerprint"]).select("owner", "size", "original")
+
+
+def _similar_pairs(sized: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs ``(small, large, shared, similarity)`` among memberships that carry their set's ``size``.
+
     Two sets with ``n`` common members still share one after each has dropped its ``n - 1`` most
     popular (prefix filtering, Xiao et al., 2008). So candidates meet only through their rarest
     members, and a member that a third of all sets contain does not pair them up.
     """
-    sizes = memberships.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    sized = materialize(look_up(memberships, sizes, "owner"))
     shared_members = sized.groupBy("member").agg(F.count("*").alias("owners")).where("owners > 1")
     ranked = with_rank(look_up(sized, shared_members, "member"), ["owner"], [F.desc("owners"), "member"], "place")
 
@@ -47,9 +75,5 @@ def similar_sets(memberships: DataFrame, min_similarity: float, min_size: int =
         sized.selectExpr("owner AS large", "member"), ["large", "member"], "left_semi"
     )
     overlaps = common.groupBy("small", "large", "both_sizes").agg(F.count("*").alias("shared"))
-    return overlaps.select(
-        F.least("small", "large").alias("first"),
-        F.greatest("small", "large").alias("second"),
-        "shared",
-        (F.col("shared") / (F.col("both_sizes") - F.col("shared"))).alias("similarity"),
-    ).where(F.col("similarity") >= min_similarity)
+    scored = overlaps.selectExpr("small", "large", "shared", "shared / (both_sizes - shared) AS similarity")
+    return scored.where(F.col("similarity") >= min_similarity)

@@ -9,12 +9,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.numbers import ColumnOrName, floor_div, total
-from storepulse.functions.times import MINUTE, SECOND, date_text
+from storepulse.functions.times import DAY, MINUTE, SECOND, date_text
 from storepulse.operators.keyed import look_up
+from storepulse.operators.ordered import over_preceding
 from storepulse.operators.sliding import SlidingWindows
 from storepulse.session import materialize, side_by_side
 
@@ -185,28 +186,28 @@ def account_stretches(stretches: DataFrame, suspects: DataFrame, rule: CouponRul
     return overlaps.select("uid", *stretches.columns)
 
 
+def with_episode(stretches: DataFrame, slide: int) -> DataFrame:
+    """Add an ``episode`` that a device's stretches share if no quiet window lies between them.
+
+    It is the quiet time before the stretch: a running sum, which needs no task to see a device's whole history.
+    """
+    length = F.col("last_end") - F.col("first_end") + slide
+    summed = over_preceding(stretches, ["mid"], ["first_end"], floor_div("first_end", DAY), alerting=(F.sum, length))
+    return summed.withColumn("episode", F.expr("first_end - coalesce(alerting, 0)")).drop("alerting")
+
+
 def episodes(suspects: DataFrame, rule: CouponRule = STANDARD_RULE) -> DataFrame:
     """One incident per unbroken run of a device's alerting windows, with all accounts involved."""
     slide = rule.windows.slide
-    # A device has at most one stretch per slide of time, however many events it sends.
-    in_time = Window.partitionBy("mid").orderBy("first_end")
-    continues = F.col("first_end").eqNullSafe(F.lag("last_end").over(in_time) + slide)
-    marked = alerting_stretches(suspects, rule).withColumn("opens", F.when(~continues, F.col("first_end")))
-    stretches = marked.withColumn("episode", F.max("opens").over(in_time))
+    stretches = with_episode(materialize(alerting_stretches(suspects, rule)), slide)
     incidents = account_stretches(stretches, suspects, rule).groupBy("mid", "episode").agg(
+        F.min("first_end").alias("first_end"),
         F.max("last_end").alias("last_end"),
         F.sort_array(F.collect_set("uid")).alias("uids"),
         F.max("accounts").alias("peak_accounts"),
     )
-    window_count = floor_div(F.col("last_end") - F.col("episode"), slide) + 1
-    return incidents.select(
-        "mid",
-        F.col("episode").alias("first_end"),
-        "last_end",
-        window_count.alias("window_count"),
-        "uids",
-        "peak_accounts",
-    )
+    window_count = floor_div(F.col("last_end") - F.col("first_end"), slide) + 1
+    return incidents.select("mid", "first_end", "last_end", window_count.alias("window_count"), "uids", "peak_accounts")
 
 
 def backtest(

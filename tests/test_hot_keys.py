@@ -84,3 +84,10 @@ def test_a_running_figure_over_one_hot_topic_is_split(numbers):
     with settings(numbers.sparkSession, {"spark.sql.shuffle.partitions": "80"}):
         running = over_preceding(messages, ["topic"], ["id"], SAMPLED, newest=(F.max, F.col("id")))
         assert largest_task_share(running) < 0.1
+
+
+def test_the_alert_history_of_a_hot_device_is_split(numbers):
+    ends = ["id * 60000 AS first_end", "id * 60000 + IF(id % 5000 = 4999, 48000, 54000) AS last_end"]
+    stretches = coupons.with_episode(numbers.selectExpr("'hot' AS mid", *ends), 6000)
+    assert largest_task_share(stretches) < 0.15
+    assert [row["count"] for row in stretches.groupBy("episode").count().collect()] == [5000] * (ROWS // 5000)

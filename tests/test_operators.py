@@ -3,12 +3,13 @@
 import random
 from collections import Counter
 from itertools import combinations, pairwise, permutations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storepulse.operators import graph
+from storepulse.operators import graph, similarity
 from storepulse.operators.frequent import frequent_values
 from storepulse.operators.itemsets import frequent_itemsets, top_partners
 from storepulse.operators.ordered import SAMPLED, as_of, over_preceding, time_slice, with_rank
@@ -186,6 +187,16 @@ def test_a_member_of_all_sets_does_not_pair_them_up(spark):
     assert similar_sets(table, 0.5).isEmpty()
 
 
+def test_identical_sets_are_compared_as_one(spark, monkeypatch):
+    kinds = "array(array(1, 2, 3), array(1, 2, 3, 4), array(1, 8, 9))"
+    table = spark.range(300).selectExpr("id AS owner", f"explode({kinds}[id % 3]) AS member")
+    compare = Mock(wraps=similarity._similar_pairs)
+    monkeypatch.setattr(similarity, "_similar_pairs", compare)
+    found = similar_sets(table, 0.5).where("first < second").groupBy("shared", "similarity").count()
+    assert bag(found) == bag([(3, 1.0, 2 * 4950), (4, 1.0, 4950), (3, 0.75, 100 * 100)])
+    assert {row.owner for row in compare.call_args.args[0].collect()} == {0, 1, 2}
+
+
 def test_frequent_values_stay_within_their_error(spark):
     values = [str(value) for value in np.random.default_rng(3).zipf(1.2, 60_000)]
     table = frame(spark, "filled STRING, empty STRING", [(value, None) for value in [*values, *[None] * 5000]])
