@@ -21,6 +21,8 @@ FACTORIZATION = {"rank": 48, "alpha": 10.0, "regParam": 0.5, "maxIter": 6, "impl
 FACTORS_PER_BUYER = 4
 PRODUCTS_PER_FACTOR = 25
 PURCHASES_PER_BLOCK = 500_000
+# So many of the most popular products are broadcast. The others are found by a shuffle.
+BESTSELLERS = 10_000
 
 
 def first_purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -54,18 +56,31 @@ def train(histories: DataFrame, path: str) -> None:
         ).write.parquet(f"{path}/products")
 
 
+def popular_candidates(
+    histories: DataFrame, products: DataFrame, limit: int, bestsellers: int = BESTSELLERS
+) -> DataFrame:
+    """For a buyer of n products, the n + ``limit`` most popular ones, of which at least ``limit`` are new to them.
+
+    Every buyer asks for the first ranks, so those are looked up in place. A later rank is asked for
+    only by buyers of about that many products, who are too few to crowd a task.
+    """
+    ranks = F.sequence(F.when(F.col("step") == 1, 1).otherwise(F.col("step") + limit), F.col("step") + limit)
+    asked = histories.select("user_id", F.explode(ranks).alias("popularity_rank"))
+    ranked, leads = products.select("popularity_rank", "sku_id"), F.col("popularity_rank") <= bestsellers
+    head = asked.join(F.broadcast(ranked.where(leads)), "popularity_rank")
+    return head.union(asked.where(~leads).join(ranked, "popularity_rank")).select("user_id", "sku_id")
+
+
 def recommend(histories: DataFrame, path: str, limit: int = 10) -> DataFrame:
     """Each buyer's best-scoring products, by the saved model, among those they have not bought."""
     buyers, products = (histories.sparkSession.read.parquet(f"{path}/{name}") for name in ("buyers", "products"))
     traits = products.select("sku_id", F.posexplode("traits").alias("factor", "strength"))
-    lists = top_by(traits, ["factor"], [F.desc("strength"), "sku_id"], PRODUCTS_PER_FACTOR, "place")
+    # The model's rank bounds these lists, and a shuffle by so few factors would leave most tasks idle.
+    lists = F.broadcast(top_by(traits, ["factor"], [F.desc("strength"), "sku_id"], PRODUCTS_PER_FACTOR, "place"))
     strongest = F.expr("sort_array(transform(tastes, (taste, n) -> struct(taste, n AS factor)), false).factor")
     liked = buyers.withColumn("factor", F.explode(F.slice(strongest, 1, FACTORS_PER_BUYER))).join(lists, "factor")
-    # Whoever bought n products finds enough new ones among the n + limit most popular.
-    ranks = F.sequence(F.when(F.col("step") == 1, 1).otherwise(F.col("step") + limit), F.col("step") + limit)
-    popular = histories.select("user_id", F.explode(ranks).alias("popularity_rank")).join(products, "popularity_rank")
 
-    candidates = liked.select("user_id", "sku_id").union(popular.select("user_id", "sku_id")).distinct()
+    candidates = liked.select("user_id", "sku_id").union(popular_candidates(histories, products, limit)).distinct()
     new = candidates.join(histories, ["user_id", "sku_id"], "left_anti").join(products, "sku_id")
     fit = F.expr("aggregate(zip_with(tastes, traits, (a, b) -> a * b), 0D, (total, term) -> total + term)")
     scored = new.join(buyers, "user_id").withColumn("score", F.round(fit + F.col("share"), SCORE_DECIMALS))

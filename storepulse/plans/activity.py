@@ -10,7 +10,7 @@ from storepulse.functions.numbers import total
 from storepulse.functions.times import day_of, format_day, format_hour, hour_of, wall_clock
 from storepulse.operators.calendar import day_axis, with_hours
 from storepulse.operators.keyed import first_by
-from storepulse.operators.ordered import time_slice, with_previous
+from storepulse.operators.ordered import SAMPLED, with_previous
 from storepulse.plans.messages import with_date_and_hour
 
 WEEK_DAYS = 7
@@ -170,7 +170,7 @@ def retention(launches: DataFrame) -> DataFrame:
 def version_changes(launches: DataFrame) -> DataFrame:
     """Per date, how many devices moved from one app version to another, and in which direction."""
     versions = launches.select("mid", *LOG_ORDER, "app_version").dropna().distinct()
-    compared = with_previous(versions, ["mid"], LOG_ORDER, time_slice("ts"), ["app_version"])
+    compared = with_previous(versions, ["mid"], LOG_ORDER, SAMPLED, ["app_version"])
     moves = compared.where("app_version <> previous.app_version").groupBy(
         format_day(day_of("ts")).alias("log_date"),
         F.col("previous.app_version").alias("from_version"),

@@ -7,7 +7,7 @@ from storepulse.functions.numbers import amount, floor_div, money_total, total
 from storepulse.functions.times import DAY, HOUR, MINUTE, date_text, day_of, format_day, parse_time
 from storepulse.operators.graph import page_rank
 from storepulse.operators.keyed import first_by, look_up, top_by
-from storepulse.operators.ordered import as_of, over_preceding, time_slice, with_rank
+from storepulse.operators.ordered import SAMPLED, as_of, over_preceding, with_rank
 from storepulse.operators.sliding import SlidingWindows
 from storepulse.plans.activity import LOG_ORDER
 from storepulse.plans.coupons import CART, CLICK, COUPON
@@ -25,7 +25,7 @@ def with_launch_context(events: DataFrame, launches: DataFrame) -> DataFrame:
     launch_rows = launches.where("mid IS NOT NULL").select("mid", "ts", launch.alias("launch")).distinct()
     timeline = events.select("log_id", "mid", "ts").distinct().unionByName(launch_rows, allowMissingColumns=True)
     # Launches have no log_id here, so they sort before the events of the same millisecond.
-    filled = over_preceding(timeline, ["mid"], LOG_ORDER, time_slice("ts"), launch=(F.max, F.col("launch")))
+    filled = over_preceding(timeline, ["mid"], LOG_ORDER, SAMPLED, launch=(F.max, F.col("launch")))
     return filled.where("log_id IS NOT NULL").selectExpr(
         "log_id",
         "mid",

@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from storepulse.functions.times import DAY
+from storepulse.functions.times import DAY, MINUTE
+from storepulse.models import recommender
 from storepulse.operators.keyed import look_up
 from storepulse.operators.ordered import SAMPLED, over_preceding
 from storepulse.plans import behaviour, coupons, orders, sales
 from storepulse.queries._setup import AGE_DATE
 from storepulse.session import settings
+from tests.support import bag
 
 ROWS = 60_000
 HOT_KEY = "string(IF(id % 3 = 0, 0, id DIV 3))"
@@ -65,8 +67,9 @@ def test_a_hot_order_and_a_hot_buyer_are_split(numbers, orders_and_lines):
     assert largest_task_share(sales.sale_rows(*orders_and_lines, users, AGE_DATE)) < 0.1
 
 
-def test_the_timeline_of_a_hot_device_is_split(numbers):
-    logs = numbers.selectExpr("id AS log_id", f"{HOT_KEY} AS mid", f"id * {10 * DAY // ROWS} AS ts")
+@pytest.mark.parametrize("span", [10 * DAY, MINUTE, 0])
+def test_the_timeline_of_a_hot_device_is_split_however_short_it_is(numbers, span):
+    logs = numbers.selectExpr("id AS log_id", f"{HOT_KEY} AS mid", f"id * {span // ROWS} AS ts")
     launches = logs.where("log_id % 1000 = 0").selectExpr("*", "'store' AS channel", "'1' AS app_version")
     assert largest_task_share(behaviour.with_launch_context(logs, launches)) < 0.1
 
@@ -91,3 +94,18 @@ def test_the_alert_history_of_a_hot_device_is_split(numbers):
     stretches = coupons.with_episode(numbers.selectExpr("'hot' AS mid", *ends), 6000)
     assert largest_task_share(stretches) < 0.15
     assert [row["count"] for row in stretches.groupBy("episode").count().collect()] == [5000] * (ROWS // 5000)
+
+
+def test_buyers_do_not_gather_at_the_bestsellers(numbers):
+    histories = numbers.selectExpr("id AS user_id", "1 AS step")
+    products = numbers.selectExpr("id AS sku_id", "id + 1 AS popularity_rank")
+    with settings(numbers.sparkSession, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        assert largest_task_share(recommender.popular_candidates(histories, products, limit=1)) < 0.15
+
+
+@pytest.mark.parametrize("bestsellers", [0, 4, 100])
+def test_popular_candidates_do_not_depend_on_how_many_are_broadcast(spark, bestsellers):
+    histories = spark.range(1, 7).selectExpr("id AS user_id", "explode(sequence(1, id)) AS step")
+    products = spark.range(1, 20).selectExpr("id AS sku_id", "id AS popularity_rank")
+    found = recommender.popular_candidates(histories, products, 2, bestsellers)
+    assert bag(found) == bag((user, sku) for user in range(1, 7) for sku in range(1, user + 3))
