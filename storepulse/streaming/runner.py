@@ -53,6 +53,8 @@ class RunOptions:
     overrides the job's batch interval. With ``drain``, each stage processes what has arrived and
     has ended when it is returned. ``preview`` prints up to 1,000 result rows per batch.
     ``state_partitions`` splits Spark's state store, once and for good; by default like any shuffle.
+    ``join_salts``, also fixed by the first start, spreads the lines of one order over that many tasks,
+    at the price of as many copies of each waiting order.
     """
 
     checkpoint: str
@@ -60,6 +62,7 @@ class RunOptions:
     drain: bool = False
     preview: bool = False
     state_partitions: int | None = None
+    join_salts: int | None = None
 
 
 @dataclass(frozen=True)

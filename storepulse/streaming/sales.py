@@ -14,7 +14,7 @@ from storepulse.operators.calendar import today
 from storepulse.plans.messages import SALE_FIELDS, accepted, decode_sale_parts, rejected
 from storepulse.plans.orders import MATCH_WAIT
 from storepulse.plans.sales import line_side, order_side, with_buyers, within_wait
-from storepulse.sources import topics
+from storepulse.sources import files, topics
 from storepulse.sources.users import UserSource
 from storepulse.sources.warehouse import Warehouse
 from storepulse.streaming.runner import RunOptions, Stage
@@ -22,7 +22,7 @@ from storepulse.streaming.state import batch_time, start_intake
 
 # How far messages may be out of order on the broker before the live join gives up on them.
 ALLOWED_DISORDER = "30 minutes"
-# The lines of one order are spread over this many keys of the join's state.
+# By default, the lines of one order are spread over this many keys of the join's state.
 JOIN_SALTS = 4
 
 _PART = ("topic", "message_id", "row_no", *SALE_FIELDS, "change_ts", "reason")
@@ -45,18 +45,27 @@ def join_order_streams(
     return pairs.selectExpr("* EXCEPT (order_salt, line_salt, order_sign, line_sign)", "order_sign * line_sign AS sign")
 
 
-def _admit(
-    decoded: DataFrame, competing: DataFrame, warehouse: Warehouse, options: RunOptions
-) -> tuple[StreamingQuery, DataFrame]:
-    stage = Stage(warehouse.spark, "sale_intake", options, uses_state_store=True)
-    rejects = rejected(decoded, hide_recipient=True)
-    return start_intake(stage, warehouse, competing.select(*_PART), ["topic", "id"], rejects)
+def _salts(stage: Stage) -> int:
+    """The number of salts of the stage's first start. With any other, lines would miss their waiting orders."""
+    wanted = stage.options.join_salts
+    if wanted is not None and wanted < 1:
+        raise ValueError("join_salts must be at least 1.")
+    fixed = int(files.label(stage.spark, stage.state("salts"), str(wanted or JOIN_SALTS)))
+    if wanted not in (None, fixed):
+        raise ValueError(f"This checkpoint was started with {fixed} join salts. Choose a new one to change them.")
+    return fixed
 
 
-def _store(
-    pairs: DataFrame, users: UserSource, warehouse: Warehouse, options: RunOptions, as_of: date | None
-) -> StreamingQuery:
+def _start(
+    messages: DataFrame, users: UserSource, warehouse: Warehouse, options: RunOptions, as_of: date | None, ordered: bool
+) -> list[StreamingQuery]:
+    gate = Stage(warehouse.spark, "sale_intake", options, uses_state_store=True)
     stage = Stage(warehouse.spark, "sale_matching", options, uses_state_store=True)
+    salts, decoded = _salts(stage), decode_sale_parts(messages)
+    competing = accepted(decoded) if ordered else decoded.where("id IS NOT NULL")
+    rejects = rejected(decoded, hide_recipient=True)
+    intake, parts = start_intake(gate, warehouse, competing.select(*_PART), ["topic", "id"], rejects)
+    pairs = join_order_streams(accepted(parts), ALLOWED_DISORDER if ordered else None, salts=salts)
 
     def store(batch: DataFrame, _: int) -> None:
         net = batch.groupBy(batch.drop("sign").columns).agg(F.sum("sign").alias("sign"))
@@ -64,7 +73,7 @@ def _store(
         stage.preview(sales.select(warehouse.sales.columns))
         warehouse.sales.put(sales, removed=net.where("sign < 0"))
 
-    return stage.for_each_batch(pairs.withColumn("revision", batch_time()), store)
+    return [intake, stage.for_each_batch(pairs.withColumn("revision", batch_time()), store)]
 
 
 def start_sales(
@@ -75,9 +84,7 @@ def start_sales(
     The first usable message of each order and line counts, and waits for its counterpart until it
     expires. Ages are as of ``as_of``, by default today.
     """
-    decoded = decode_sale_parts(messages)
-    intake, parts = _admit(decoded, accepted(decoded), warehouse, options)
-    return [intake, _store(join_order_streams(parts), users, warehouse, options, as_of)]
+    return _start(messages, users, warehouse, options, as_of, ordered=True)
 
 
 def start_sales_in_any_order(
@@ -88,6 +95,4 @@ def start_sales_in_any_order(
     Nothing expires then. The first message of an id counts even if it is unusable, and one that is
     delivered late takes back the sales of the message that it displaces.
     """
-    decoded = decode_sale_parts(messages)
-    intake, parts = _admit(decoded, decoded.where("id IS NOT NULL"), warehouse, options)
-    return [intake, _store(join_order_streams(accepted(parts), disorder=None), users, warehouse, options, as_of)]
+    return _start(messages, users, warehouse, options, as_of, ordered=False)

@@ -2,6 +2,7 @@
 
 import os
 import time
+from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -62,6 +63,21 @@ def test_each_sale_keeps_the_buyer_of_its_own_batch(spark, landing, warehouse, d
     assert not [value for value in RECIPIENT.values() if value in stored]
 
 
+def test_a_hot_order_keeps_the_salts_of_the_first_start(spark, landing, warehouse, drain):
+    users = frame(spark, "user_info", [{"id": "u"}])
+
+    def run(salts):
+        start_sales(landing.stream("topic_messages"), lambda: users, warehouse, replace(drain, join_salts=salts), AS_OF)
+
+    landing.deliver(topic_messages=[line(n, NOON, f"l{n}") for n in range(100)])
+    run(16)
+    landing.deliver(topic_messages=[order(100, NOON)])
+    with pytest.raises(ValueError, match="16 join salts"):
+        run(2)
+    run(None)
+    assert warehouse.sales.read().count() == 100
+
+
 def test_waiting_orders_and_lines_expire(spark, landing, warehouse, live):
     landing.deliver(topic_messages=[order(n, NOON, f"o{n}") for n in range(50)] + [line(50, NOON, "l", "missing")])
     users = frame(spark, "user_info", [{"id": "u"}])
