@@ -2,7 +2,8 @@
 
 An entry of a list is valid from its date until it expires or the list's next entry for that pattern
 replaces it. A pattern is a domain, which covers its subdomains, with an optional path, which covers
-everything below it.
+everything below it. On both sides, percent escapes are decoded and ``.`` and ``..`` are resolved, so that
+such a spelling of an address neither evades a block nor borrows an allowance.
 
 The as-of join is an equi-join, so Spark can split a hot host and never sorts captures by time. Each
 interval is filed at the scale of its own length, under the one or two stretches of time that it touches.
@@ -26,14 +27,37 @@ MAX_HOST_LENGTH = 253
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#\\]*@)?(\[[^\]/]*\]|[^/?#:\\]*)(?::[0-9]*)?([^?#]*)"
 
 
+def _decoded(text: Column) -> Column:
+    """The text without percent escapes; as it stands if they are broken or not UTF-8."""
+    plain = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%") & ~plain.contains("\N{REPLACEMENT CHARACTER}"), plain).otherwise(text)
+
+
 def host(url: Column) -> Column:
     """A URL's host in lower case, without user, port and final dot; null if it has none."""
-    name = F.lower(F.btrim(F.regexp_extract(url, _URL, 1), F.lit(". \t\r\n")))
+    name = F.lower(F.btrim(_decoded(F.regexp_extract(url, _URL, 1)), F.lit(". \t\r\n")))
     return F.when(name.rlike(rf"^\S{{1,{MAX_HOST_LENGTH}}}\z"), name)
 
 
 def _segments(url: Column) -> Column:
-    return F.array_remove(F.split(F.btrim(F.regexp_extract(url, _URL, 2), F.lit(" \t\r\n")), r"[/\\]"), "")
+    path = F.btrim(F.regexp_extract(url, _URL, 2), F.lit(" \t\r\n"))
+    return F.filter(F.transform(F.split(path, r"[/\\]"), _decoded), lambda segment: ~segment.isin("", "."))
+
+
+def _resolved(segments: Column, depth: Column) -> Column:
+    """The first ``depth`` segments that remain when each ``..`` has taken back the one before it.
+
+    Deeper ones are only counted, so a huge path costs no more than reading it.
+    """
+
+    def step(state: Column, segment: Column) -> Column:
+        level = F.greatest(state["level"] + F.when(segment == "..", -1).otherwise(1), F.lit(0))
+        head = F.slice(F.array_append(state["head"], segment), 1, F.least(level, depth))
+        return F.struct(level.alias("level"), head.alias("head"))
+
+    root = F.expr("struct(0 AS level, CAST(array() AS ARRAY<STRING>) AS head)")
+    walked = F.aggregate(segments, root, step)["head"]
+    return F.when(F.array_contains(segments, ".."), walked).otherwise(F.slice(segments, 1, depth))
 
 
 def section(url: Column) -> Column:
@@ -56,11 +80,11 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     parsed = entries.select(
         F.coalesce(F.col("list_name").cast("string"), F.lit("")).alias("list_name"),
         host(F.regexp_replace("pattern", r"^\s*\*\.", "")).alias("domain"),
-        _segments(F.col("pattern")).alias("prefix"),
+        _segments(F.col("pattern")).alias("segments"),
         _millis("listed_at").alias("valid_from"),
         F.array_position(F.lit(list(ACTIONS)), F.lower(F.trim("action"))).cast("int").alias("rank"),
         F.least(expiry, F.lit(FOREVER)).alias("expiry"),
-    )
+    ).withColumn("prefix", _resolved(F.col("segments"), F.size("segments")))
     rule = ["list_name", "domain", "prefix"]
     usable = parsed.where("domain IS NOT NULL AND valid_from IS NOT NULL AND rank > 0")
     dated = usable.groupBy(*rule, "valid_from").agg(F.max(F.struct("rank", "expiry")).alias("entry"))
@@ -82,8 +106,9 @@ def _active_entries(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
     labels = F.sequence(F.lit(1), F.size(F.split("host", r"\.")))
     suffixes = F.transform(labels, lambda count: F.call_function("substring_index", "host", F.lit("."), -count))
     domains = F.when(F.col("host").rlike(r"^(\[.*|[0-9.]+)$"), F.array("host")).otherwise(suffixes)
-    listed = fetches.withColumn("domain", F.explode(domains)).join(shapes, "domain").where("depth <= size(segments)")
-    probes = listed.selectExpr("*", "slice(segments, 1, depth) AS prefix", "shiftright(ms, scale) AS stretch")
+    listed = fetches.withColumn("domain", F.explode(domains)).join(shapes, "domain")
+    sought = {"prefix": _resolved(F.col("segments"), F.col("depth")), "stretch": F.expr("shiftright(ms, scale)")}
+    probes = listed.withColumns(sought).where("size(prefix) = depth")
     return probes.join(filed, ["domain", "prefix", "scale", "stretch"]).where("valid_from <= ms AND ms < valid_to")
 
 

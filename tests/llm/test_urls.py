@@ -1,6 +1,8 @@
 """The temporal list join against replaying the lists for each capture. All hosts and lists are made up."""
 
+import posixpath
 import random
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +70,26 @@ def test_odd_rows_have_their_defined_decisions(spark):
     assert {(row.pattern, row.valid_to is None) for row in rows if row.pattern} == {("bad.test", 1), ("once.test", 0)}
 
 
+def test_other_spellings_of_an_address_get_its_decision(spark):
+    chance = random.Random(5)
+    rules = [("a.test", "block"), ("a.test/x", "allow"), ("a.test/x/y", "block"), ("a.test/é/c+", "allow")]
+    entries = [("list", pattern, action, 0, None) for pattern, action in rules]
+    spellings = ("x", "%78", "y", "é", "%c3%A9", "c+", "c%2B", "c%20", ".", "..", "%2e%2E", "")
+    paths = ["/".join(chance.choices(spellings, k=chance.randrange(7))) for _ in range(1500)]
+    paths.append("x/" * 50_000 + "../" * 49_999 + "y")
+    rows = judge(spark, [(n, f"http://%61.test/{path}", 5) for n, path in enumerate(paths)], entries)
+    plain = [posixpath.normpath(f"/./{unquote(path)}").rstrip("/") for path in paths]
+    expected = {n: replay(entries, f"a.test{path}", 5) for n, path in enumerate(plain)}
+    assert {row.page_id: (row.decision, row.n_active) for row in rows} == expected
+
+
+def test_patterns_are_resolved_too_and_broken_escapes_stand_for_themselves(spark):
+    entries = [("list", f"a.test/{path}", "block", 0) for path in ("%FF", "100%", "q/../%7Ez")]
+    cases = {"%FF": "block", "%FE": "unlisted", "100%": "block", "~z/1": "block", "q": "unlisted"}
+    rows = judge(spark, [(1, f"a.test/{path}", 5) for path in cases], entries)
+    assert {row.url.removeprefix("a.test/"): row.decision for row in rows} == cases
+
+
 @pytest.mark.parametrize("captures", [[], [(1, "a.test", 0)]])
 def test_empty_lists_leave_everything_unlisted(spark, captures):
     assert [row.decision for row in judge(spark, captures, [])] == ["unlisted"] * len(captures)
