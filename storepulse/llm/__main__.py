@@ -16,6 +16,8 @@ QUERIES = (
     queries.near_duplicate_documents,
     queries.document_languages,
     queries.near_duplicate_embeddings,
+    queries.conversation_transcripts,
+    queries.capture_decisions,
     queries.secret_spans,
 )
 

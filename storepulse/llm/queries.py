@@ -6,7 +6,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import credentials, decontamination, embeddings, language, minhash, packing, quality, toxicity
+from storepulse.llm import (
+    chat,
+    credentials,
+    decontamination,
+    embeddings,
+    language,
+    minhash,
+    packing,
+    quality,
+    toxicity,
+    urls,
+)
 from storepulse.llm.tables import read, read_spread
 from storepulse.llm.tokens import Encoder
 from storepulse.llm.training import held_out
@@ -79,6 +90,16 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return embeddings.duplicate_components(read(spark, folder, "embeddings"))
 
 
+def conversation_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as a training text, with its segments, their loss flags and the verdict on its turn order."""
+    return chat.transcripts(read(spark, folder, "conversations"))
+
+
+def capture_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each row of ``captures`` is kept, by what the dated ``url_lists`` said when it was fetched."""
+    return urls.evaluate(read(spark, folder, "captures"), urls.validity_intervals(read(spark, folder, "url_lists")))
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's matches of the base detectors, and the credentials in it that may be live.
 

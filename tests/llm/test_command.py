@@ -1,10 +1,31 @@
 """The command line of the corpus queries."""
 
 from storepulse.llm.__main__ import main
-from tests.support import read_table
+from tests.llm.test_urls import ENTRIES
+from tests.support import frame, instant, read_table
 
 
 def test_a_query_writes_a_row_for_every_document(spark, data_root, tmp_path):
     folder, output = str(data_root / "sf0.001"), str(tmp_path / "result")
     main(["benchmark-contamination", "--input", folder, "--output", output], spark)
     assert spark.read.parquet(output).count() == len(read_table(folder, "documents"))
+
+
+def test_transcripts_hold_every_turn(spark, data_root, tmp_path):
+    folder, output = str(data_root / "sf0.001"), str(tmp_path / "result")
+    main(["conversation-transcripts", "--input", folder, "--output", output], spark)
+    turns, written = read_table(folder, "conversations"), spark.read.parquet(output).collect()
+    assert sorted(row.conv_id for row in written) == sorted({turn["conv_id"] for turn in turns})
+    assert sum(row.n_turns for row in written) == len(turns)
+
+
+def test_captures_are_judged_by_the_lists_beside_them(spark, tmp_path):
+    # The host and its list are made up for the test.
+    captures = [(ms, "http://a.test/", instant(ms)) for ms in (5, 15, 25)]
+    entry = ("spam", "a.test", "block", instant(10), instant(20))
+    schema = "page_id BIGINT, url STRING, fetched_at TIMESTAMP"
+    frame(spark, schema, captures).write.parquet(f"{tmp_path}/captures.parquet")
+    frame(spark, ENTRIES, [entry]).write.parquet(f"{tmp_path}/url_lists.parquet")
+    main(["capture-decisions", "--input", str(tmp_path), "--output", f"{tmp_path}/result"], spark)
+    decisions = spark.read.parquet(f"{tmp_path}/result").select("page_id", "kept")
+    assert dict(decisions.collect()) == {5: True, 15: False, 25: True}
