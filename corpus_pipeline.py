@@ -4,14 +4,23 @@ Each stage takes the session, the documents that the stage before it kept, and t
 tables. All but the last return the columns that they were given. A null text counts as an empty one,
 texts of any length are processed whole, further columns pass through untouched, and an empty table
 gives an empty one.
+
+Run it as ``python corpus_pipeline.py --input FOLDER --output FOLDER``.
 """
 
+import argparse
+import hashlib
+import json
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm import credentials, decontamination, minhash, packing, queries, toxicity
 from storepulse.llm.tables import read
-from storepulse.session import Scratch
+from storepulse.session import Scratch, build_session
+from storepulse.sources import files
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +65,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         before, docs = docs, scratch.keep(stage(spark, docs, sf_dir))
         scratch.release(before)
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Keep each stage's result and the finished ``sequences`` under ``output``, and return their numbers of rows.
+
+    A result appears whole or not at all, and one that is there is not computed again. So a run that
+    was stopped goes on after its last finished stage. An output folder serves one input folder, whose
+    tables must not change in between.
+    """
+    source = hashlib.sha256(sf_dir.rstrip("/").encode()).hexdigest()
+    if files.label(spark, f"{output}/_input", source) != source:
+        raise ValueError(f"{output} holds the results of another input. Choose a new folder.")
+
+    def stored(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        if not files.exists(spark, f"{output}/{name}"):
+            with files.draft_of(spark, f"{output}/{name}") as draft:
+                compute().write.parquet(draft)
+        return spark.read.parquet(f"{output}/{name}")
+
+    docs, results = queries.corpus(spark, sf_dir), {}
+    for name, stage in STAGES:
+        docs = results[name] = stored(name, partial(stage, spark, docs, sf_dir))
+    results["sequences"] = stored("sequences", partial(packing.sequences, docs))
+    return {name: rows.count() for name, rows in results.items()}
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each step has left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--input", required=True, help="folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a run to resume")
+    given = parser.parse_args(arguments)
+    print(json.dumps(run_into(spark or build_session("corpus pipeline"), given.input, given.output)))
+
+
+if __name__ == "__main__":
+    main()
