@@ -1,7 +1,11 @@
 """The pipeline's stages on planted cases. All texts and credentials are made up for the tests."""
 
+import json
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -58,6 +62,24 @@ def test_the_run_ends_with_the_tokens_of_the_cleaned_texts(spark, corpus_folder)
     assert texts == clean | dict(PLANTED[:1]) | {504: "the token = [SECRET] leaked"}
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, corpus_folder, tmp_path, monkeypatch, capsys):
+    arguments = ["--input", corpus_folder, "--output", str(tmp_path)]
+    cleaning = Mock(wraps=corpus_pipeline.drop_contaminated)
+    failing = ("packing", lambda spark, docs, folder: docs.selectExpr("string(raise_error('stopped')) AS text"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("clean", cleaning), failing])
+    with pytest.raises(PySparkException, match="stopped"):
+        corpus_pipeline.main(arguments, spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("clean", cleaning), ("packing", corpus_pipeline.pack_sequences)])
+    corpus_pipeline.main(arguments, spark)
+
+    counts = json.loads(capsys.readouterr().out)
+    assert cleaning.call_count == 1 and counts["clean"] == counts["packing"] == len(ORDINARY + PLANTED) - 1
+    pieces, sequences = (spark.read.parquet(str(tmp_path / name)).collect() for name in ("packing", "sequences"))
+    assert sum(len(row.ids) for row in sequences) == sum(len(row.ids) for row in pieces)
+    with pytest.raises(ValueError, match="another input"):
+        corpus_pipeline.run_into(spark, f"{corpus_folder}-other", str(tmp_path))
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_a_stage_passes_an_empty_table_on(spark, corpus_folder, stage):
     assert not stage(spark, documents(spark, []), corpus_folder).collect()
