@@ -3,6 +3,8 @@
 Every purchase counts, and none is ever paired with another. The model is two tables of non-negative
 vectors, the buyers' ``tastes`` and the products' ``traits``. Each factor lists its strongest products,
 and a buyer is scored on the lists of their strongest factors, never against the whole catalogue.
+Most products have too few buyers for their traits to be trusted, so a fit is weighted by the square
+root of the product's share of buyers.
 """
 
 from datetime import date
@@ -17,7 +19,9 @@ from storepulse.operators.keyed import top_by
 from storepulse.operators.ordered import with_rank
 from storepulse.session import Scratch, materialize
 
-FACTORIZATION = {"rank": 48, "alpha": 10.0, "regParam": 0.5, "maxIter": 6, "implicitPrefs": True, "nonnegative": True}
+FACTORIZATION = {"rank": 48, "alpha": 2.0, "regParam": 0.1, "maxIter": 6, "implicitPrefs": True, "nonnegative": True}
+# Added to every fit, so that popularity decides where a buyer's tastes say nothing.
+BASE_FIT = 0.1
 FACTORS_PER_BUYER = 4
 PRODUCTS_PER_FACTOR = 25
 PURCHASES_PER_BLOCK = 500_000
@@ -74,7 +78,8 @@ def popular_candidates(
 def recommend(histories: DataFrame, path: str, limit: int = 10) -> DataFrame:
     """Each buyer's best-scoring products, by the saved model, among those they have not bought."""
     buyers, products = (histories.sparkSession.read.parquet(f"{path}/{name}") for name in ("buyers", "products"))
-    traits = products.select("sku_id", F.posexplode("traits").alias("factor", "strength"))
+    weighted = F.transform("traits", lambda trait: trait * F.sqrt("share"))
+    traits = products.select("sku_id", F.posexplode(weighted).alias("factor", "strength"))
     # The model's rank bounds these lists, and a shuffle by so few factors would leave most tasks idle.
     lists = F.broadcast(top_by(traits, ["factor"], [F.desc("strength"), "sku_id"], PRODUCTS_PER_FACTOR, "place"))
     strongest = F.expr("sort_array(transform(tastes, (taste, n) -> struct(taste, n AS factor)), false).factor")
@@ -83,7 +88,7 @@ def recommend(histories: DataFrame, path: str, limit: int = 10) -> DataFrame:
     candidates = liked.select("user_id", "sku_id").union(popular_candidates(histories, products, limit)).distinct()
     new = candidates.join(histories, ["user_id", "sku_id"], "left_anti").join(products, "sku_id")
     fit = F.expr("aggregate(zip_with(tastes, traits, (a, b) -> a * b), 0D, (total, term) -> total + term)")
-    scored = new.join(buyers, "user_id").withColumn("score", F.round(fit + F.col("share"), SCORE_DECIMALS))
+    scored = new.join(buyers, "user_id").withColumn("score", F.round((fit + BASE_FIT) * F.sqrt("share"), SCORE_DECIMALS))
     best = top_by(scored, ["user_id"], [F.desc("score"), "sku_id"], limit, "item_rank")
     return best.select("user_id", "item_rank", "sku_id", "score")
 

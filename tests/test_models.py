@@ -1,6 +1,7 @@
 """Held-out accuracy of the models, their blindness to held-out data, and input with nothing to learn."""
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -106,11 +107,13 @@ def test_equal_buyers_share_a_segment(spark, tmp_path):
     assert assigned["a"] == assigned["b"] != assigned["c"]
 
 
-def test_recommendations_beat_popularity(spark, large_folder, tmp_path):
+@pytest.mark.parametrize("days_earlier", [0, 7])
+def test_recommendations_beat_popularity(spark, large_folder, tmp_path, days_earlier):
+    before, cutoff = HELD_OUT_WEEK - timedelta(days_earlier), CUTOFF - days_earlier * DAY
     orders, lines = read(spark, large_folder, "order_info", "order_detail")
-    result = recommender.recommend_products(orders, lines, HELD_OUT_WEEK, str(tmp_path))
+    result = recommender.recommend_products(orders, lines, before, str(tmp_path))
     purchases = f"""
-        SELECT user_id, sku_id, epoch_us(o.change_ts) < {CUTOFF * 1000}
+        SELECT user_id, sku_id, epoch_us(o.change_ts) < {cutoff * 1000}
         FROM order_detail JOIN order_info o ON order_id = o.id
         WHERE user_id IS NOT NULL AND sku_id IS NOT NULL
     """
@@ -132,8 +135,8 @@ def test_recommendations_beat_popularity(spark, large_folder, tmp_path):
         popular_hits += bool(later[user].intersection([sku for sku in popular if sku not in past[user]][:10]))
     assert report(spark, tmp_path).hits == hits > popular_hits
 
-    earlier = orders.where(F.unix_millis("change_ts") < CUTOFF)
-    assert bag(recommender.recommend_products(earlier, lines, HELD_OUT_WEEK, str(tmp_path / "blind"))) == bag(result)
+    earlier = orders.where(F.unix_millis("change_ts") < cutoff)
+    assert bag(recommender.recommend_products(earlier, lines, before, str(tmp_path / "blind"))) == bag(result)
 
 
 def test_a_buyer_of_nearly_everything_gets_what_is_left(spark, tmp_path):
