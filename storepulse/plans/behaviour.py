@@ -225,9 +225,14 @@ def click_counts(events: DataFrame, windows: SlidingWindows = TRENDING_WINDOWS)
     )
 
 
+def leading_items(counts: DataFrame, limit: int = 10) -> DataFrame:
+    """The first items of each window with their ``item_rank``, from one count per window and item."""
+    return top_by(counts, ["window_end"], [F.desc("devices"), F.desc("click_count"), "item_id"], limit, "item_rank")
+
+
 def trending_items(counts: DataFrame, limit: int = 10) -> DataFrame:
     """For each window, the items that the most devices clicked. Of an item's several counts, the highest holds."""
     newest = counts.groupBy("log_date", "window_end", "item_id").agg(
         F.max("devices").alias("devices"), F.max("click_count").alias("click_count")
     )
-    return top_by(newest, ["window_end"], [F.desc("devices"), F.desc("click_count"), "item_id"], limit, "item_rank")
+    return leading_items(newest, limit)

@@ -1,5 +1,6 @@
 """What the queries share."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,13 @@ def scratch_run(spark: SparkSession) -> tuple[Warehouse, RunOptions]:
     return warehouse, RunOptions(warehouse.path("checkpoints"), drain=True, state_partitions=cores)
 
 
+def backlog_run(spark: SparkSession, folder: str, *names: str) -> tuple[Warehouse, RunOptions]:
+    """Like ``scratch_run``, for a job that groups the named tables in its state, which is split by their size."""
+    warehouse, options = scratch_run(spark)
+    partitions = Datasets(spark, folder).partitions(*names)
+    return warehouse, replace(options, state_partitions=partitions, unload_state=partitions > options.state_partitions)
+
+
 def topics_in(warehouse: Warehouse) -> FolderTopics:
     """Topics in a folder of the warehouse."""
     return FolderTopics(warehouse.spark, warehouse.path("topics"))

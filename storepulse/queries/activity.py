@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from storepulse.jobs import backfills, reports
 from storepulse.plans import activity, dashboard, estimates
 from storepulse.plans.messages import accepted, decode_launches, with_date_and_hour
-from storepulse.queries._setup import read, scratch_run, topics_in
+from storepulse.queries._setup import backlog_run, read, topics_in
 from storepulse.session import materialize
 from storepulse.sources.datasets import Datasets
 from storepulse.sources.warehouse import Warehouse
@@ -39,14 +39,14 @@ def _warehouse_with_daily_actives(spark: SparkSession, folder: str) -> Warehouse
 
 def dau_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the daily-active table from the startup topic, and read it back."""
-    warehouse, options = scratch_run(spark)
+    warehouse, options = backlog_run(spark, sf_dir, "topic_messages")
     start_daily_actives(Datasets(spark, sf_dir).stream("topic_messages"), warehouse, options)
     return warehouse.daily_actives.read().select(*_LAUNCH)
 
 
 def daily_device_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Feed first launches from Spark's state store into a table that just overwrites by key, and read it back."""
-    warehouse, options = scratch_run(spark)
+    warehouse, options = backlog_run(spark, sf_dir, "topic_messages")
     messages = Datasets(spark, sf_dir).stream("topic_messages")
     start_first_launch_feed(messages, warehouse.daily_actives.put, warehouse, options)
     return warehouse.daily_actives.read().select("log_date", "mid", "uid", "ts")
@@ -54,14 +54,15 @@ def daily_device_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def raw_logs_to_dau_chart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run collection and daily actives together, and chart each date's hours against the day before."""
-    warehouse, options = scratch_run(spark)
+    warehouse, options = backlog_run(spark, sf_dir, "raw_logs")
     start_logs_to_daily_actives(Datasets(spark, sf_dir).stream("raw_logs"), topics_in(warehouse), warehouse, options)
     return dashboard.hourly_chart(warehouse.daily_actives.read())
 
 
 def stream_new_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Register the startup topic's devices that stored history does not know, and read those back."""
-    data, (warehouse, options) = Datasets(spark, sf_dir), scratch_run(spark)
+    data = Datasets(spark, sf_dir)
+    warehouse, options = backlog_run(spark, sf_dir, "topic_messages", "startup_logs")
     start_device_register(data.stream("topic_messages"), data.read("startup_logs"), warehouse, options)
     new = warehouse.devices.read().where("NOT known")
     return new.select("mid", "first_date", "first_ts", "channel", "area", "os")
@@ -69,7 +70,8 @@ def stream_new_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_headline_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Start the dashboard's counts from stored launches, add the startup topic, and read them back."""
-    data, (warehouse, options) = Datasets(spark, sf_dir), scratch_run(spark)
+    data = Datasets(spark, sf_dir)
+    warehouse, options = backlog_run(spark, sf_dir, "topic_messages", "startup_logs")
     start_activity_counts(data.stream("topic_messages"), data.read("startup_logs"), warehouse, options)
     return warehouse.activity_counts.read()
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.plans import behaviour, estimates
-from storepulse.queries._setup import read, scratch_run
+from storepulse.queries._setup import backlog_run, read
 from storepulse.sources.datasets import Datasets
 from storepulse.streaming.events import start_sessions, start_trending_items
 
@@ -45,13 +45,13 @@ def approx_heavy_hitters(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_device_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group arriving events into visits, and read the session table back."""
-    warehouse, options = scratch_run(spark)
+    warehouse, options = backlog_run(spark, sf_dir, "event_logs")
     start_sessions(Datasets(spark, sf_dir).stream("event_logs"), warehouse, options)
     return warehouse.sessions.read().drop("entry_log_id", "exit_log_id", "end_date")
 
 
 def stream_trending_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rank the most clicked items as events arrive, and read the rankings back."""
-    warehouse, options = scratch_run(spark)
+    warehouse, options = backlog_run(spark, sf_dir, "event_logs")
     start_trending_items(Datasets(spark, sf_dir).stream("event_logs"), warehouse, options)
     return warehouse.trending_items.read().drop("log_date")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.jobs.backfills import rebuild_coupon_alerts
 from storepulse.plans import coupons, fraud
-from storepulse.queries._setup import read, scratch_run, topics_in
+from storepulse.queries._setup import backlog_run, read, topics_in
 from storepulse.session import materialize
 from storepulse.sources.datasets import Datasets
 from storepulse.sources.warehouse import Warehouse
@@ -24,21 +24,21 @@ def _links(spark: SparkSession, folder: str) -> DataFrame:
 
 def coupon_alert_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the alert table from the event topic, and read it back."""
-    warehouse, options = scratch_run(spark)
+    warehouse, options = backlog_run(spark, sf_dir, "topic_messages")
     start_coupon_alerts(Datasets(spark, sf_dir).stream("topic_messages"), warehouse, options)
     return warehouse.coupon_alerts.read().select(*_ALERT)
 
 
 def raw_logs_to_coupon_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run collection and alerting together, and read the alert table back."""
-    warehouse, options = scratch_run(spark)
+    warehouse, options = backlog_run(spark, sf_dir, "raw_logs")
     start_logs_to_coupon_alerts(Datasets(spark, sf_dir).stream("raw_logs"), topics_in(warehouse), warehouse, options)
     return warehouse.coupon_alerts.read().select("doc_id", "mid", "uids", "item_ids", "event_count", "ts")
 
 
 def wall_clock_coupon_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alert on the event topic by time of arrival, and read back the alerts, stamped with the current time."""
-    warehouse, options = scratch_run(spark)
+    warehouse, options = backlog_run(spark, sf_dir, "topic_messages")
     start_instant_alerts(Datasets(spark, sf_dir).stream("topic_messages"), warehouse, options)
     return warehouse.instant_alerts.read().select(*_ALERT, "window_end")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.jobs import backfills
 from storepulse.plans import changes, estimates, orders
-from storepulse.queries._setup import read, scratch_run
+from storepulse.queries._setup import backlog_run, read
 from storepulse.sources.datasets import Datasets
 from storepulse.sources.warehouse import Warehouse
 from storepulse.streaming import orders as order_streams
@@ -64,7 +64,8 @@ def order_status_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def order_state_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the change feed to the stored orders, and read back the current ones."""
-    data, (warehouse, options) = Datasets(spark, sf_dir), scratch_run(spark)
+    data = Datasets(spark, sf_dir)
+    warehouse, options = backlog_run(spark, sf_dir, "change_feed", "order_info")
     order_streams.start_order_states(data.stream("change_feed"), data.read("order_info"), warehouse, options)
     current = warehouse.order_states.read().where("NOT deleted")
     return current.selectExpr(
@@ -74,20 +75,22 @@ def order_state_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_unmatched_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Watch orders and lines arrive, and read back those whose wait for a counterpart ran out."""
-    data, (warehouse, options) = Datasets(spark, sf_dir), scratch_run(spark)
+    data = Datasets(spark, sf_dir)
+    warehouse, options = backlog_run(spark, sf_dir, "order_info", "order_detail")
     order_streams.start_unmatched(data.stream("order_info"), data.stream("order_detail"), warehouse, options)
     return warehouse.unmatched.read().select("kind", "row_id", "order_id", "expired_at")
 
 
 def stream_unpaid_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Watch the change feed, and read back the orders that missed their payment deadline."""
-    warehouse, options = scratch_run(spark)
+    warehouse, options = backlog_run(spark, sf_dir, "change_feed")
     order_streams.start_overdue_orders(Datasets(spark, sf_dir).stream("change_feed"), warehouse, options)
     return warehouse.overdue_orders.read().drop("expire_date")
 
 
 def stream_province_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep daily totals per province from the order topic, and read them back."""
-    data, (warehouse, options) = Datasets(spark, sf_dir), scratch_run(spark)
+    data = Datasets(spark, sf_dir)
+    warehouse, options = backlog_run(spark, sf_dir, "topic_messages")
     order_streams.start_province_revenue(data.stream("topic_messages"), data.read("provinces"), warehouse, options)
     return warehouse.province_revenue.read()

@@ -1,5 +1,6 @@
 """The shop's raw tables: one Parquet file or folder ``<name>.parquet`` each, with declared schemas."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,8 @@ SCHEMAS = {
 # that their files can yield fewer tasks than there are cores.
 _JSON_TABLES = {"raw_logs": "request_id", "topic_messages": "message_id"}
 _TASK_BYTES = 128 << 20
+# Grouped by device or by item and window, rows take some fifty times their bytes in Parquet.
+PARTITION_BYTES = 4 << 20
 
 
 def file_stream(
@@ -98,6 +101,12 @@ class Datasets:
         pattern = f"{self.folder}/{{{name}.parquet}}"
         return self._spread(name, file_stream(self.spark, pattern, SCHEMAS[name], files_per_batch))
 
+    def partitions(self, *names: str) -> int:
+        """Into how many parts to group the rows of these tables, so that a part does not grow with them."""
+        paths = [self.path(name) for name in names]
+        size = sum(files.extent(self.spark, path)[1] for path in paths if files.exists(self.spark, path))
+        return max(self.spark.sparkContext.defaultParallelism, math.ceil(size / PARTITION_BYTES))
+
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
         if name not in _JSON_TABLES:
             return rows

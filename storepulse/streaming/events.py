@@ -79,12 +79,12 @@ def start_trending_items(events: DataFrame, warehouse: Warehouse, options: RunOp
     """Keep the ten items that most devices clicked in each hour-long window, open ones included.
 
     The state store holds the counts. As they only grow, the new top ten are among the old ones and
-    the items that the batch has clicked.
+    the top ten of the items that the batch has clicked.
     """
     stage = Stage(warehouse.spark, "trending_items", options, uses_state_store=True)
 
     def update(counts: DataFrame, _: int) -> None:
-        dated = counts.withColumn("log_date", date_text(F.col("window_end") - 1))
+        dated = behaviour.leading_items(counts).withColumn("log_date", date_text(F.col("window_end") - 1))
         stage.preview(warehouse.trending_items.update(dated, behaviour.trending_items))
 
     counts = behaviour.click_counts(events).withColumn("revision", batch_time())

@@ -54,7 +54,8 @@ class RunOptions:
     has ended when it is returned. ``preview`` prints up to 1,000 result rows per batch.
     ``state_partitions`` splits Spark's state store, once and for good; by default like any shuffle.
     ``join_salts``, also fixed by the first start, spreads the lines of one order over that many tasks,
-    at the price of as many copies of each waiting order.
+    at the price of as many copies of each waiting order. ``unload_state`` closes a partition of an
+    aggregation's state when its task ends, which saves memory but makes the next batch load it again.
     """
 
     checkpoint: str
@@ -63,6 +64,7 @@ class RunOptions:
     preview: bool = False
     state_partitions: int | None = None
     join_salts: int | None = None
+    unload_state: bool = False
 
 
 @dataclass(frozen=True)
@@ -92,6 +94,8 @@ class Stage:
         own_settings = QUERY_SETTINGS | STATE_SETTINGS
         if self.uses_state_store and self.options.state_partitions:
             own_settings["spark.sql.shuffle.partitions"] = str(self.options.state_partitions)
+        if self.uses_state_store and self.options.unload_state:
+            own_settings["spark.sql.streaming.stateStore.unloadOnCommit"] = "true"
         # A query copies the session's settings as it starts, so the caller's can be put back at once.
         with _STARTING, settings(self.spark, own_settings):
             query = writer.start()
