@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.jobs.backfills import rebuild_coupon_alerts
+from storepulse.operators.bounded import in_partitions
 from storepulse.plans import coupons, fraud
 from storepulse.queries._setup import backlog_run, read, topics_in
 from storepulse.session import materialize
@@ -52,9 +53,10 @@ def coupon_alert_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sliding_event_window(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every device's activity in every five-minute window, with equal neighbouring windows in one row."""
-    events = Datasets(spark, sf_dir).read("event_logs").where("mid IS NOT NULL").select(*coupons.EVENT_COLUMNS)
-    windows = coupons.STANDARD_RULE.windows
-    return windows.merge_equal(coupons.window_activity(windows.place(events.distinct())).drop("block"))
+    data, windows = Datasets(spark, sf_dir), coupons.STANDARD_RULE.windows
+    events = data.read("event_logs").where("mid IS NOT NULL").select(*coupons.EVENT_COLUMNS)
+    stretches = windows.merge_equal(coupons.window_activity(windows.place(events.distinct())).drop("block"))
+    return in_partitions(stretches, data.partitions("event_logs"))
 
 
 def coupon_alert_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
