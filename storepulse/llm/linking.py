@@ -37,7 +37,7 @@ STEP_SETTINGS = {
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """Scratch space and settings for a chain of steps that each store their result."""
     ship_package(spark)
-    with settings(spark, STEP_SETTINGS), Scratch() as scratch:
+    with settings(spark, STEP_SETTINGS), Scratch(reclaim=True) as scratch:
         yield scratch
 
 

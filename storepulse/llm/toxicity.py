@@ -20,6 +20,7 @@ from storepulse.llm.batches import changes, share, struct_lists, structs, text_c
 from storepulse.llm.crf import ChainModel, Chains
 from storepulse.llm.training import SampleBound, fit_logistic, labelled_sample, sigmoid
 from storepulse.llm.words import Words, mix
+from storepulse.session import reclaim_memory
 
 SLOT_BITS = 21
 STEPS = 240
@@ -169,7 +170,10 @@ def train(documents: DataFrame, labels: DataFrame, bound: SampleBound = SampleBo
     # The sample comes class by class towards its end, and gradient steps need the classes mixed.
     order = np.random.default_rng(0).permutation(len(toxic))
     texts, toxic = [sample.texts[n] for n in order], toxic[order]
-    return ToxicityModel.from_tagged_words(texts, label_words(texts, toxic), toxic, sample.weights()[order])
+    reclaim_memory(documents.sparkSession)
+    model = ToxicityModel.from_tagged_words(texts, label_words(texts, toxic), toxic, sample.weights()[order])
+    reclaim_memory(documents.sparkSession)
+    return model
 
 
 def _verdict(documents: DataFrame, model: ToxicityModel) -> Column:

@@ -54,7 +54,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, bound:
     Rows of ``labels`` count if ``label`` is not null and their ``doc_id`` has a document. Copies
     and near copies of a text count once in a class, so that a much copied text teaches no more.
     """
-    with Scratch() as scratch:
+    with Scratch(reclaim=True) as scratch:
         known = labels.select("doc_id", F.col(label).alias("label")).dropna()
         known = scratch.keep(known.join(documents.select("doc_id"), "doc_id", "left_semi").distinct())
         class_sizes = dict(known.groupBy("label").count().limit(bound.rows + 1).collect())

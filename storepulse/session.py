@@ -1,6 +1,9 @@
 """The Spark session, and intermediate results that outlive any executor."""
 
+import ctypes
+import gc
 import io
+import sys
 import tempfile
 import threading
 import uuid
@@ -8,10 +11,11 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from typing import Self, TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -65,14 +69,42 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def reclaim_memory(spark: SparkSession) -> None:
+    """Return the memory that finished work has left in the submitting machine's Python and JVM.
+
+    Plans and the reports of tasks are soon garbage, but the JVM would rather grow its heap than collect
+    them, and the C allocator keeps what arrays and compilers once took. This costs a fraction of a second.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+        _trim_jvm(spark)
+
+
+def _trim_jvm(spark: SparkSession) -> None:
+    """Do what ``jcmd System.trim_native_heap`` does, if the JVM offers that command."""
+    jvm = spark._jvm
+    call = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, 4)
+    call[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    call[1] = "systemTrimNativeHeap"
+    # Py4J can reach the method only through its public interface.
+    methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    with suppress(Py4JJavaError):
+        invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), call)
+
+
 class Scratch:
     """Intermediate results in the shared folder. As a ``with`` block, it releases what is left when the block ends.
 
     Storing rows cuts their lineage in a way that survives the loss of executors. It also tells the
-    optimizer their true size, so it broadcasts them only if they really are small.
+    optimizer their true size, so it broadcasts them only if they really are small. With ``reclaim``,
+    each step is followed by ``reclaim_memory``, so that the garbage of a long chain does not add up.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, reclaim: bool = False) -> None:
+        self._reclaim = reclaim
         self._folders: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Self:
@@ -88,6 +120,8 @@ class Scratch:
         rows.write.mode("append").parquet(folder)
         stored = spark.read.schema(rows.schema).parquet(folder)
         self._folders[stored] = folder
+        if self._reclaim:
+            reclaim_memory(spark)
         return stored
 
     def keep_measured(self, rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
