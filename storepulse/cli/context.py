@@ -64,6 +64,7 @@ RUN = (
     Option("--preview", "print up to 1,000 result rows of each batch", action="store_true"),
     Option("--files-per-batch", "most input files to take in one batch", type=int),
     Option("--state-partitions", "partitions of Spark's state store; fixed by the first start", type=int),
+    Option("--unload-state", "close each partition of the state after its task, to save memory", action="store_true"),
     Option("--join-salts", "tasks that share one order's lines in the sale join; fixed by the first start", type=int),
 )
 
